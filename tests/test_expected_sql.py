@@ -5,14 +5,22 @@ import pytest
 from tests.support import assert_matches_sql
 from tillmart.adhoc import expected_sql as adhoc_sql
 from tillmart.adhoc import jobs as adhoc
+from tillmart.changes import expected_sql as changes_sql
+from tillmart.changes import jobs as changes
+from tillmart.graphs import expected_sql as graphs_sql
+from tillmart.graphs import jobs as graphs
 from tillmart.ingest import expected_sql as ingest_sql
 from tillmart.ingest import jobs as ingest
+from tillmart.models import expected_sql as models_sql
+from tillmart.models import jobs as models
 from tillmart.plans import expected_sql as plans_sql
 from tillmart.plans import jobs as plans
 from tillmart.quality import expected_sql as quality_sql
 from tillmart.quality import jobs as quality
 from tillmart.reports import expected_sql as reports_sql
 from tillmart.reports import jobs as reports
+from tillmart.streaming import expected_sql as streaming_sql
+from tillmart.streaming import jobs as streaming
 
 STATEMENTS = {
     plans.revenue_by_region: plans_sql.REVENUE_BY_REGION,
@@ -71,6 +79,21 @@ STATEMENTS = {
     quality.check_reconcile: quality_sql.MART_RECONCILIATION,
     quality.price_variance: quality_sql.OFF_LIST_PRICES,
     quality.validated_orders: quality_sql.ORDER_VERDICTS,
+    changes.orders_upsert: changes_sql.MERGED_ORDERS,
+    changes.incremental_marts: changes_sql.MARTS_OF_MERGED_ORDERS,
+    changes.customer_history: changes_sql.REGION_HISTORY,
+    changes.revenue_by_region_as_of: changes_sql.REVENUE_BY_REGION_AT_ORDER_TIME,
+    streaming.stream_ingest_orders: streaming_sql.TYPED_ORDERS_BY_FILE,
+    streaming.stream_revenue_by_region: plans_sql.REVENUE_BY_REGION,
+    streaming.stream_monthly_trend: streaming_sql.MONTHLY_TREND_OF_FEED,
+    streaming.stream_hourly_activity: streaming_sql.HOURLY_ACTIVITY,
+    streaming.stream_settlement_watch: streaming_sql.SETTLEMENT_OUTCOMES,
+    streaming.stream_top_products: streaming_sql.PRODUCT_LEADERBOARD,
+    graphs.product_pairs: graphs_sql.PRODUCT_PAIRS,
+    graphs.product_centrality: graphs_sql.PRODUCT_PAGERANK,
+    graphs.frequent_product_sets: graphs_sql.FREQUENT_PRODUCT_SETS,
+    graphs.customer_identity_clusters: graphs_sql.ACCOUNT_CLUSTERS,
+    models.price_elasticity: models_sql.PRICE_ELASTICITIES,
 }
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,5 +17,5 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply `action` to every item, keeping the caller's job group. Results follow the items' order."""
     with ThreadPoolExecutor(threads) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]

@@ -14,7 +14,7 @@ from tillmart.sources.archive import landed_before, read_archive, restore_files
 from tillmart.sources.delimited import declare_raw_table, read_folder
 from tillmart.sources.tables import ShopTables
 from tillmart.storage.files import join_path
-from tillmart.storage.scratch import materialize, scratch_folder
+from tillmart.storage.scratch import materialize, output_location, scratch_folder
 
 
 def _restore_and_declare(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -47,7 +47,7 @@ def ingest_customers_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sound order lines as typed rows, and return the quarantined ones with the reason."""
-    location = join_path(output_dir or scratch_folder(spark), "screened_order_lines")
+    location = output_location(spark, output_dir, "screened_order_lines")
     _, quarantined = quarantine_lines(ShopTables(spark, data_dir).file_lines("orders"), location)
     return quarantined
 

@@ -13,6 +13,7 @@ from tillmart.schemas import RAW_TABLES
 from tillmart.sources.delimited import declare_raw_table
 from tillmart.storage.catalog import escape_literal
 from tillmart.storage.files import qualified
+from tillmart.storage.scratch import discarding_intermediates
 from tillmart.storage.tables import PARQUET
 
 log = logging.getLogger(__name__)
@@ -30,11 +31,12 @@ def replace_marts(
 ) -> dict[Mart, DataFrame]:
     """Replace the mart tables one by one, each atomically, telling `on_replaced` after each."""
     tables = {}
-    for mart, rows in build_all(orders, customers, products).items():
-        tables[mart] = mart.replace(rows, processed_location, table_format)
-        log.info("replaced %s", mart.table)
-        if on_replaced:
-            on_replaced(mart)
+    with discarding_intermediates(orders.sparkSession):
+        for mart, rows in build_all(orders, customers, products).items():
+            tables[mart] = mart.replace(rows, processed_location, table_format)
+            log.info("replaced %s", mart.table)
+            if on_replaced:
+                on_replaced(mart)
     return tables
 
 

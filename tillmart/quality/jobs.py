@@ -9,8 +9,7 @@ from tillmart.quality import keys, profile, values
 from tillmart.quality.reconcile import reconcile
 from tillmart.quality.validation import validate
 from tillmart.sources.tables import ShopTables
-from tillmart.storage.files import join_path
-from tillmart.storage.scratch import scratch_folder
+from tillmart.storage.scratch import output_location
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +82,7 @@ def price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def validated_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each sound order once and quarantine the rest; return every row with its verdict."""
     tables = ShopTables(spark, data_dir)
-    location = join_path(output_dir or scratch_folder(spark), "validated_orders")
+    location = output_location(spark, output_dir, "validated_orders")
     validation = validate(tables.orders, tables.customers, tables.products, location)
     log.info("order rows per verdict: %s", validation.counts())
     return validation.rows

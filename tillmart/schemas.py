@@ -54,6 +54,7 @@ RAW_NAMESPACE = "sales"
 ANALYST_RAW_NAMESPACE = "sales_raw"
 MART_NAMESPACE = "sales_processed"
 PUBLISHED_NAMESPACE = "sales_published"
+STATE_NAMESPACE = "sales_state"
 
 # The values that the shop documents for its coded columns. Nothing upstream enforces them.
 COMPLETED, PENDING, CANCELLED = STATUSES = ("completed", "pending", "cancelled")

@@ -55,6 +55,7 @@ def register(
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
     partition_by: Sequence[str] = (),
+    bucket_by: tuple[int, str] | None = None,
 ) -> None:
     """Make `namespace.table` an external table over `location`, replacing an earlier registration.
 
@@ -69,6 +70,8 @@ def register(
         layout += f" OPTIONS ({_pairs(options)})"
     if partition_by:
         layout += f" PARTITIONED BY ({', '.join(map(_identifier, partition_by))})"
+    if bucket_by:
+        layout += f" CLUSTERED BY ({_identifier(bucket_by[1])}) INTO {bucket_by[0]} BUCKETS"
 
     if not spark.catalog.tableExists(name):
         create_namespace(spark, name.rpartition(".")[0])

@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
@@ -12,27 +13,22 @@ def join_path(location: str, *names: str) -> str:
     return "/".join([str(location).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a location, and the location as a path in it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute URL of a location; the catalog would resolve a relative one differently."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.makeQualified(path).toString()
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder and its parents if they are missing."""
-    file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
-
-
 def find(spark: SparkSession, location: str, pattern: str) -> list[str]:
     """The paths under `location` that match a glob pattern, relative to `location`."""
     literal = _GLOB_CHARACTERS.sub(r"\\\1", str(location))
-    file_system, path = _resolve(spark, join_path(literal, pattern))
+    file_system, path = hadoop_path(spark, join_path(literal, pattern))
     depth = pattern.count("/") + 1
     matches = [status.getPath().toString() for status in file_system.globStatus(path) or ()]
     return ["/".join(match.split("/")[-depth:]) for match in matches]

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tillmart.storage.files import find, join_path
+from tillmart.storage.files import find, hadoop_path, join_path, qualified
 
 _FOLDER = re.compile(r"g(\d+)-(\d+)")
 
@@ -27,7 +27,7 @@ class Generations:
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str | None = None):
         self.spark = spark
-        self.location = location
+        self.location = qualified(spark, location)
         self.schema = schema
 
     def folders(self, before: int | None = None) -> dict[int, str]:
@@ -56,8 +56,12 @@ class Generations:
         """Store `rows` as a generation and return them as read from its files."""
         folder = self.new_folder(number)
         parquet_writer(rows).partitionBy(*partition_by).save(folder)
-        self.schema = rows.schema
-        return self.load(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def mark_finished(self, folder: str) -> None:
+        """Make a `new_folder` count that something other than `write` has filled."""
+        file_system, marker = hadoop_path(self.spark, join_path(folder, "_SUCCESS"))
+        file_system.createNewFile(marker)
 
     def latest_folder(self, before: int | None = None) -> str:
         """The folder of the newest finished generation."""
@@ -70,6 +74,10 @@ class Generations:
         """The rows of the newest finished generation."""
         return self.load(self.latest_folder(before))
 
+    def latest_or_empty(self, before: int | None = None) -> DataFrame:
+        """Like `latest`, but without rows if nothing was written. Needs the schema to be given."""
+        return self.load(*list(self.folders(before).values())[-1:])
+
     def all(self) -> DataFrame:
         """The rows of every finished generation, for locations that are used as a log."""
         return self.load(*self.folders().values())

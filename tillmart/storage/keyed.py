@@ -1,0 +1,101 @@
+"""A large Parquet table in which the rows of some keys can be replaced without rewriting the rest."""
+
+import hashlib
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillmart.operators.skew import hot_key_filter, lookup_join
+from tillmart.schemas import STATE_NAMESPACE
+from tillmart.storage import catalog
+from tillmart.storage.files import find, join_path
+from tillmart.storage.generations import Generations, parquet_writer
+
+PATCHES_PER_SNAPSHOT = 16
+
+
+class KeyedTable:
+    """A snapshot and the numbered patches after it. A key's rows are those of the last to hold it.
+
+    The snapshot is bucketed by the key, so looking keys up in it or leaving them out shuffles only
+    the keys. The rows of hot keys are spread over all buckets under made-up bucket keys instead.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, key: str, schema: StructType | str):
+        self.spark = spark
+        self.key = key
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.patches = Generations(spark, join_path(location, "patches"), self.schema)
+        first_layout = f"{spark.conf.get('spark.sql.shuffle.partitions')}-buckets"
+        layout = next(iter(find(spark, location, "*-buckets")), first_layout)
+        self._bucket_by = int(layout.removesuffix("-buckets")), key
+        self._snapshots = Generations(spark, join_path(location, layout))
+        self._name = f"{STATE_NAMESPACE}.snapshot_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+
+    def latest_number(self) -> int | None:
+        """The number of the last snapshot or patch, or None if the table was never written."""
+        return max([*self._snapshots.folders(), *self.patches.folders()], default=None)
+
+    def replace(self, rows: DataFrame, number: int) -> None:
+        """Store `rows` as the whole table as of `number`."""
+        is_hot = hot_key_filter(rows, [self.key])
+        is_hot = F.lit(False) if is_hot is None else is_hot
+        stand_in = F.spark_partition_id().cast(self.schema[self.key].dataType)
+        placed = rows.select(*self.schema.names).withColumns(
+            {
+                "_spread": is_hot,
+                "_true_key": F.when(is_hot, F.col(self.key)),
+                self.key: F.when(is_hot, stand_in).otherwise(F.col(self.key)),
+            }
+        )
+        catalog.create_namespace(self.spark, STATE_NAMESPACE)
+        catalog.unregister(self.spark, self._name)
+        writer = parquet_writer(placed.repartition(*self._bucket_by)).bucketBy(*self._bucket_by).sortBy("_spread")
+        writer.saveAsTable(self._name, path=self._snapshots.new_folder(number))
+
+    def patch(self, rows: DataFrame, number: int) -> DataFrame:
+        """Replace the rows of every key in `rows`, and return the patch as stored."""
+        stored = self.patches.write(rows, number)
+        if number - (self._snapshots.latest_number(number) or 0) >= PATCHES_PER_SNAPSHOT:
+            self.compact()
+        return stored
+
+    def compact(self) -> None:
+        """Fold the patches into a new snapshot."""
+        self.replace(self.read(), self.latest_number() or 0)
+
+    def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The rows of the table, or of the distinct `keys`, now or before a given patch."""
+        start = self._snapshots.latest_number(before)
+        folders = {n: folder for n, folder in self.patches.folders(before).items() if start is None or n > start}
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else lookup_join(rows, keys, self.key, "left_semi")
+
+        parts = [self.patches.load()]
+        if folders:
+            number = F.regexp_extract("_metadata.file_path", r"/g(\d+)-\d+/[^/]+$", 1).cast("long")
+            patched = wanted(self.patches.load(*folders.values()).withColumn("_patch", number))
+            newest = patched.groupBy(self.key).agg(F.max("_patch").alias("_patch"))
+            parts.append(patched if len(folders) == 1 else lookup_join(patched, newest, [self.key, "_patch"]))
+        if start is not None:
+            bucketed, spread = self._snapshot(before)
+            spread = wanted(spread)
+            if keys is not None:
+                bucketed = bucketed.join(keys, self.key, "left_semi")
+            if folders:
+                bucketed = bucketed.join(newest, self.key, "left_anti")
+                spread = lookup_join(spread, newest, self.key, "left_anti")
+            parts += [bucketed, spread]
+        return reduce(DataFrame.union, (part.select(*self.schema.names) for part in parts))
+
+    def _snapshot(self, before: int | None) -> tuple[DataFrame, DataFrame]:
+        """The rows that lie in their key's bucket, and those of the hot keys."""
+        layout = StructType([*self.schema]).add("_spread", "boolean").add("_true_key", self.schema[self.key].dataType)
+        folder = self._snapshots.latest_folder(before)
+        catalog.register(self.spark, self._name, folder, layout, bucket_by=self._bucket_by)
+        stored = self.spark.table(self._name)
+        spread = stored.where("_spread").withColumn(self.key, F.col("_true_key"))
+        return stored.where(~F.col("_spread")), spread

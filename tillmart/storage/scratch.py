@@ -1,15 +1,20 @@
 """Intermediate tables in the shared folder named by `spark.checkpoint.dir`.
 
-They are ordinary files on shared storage, so they outlive any executor. Results are lazy and may
-read them at any later time, so they are left to that folder's retention policy.
+They are ordinary files on shared storage, so they outlive any executor. A lazy result may read
+them at any later time, so they stay unless they were made inside `discarding_intermediates`.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.storage.files import join_path
+from tillmart.storage.files import hadoop_path, join_path
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("intermediate_folders")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,6 +34,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return join_path(_shared_folder(spark), application, uuid.uuid4().hex)
 
 
+def output_location(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """The folder `name` under `output_dir`, or under a new scratch folder if none is given."""
+    return join_path(output_dir or scratch_folder(spark), name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back.
 
@@ -38,4 +48,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
+    _made_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that `materialize` makes in this block, for work that stores its result."""
+    folders: list[str] = []
+    token = _made_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in folders:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.delete(path, True)
