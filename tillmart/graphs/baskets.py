@@ -42,7 +42,7 @@ def associated_pairs(baskets: DataFrame, least_baskets: int = 3) -> DataFrame:
 
 def central_products(baskets: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank of each product, where a link weighs as much as the baskets its ends share."""
-    products = materialize(baskets.select(F.explode("items").alias("node")).distinct())
+    products = baskets.select(F.explode("items").alias("node")).distinct()
     return pagerank(products, pair_weights(baskets), iterations).withColumnRenamed("node", "product_id")
 
 

@@ -4,14 +4,13 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.orders import order_value
+from tillmart.models import logistic
 from tillmart.models.evaluation import area_under_roc, compare
-from tillmart.models.training import apply_stored, clamp, fit_and_store, positive_probability, with_prior
+from tillmart.models.training import clamp
 from tillmart.operators.skew import lookup_join
 from tillmart.schemas import CANCELLED, COMPLETED, ORDERS
 from tillmart.storage.scratch import materialize
@@ -19,7 +18,7 @@ from tillmart.storage.scratch import materialize
 # A customer's own cancellation rate counts as much as the shop's once they have this many orders.
 _ORDERS_FOR_OWN_RATE = 20
 _DAYS_AS_NEW_ACCOUNT = 30
-_HASHED_FEATURES = 1024
+_TEXT_FEATURES = ("region", "category")
 
 
 def _is_settled() -> Column:
@@ -42,19 +41,17 @@ class CancellationModel:
 
     def train(self) -> None:
         """Fit the model and store it. An order is left out of its own customer's record."""
-        label = _is_cancelled().cast("double")
-        others = {"settled": F.col("settled") - 1, "cancelled": F.col("cancelled") - label}
+        others = {"settled": F.col("settled") - 1, "cancelled": F.col("cancelled") - _is_cancelled().cast("long")}
         features = self._features()
-        examples = self._described(self._history).withColumns(others).withColumns(features)
-        examples = with_prior(examples.select(*features, label.alias("label")), labels=(0.0, 1.0))
-        estimator = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-5)
-        fit_and_store(estimator, self._hasher().transform(examples), self.location)
+        examples = self._described(self._history).withColumns(others).withColumns(features | {"label": _is_cancelled()})
+        numbers = [name for name in features if name not in _TEXT_FEATURES]
+        logistic.train(examples, numbers, _TEXT_FEATURES, self.location)
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `cancel_probability` from the stored model. The status of these orders is not read."""
-        rows = self._hasher().transform(self._described(orders).withColumns(self._features()))
-        scored = apply_stored(LogisticRegressionModel, self.location, rows)
-        return scored.select(*ORDERS.names, positive_probability().alias("cancel_probability"))
+        probability = logistic.probability(orders.sparkSession, self.location)
+        rows = self._described(orders).withColumns(self._features())
+        return rows.select(*ORDERS.names, probability.alias("cancel_probability"))
 
     def quality(self, scored: DataFrame) -> DataFrame:
         """Ranking against ranking by order value, and squared error against the training share."""
@@ -103,10 +100,5 @@ class CancellationModel:
             "price_ratio": clamp(F.coalesce(F.try_divide("unit_price", "list_price"), F.lit(1.0)), 0, 2),
             "is_new_account": F.when(account_age.between(0, _DAYS_AS_NEW_ACCOUNT), 1.0).otherwise(0.0),
             "log_own_rate": F.ln(clamp(own_rate, 1e-4, 1)),
-            "region": F.lower(F.trim("region")),
-            "category": F.lower(F.trim("category")),
+            **{name: F.lower(F.trim(name)) for name in _TEXT_FEATURES},
         }
-
-    def _hasher(self) -> FeatureHasher:
-        """Hashing keeps the model small however many spellings of regions and categories there are."""
-        return FeatureHasher(inputCols=list(self._features()), outputCol="features", numFeatures=_HASHED_FEATURES)

@@ -7,7 +7,6 @@ the cutoff. Nothing dated on or after the cutoff reaches a feature or a training
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -15,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tillmart.functions import money
 from tillmart.functions.orders import completed, order_cents
+from tillmart.models import logistic
 from tillmart.models.evaluation import area_under_roc, compare
-from tillmart.models.training import apply_stored, clamp, fit_and_store, positive_probability, with_prior
+from tillmart.models.training import clamp, with_prior
 from tillmart.storage.scratch import materialize
 
 HORIZON_DAYS = 90
@@ -67,36 +67,30 @@ def buyer_snapshots(orders: DataFrame, cutoff: date) -> BuyerSnapshots:
     return BuyerSnapshots(both.where(F.col("days_back") == 0), both.where(F.col("days_back") == HORIZON_DAYS))
 
 
-def _features() -> Column:
+def _features() -> dict[str, Column]:
     recency, tenure, purchases = F.least("recency_days", F.lit(_YEAR)), F.col("tenure_days"), F.col("year_days") + 1
     missed_purchases = recency * purchases / (tenure - recency + _PRIOR_DAYS)
-    return array_to_vector(
-        F.array(
-            F.log1p(recency),
-            F.log1p(tenure),
-            F.ln(purchases / (tenure + _PRIOR_DAYS)),
-            F.log1p("month_days"),
-            F.log1p("horizon_days"),
-            F.log1p(missed_purchases),
-            clamp(missed_purchases, 0, 10),
-        )
-    )
-
-
-def _examples(snapshot: DataFrame, prior_labels: tuple[float, ...], **targets: Column) -> DataFrame:
-    return with_prior(snapshot.withColumns(targets), prior_labels).withColumn("features", _features())
+    return {
+        "log_recency": F.log1p(recency),
+        "log_tenure": F.log1p(tenure),
+        "log_daily_rate": F.ln(purchases / (tenure + _PRIOR_DAYS)),
+        "log_month_days": F.log1p("month_days"),
+        "log_horizon_days": F.log1p("horizon_days"),
+        "log_missed_purchases": F.log1p(missed_purchases),
+        "missed_purchases": clamp(missed_purchases, 0, 10),
+    }
 
 
 def train_churn_model(snapshots: BuyerSnapshots, location: str) -> None:
     """Fit a logistic regression on the earlier snapshot, and store it."""
-    examples = _examples(snapshots.earlier, (0.0, 1.0), label=F.col("churned").cast("double"))
-    fit_and_store(LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-5), examples, location)
+    features = _features()
+    logistic.train(snapshots.earlier.withColumns(features | {"label": F.col("churned")}), list(features), [], location)
 
 
 def churn_risks(snapshot: DataFrame, location: str) -> DataFrame:
     """Score a snapshot with the stored model, beside whether the buyer did stay away."""
-    scored = apply_stored(LogisticRegressionModel, location, snapshot.withColumn("features", _features()))
-    return scored.select("customer_id", "recency_days", positive_probability().alias("churn_probability"), "churned")
+    probability = logistic.probability(snapshot.sparkSession, location).alias("churn_probability")
+    return snapshot.withColumns(_features()).select("customer_id", "recency_days", probability, "churned")
 
 
 def churn_quality(risks: DataFrame) -> DataFrame:
@@ -121,9 +115,11 @@ def revenue_outlook(snapshots: BuyerSnapshots) -> DataFrame:
     """
     pace = _run_rate(snapshots.earlier)
     achieved = clamp(F.try_divide("actual_revenue", pace), 0, 100)
-    examples = _examples(snapshots.earlier, (1.0,), label=achieved, weight=F.sqrt(pace))
+    features = array_to_vector(F.array(*_features().values()))
+    examples = with_prior(snapshots.earlier.withColumns({"label": achieved, "weight": F.sqrt(pace)}), labels=(1.0,))
     estimator = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-3, maxIter=8, tol=1e-2)
-    predicted = estimator.fit(examples).transform(snapshots.current.withColumn("features", _features()))
+    model = estimator.fit(examples.withColumn("features", features))
+    predicted = model.transform(snapshots.current.withColumn("features", features))
     revenue = clamp(F.col("prediction"), 0, 10) * _run_rate(snapshots.current)
     return predicted.select("customer_id", "past_revenue", revenue.alias("predicted_revenue"), "actual_revenue")
 

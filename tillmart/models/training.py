@@ -1,14 +1,10 @@
-"""Fitting, storing and loading MLlib models."""
+"""Preparing examples so that a fit is defined for any input."""
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.storage.generations import Generations
-
 
 def clamp(value: Column, low: float, high: float) -> Column:
     """A value held within bounds, so that one absurd order cannot break a fit. Null gives `low`."""
@@ -23,21 +19,3 @@ def with_prior(examples: DataFrame, labels: Sequence[float]) -> DataFrame:
     prior = examples.sparkSession.tvf.explode(F.lit(list(labels))).toDF("label")
     fixed = {"label": F.col("label"), "weight": F.lit(1)}
     return examples.union(prior.select(*(fixed.get(name, F.lit(0)).cast(kind) for name, kind in examples.dtypes)))
-
-
-def fit_and_store(estimator: Estimator, examples: DataFrame, location: str) -> None:
-    """Fit a model and store it as the newest generation under `location`."""
-    generations = Generations(examples.sparkSession, location)
-    folder = generations.new_folder()
-    estimator.fit(examples).save(folder)
-    generations.mark_finished(folder)
-
-
-def apply_stored(model_type: type[Model], location: str, rows: DataFrame) -> DataFrame:
-    """Apply the newest model stored under `location`."""
-    return model_type.load(Generations(rows.sparkSession, location).latest_folder()).transform(rows)
-
-
-def positive_probability() -> Column:
-    """The probability that a binary classifier gives to label 1."""
-    return vector_to_array("probability")[1]

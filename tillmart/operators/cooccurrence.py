@@ -37,6 +37,30 @@ def pair_weights(baskets: DataFrame, entries_per_chunk: int = kernels.ENTRIES_PE
     )
 
 
+def _project(projected: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Move each item of a basket into its `prefix`, keeping the later items that extend that prefix.
+
+    The extensions of a prefix are frequent items, so the least support bounds their number.
+    """
+    allowed = frequent.groupBy(F.slice("items", 1, F.size("items") - 1).alias("prefix")).agg(
+        F.collect_list(F.element_at("items", -1)).alias("allowed")
+    )
+    leading = F.slice("items", 1, F.size("items") - 2)
+    longer = (
+        projected.where(F.size("items") > 2)
+        .select("*", F.posexplode(leading).alias("position", "next"))
+        .select(
+            F.array_append("prefix", F.col("next")).alias("prefix"),
+            F.slice("items", F.col("position") + 2, F.size("items")).alias("items"),
+        )
+    )
+    return materialize(
+        lookup_join(longer, allowed, "prefix")
+        .select("prefix", F.array_intersect("items", "allowed").alias("items"))
+        .hint("rebalance")
+    )
+
+
 def frequent_sets(baskets: DataFrame, least_baskets: int, largest_set: int) -> DataFrame:
     """Every sorted set of 2 to `largest_set` `items` in at least `least_baskets`, with its count.
 
@@ -45,30 +69,14 @@ def frequent_sets(baskets: DataFrame, least_baskets: int, largest_set: int) -> D
     the sets two items longer. Unlike FP-growth it stops at the largest size wanted, which matters
     because a few very wide baskets make the longer sets countless.
     """
-    singles = item_counts(baskets).where(F.col("baskets") >= least_baskets)
-    extensions = singles.select(F.array("item").alias("items"))
-    projected = baskets.select(F.array().cast(baskets.schema["items"].dataType).alias("prefix"), "items")
+    item_list = baskets.schema["items"].dataType
+    projected = baskets.select(F.array().cast(item_list).alias("prefix"), "items")
+    items = F.concat(F.from_json("context", item_list), F.array("a", "b"))
     levels = []
-    for size in range(2, largest_set + 1):
+    for _ in range(2, largest_set + 1):
         if levels:
-            projected = projected.select("*", F.explode("items").alias("next")).select(
-                F.array_append("prefix", F.col("next")).alias("prefix"), "items"
-            )
-        allowed = extensions.groupBy(F.slice("items", 1, size - 2).alias("prefix")).agg(
-            F.collect_list(F.element_at("items", -1)).alias("allowed")
-        )
-        projected = materialize(
-            lookup_join(projected, allowed, "prefix")
-            .select("prefix", F.array_intersect("items", "allowed").alias("items"))
-            .where(F.size("items") > 1)
-            .hint("rebalance")
-        )
+            projected = _project(projected, levels[-1])
         pairs = pair_weights(projected.withColumn("context", F.to_json("prefix")))
-        prefix = F.from_json("context", baskets.schema["items"].dataType)
-        extensions = materialize(
-            pairs.where(F.col("weight") >= least_baskets).select(
-                F.concat(prefix, F.array("a", "b")).alias("items"), F.col("weight").cast("long").alias("baskets")
-            )
-        )
-        levels.append(extensions)
+        frequent = pairs.where(F.col("weight") >= least_baskets)
+        levels.append(materialize(frequent.select(items.alias("items"), F.col("weight").cast("long").alias("baskets"))))
     return reduce(DataFrame.union, levels)

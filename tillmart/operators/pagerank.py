@@ -1,11 +1,27 @@
 """Weighted PageRank on an undirected graph."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.operators.skew import lookup_join
 from tillmart.storage.scratch import materialize
 
 _ITERATIONS_PER_JOB = 10
+_LINKS_PER_BLOCK = 10_000
+
+
+def _link_blocks(numbered: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node's outgoing links, in blocks of bounded size, with the node's total `strength`."""
+    for end in "ab":
+        edges = lookup_join(edges, numbered.toDF(end, f"id_{end}"), end)
+    both_ways = [F.struct(F.col(f"id_{x}").alias("id"), F.col(f"id_{y}").alias("target")) for x, y in ("ab", "ba")]
+    return (
+        edges.select(F.inline(F.array(*both_ways)), "weight")
+        .repartition("id")
+        .groupBy("id", F.call_function("div", F.col("target"), F.lit(_LINKS_PER_BLOCK)))
+        .agg(F.collect_list(F.struct("target", "weight")).alias("links"), F.sum("weight").alias("weight"))
+        .select("id", "links", F.sum("weight").over(Window.partitionBy("id")).alias("strength"))
+    )
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -15,30 +31,25 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     evenly to all nodes and receives only that even share, so its score is one number that follows
     from the counts. The links are partitioned once; an iteration shuffles only partial sums.
     """
-    both_ways = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("target")) for x, y in ("ab", "ba")))
-    links = edges.select(F.inline(both_ways), "weight").repartition("node").persist()
+    numbered = materialize(nodes.select("node", F.monotonically_increasing_id().alias("id")))
+    blocks = _link_blocks(numbered, edges).persist()
     try:
-        degrees = materialize(
-            links.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-        )
-        size = max(nodes.count(), 1)
+        degrees = materialize(blocks.groupBy("id").agg(F.sum(F.size("links")).alias("neighbours")))
+        size = max(numbered.count(), 1)
         unlinked = size - degrees.count()
         even_share = 1 / size
-        scores = degrees.withColumn("score", F.lit(even_share))
+        scores = degrees.select("id", F.lit(even_share).alias("score"))
         for left in reversed(range(iterations)):
             even_share = (1 - damping + damping * unlinked * even_share) / size
-            received = damping * F.sum(F.col("score") * F.col("weight") / F.col("strength"))
             scores = (
-                links.join(scores.hint("shuffle_hash"), "node")
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    F.count("*").alias("neighbours"),
-                    F.sum("weight").alias("strength"),
-                    (even_share + received).alias("score"),
-                )
+                blocks.join(scores.hint("shuffle_hash"), "id")
+                .select((F.col("score") / F.col("strength")).alias("share"), F.inline("links"))
+                .groupBy(F.col("target").alias("id"))
+                .agg((even_share + damping * F.sum(F.col("share") * F.col("weight"))).alias("score"))
             )
             if left % _ITERATIONS_PER_JOB == 0:
                 scores = materialize(scores)
     finally:
-        links.unpersist()
-    return nodes.join(scores.drop("strength"), "node", "left").fillna({"neighbours": 0, "score": even_share})
+        blocks.unpersist()
+    ranked = numbered.join(degrees.join(scores, "id"), "id", "left").drop("id")
+    return ranked.fillna({"neighbours": 0, "score": even_share})

@@ -20,6 +20,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session runs after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark sizes `rows` within `spark.sql.autoBroadcastJoinThreshold`. Runs no job."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -68,7 +73,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     is_hot = None if is_small(lookup) else hot_key_filter(facts, keys)
     if is_hot is None:
         return facts.join(lookup, keys, how)
-    salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(facts.sparkSession)
     salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

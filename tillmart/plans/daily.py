@@ -8,8 +8,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.plans.publish import publish_marts, summarize_published
+from tillmart.plans.publish import publish_marts, publish_raw_folders, summarize_published
 from tillmart.plans.refresh import MartListener, refresh
+from tillmart.storage.tables import PARQUET
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,7 @@ class DailyRun:
     processed_location: str
     retries: int = 1
     retry_delay: timedelta = timedelta(minutes=5)
+    table_format: str = PARQUET
 
     @property
     def stamp(self) -> str:
@@ -38,12 +40,15 @@ class DailyRun:
 
     def execute(self, spark: SparkSession, on_replaced: MartListener | None = None) -> DataFrame:
         """Run both steps and summarize the published tables, or raise `RunFailed`."""
-        self._step(
-            "refresh", lambda: refresh(spark, self.raw_location, self.processed_location, on_replaced=on_replaced)
-        )
-        self._step("publish", lambda: publish_marts(spark, self.processed_location, self.stamp))
+        locations = self.raw_location, self.processed_location
+        self._step("refresh", lambda: refresh(spark, *locations, self.table_format, on_replaced))
+        self._step("publish", lambda: self._publish(spark))
         return summarize_published(spark)
 
+    def _publish(self, spark: SparkSession) -> None:
+        publish_raw_folders(spark, self.raw_location)
+        publish_marts(spark, self.processed_location, self.stamp, self.table_format)
+
     def _step(self, name: str, action: Callable[[], object]) -> None:
         for retries_left in range(self.retries, -1, -1):
             try:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tillmart.functions import money
 from tillmart.plans.marts import MARTS, Mart
 from tillmart.schemas import ANALYST_RAW_NAMESPACE, PUBLISHED_NAMESPACE, RAW_NAMESPACE, RAW_TABLES
+from tillmart.sources.delimited import declare_raw_table
 from tillmart.sources.tables import ShopTables
 from tillmart.storage import catalog
 from tillmart.storage.files import join_path
 from tillmart.storage.generations import Generations
+from tillmart.storage.tables import ICEBERG, PARQUET
 
 _RUN_PROPERTY = "tillmart.run_stamp"
 
@@ -32,12 +34,35 @@ def publish_raw_tables(tables: ShopTables) -> list[str]:
     return names
 
 
-def publish_marts(spark: SparkSession, processed_location: str, run_stamp: str) -> None:
-    """Point the published names at the newest files of the marts, and label them with the run."""
+def publish_raw_folders(spark: SparkSession, raw_location: str) -> None:
+    """Declare orders, customers and products in `sales_raw`, the analysts' name for the CSV folders."""
+    for table in RAW_TABLES:
+        declare_raw_table(spark, table, raw_location, ANALYST_RAW_NAMESPACE)
+
+
+def publish_marts(spark: SparkSession, processed_location: str, run_stamp: str, table_format: str = PARQUET) -> None:
+    """Point the published names at the marts as they are now, and label them with the run.
+
+    A Parquet mart is pinned by the folder of its newest generation, an Iceberg one by its snapshot.
+    """
     for mart in MARTS:
-        folder = Generations(spark, join_path(processed_location, mart.name)).latest_folder()
-        catalog.register(spark, published_name(mart), folder, spark.table(mart.table).schema)
-        catalog.set_table_properties(spark, published_name(mart), {_RUN_PROPERTY: run_stamp})
+        name, label = published_name(mart), {_RUN_PROPERTY: run_stamp}
+        if table_format == ICEBERG:
+            catalog.register_snapshot(spark, name, mart.table, label)
+        else:
+            folder = Generations(spark, join_path(processed_location, mart.name)).latest_folder()
+            catalog.register(spark, name, folder, spark.table(mart.table).schema)
+            catalog.set_table_properties(spark, name, label)
+
+
+def attach(spark: SparkSession, raw_location: str | None = None, processed_location: str | None = None) -> None:
+    """Name the files that an earlier run left, for a session whose catalog does not outlive it."""
+    if raw_location:
+        publish_raw_folders(spark, raw_location)
+    if processed_location:
+        for mart in MARTS:
+            generations = Generations(spark, join_path(processed_location, mart.name))
+            catalog.register(spark, mart.table, generations.latest_folder(), generations.latest().schema)
 
 
 def summarize_published(spark: SparkSession) -> DataFrame:

@@ -8,6 +8,7 @@ from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.concurrency import map_concurrently
 from tillmart.plans.marts import MARTS, Mart, build_all
 from tillmart.schemas import RAW_TABLES
 from tillmart.sources.delimited import declare_raw_table
@@ -29,15 +30,23 @@ def replace_marts(
     table_format: str = PARQUET,
     on_replaced: MartListener | None = None,
 ) -> dict[Mart, DataFrame]:
-    """Replace the mart tables one by one, each atomically, telling `on_replaced` after each."""
-    tables = {}
-    with discarding_intermediates(orders.sparkSession):
-        for mart, rows in build_all(orders, customers, products).items():
-            tables[mart] = mart.replace(rows, processed_location, table_format)
+    """Replace each mart table atomically.
+
+    The three are written side by side. With a listener they are written in turn, and it is told
+    after each, so that it can report progress or stop the refresh by raising.
+    """
+    spark = orders.sparkSession
+    with discarding_intermediates(spark):
+        rows = build_all(orders, customers, products)
+
+        def replace(mart: Mart) -> DataFrame:
+            table = mart.replace(rows[mart], processed_location, table_format)
             log.info("replaced %s", mart.table)
             if on_replaced:
                 on_replaced(mart)
-    return tables
+            return table
+
+        return dict(zip(MARTS, map(replace, MARTS) if on_replaced else map_concurrently(spark, replace, MARTS)))
 
 
 def refresh(

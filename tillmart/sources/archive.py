@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmart.concurrency import map_concurrently
-from tillmart.operators.skew import with_known_size
+from tillmart.operators.skew import shuffle_partitions, with_known_size
 from tillmart.schemas import RAW_TABLES
 from tillmart.sources.delimited import header_line, is_blank, parse_line
 from tillmart.sources.tables import ShopTables
@@ -59,7 +59,7 @@ def restore_files(lines: DataFrame, folder: str, schema: StructType, lines_per_p
     (
         pieces.unionByName(added_headers, allowMissingColumns=True)
         .select(F.concat_ws("-", "piece", "file_name").alias("delivery"), "line_no", "line_text")
-        .repartition("delivery")
+        .repartition(shuffle_partitions(lines.sparkSession), "delivery")
         .sortWithinPartitions("delivery", "line_no")
         .drop("line_no")
         .write.mode("append")

@@ -83,3 +83,14 @@ def register(
     spark.sql(f"CREATE TABLE {table} {layout} {place} TBLPROPERTIES ({_pairs({_LAYOUT_PROPERTY: layout})})")
     if partition_by:
         spark.catalog.recoverPartitions(name)
+
+
+def register_snapshot(spark: SparkSession, name: str, iceberg_table: str, properties: Mapping[str, str]) -> None:
+    """Make `namespace.table` a view of an Iceberg table's current snapshot, which later commits leave alone."""
+    source = _identifier(iceberg_table)
+    snapshot = spark.sql(f"SELECT snapshot_id FROM {source}.refs WHERE name = 'main'").first().snapshot_id
+    create_namespace(spark, name.rpartition(".")[0])
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {_identifier(name)} TBLPROPERTIES ({_pairs(properties)}) "
+        f"AS SELECT * FROM {source} VERSION AS OF {snapshot}"
+    )

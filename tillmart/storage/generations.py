@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tillmart.storage.files import find, hadoop_path, join_path, qualified
+from tillmart.storage.files import find, join_path, qualified
 
 _FOLDER = re.compile(r"g(\d+)-(\d+)")
 
@@ -58,11 +58,6 @@ class Generations:
         parquet_writer(rows).partitionBy(*partition_by).save(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def mark_finished(self, folder: str) -> None:
-        """Make a `new_folder` count that something other than `write` has filled."""
-        file_system, marker = hadoop_path(self.spark, join_path(folder, "_SUCCESS"))
-        file_system.createNewFile(marker)
-
     def latest_folder(self, before: int | None = None) -> str:
         """The folder of the newest finished generation."""
         folders = self.folders(before)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmart.operators.skew import hot_key_filter, lookup_join
+from tillmart.operators.skew import hot_key_filter, lookup_join, shuffle_partitions
 from tillmart.schemas import STATE_NAMESPACE
 from tillmart.storage import catalog
 from tillmart.storage.files import find, join_path
@@ -28,7 +28,7 @@ class KeyedTable:
         self.key = key
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.patches = Generations(spark, join_path(location, "patches"), self.schema)
-        first_layout = f"{spark.conf.get('spark.sql.shuffle.partitions')}-buckets"
+        first_layout = f"{shuffle_partitions(spark)}-buckets"
         layout = next(iter(find(spark, location, "*-buckets")), first_layout)
         self._bucket_by = int(layout.removesuffix("-buckets")), key
         self._snapshots = Generations(spark, join_path(location, layout))
