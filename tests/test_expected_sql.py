@@ -1,8 +1,10 @@
 """Every job with an exact result returns what its DuckDB statement says, on three kinds of input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql, session_settings
 from tillmart.adhoc import expected_sql as adhoc_sql
 from tillmart.adhoc import jobs as adhoc
 from tillmart.changes import expected_sql as changes_sql
@@ -40,6 +42,7 @@ STATEMENTS = {
     ingest.ingest_customers_quoted: ingest_sql.TYPED_CUSTOMERS_QUOTED,
     ingest.ingest_quarantine: ingest_sql.FAULTY_ORDER_LINES,
     ingest.file_delivery_audit: ingest_sql.FILE_AUDIT,
+    ingest.resent_file_revenue: ingest_sql.REVENUE_OF_RESENT_FILES,
     ingest.late_arrival_report: ingest_sql.ARRIVAL_DELAYS,
     ingest.mart_restatement: ingest_sql.RESTATED_MONTHS,
     reports.sales_totals: reports_sql.SALES_TOTALS,
@@ -66,6 +69,11 @@ STATEMENTS = {
     reports.new_vs_returning: reports_sql.BUYER_TYPES,
     reports.repurchase_gaps: reports_sql.PURCHASE_GAPS,
     reports.signup_conversion: reports_sql.SIGNUP_CONVERSION,
+    reports.rolling_active_buyers: reports_sql.ACTIVE_BUYERS,
+    reports.second_purchase_curve: reports_sql.SECOND_PURCHASE_CURVES,
+    reports.product_demand_classes: reports_sql.DEMAND_CLASSES,
+    reports.product_price_history: reports_sql.PRICE_PERIODS,
+    reports.product_sales_gaps: reports_sql.SALES_GAPS,
     quality.profile_tables: quality_sql.COLUMN_PROFILES,
     quality.column_value_domains: quality_sql.VALUE_DOMAINS,
     quality.check_order_id_unique: quality_sql.REPEATED_ORDER_IDS,
@@ -79,10 +87,16 @@ STATEMENTS = {
     quality.check_reconcile: quality_sql.MART_RECONCILIATION,
     quality.price_variance: quality_sql.OFF_LIST_PRICES,
     quality.validated_orders: quality_sql.ORDER_VERDICTS,
+    quality.mart_fault_impact: quality_sql.REVENUE_WITH_AND_WITHOUT_FAULTS,
+    quality.id_repair_candidates: quality_sql.ID_REPAIRS,
+    quality.order_mix_drift: quality_sql.MONTHLY_DRIFT,
     changes.orders_upsert: changes_sql.MERGED_ORDERS,
     changes.incremental_marts: changes_sql.MARTS_OF_MERGED_ORDERS,
     changes.customer_history: changes_sql.REGION_HISTORY,
     changes.revenue_by_region_as_of: changes_sql.REVENUE_BY_REGION_AT_ORDER_TIME,
+    changes.customer_region_moves: changes_sql.MOVES_BETWEEN_REGIONS,
+    changes.order_status_transitions: changes_sql.STATUS_TRANSITIONS,
+    changes.feed_delivery_lag: changes_sql.DELIVERY_LAGS,
     streaming.stream_ingest_orders: streaming_sql.TYPED_ORDERS_BY_FILE,
     streaming.stream_revenue_by_region: plans_sql.REVENUE_BY_REGION,
     streaming.stream_monthly_trend: streaming_sql.MONTHLY_TREND_OF_FEED,
@@ -96,7 +110,33 @@ STATEMENTS = {
     models.price_elasticity: models_sql.PRICE_ELASTICITIES,
 }
 
+# These replace the raw tables or the marts under their shared names, so they have to take turns.
+PUBLISHERS = {
+    *(job for job in STATEMENTS if job.__module__ in (plans.__name__, adhoc.__name__)),
+    ingest.ingest_orders_csv,
+    ingest.ingest_customers_csv,
+    ingest.ingest_products_csv,
+    changes.incremental_marts,
+}
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """Start the selected comparisons of one folder side by side; alone, a small job idles most cores."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    jobs = [case["job"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(job):
+        assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)
+
+    with session_settings(spark, AS_IF_HUGE if request.param == "awkward" else {}):
+        in_turn, side_by_side = ThreadPoolExecutor(1), ThreadPoolExecutor(3)
+        yield {job: (in_turn if job in PUBLISHERS else side_by_side).submit(compare, job) for job in jobs}
+        for pool in (in_turn, side_by_side):
+            pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+def test_job_matches_its_statement(comparisons, job):
+    comparisons[job].result()

@@ -127,11 +127,11 @@ def test_recommendations_are_new_and_beat_best_sellers(spark, sample_dir, tmp_pa
     assert stored_quality(spark, tmp_path, "product_recommendations")["hit_rate"] == pytest.approx((hits, baseline_hits))
 
 
-def test_recommendations_do_not_depend_on_the_page_size(spark, awkward_dir):
+def test_a_catalogue_too_large_to_broadcast_gets_the_same_scores(spark, awkward_dir):
     tables = ShopTables(spark, awkward_dir)
     recommender = Recommender(tables.orders, tables.products, CUTOFF)
-    whole, paged = (frame(rows) for rows in (recommender.recommend(), recommender.recommend(cells_per_page=120)))
-    both = whole.merge(paged, on=["customer_id", "place"], how="outer")
+    by_matrix, by_joins = frame(recommender.recommend()), frame(recommender.recommend(largest_broadcast=5))
+    both = by_matrix.merge(by_joins, on=["customer_id", "place"], how="outer")
     assert len(both) > 0 and np.allclose(both.score_x, both.score_y)
 
 

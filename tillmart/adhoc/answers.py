@@ -1,10 +1,12 @@
 """Answers that an assistant can use: the first rows and a count, or the error as a value."""
 
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
+from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -62,22 +64,30 @@ def _run(result: DataFrame, shown_rows: int) -> Answer:
     )
 
 
-def answer(sql: ReadOnlySql, text: str, shown_rows: int = SHOWN_ROWS) -> Answer:
+def _message(error: Exception) -> str:
+    """What went wrong, without the Java stack trace."""
+    text = str(error.java_exception.getMessage()) if isinstance(error, Py4JJavaError) else str(error)
+    return text.partition("JVM stacktrace:")[0].strip() or type(error).__name__
+
+
+def answer(sql: ReadOnlySql, text: str, shown_rows: int = SHOWN_ROWS, time_limit: timedelta | None = None) -> Answer:
     """Run one request to its end. At most `shown_rows` rows leave the cluster; nothing is raised."""
     try:
-        return _run(sql.query(text), shown_rows)
+        with nullcontext() if time_limit is None else sql.time_limit(time_limit):
+            return _run(sql.query(text), shown_rows)
     except Exception as error:
-        message = error.getMessage() if isinstance(error, PySparkException) else None
-        return Answer("error", error_message=(message or str(error)).strip() or type(error).__name__)
+        return Answer("error", error_message=_message(error))
 
 
-def answer_requests(requests: DataFrame, shown_rows: int = SHOWN_ROWS) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, shown_rows: int = SHOWN_ROWS, time_limit: timedelta | None = None
+) -> DataFrame:
     """Answer every row of (`request_id`, `sql_text`), several at a time, each as its own Spark job."""
     spark = requests.sparkSession
     sql = ReadOnlySql(spark)
-    answers = map_concurrently(
-        spark,
-        lambda request: {"request_id": request.request_id, **asdict(answer(sql, request.sql_text, shown_rows))},
-        requests.toLocalIterator(),
-    )
+
+    def reply(request: Row) -> dict:
+        return {"request_id": request.request_id, **asdict(answer(sql, request.sql_text, shown_rows, time_limit))}
+
+    answers = map_concurrently(spark, reply, requests.toLocalIterator())
     return spark.createDataFrame(pa.Table.from_pylist(answers, _ANSWERS))

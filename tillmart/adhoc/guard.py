@@ -6,12 +6,17 @@ hide a statement or be mistaken for one.
 
 import json
 import re
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from datetime import timedelta
+from threading import Event, Thread
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.schemas import ANALYST_RAW_NAMESPACE, MART_NAMESPACE, PUBLISHED_NAMESPACE, RAW_NAMESPACE
+from tillmart.storage.catalog import quoted
 
 SALES_NAMESPACES = (RAW_NAMESPACE, ANALYST_RAW_NAMESPACE, MART_NAMESPACE, PUBLISHED_NAMESPACE)
 
@@ -41,6 +46,34 @@ class ReadOnlySql:
         for key, value in (tuning | _SETTINGS).items():
             self._session.conf.set(key, value)
 
+    def accept_paths_under(self, project: str) -> None:
+        """Also know each table as `project.namespace.table` in one pair of backticks, as warehouses write it."""
+        for namespace in filter(self._session.catalog.databaseExists, self._namespaces):
+            for table in self._session.catalog.listTables(namespace):
+                if not table.isTemporary:
+                    name = f"{namespace}.{table.name}"
+                    self._session.table(name).createOrReplaceTempView(quoted(f"{project}.{name}"))
+
+    @contextmanager
+    def time_limit(self, limit: timedelta) -> Iterator[None]:
+        """Cancel the Spark jobs that this thread runs in the block once `limit` has passed."""
+        context, tag, finished = self._session.sparkContext, f"time-limit-{uuid.uuid4().hex}", Event()
+
+        def cancel_when_due() -> None:
+            wait = limit.total_seconds()
+            # A query is several jobs, and the limit may pass between two of them.
+            while not finished.wait(wait):
+                context.cancelJobsWithTag(tag)
+                wait = 1
+
+        context.addJobTag(tag)
+        Thread(target=cancel_when_due, daemon=True).start()
+        try:
+            yield
+        finally:
+            finished.set()
+            context.removeJobTag(tag)
+
     def query(self, text: str) -> DataFrame:
         """The whole, lazy result of one SELECT, or of a WITH that leads to one.
 

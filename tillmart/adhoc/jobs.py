@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.adhoc.answers import answer_requests
 from tillmart.adhoc.guard import ReadOnlySql
+from tillmart.adhoc.guide import table_guide
 from tillmart.plans.publish import publish_raw_tables
 from tillmart.plans.refresh import replace_marts
 from tillmart.sources.tables import ShopTables
@@ -39,3 +40,9 @@ def adhoc_sql_query(
     """Return the whole result of one read-only query, by default a search for unusually large orders."""
     _publish(ShopTables(spark, data_dir), output_dir)
     return ReadOnlySql(spark).query(statement)
+
+
+def assistant_table_guide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Describe every queryable column from the data, for an assistant that has to write the SQL."""
+    _publish(ShopTables(spark, data_dir), output_dir)
+    return table_guide(spark)

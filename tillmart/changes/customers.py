@@ -6,52 +6,60 @@ from pyspark.sql import functions as F
 from tillmart.functions import money
 from tillmart.functions.dates import month_label, month_start, utc_date
 from tillmart.functions.orders import completed, order_cents
+from tillmart.operators.dimensions import one_row_per_id
 from tillmart.operators.ordered import OrderedScan
 from tillmart.operators.skew import lookup_join, with_known_size
-from tillmart.storage.files import join_path
-from tillmart.storage.generations import Generations
 from tillmart.storage.keyed import KeyedTable
 from tillmart.storage.scratch import discarding_intermediates
 
-_EDITS = "customer_id string, valid_from timestamp, update_id bigint, region string"
-_HISTORY = "customer_id string, version int, region string, valid_from timestamp, valid_to timestamp"
+_STATE_COLUMNS = ("customer_id", "valid_from", "update_id", "region")
+_STORED = "customer_id string, valid_from timestamp, update_id bigint, region string, version int, valid_to timestamp"
 
 
 def _first_states(customers: DataFrame) -> DataFrame:
     """One state per account, valid since always: the smallest region among its rows."""
-    accounts = customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-    return accounts.agg(F.min("region").alias("region")).withColumn("valid_from", F.lit(None).cast("timestamp"))
+    always = {"valid_from": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("long")}
+    return one_row_per_id(customers, "customer_id", "region").withColumns(always).select(*_STATE_COLUMNS)
 
 
-def _edits(updates: DataFrame) -> DataFrame:
+def _edited_states(updates: DataFrame) -> DataFrame:
     known = updates.where(F.col("customer_id").isNotNull())
-    return known.select("customer_id", F.col("changed_at").alias("valid_from"), "update_id", "region")
+    return known.withColumnRenamed("changed_at", "valid_from").select(*_STATE_COLUMNS)
 
 
-def _history(first_states: DataFrame, edits: DataFrame) -> DataFrame:
-    last_per_instant = edits.groupBy("customer_id", "valid_from").agg(F.max_by("region", "update_id").alias("region"))
-    states = first_states.unionByName(last_per_instant).withColumn("state", F.struct("region"))
-    moves = (
-        OrderedScan(["customer_id"], ["valid_from"], previous={"state_before": "state"})
-        .over_many_groups(states)
-        .where(~F.col("state").eqNullSafe(F.col("state_before")))
-        .drop("state", "state_before")
+def _in_sequence(states: DataFrame) -> DataFrame:
+    """The last state of each instant, with the state `before` it and whether its region `is_new`."""
+    last_per_instant = states.groupBy("customer_id", "valid_from").agg(
+        F.max("update_id").alias("update_id"), F.max(F.struct("update_id", "region"))["region"].alias("region")
+    )
+    return (
+        OrderedScan(["customer_id"], ["valid_from"], previous={"before": "state"})
+        .over_many_groups(with_known_size(last_per_instant).withColumn("state", F.struct("region")))
+        .select(*_STATE_COLUMNS, "before", (~F.col("state").eqNullSafe(F.col("before"))).alias("is_new"))
+    )
+
+
+def _with_periods(states: DataFrame) -> DataFrame:
+    """Add `version` and `valid_to`, which are null for a state that changes nothing."""
+    compared = with_known_size(_in_sequence(states))
+    scan = OrderedScan(["customer_id"], ["valid_from"], position="version", following={"valid_to": "valid_from"})
+    return (
+        scan.over_many_groups(compared.where("is_new"))
+        .unionByName(compared.where(~F.col("is_new")), allowMissingColumns=True)
+        .select(*_STATE_COLUMNS, F.col("version").cast("int"), "valid_to")
     )
-    periods = OrderedScan(["customer_id"], ["valid_from"], position="version", following={"valid_to": "valid_from"})
-    return periods.over_many_groups(moves).withColumn("version", F.col("version").cast("int"))
 
 
 class RegionHistory:
     """One row per customer and period in which their region stayed the same.
 
-    All edits are kept beside it, since a late one can give meaning to an edit that changed nothing
-    when it came. A merge rebuilds the history of the customers in its batch and of no others.
+    Edits that change nothing are stored too, though not shown, since a late edit before one of them
+    can turn it into a move. A merge rebuilds the customers in its batch and no others, in one commit.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._table = KeyedTable(spark, location, "customer_id", _HISTORY)
-        self._edits = Generations(spark, join_path(location, "edits"), _EDITS)
+        self._table = KeyedTable(spark, location, "customer_id", _STORED)
 
     def create(self, customers: DataFrame) -> None:
         """Store each account's first state, unless the history already has rows."""
@@ -61,17 +69,32 @@ class RegionHistory:
 
     def merge(self, updates: DataFrame) -> None:
         """Place a batch of edits at their own time, however late or often they arrive."""
-        number = (self._table.latest_number() or 0) + 1
-        batch = self._edits.write(_edits(updates), number)
+        edits = _edited_states(updates)
         with discarding_intermediates(self.spark):
-            edited = with_known_size(batch.select("customer_id").distinct())
-            first_states = self._table.read(edited, before=1).select("customer_id", "region", "valid_from")
-            all_edits = lookup_join(self._edits.all(), edited, "customer_id", "left_semi")
-            self._table.patch(_history(first_states, all_edits), number)
+            stored = self._table.read(with_known_size(edits.select("customer_id").distinct()))
+            rebuilt = _with_periods(stored.select(*_STATE_COLUMNS).union(edits))
+            self._table.patch(rebuilt, (self._table.latest_number() or 0) + 1)
 
     def read(self) -> DataFrame:
         """The history. `valid_to` is exclusive, and a null bound is open."""
-        return self._table.read().withColumn("is_current", F.col("valid_to").isNull())
+        periods = self._table.read().where(F.col("version").isNotNull())
+        is_current = F.col("valid_to").isNull().alias("is_current")
+        return periods.select("customer_id", "version", "region", "valid_from", "valid_to", is_current)
+
+
+def moves_between_regions(customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per UTC month and pair of regions, how many moves there were and how many customers made them."""
+    return (
+        _in_sequence(_first_states(customers).union(_edited_states(updates)))
+        .where(F.col("is_new") & F.col("before").isNotNull())
+        .groupBy(
+            month_start(utc_date("valid_from")).alias("month"),
+            F.col("before.region").alias("from_region"),
+            F.col("region").alias("to_region"),
+        )
+        .agg(F.count("*").alias("moves"), F.count_distinct("customer_id").alias("customers"))
+        .withColumn("month", month_label())
+    )
 
 
 def revenue_by_region_at_order_time(orders: DataFrame, customers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -82,11 +105,10 @@ def revenue_by_region_at_order_time(orders: DataFrame, customers: DataFrame, upd
     """
     first_midnight = F.date_add(utc_date(F.col("valid_from") - F.expr("INTERVAL 1 MICROSECOND")), 1)
     states = (
-        _edits(updates)
-        .unionByName(_first_states(customers), allowMissingColumns=True)
-        .select("customer_id", first_midnight.alias("day"), F.struct("valid_from", "update_id", "region").alias("state"))
-        .groupBy("customer_id", "day")
-        .agg(F.max("state").alias("state"))
+        _first_states(customers)
+        .union(_edited_states(updates))
+        .groupBy("customer_id", first_midnight.alias("day"))
+        .agg(F.max(F.struct("valid_from", "update_id", "region")).alias("state"))
     )
     sales = (
         completed(orders, "customer_id", "order_date")

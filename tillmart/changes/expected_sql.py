@@ -39,3 +39,38 @@ WHERE (valid_from IS NULL OR epoch_us(valid_from) <= epoch_us(order_date))
   AND (valid_to IS NULL OR epoch_us(valid_to) > epoch_us(order_date))
 GROUP BY ALL
 """
+
+MOVES_BETWEEN_REGIONS = f"""
+SELECT strftime(make_timestamp(epoch_us(later.valid_from)), '%Y-%m') AS month, earlier.region AS from_region,
+       later.region AS to_region, count(*) AS moves, count(DISTINCT customer_id) AS customers
+FROM ({REGION_HISTORY}) AS earlier JOIN ({REGION_HISTORY}) AS later USING (customer_id)
+WHERE later.version = earlier.version + 1
+GROUP BY ALL
+"""
+
+STATUS_TRANSITIONS = """
+SELECT from_status, status AS to_status, count(*) AS changes, avg(wait) AS mean_seconds, max(wait) AS max_seconds
+FROM (
+    SELECT status, lag(status) OVER in_time AS from_status,
+           (epoch_us(changed_at) - epoch_us(lag(changed_at) OVER in_time)) // 1000000 AS wait
+    FROM (SELECT DISTINCT * FROM order_updates WHERE order_id <> '')
+    WINDOW in_time AS (PARTITION BY order_id ORDER BY changed_at, update_id)
+)
+WHERE wait IS NOT NULL GROUP BY ALL
+"""
+
+DELIVERY_LAGS = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, date_trunc('week', make_timestamp(epoch_us(received_at)))::DATE AS week_start,
+           count(*) AS updates, sum(deliveries - 1)::BIGINT AS redeliveries,
+           quantile_cont(wait, 0.5) AS p50_seconds, quantile_cont(wait, 0.9) AS p90_seconds,
+           quantile_cont(wait, 0.99) AS p99_seconds, max(wait) AS max_seconds
+    FROM (
+        SELECT update_id, received_at, ((epoch_us(received_at) - epoch_us(changed_at)) // 1000000)::DOUBLE AS wait,
+               count(*) AS deliveries
+        FROM {feed} GROUP BY ALL
+    )
+    GROUP BY ALL
+    """
+    for feed in ("order_updates", "customer_updates")
+)

@@ -1,8 +1,9 @@
-"""Jobs that apply the change feeds of a data folder. Given the same `output_dir`, they resume."""
+"""Jobs over the change feeds of a data folder. Those that store a table resume in the same `output_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.changes.customers import RegionHistory, revenue_by_region_at_order_time
+from tillmart.changes.customers import RegionHistory, moves_between_regions, revenue_by_region_at_order_time
+from tillmart.changes.feeds import delivery_lags, status_transitions
 from tillmart.changes.marts import IncrementalMarts
 from tillmart.changes.orders import OrderStore
 from tillmart.functions.dates import utc_date
@@ -45,3 +46,20 @@ def revenue_by_region_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the region that the customer was in when ordering."""
     tables = ShopTables(spark, data_dir)
     return revenue_by_region_at_order_time(tables.orders, tables.customers, tables.customer_updates)
+
+
+def customer_region_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the customers who move from one region to another in each month."""
+    tables = ShopTables(spark, data_dir)
+    return moves_between_regions(tables.customers, tables.customer_updates)
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the changes from each order status to each other, and how long they take."""
+    return status_transitions(ShopTables(spark, data_dir).order_updates)
+
+
+def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late and how often each feed delivers, to choose how long a stream should wait."""
+    tables = ShopTables(spark, data_dir)
+    return delivery_lags({"order_updates": tables.order_updates, "customer_updates": tables.customer_updates})

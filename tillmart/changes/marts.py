@@ -60,8 +60,8 @@ class IncrementalMarts:
 
     def _catch_up(self) -> None:
         """Fold in every merge that some mart lacks, which also finishes a run that was stopped."""
-        folded = set.intersection(*(set(totals.generations.folders()) for totals in self._totals))
-        missing = [number for number in [0, *self.orders.merges()] if number > max(folded, default=-1)]
+        reached = [totals.generations.latest_number() for totals in self._totals]
+        missing = [0, *self.orders.merges()] if None in reached else self.orders.merges(after=min(reached))
         for number in missing:
             with discarding_intermediates(self.spark):
                 self._fold(number)

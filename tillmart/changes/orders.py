@@ -59,14 +59,14 @@ class OrderStore:
             self.table.patch(winners.select("offered.*", "replaced"), number)
         return number
 
-    def merges(self) -> list[int]:
+    def merges(self, after: int | None = None) -> list[int]:
         """The numbers of the finished merges, ascending."""
-        return list(self.table.patches.folders())
+        return list(self.table.patches.folders(after=after))
 
     def difference(self, number: int) -> DataFrame:
         """The order rows that merge `number` added, with `sign` 1, and removed, with `sign` -1."""
         layout = StructType([*_STATE]).add("replaced", _STATE)
-        patch = self.spark.read.schema(layout).parquet(self.table.patches.folders()[number])
+        patch = self.spark.read.schema(layout).parquet(self.table.patches.latest_folder(before=number + 1))
         is_first_change = F.col("replaced").isNull()
         originals = self.table.read(patch.where(is_first_change).select("order_id"), before=1)
         removed = patch.where(~is_first_change).select("replaced.*").union(originals)

@@ -12,17 +12,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.adhoc.answers import answer
 from tillmart.adhoc.guard import ReadOnlySql
+from tillmart.adhoc.guide import as_text, table_guide
 from tillmart.plans.daily import DailyRun, RunFailed
 from tillmart.plans.publish import attach
 from tillmart.plans.refresh import refresh, refresh_with_script
 from tillmart.registry import JOBS, Job
+from tillmart.schemas import CUSTOMERS, ORDER_UPDATES, ORDERS
 from tillmart.session import build_session
+from tillmart.sources.tables import watch_table
 from tillmart.storage.generations import parquet_writer
+from tillmart.storage.scratch import discarding_intermediates
 from tillmart.storage.tables import PARQUET, TABLE_FORMATS
+from tillmart.streaming.activity import HourlyActivity, ProductLeaderboard
+from tillmart.streaming.files import OrderFileLoader
+from tillmart.streaming.marts import LiveMonthMart, LiveRegionMart
+from tillmart.streaming.settlement import SettlementWatch
 
 log = logging.getLogger(__name__)
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float}
+_FEED_TABLES = {
+    "monthly_trend": LiveMonthMart,
+    "hourly_activity": HourlyActivity,
+    "settlement_watch": SettlementWatch,
+    "top_products": ProductLeaderboard,
+}
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
 
 
 def _deliver(rows: DataFrame, destination: str | None) -> None:
@@ -41,8 +59,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
-    delay = timedelta(seconds=options.retry_delay)
-    run = DailyRun(options.date, options.raw, options.processed, options.retries, delay, options.table_format)
+    locations = options.raw, options.processed
+    run = DailyRun(options.date, *locations, options.retries, options.retry_delay, options.table_format)
     try:
         run.execute(spark).show(truncate=False)
     except RunFailed as failure:
@@ -54,14 +72,37 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     attach(spark, options.raw, options.processed)
     sql = ReadOnlySql(spark)
+    if options.project:
+        sql.accept_paths_under(options.project)
     if options.save_to:
         _deliver(sql.query(options.statement), options.save_to)
         return 0
-    reply = answer(sql, options.statement)
+    reply = answer(sql, options.statement, time_limit=options.time_limit)
     print(json.dumps(asdict(reply)))
     return 0 if reply.outcome == "ok" else 1
 
 
+def _describe(spark: SparkSession, options: argparse.Namespace) -> int:
+    attach(spark, options.raw, options.processed)
+    print(as_text(table_guide(spark)))
+    return 0
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
+    if options.table == "order_files":
+        table, source = OrderFileLoader(spark, options.location), options.source
+    elif options.table == "revenue_by_region":
+        table = LiveRegionMart(spark, options.location, spark.read.schema(CUSTOMERS).parquet(options.customers))
+        source = watch_table(spark, options.source, ORDERS)
+    else:
+        table = _FEED_TABLES[options.table](spark, options.location)
+        source = watch_table(spark, options.source, ORDER_UPDATES)
+    trigger = {"processingTime": options.every} if options.every else {}
+    table.start(source, **trigger).awaitTermination()
+    _deliver(table.read(), options.save_to)
+    return 0
+
+
 def _job_parameters(job: Job) -> list[inspect.Parameter]:
     return [parameter for parameter in inspect.signature(job).parameters.values() if parameter.name != "spark"]
 
@@ -69,7 +110,8 @@ def _job_parameters(job: Job) -> list[inspect.Parameter]:
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     job = JOBS[options.job]
     arguments = {parameter.name: getattr(options, parameter.name) for parameter in _job_parameters(job)}
-    _deliver(job(spark, **arguments), options.save_to)
+    with discarding_intermediates(spark):
+        _deliver(job(spark, **arguments), options.save_to)
     return 0
 
 
@@ -89,7 +131,7 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
         purpose = inspect.getdoc(job)
         command = jobs.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         for parameter in _job_parameters(job):
-            is_required = parameter.default is parameter.empty
+            is_required = parameter.default is parameter.empty or parameter.name == "output_dir"
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 type=_READERS.get(parameter.annotation, str),
@@ -99,6 +141,20 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
         _add_destination(command)
 
 
+def _add_streams(parser: argparse.ArgumentParser) -> None:
+    """One subcommand per table that can follow a folder."""
+    tables = parser.add_subparsers(dest="table", metavar="TABLE", required=True)
+    sources = {"order_files": "order CSV files", "revenue_by_region": "Parquet files of orders"}
+    for name, source in (sources | dict.fromkeys(_FEED_TABLES, "Parquet files of order updates")).items():
+        command = tables.add_parser(name, help=f"from {source}")
+        command.add_argument("--source", required=True, help=f"the folder in which {source} land")
+        command.add_argument("--location", required=True, help="holds the table and its checkpoint")
+        if name == "revenue_by_region":
+            command.add_argument("--customers", required=True, help="the Parquet table of customers")
+        command.add_argument("--every", help="keep running, with a batch per interval such as '5 minutes'")
+        _add_destination(command)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands; each sets `command` to the function that carries it out."""
     parser = argparse.ArgumentParser(prog="tillmart", description="Sales marts, reports and data checks on Spark.")
@@ -116,15 +172,26 @@ def build_parser() -> argparse.ArgumentParser:
     _add_locations(daily)
     daily.add_argument("--table-format", choices=TABLE_FORMATS, default=PARQUET)
     daily.add_argument("--retries", type=int, default=DailyRun.retries, help="further tries of a step that fails")
-    daily.add_argument("--retry-delay", type=float, default=DailyRun.retry_delay.total_seconds(), help="in seconds")
+    daily.add_argument("--retry-delay", type=_seconds, default=DailyRun.retry_delay, help="in seconds")
     daily.set_defaults(command=_daily)
 
     sql = commands.add_parser("sql", help="answer one read-only query as JSON")
     sql.add_argument("statement")
     _add_locations(sql, required=False)
-    _add_destination(sql)
+    sql.add_argument("--project", help="also accept names written as `PROJECT.namespace.table`")
+    reply = sql.add_mutually_exclusive_group()
+    reply.add_argument("--time-limit", type=_seconds, help="answer with an error after this many seconds")
+    _add_destination(reply)
     sql.set_defaults(command=_sql)
 
+    describe = commands.add_parser("describe", help="describe the queryable tables for an assistant")
+    _add_locations(describe, required=False)
+    describe.set_defaults(command=_describe)
+
+    follow = commands.add_parser("follow", help="bring a table up to date with the files that land in a folder")
+    _add_streams(follow)
+    follow.set_defaults(command=_follow)
+
     run = commands.add_parser("run", help="run a report, check, feed or model over a folder of Parquet tables")
     _add_jobs(run)
     run.set_defaults(command=_run_job)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.dates import month_label, month_start
 from tillmart.functions.orders import completed, order_value
+from tillmart.operators.columns import per_column
 
 # 2**13 registers: at most 8 KB per sketch, and a standard error of about 1.1%.
 _REGISTER_BITS = 13
@@ -78,17 +79,9 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], least_share: float = 0.0
 def quick_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column; only sketches are shuffled."""
 
-    def profile(name: str) -> DataFrame:
-        described = [
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count_if(F.col(column).isNull()).alias("null_count"),
-                F.hll_sketch_estimate(_distinct_sketch(column)).alias("approx_distinct"),
-            )
-            for column in tables[name].columns
-        ]
-        return tables[name].agg(F.array(*described).alias("columns")).select(F.inline("columns"))
-
-    return reduce(DataFrame.unionByName, map(profile, tables))
+    def measures(column: str) -> dict[str, Column]:
+        distinct = F.hll_sketch_estimate(_distinct_sketch(column))
+        return {"null_count": F.count_if(F.col(column).isNull()), "approx_distinct": distinct}
+
+    profiles = (per_column(name, table, measures) for name, table in tables.items())
+    return reduce(DataFrame.unionByName, profiles).drop("column_position", "data_type")

@@ -28,6 +28,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date((midnight / MICROS_PER_DAY).cast("int"))
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """The whole seconds from one timestamp to another."""
+    return F.call_function("div", F.unix_micros(end) - F.unix_micros(start), F.lit(1_000_000))
+
+
 def day_band(days: Column, negative: str, limits: tuple[int, ...]) -> Column:
     """Label a number of days: limits (7, 30) give '0-7', '8-30' and '31+'; null is 'undated'."""
     band = F.when(days.isNull(), "undated").when(days < 0, negative)

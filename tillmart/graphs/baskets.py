@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.orders import completed
-from tillmart.operators.cooccurrence import frequent_sets, item_counts, pair_weights
+from tillmart.operators.cooccurrence import frequent_sets, item_counts, narrow_to, pair_weights
 from tillmart.operators.pagerank import pagerank
 from tillmart.operators.skew import lookup_join, with_known_size
 from tillmart.storage.scratch import materialize
@@ -18,16 +18,17 @@ def daily_baskets(orders: DataFrame) -> DataFrame:
 
     A basket holds a product once, so it is bounded by the catalogue however many orders it has.
     """
-    sales = completed(orders, "customer_id", "product_id", "order_date").groupBy("customer_id", "order_date")
-    return materialize(sales.agg(F.sort_array(F.collect_set("product_id")).alias("items")).select("items"))
+    sales = completed(orders, "customer_id", "product_id", "order_date")
+    baskets = sales.groupBy("customer_id", "order_date").agg(F.sort_array(F.collect_set("product_id")).alias("items"))
+    return materialize(baskets.select(F.struct("customer_id", "order_date").alias("basket"), "items"))
 
 
 def associated_pairs(baskets: DataFrame, least_baskets: int = 3) -> DataFrame:
     """Pairs that share at least `least_baskets`, with the confidence of a leading to b, and lift."""
-    pairs = pair_weights(baskets).where(F.col("weight") >= least_baskets)
-    counts = with_known_size(item_counts(baskets))
+    counts = with_known_size(item_counts(baskets)).where(F.col("baskets") >= least_baskets)
+    pairs = pair_weights(narrow_to(baskets, counts)).where(F.col("weight") >= least_baskets)
     for side in "ab":
-        pairs = lookup_join(pairs, counts.toDF(side, f"baskets_{side}"), side)
+        pairs = pairs.join(counts.toDF(side, f"baskets_{side}"), side)
     confidence = F.col("weight") / F.col("baskets_a")
     return pairs.select(
         F.col("a").alias("product_a"),

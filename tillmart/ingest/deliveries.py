@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillmart.operators.ordered import OrderedScan
 from tillmart.operators.skew import lookup_join, with_known_size
-from tillmart.schemas import RAW_TABLES
+from tillmart.schemas import ORDERS, RAW_TABLES
+from tillmart.sources.archive import read_archive
 from tillmart.sources.delimited import is_blank, is_header
 from tillmart.storage.scratch import materialize
 
@@ -73,3 +74,10 @@ def audit_files(folders: Mapping[str, DataFrame]) -> DataFrame:
     copies = lookup_join(digests, originals, ["folder", "digest"]).where(F.col("file_name") != F.col("copy_of"))
     audited = files.join(copies.select(*_FILE, "copy_of"), _FILE, "left")
     return audited.select(*_FILE, "landed_at", "header_ok", "data_lines", "copy_of")
+
+
+def resent_orders(order_lines: DataFrame) -> DataFrame:
+    """The typed rows of those order files that only repeat an earlier file."""
+    copies = audit_files({"orders": order_lines}).where(F.col("copy_of").isNotNull())
+    lines = lookup_join(order_lines, materialize(copies.select("file_name")), "file_name", "left_semi")
+    return read_archive(lines, ORDERS)

@@ -61,6 +61,13 @@ def _audit(entity: str) -> str:
 
 FILE_AUDIT = " UNION ALL ".join(map(_audit, FIELDS))
 
+REVENUE_OF_RESENT_FILES = f"""
+SELECT {MONTH} AS month, count(order_id) AS total_orders, {REVENUE}::DOUBLE AS total_revenue
+FROM ({csv_rows("order", extra="file_name,")})
+WHERE status = 'completed' AND file_name IN (SELECT file_name FROM ({_audit("order")}) WHERE copy_of IS NOT NULL)
+GROUP BY ALL
+"""
+
 ARRIVAL_DELAYS = f"""
 SELECT {MONTH} AS month,
        CASE WHEN delay IS NULL THEN 'undated' WHEN delay < 0 THEN 'early' WHEN delay <= 1 THEN '0-1'

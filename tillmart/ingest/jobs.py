@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.ingest.deliveries import audit_files
+from tillmart.ingest.deliveries import audit_files, resent_orders
 from tillmart.ingest.lateness import arrival_delays, restated_months
 from tillmart.ingest.quarantine import quarantine_lines
 from tillmart.plans.marts import MONTH_MART, add_up, contributions
@@ -20,7 +20,7 @@ from tillmart.storage.scratch import materialize, output_location, scratch_folde
 def _restore_and_declare(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     raw = scratch_folder(spark)
     restore_files(ShopTables(spark, data_dir).file_lines(table), join_path(raw, table), RAW_TABLES[table])
-    return declare_raw_table(spark, table, raw)
+    return spark.table(declare_raw_table(spark, table, raw))
 
 
 def ingest_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,11 @@ def file_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files({folder: tables.file_lines(folder) for folder in RAW_TABLES})
 
 
+def resent_file_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the orders and revenue that each month counts again because a file was sent twice."""
+    return MONTH_MART.build(resent_orders(ShopTables(spark, data_dir).file_lines("orders")))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long after their date orders arrive, to tell when a month's revenue is final."""
     return arrival_delays(read_archive(ShopTables(spark, data_dir).file_lines("orders"), ORDERS))

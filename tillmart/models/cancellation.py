@@ -11,6 +11,7 @@ from tillmart.functions.orders import order_value
 from tillmart.models import logistic
 from tillmart.models.evaluation import area_under_roc, compare
 from tillmart.models.training import clamp
+from tillmart.operators.dimensions import one_row_per_id
 from tillmart.operators.skew import lookup_join
 from tillmart.schemas import CANCELLED, COMPLETED, ORDERS
 from tillmart.storage.scratch import materialize
@@ -67,11 +68,7 @@ class CancellationModel:
     @cached_property
     def _accounts(self) -> DataFrame:
         """One row per customer id: region, signup, and settled and cancelled orders before the cutoff."""
-        listed = (
-            self.customers.where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id")
-            .agg(F.min("region").alias("region"), F.min("signup_date").alias("signup_date"))
-        )
+        listed = one_row_per_id(self.customers, "customer_id", "region", "signup_date")
         records = self._history.groupBy("customer_id").agg(
             F.count("*").alias("settled"), F.count_if(_is_cancelled()).alias("cancelled")
         )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.operators.ordered import OrderedScan
+from tillmart.operators.skew import with_known_size
 from tillmart.storage.files import join_path
 from tillmart.storage.generations import Generations
 
@@ -23,7 +24,7 @@ def compare(rows: DataFrame, **metrics: tuple[Column, Column]) -> DataFrame:
 
 def area_under_roc(rows: DataFrame, outcome: Column, model: Column, baseline: Column) -> DataFrame:
     """The exact area under the ROC curve of two scores, ties counting half; null with one outcome."""
-    per_score = (
+    per_score = with_known_size(
         rows.select(outcome.alias("outcome"), model.alias("model"), baseline.cast("double").alias("baseline"))
         .unpivot("outcome", ["model", "baseline"], "scorer", "score")
         .groupBy("scorer", "score")

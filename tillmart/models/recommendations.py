@@ -6,7 +6,7 @@ vote is shared among their products, so a reseller who buys everything says almo
 """
 
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,74 +16,71 @@ from tillmart.functions.orders import completed
 from tillmart.models.evaluation import compare
 from tillmart.operators import kernels
 from tillmart.operators.cooccurrence import pair_weights
+from tillmart.operators.dimensions import known_ids
 from tillmart.operators.ordered import OrderedScan
 from tillmart.operators.ranking import top_per_group
 from tillmart.operators.skew import lookup_join
-from tillmart.quality.keys import known_ids
 from tillmart.storage.scratch import materialize
 
 PLACES = 10
-CELLS_PER_PAGE = 8_000_000
+# The steps between this many products make a matrix of 64 MB.
+LARGEST_BROADCAST_CATALOGUE = 4096
 _POPULARITY_DAMPING = 0.3
-# The weight of a step to a product drawn by popularity, which speaks where co-purchases are few.
-_PRIOR_WEIGHT = 1.0
 
 
-def _numbered(rows: DataFrame, name: str, *order: str) -> DataFrame:
-    scan = OrderedScan(["_all"], order, position=name)
-    numbered = scan.over_many_groups(rows.withColumn("_all", F.lit(0)))
-    return numbered.withColumn(name, (F.col(name) - 1).cast("int")).drop("_all")
+def _catalogue(products: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The products, numbered from 0 in `item` by falling number of buyers, with their part in a step.
+
+    A step from i to j scores i's `outflow`, times the votes that they share plus j's `prior`, times
+    j's `damping`. The prior is one more buyer who picks by popularity, and speaks where votes are few.
+    """
+    owners = purchases.where("is_owned").groupBy("product_id").agg(F.count("*").alias("buyers"))
+    listed = materialize(known_ids(products, "product_id").join(owners, "product_id", "left").fillna(0))
+    buyers = F.col("buyers")
+    by_popularity = OrderedScan([], ["descending", "product_id"], position="place")
+    return by_popularity.over_large_groups(listed.withColumn("descending", -buyers)).select(
+        (F.col("place") - 1).cast("int").alias("item"),
+        "product_id",
+        (1 / (buyers + 1)).alias("outflow"),
+        F.zeroifnull(F.try_divide(buyers, listed.agg(F.sum("buyers")).scalar())).alias("prior"),
+        F.pow(buyers + 1, -_POPULARITY_DAMPING).alias("damping"),
+    )
+
+
+def _unowned_best_sellers() -> Column:
+    leading = F.sequence(F.lit(0), F.size("items") + PLACES - 1)
+    return F.slice(F.array_except(leading, "items"), 1, PLACES)
 
 
 class Recommender:
     """Learns from the completed purchases of catalogue products before `cutoff`."""
 
     def __init__(self, orders: DataFrame, products: DataFrame, cutoff: date):
-        self.spark = orders.sparkSession
-        items = materialize(_numbered(known_ids(products, "product_id"), "item", "product_id"))
-        is_known = F.col("order_date") < cutoff
-        # Both arrays hold catalogue products once each, so the catalogue bounds them.
+        purchases = materialize(
+            completed(orders, "customer_id", "product_id", "order_date")
+            .groupBy("customer_id", "product_id")
+            .agg((F.min("order_date") < cutoff).alias("is_owned"))
+        )
+        self._catalogue = materialize(_catalogue(products, purchases))
+        # The two arrays hold catalogue products once each, so the catalogue bounds them.
         self._buyers = materialize(
-            lookup_join(completed(orders, "customer_id", "order_date"), items, "product_id")
+            lookup_join(purchases, self._catalogue, "product_id")
             .groupBy("customer_id")
             .agg(
-                F.sort_array(F.collect_set(F.when(is_known, F.col("item")))).alias("items"),
-                F.collect_set(F.when(~is_known, F.col("item"))).alias("later_items"),
+                F.sort_array(F.collect_list(F.when(F.col("is_owned"), F.col("item")))).alias("items"),
+                F.collect_list(F.when(~F.col("is_owned"), F.col("item"))).alias("new_items"),
             )
             .where(F.size("items") > 0)
         ).withColumn("weight", 1 / F.size("items"))
-        usage = (
-            self._buyers.select(F.explode("items").alias("item"), "weight")
-            .groupBy("item")
-            .agg(F.count("*").alias("buyers"), F.sum(1 - F.col("weight")).alias("strength"))
-        )
-        self._catalogue = materialize(items.join(usage, "item", "left").fillna(0))
 
-    def recommend(self, cells_per_page: int = CELLS_PER_PAGE) -> DataFrame:
+    def recommend(self, largest_broadcast: int = LARGEST_BROADCAST_CATALOGUE) -> DataFrame:
         """The ten best products that each buyer does not own, out of the whole catalogue.
 
-        The product-by-product matrix is broadcast in pages of at most `cells_per_page`; one page
-        holds a catalogue of 2,800 products, and for a larger one the pages' leaders are merged.
+        For a catalogue of at most `largest_broadcast` products the tasks score their buyers against
+        a broadcast matrix. A larger one gets the same scores from joins.
         """
         size = self._catalogue.count()
-        width = max(1, cells_per_page // max(size, 1))
-        pairs = pair_weights(self._buyers)
-        pairs = materialize(pairs) if width < size else pairs
-        layout = "customer_id string, item int, score double"
-        leaders = [
-            self._buyers.select("customer_id", "items").mapInArrow(
-                partial(
-                    kernels.best_unowned,
-                    page=self.spark.sparkContext.broadcast(self._page(pairs, first, min(first + width, size))),
-                    first_item=first,
-                    places=PLACES,
-                ),
-                layout,
-            )
-            for first in range(0, size, width)
-        ]
-        candidates = reduce(DataFrame.union, leaders or [self.spark.createDataFrame([], layout)])
-        best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "item"], PLACES)
+        best = self._best_by_matrix(size) if size <= largest_broadcast else self._best_by_joins()
         return lookup_join(best, self._catalogue, "item").select("customer_id", "place", "product_id", "score")
 
     def quality(self, recommendations: DataFrame) -> DataFrame:
@@ -96,29 +93,47 @@ class Recommender:
             .groupBy("customer_id")
             .agg(F.collect_list("item").alias("offered"))
         )
-        by_popularity = F.sort_array(F.collect_list(F.struct(-F.col("buyers"), "item")))["item"]
-        popular = F.slice(self._catalogue.agg(by_popularity).scalar(), 1, F.size("items") + PLACES)
-        tested = (
-            self._buyers.withColumn("new_items", F.array_except("later_items", "items"))
-            .where(F.size("new_items") > 0)
-            .withColumn("popular", F.slice(F.array_except(popular, "items"), 1, PLACES))
-            .join(offered, "customer_id")
+        tested = self._buyers.where(F.size("new_items") > 0).join(offered, "customer_id", "left")
+
+        def hit_rate(offer: Column) -> Column:
+            return F.avg(F.when(F.arrays_overlap(offer, "new_items"), 1.0).otherwise(0.0))
+
+        return compare(tested, hit_rate=(hit_rate(F.col("offered")), hit_rate(_unowned_best_sellers())))
+
+    def _best_by_matrix(self, size: int) -> DataFrame:
+        catalogue = self._catalogue.toArrow().sort_by("item")
+        outflow, prior, damping = (catalogue[name].to_numpy() for name in ("outflow", "prior", "damping"))
+        a, b, weight = (column.to_numpy() for column in pair_weights(self._buyers).select("a", "b", "weight").toArrow())
+        votes = np.zeros((size, size), np.float32)
+        votes[a, b] = votes[b, a] = weight
+        steps = (outflow[:, None] * (votes + prior) * damping).astype(np.float32)
+        return self._buyers.select("customer_id", "items").mapInArrow(
+            partial(kernels.best_unowned, steps=self._buyers.sparkSession.sparkContext.broadcast(steps), places=PLACES),
+            "customer_id string, place int, item int, score double",
         )
 
-        def hit_rate(offer: str) -> Column:
-            return F.avg(F.arrays_overlap(offer, "new_items").cast("double"))
-
-        return compare(tested, hit_rate=(hit_rate("offered"), hit_rate("popular")))
-
-    def _page(self, pairs: DataFrame, first: int, end: int) -> np.ndarray:
-        """The scores that owning each product gives to the products numbered `first` up to `end`."""
-        catalogue = self._catalogue.select("item", "buyers", "strength").toArrow().sort_by("item")
-        buyers, strength = catalogue["buyers"].to_numpy(), catalogue["strength"].to_numpy()
-        steps = np.tile(_PRIOR_WEIGHT * buyers[first:end] / max(buyers.sum(), 1), (len(buyers), 1))
-        on_page = F.col("a").between(first, end - 1) | F.col("b").between(first, end - 1)
-        a, b, weight = (column.to_numpy() for column in pairs.where(on_page).select("a", "b", "weight").toArrow())
-        for source, target in ((a, b), (b, a)):
-            here = (target >= first) & (target < end)
-            steps[source[here], target[here] - first] += weight[here]
-        steps /= (strength + _PRIOR_WEIGHT)[:, None]
-        return (steps / (buyers[first:end] + 1) ** _POPULARITY_DAMPING).astype(np.float32)
+    def _best_by_joins(self) -> DataFrame:
+        """A product that no vote leads to scores by popularity alone, so of those only the best sellers can win."""
+        owned = self._buyers.select("customer_id", "weight", F.explode("items").alias("item"))
+        starts = materialize(
+            lookup_join(owned, self._catalogue, "item").select(
+                "customer_id", F.col("item").alias("source"), (F.col("weight") * F.col("outflow")).alias("start")
+            )
+        )
+        both_ways = [F.struct(F.col(x).alias("source"), F.col(y).alias("item")) for x, y in ("ab", "ba")]
+        links = materialize(pair_weights(self._buyers).select(F.inline(F.array(*both_ways)), "weight"))
+        candidates = materialize(
+            lookup_join(starts, links, "source")
+            .select("customer_id", "item", (F.col("start") * F.col("weight")).alias("votes"))
+            .union(self._buyers.select("customer_id", F.explode(_unowned_best_sellers()), F.lit(0.0)))
+            .groupBy("customer_id", "item")
+            .agg(F.sum("votes").alias("votes"))
+            .join(owned, ["customer_id", "item"], "left_anti")
+        )
+        score = (F.col("votes") + F.col("start") * F.col("prior")) * F.col("damping")
+        scored = (
+            lookup_join(candidates, self._catalogue, "item")
+            .join(starts.groupBy("customer_id").agg(F.sum("start").alias("start")), "customer_id")
+            .select("customer_id", "item", score.alias("score"))
+        )
+        return materialize(top_per_group(scored, ["customer_id"], [F.desc("score"), "item"], PLACES))

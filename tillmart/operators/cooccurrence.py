@@ -1,4 +1,7 @@
-"""Counting what occurs together in baskets: pairs, and frequent sets of any size."""
+"""Counting what occurs together in baskets: pairs, and frequent sets of any size.
+
+A table of baskets has a key `basket`, and `items`, a sorted array without repeats.
+"""
 
 from functools import partial, reduce
 
@@ -6,21 +9,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.operators import kernels
-from tillmart.operators.skew import lookup_join
+from tillmart.operators.skew import lookup_join, with_known_size
 from tillmart.storage.scratch import materialize
 
+_WIDE_BASKET = 32
+
 
 def item_counts(baskets: DataFrame) -> DataFrame:
     """The number of `baskets` that hold each `item`."""
     return baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
 
 
+def narrow_to(baskets: DataFrame, wanted: DataFrame, wide_from: int = _WIDE_BASKET) -> DataFrame:
+    """Cut wide baskets down to the `wanted` values of `item`; for small ones the join would not pay.
+
+    A pair is never more frequent than its items, so rare items can be left out of a search for
+    frequent pairs. That keeps a basket with thousands of mistyped ids from costing their square.
+    """
+    is_wide = F.size("items") >= wide_from
+    entries = baskets.where(is_wide).select("basket", F.explode("items").alias("item"))
+    kept = lookup_join(entries, wanted, "item", "left_semi")
+    narrowed = kept.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return baskets.where(~is_wide).unionByName(narrowed)
+
+
 def pair_weights(baskets: DataFrame, entries_per_chunk: int = kernels.ENTRIES_PER_CHUNK) -> DataFrame:
     """For each pair `a` < `b`, the summed `weight` of the baskets that hold both.
 
-    `items` is a sorted array without repeats. A positive `weight` and a `context` string, within
-    which pairs are counted apart, are optional. A basket of k items never becomes k*k rows: each
-    task multiplies its share of the basket matrix by its transpose and sends on only the sums.
+    A positive `weight` and a `context` string, within which pairs are counted apart, are optional.
+    A basket of k items never becomes k*k rows: each task multiplies its share of the basket matrix
+    by its transpose and sends on only the sums.
     """
     defaults = {"context": F.lit(""), "weight": F.lit(1.0)}
     complete = baskets.withColumns({name: value for name, value in defaults.items() if name not in baskets.columns})
@@ -70,7 +88,8 @@ def frequent_sets(baskets: DataFrame, least_baskets: int, largest_set: int) -> D
     because a few very wide baskets make the longer sets countless.
     """
     item_list = baskets.schema["items"].dataType
-    projected = baskets.select(F.array().cast(item_list).alias("prefix"), "items")
+    frequent_items = with_known_size(item_counts(baskets)).where(F.col("baskets") >= least_baskets)
+    projected = narrow_to(baskets, frequent_items).select(F.array().cast(item_list).alias("prefix"), "items")
     items = F.concat(F.from_json("context", item_list), F.array("a", "b"))
     levels = []
     for _ in range(2, largest_set + 1):

@@ -11,6 +11,17 @@ from pyspark.sql import functions as F
 from tillmart.operators.skew import lookup_join
 
 
+def known_ids(dimension: DataFrame, key: str) -> DataFrame:
+    """The different non-null values of a key."""
+    return dimension.select(key).where(F.col(key).isNotNull()).distinct()
+
+
+def one_row_per_id(dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
+    """Each non-null key once, with the smallest non-null value of every attribute."""
+    known = dimension.where(F.col(key).isNotNull())
+    return known.groupBy(key).agg(*(F.min(name).alias(name) for name in attributes))
+
+
 def listings(dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
     """One row per non-null key and set of attributes; `listings` counts the rows behind it."""
     known = dimension.where(F.col(key).isNotNull())

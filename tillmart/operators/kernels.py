@@ -69,27 +69,31 @@ def gram_matrix(batches: Iterator[pa.RecordBatch], entries_per_chunk: int) -> It
             yield pa.record_batch([chunk["context"].take(basket[owners]), *columns], ["context", "a", "b", "weight"])
 
 
-def best_unowned(
-    batches: Iterator[pa.RecordBatch], page: Broadcast, first_item: int, places: int
-) -> Iterator[pa.RecordBatch]:
-    """For each customer, the best items of one page of columns that are not among their `items`.
+def best_unowned(batches: Iterator[pa.RecordBatch], steps: Broadcast, places: int) -> Iterator[pa.RecordBatch]:
+    """For each customer, the best items that are not among their `items`, numbered from 1.
 
-    An item's score is the mean of its column over the rows of the items that the customer owns.
+    An item's score is the mean of its column of `steps` over the rows of the items that they own.
     """
-    matrix = page.value
-    width = matrix.shape[1]
-    kept = min(places, width)
+    matrix = steps.value
+    kept = min(places, len(matrix))
     for batch in batches:
         for start in range(0, len(batch), CUSTOMERS_PER_BLOCK):
             block = batch.slice(start, CUSTOMERS_PER_BLOCK)
             ends = np.cumsum(block["items"].value_lengths().to_numpy())
-            scores = np.empty((len(block), width), matrix.dtype)
+            scores = np.empty((len(block), len(matrix)), matrix.dtype)
             for scored, owned in zip(scores, np.split(block["items"].flatten().to_numpy(), ends[:-1])):
                 scored[:] = matrix[owned].sum(axis=0) / len(owned)
-                scored[owned[(owned >= first_item) & (owned < first_item + width)] - first_item] = -np.inf
+                scored[owned] = -np.inf
             best = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
+            best = np.take_along_axis(best, np.lexsort((best, -np.take_along_axis(scores, best, axis=1))), axis=1)
             best_scores = np.take_along_axis(scores, best, axis=1)
             offered = np.isfinite(best_scores)
-            columns = [(best[offered] + first_item).astype(np.int32), best_scores[offered].astype(float)]
-            customers = block["customer_id"].take(np.nonzero(offered)[0])
-            yield pa.record_batch([customers, *columns], ["customer_id", "item", "score"])
+            customers, positions = np.nonzero(offered)
+            yield pa.record_batch(
+                {
+                    "customer_id": block["customer_id"].take(customers),
+                    "place": (positions + 1).astype(np.int32),
+                    "item": best[offered].astype(np.int32),
+                    "score": best_scores[offered].astype(float),
+                }
+            )

@@ -1,4 +1,4 @@
-"""Top places, ranks and exact percentiles."""
+"""Top places, ranks, tiers and exact percentiles."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.operators.ordered import OrderedScan
-from tillmart.operators.skew import lookup_join
+from tillmart.operators.skew import lookup_join, with_known_size
 from tillmart.storage.scratch import materialize
 
 
@@ -19,6 +19,24 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
+def pareto_tiers(rows: DataFrame, key: str, amount: str) -> DataFrame:
+    """Rank rows by a positive `amount`, adding `place`, `cumulative_share` and `tier`.
+
+    Tier A holds the rows that bring the first 80% of the total, B the next 15% and C the rest.
+    Ties go to the smallest `key`.
+    """
+    rows = materialize(rows)
+    scan = OrderedScan([], ["_descending", key], position="place", running={"_through": amount})
+    ranked = scan.over_large_groups(rows.withColumn("_descending", -F.col(amount)))
+    ahead, overall = F.col("_through") - F.col(amount), F.col("_overall")
+    return ranked.withColumn("_overall", rows.agg(F.sum(amount)).scalar()).select(
+        *rows.columns,
+        "place",
+        (F.col("_through") / overall).alias("cumulative_share"),
+        F.when(100 * ahead < 80 * overall, "A").when(100 * ahead < 95 * overall, "B").otherwise("C").alias("tier"),
+    )
+
+
 def count_lower(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """For each numeric measure, add the number of rows with a strictly lower value.
 
@@ -26,7 +44,7 @@ def count_lower(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     nothing. `rows` is read several times and should be stored.
     """
     values = {name: measure.cast("double") for name, measure in measures.items()}
-    frequencies = (
+    frequencies = with_known_size(
         rows.select(*(value.alias(name) for name, value in values.items()))
         .unpivot([], list(values), "measure", "_value")
         .where(F.col("_value").isNotNull())

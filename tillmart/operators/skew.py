@@ -61,16 +61,24 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin([row.fingerprint for row in heaviest]) if heaviest else None
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """`facts.join(lookup, on, how)` for inner, left, semi and anti joins with skewed facts.
 
     A small lookup is left for Spark to broadcast. Otherwise the rows of each hot key, null
     included, are salted, and only the lookup rows of those keys are repeated for every salt. The
     salt is the number of the row's input partition: it spreads even identical rows, and a task
     that is run again assigns the same salts.
+
+    Where the facts are costly to compute, `skewed_like` is a stored table to find their hot keys in.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    is_hot = None if is_small(lookup) else hot_key_filter(facts, keys)
+    is_hot = None if is_small(lookup) else hot_key_filter(facts if skewed_like is None else skewed_like, keys)
     if is_hot is None:
         return facts.join(lookup, keys, how)
     salts = 4 * shuffle_partitions(facts.sparkSession)

@@ -17,7 +17,6 @@ from tillmart.functions import money
 from tillmart.functions.dates import month_label, month_start
 from tillmart.functions.orders import completed, order_cents
 from tillmart.operators.dimensions import listings
-from tillmart.operators.skew import lookup_join
 from tillmart.schemas import MART_NAMESPACE
 from tillmart.storage.scratch import materialize
 from tillmart.storage.tables import PARQUET, replace_processed
@@ -71,7 +70,7 @@ class Mart:
         if self.dimension is None:
             return per_grain.select(*self.keys, *_COUNTS, "cents")
         attributes = [key for key in self.keys if key != self.grain]
-        joined = lookup_join(listings(dimensions[self.dimension], self.grain, *attributes), per_grain, self.grain)
+        joined = listings(dimensions[self.dimension], self.grain, *attributes).join(per_grain, self.grain)
         repeated = {name: F.col(name) * F.col("listings") for name in (*_COUNTS, "cents")}
         return add_up(joined.withColumns(repeated), *self.keys)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions import money
+from tillmart.operators.columns import per_column
 from tillmart.plans.marts import MARTS, Mart
 from tillmart.schemas import ANALYST_RAW_NAMESPACE, PUBLISHED_NAMESPACE, RAW_NAMESPACE, RAW_TABLES
 from tillmart.sources.delimited import declare_raw_table
@@ -89,20 +90,8 @@ def list_columns(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """One row per column of the named tables, with how many rows there are and how many fill it."""
 
     def columns_of(name: str) -> DataFrame:
-        table = spark.table(name)
-        namespace, table_name = name.split(".")
-        described = [
-            F.struct(
-                F.lit(namespace).alias("namespace"),
-                F.lit(table_name).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit(position).alias("column_position"),
-                F.lit(data_type).alias("data_type"),
-                F.count("*").alias("row_count"),
-                F.count(column).alias("filled_count"),
-            )
-            for position, (column, data_type) in enumerate(table.dtypes, start=1)
-        ]
-        return table.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
+        namespace, table = name.split(".")
+        columns = per_column(table, spark.table(name), lambda column: {"filled_count": F.count(column)})
+        return columns.select(F.lit(namespace).alias("namespace"), "*")
 
     return reduce(DataFrame.unionByName, map(columns_of, names))

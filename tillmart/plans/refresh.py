@@ -57,7 +57,9 @@ def refresh(
     on_replaced: MartListener | None = None,
 ) -> dict[Mart, DataFrame]:
     """Declare the raw tables over the three CSV folders, and replace the marts from them."""
-    orders, customers, products = (declare_raw_table(spark, table, raw_location) for table in RAW_TABLES)
+    orders, customers, products = map_concurrently(
+        spark, lambda table: spark.table(declare_raw_table(spark, table, raw_location)), RAW_TABLES
+    )
     return replace_marts(orders, customers, products, processed_location, table_format, on_replaced)
 
 

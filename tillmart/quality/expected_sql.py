@@ -1,6 +1,6 @@
 """What the data quality jobs must return, as DuckDB SQL over the input tables."""
 
-from tillmart.plans.expected_sql import MONTHLY_TREND, REVENUE_BY_PRODUCT, REVENUE_BY_REGION
+from tillmart.plans.expected_sql import MONTHLY_TREND, REVENUE_BY_PRODUCT, REVENUE_BY_REGION, STACKED_MARTS
 from tillmart.quality.values import STATED_DOMAINS
 from tillmart.sql_fragments import FIELDS, SALES, VALUE
 
@@ -126,3 +126,59 @@ SELECT *,
             ELSE 'accepted' END AS verdict
 FROM (SELECT *, count(*) AS copies FROM raw_orders GROUP BY ALL)
 """
+
+REVENUE_WITH_AND_WITHOUT_FAULTS = f"""
+WITH accepted AS (FROM ({ORDER_VERDICTS}) WHERE verdict = 'accepted'),
+accounts AS (SELECT customer_id, min(region) AS region FROM raw_customers GROUP BY ALL),
+catalogue AS (SELECT DISTINCT product_id, '' AS product_name, '' AS category FROM raw_products),
+both_ways AS (
+    SELECT mart, group_key, total_revenue::DECIMAL(28, 2) AS reported, NULL AS sound FROM ({STACKED_MARTS})
+    UNION ALL
+    SELECT mart, group_key, NULL, total_revenue::DECIMAL(28, 2) FROM (
+        WITH raw_orders AS (FROM accepted), raw_customers AS (FROM accounts), raw_products AS (FROM catalogue)
+        {STACKED_MARTS}
+    )
+)
+SELECT mart, group_key, coalesce(sum(reported), 0)::DOUBLE AS reported_revenue,
+       coalesce(sum(sound), 0)::DOUBLE AS sound_revenue,
+       (coalesce(sum(reported), 0) - coalesce(sum(sound), 0))::DOUBLE AS overstatement
+FROM both_ways GROUP BY ALL
+"""
+
+ID_REPAIRS = " UNION ALL ".join(
+    f"""
+    SELECT '{key}' AS key_column, unknown_id,
+           (SELECT if(count(DISTINCT {key}) = 1, min({key}), NULL) FROM {table}
+            WHERE lower(trim({key}, ' ')) = lower(trim(unknown_id, ' '))) AS repaired_id,
+           order_rows, completed_revenue
+    FROM (
+        SELECT {key} AS unknown_id, count(*) AS order_rows,
+               coalesce(round(sum({VALUE}) FILTER (status = 'completed'), 2), 0)::DOUBLE AS completed_revenue
+        FROM raw_orders ANTI JOIN {table} USING ({key}) WHERE {key} IS NOT NULL GROUP BY ALL
+    )
+    """
+    for table, key in (("raw_customers", "customer_id"), ("raw_products", "product_id"))
+)
+
+MONTHLY_DRIFT = " UNION ALL ".join(
+    f"""(
+    WITH shares AS (
+        SELECT month, value, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY month) AS share
+        FROM (SELECT date_trunc('month', order_date)::DATE AS month, {column}::VARCHAR AS value FROM raw_orders)
+        WHERE month IS NOT NULL GROUP BY month, value
+    ), earlier AS (
+        SELECT * REPLACE ((month + INTERVAL 1 MONTH)::DATE AS month) FROM shares
+    ), changes AS (
+        SELECT coalesce(shares.month, earlier.month) AS start, coalesce(shares.value, earlier.value) AS mover,
+               shares.n, earlier.n AS previous_n, coalesce(shares.share, 0) - coalesce(earlier.share, 0) AS change
+        FROM shares FULL JOIN earlier
+            ON shares.month = earlier.month AND shares.value IS NOT DISTINCT FROM earlier.value
+    )
+    SELECT strftime(start, '%Y-%m') AS month, '{column}' AS column_name, sum(n)::BIGINT AS order_rows,
+           sum(previous_n)::BIGINT AS previous_rows, sum(abs(change)) / 2 AS shifted_share,
+           first(mover ORDER BY abs(change) DESC, mover NULLS FIRST) AS largest_mover,
+           first(change ORDER BY abs(change) DESC, mover NULLS FIRST) AS mover_change
+    FROM changes GROUP BY start HAVING order_rows > 0 AND previous_rows > 0
+    )"""
+    for column in ("status", "product_id", "quantity")
+)

@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans.marts import MONTH_MART
-from tillmart.quality import keys, profile, values
-from tillmart.quality.reconcile import reconcile
+from tillmart.quality import keys, profile, repairs, values
+from tillmart.quality.drift import monthly_drift
+from tillmart.quality.reconcile import fault_impact, reconcile
 from tillmart.quality.validation import validate
 from tillmart.sources.tables import ShopTables
-from tillmart.storage.scratch import output_location
+from tillmart.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +83,29 @@ def price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def validated_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each sound order once and quarantine the rest; return every row with its verdict."""
     tables = ShopTables(spark, data_dir)
-    location = output_location(spark, output_dir, "validated_orders")
-    validation = validate(tables.orders, tables.customers, tables.products, location)
+    validation = validate(tables.orders, tables.customers, tables.products, output_dir or scratch_folder(spark))
     log.info("order rows per verdict: %s", validation.counts())
     return validation.rows
+
+
+def mart_fault_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated and unsound rows move the revenue of each region, product and month."""
+    tables = ShopTables(spark, data_dir)
+    return fault_impact(tables.orders, tables.customers, tables.products)
+
+
+def id_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown customer and product ids, with the known id that each misspells and the revenue at stake."""
+    tables = ShopTables(spark, data_dir)
+    customers = repairs.id_repairs(tables.orders, tables.customers, "customer_id")
+    return customers.unionByName(repairs.id_repairs(tables.orders, tables.products, "product_id"))
+
+
+def value_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses, regions, names and categories outside their lists, with the value that was probably meant."""
+    return repairs.value_repairs(ShopTables(spark, data_dir).raw())
+
+
+def order_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of statuses, products and quantities moves from month to month."""
+    return monthly_drift(ShopTables(spark, data_dir).orders, ["status", "product_id", "quantity"])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions import money
 from tillmart.functions.orders import completed, is_completed, order_cents
+from tillmart.operators.dimensions import known_ids
 from tillmart.operators.skew import lookup_join
 
 
@@ -51,11 +52,6 @@ def repeated_product_ids(products: DataFrame) -> DataFrame:
     )
 
 
-def known_ids(dimension: DataFrame, key: str) -> DataFrame:
-    """The different non-null values of a key."""
-    return dimension.select(key).where(F.col(key).isNotNull()).distinct()
-
-
 def orphans(orders: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The orders whose `key` is null ('missing') or not in the dimension ('unknown')."""
     reason = F.when(F.col(key).isNull(), "missing").otherwise("unknown")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField
 
 from tillmart.concurrency import map_concurrently
+from tillmart.operators.columns import count_values
 
 
 def _cell(position: int, field: StructField) -> Column:
@@ -61,16 +62,6 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (_profile(name, table) for name, table in tables.items()))
 
 
-def count_values(name: str, table: DataFrame, columns: list[str]) -> DataFrame:
-    """How many rows hold each value, null included, in the given text columns of a table."""
-    cells = [F.struct(F.lit(column).alias("column_name"), F.col(column).alias("column_value")) for column in columns]
-    return (
-        table.select(F.inline(F.array(*cells).cast("array<struct<column_name:string,column_value:string>>")))
-        .groupBy(F.lit(name).alias("table_name"), "column_name", "column_value")
-        .agg(F.count("*").alias("row_count"))
-    )
-
-
 def value_domains(tables: Mapping[str, DataFrame], most_values: int = 25) -> DataFrame:
     """The values of every text column that has at most `most_values`, with their row shares.
 

@@ -1,4 +1,4 @@
-"""Why the three marts do not show the same total revenue."""
+"""Why the three marts differ from one another, and from what sound data would give."""
 
 from functools import reduce
 
@@ -6,8 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions import money
-from tillmart.operators.dimensions import listings
-from tillmart.plans.marts import MONTH_MART, PRODUCT_MART, REGION_MART, contributions, totals_per_grain
+from tillmart.operators.dimensions import listings, one_row_per_id
+from tillmart.plans.marts import (
+    MONTH_MART,
+    PRODUCT_MART,
+    REGION_MART,
+    build_all,
+    contributions,
+    stacked,
+    totals_per_grain,
+)
+from tillmart.quality.validation import ACCEPTED, with_verdicts
 
 _LABELS = {REGION_MART: "region", PRODUCT_MART: "product", MONTH_MART: "month"}
 
@@ -40,3 +49,26 @@ def reconcile(orders: DataFrame, customers: DataFrame, products: DataFrame) -> D
     figures |= {f"{label}_gap": figures[f"{label}_total"] - figures["month_total"] for label in ("region", "product")}
     figures |= {name: balance(name) for name in ("region_lost", "region_doubled", "product_lost", "product_doubled")}
     return balances.agg(*(money.dollars(cents).alias(name) for name, cents in figures.items()))
+
+
+def fault_impact(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """For each region, product id and month, the mart's revenue beside that of sound data alone.
+
+    Sound data is every accepted order once, with one customer and one product row per id.
+    """
+    accepted = with_verdicts(orders, customers, products).where(F.col("verdict") == ACCEPTED)
+    accounts = one_row_per_id(customers, "customer_id", "region")
+    catalogue = one_row_per_id(products, "product_id", "product_name", "category")
+    cents = money.to_cents("total_revenue")
+    reported = stacked(build_all(orders, customers, products)).withColumn("reported", cents)
+    sound = stacked(build_all(accepted, accounts, catalogue)).withColumn("sound", cents)
+    reported_cents, sound_cents = money.total_or_zero("reported"), money.total_or_zero("sound")
+    return (
+        reported.unionByName(sound, allowMissingColumns=True)
+        .groupBy("mart", "group_key")
+        .agg(
+            money.dollars(reported_cents).alias("reported_revenue"),
+            money.dollars(sound_cents).alias("sound_revenue"),
+            money.dollars(reported_cents - sound_cents).alias("overstatement"),
+        )
+    )

@@ -2,43 +2,52 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.orders import has_order_id
-from tillmart.operators.skew import lookup_join
-from tillmart.quality.keys import distinct_rows, known_ids
+from tillmart.operators.dimensions import known_ids
+from tillmart.operators.skew import hot_key_filter, lookup_join, with_known_size
+from tillmart.quality.keys import distinct_rows
 from tillmart.schemas import ORDERS, STATUSES
-from tillmart.storage.generations import Generations
-from tillmart.storage.scratch import materialize
+from tillmart.storage.tables import replace_processed
 
 ACCEPTED = "accepted"
 
 
+def _order_versions(orders: DataFrame) -> DataFrame:
+    """Each different order row with its `copies`, and whether its id `has_conflict` with another row.
+
+    One shuffle by order id serves both. Hot ids, such as a placeholder on a third of the rows, stay
+    out of it: they are folded before their shuffle, which spreads them by all their columns.
+    """
+    is_hot = hot_key_filter(orders, ["order_id"])
+    ordinary = orders if is_hot is None else orders.where(~is_hot)
+    has_conflict = F.count("*").over(Window.partitionBy("order_id")) > 1
+    versions = distinct_rows(ordinary.repartition("order_id")).withColumn("has_conflict", has_conflict)
+    if is_hot is None:
+        return versions
+    hot, row = orders.where(is_hot), F.struct(*orders.columns)
+    conflicts = with_known_size(hot.groupBy("order_id").agg((F.min(row) != F.max(row)).alias("has_conflict")))
+    return versions.unionByName(lookup_join(distinct_rows(hot), conflicts, "order_id", "left", skewed_like=hot))
+
+
 def with_verdicts(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each different order row with its `copies` and, as `verdict`, the first rule that it breaks."""
-    flagged = orders
+    checked = _order_versions(orders)
     for dimension, key in ((customers, "customer_id"), (products, "product_id")):
         known = known_ids(dimension, key).withColumn(f"known_{key}", F.lit(True))
-        flagged = lookup_join(flagged, known, key, "left")
-    versions = materialize(distinct_rows(flagged))
-    conflicts = (
-        versions.where(has_order_id())
-        .groupBy("order_id")
-        .agg(F.count("*").alias("versions"))
-        .where(F.col("versions") > 1)
-    )
+        checked = lookup_join(checked, known, key, "left", skewed_like=orders)
     lacks_value = F.col("quantity").isNull() | F.col("unit_price").isNull() | F.col("order_date").isNull()
     verdict = (
         F.when(~has_order_id(), "missing_id")
-        .when(F.col("versions").isNotNull(), "conflicting_id")
+        .when(F.col("has_conflict"), "conflicting_id")
         .when(F.col("known_customer_id").isNull(), "unknown_customer")
         .when(F.col("known_product_id").isNull(), "unknown_product")
         .when(F.col("status").isNull() | ~F.col("status").isin(*STATUSES), "bad_status")
         .when(lacks_value, "missing_value")
         .otherwise(ACCEPTED)
     )
-    checked = lookup_join(versions, conflicts, "order_id", "left")
     return checked.select(*ORDERS.names, "copies", verdict.alias("verdict"))
 
 
@@ -61,7 +70,7 @@ class Validation:
         return dict(self.rows.groupBy("verdict").count().collect())
 
 
-def validate(orders: DataFrame, customers: DataFrame, products: DataFrame, location: str) -> Validation:
-    """Store the accepted and the quarantined orders. One commit replaces both."""
+def validate(orders: DataFrame, customers: DataFrame, products: DataFrame, processed_location: str) -> Validation:
+    """Replace the table `validated_orders`: the accepted orders and the quarantine, in one commit."""
     checked = with_verdicts(orders, customers, products)
-    return Validation(Generations(orders.sparkSession, location).write(checked, partition_by=["verdict"]))
+    return Validation(replace_processed(checked, "validated_orders", processed_location, partition_by=["verdict"]))

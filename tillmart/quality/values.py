@@ -3,14 +3,14 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart import schemas
 from tillmart.functions import money
 from tillmart.functions.orders import is_completed, order_cents
+from tillmart.operators.columns import count_values
 from tillmart.operators.skew import lookup_join
-from tillmart.quality.profile import count_values
 
 Domains = Mapping[str, Mapping[str, Sequence[str]]]
 
@@ -21,16 +21,21 @@ STATED_DOMAINS: Domains = {
 }
 
 
-def outside_domains(tables: Mapping[str, DataFrame], domains: Domains = STATED_DOMAINS) -> DataFrame:
-    """Count the values, null included, that are not among those allowed for their table and column."""
+def allowed_values(domains: Domains) -> Column:
+    """The list of values that a row's `table_name` and `column_name` allow."""
+    lists = [
+        F.when((F.col("table_name") == table) & (F.col("column_name") == column), F.lit(list(values)))
+        for table, columns in domains.items()
+        for column, values in columns.items()
+    ]
+    return F.coalesce(*lists)
 
-    def violations(name: str) -> DataFrame:
-        allowed = F.create_map(*(F.lit(x) for column, values in domains[name].items() for x in (column, list(values))))
-        is_allowed = F.array_contains(allowed[F.col("column_name")], F.col("column_value"))
-        counted = count_values(name, tables[name], list(domains[name]))
-        return counted.where(~is_allowed.eqNullSafe(True)).withColumnRenamed("column_value", "bad_value")
 
-    return reduce(DataFrame.unionByName, map(violations, domains))
+def outside_domains(tables: Mapping[str, DataFrame], domains: Domains = STATED_DOMAINS) -> DataFrame:
+    """Count the values, null included, that are not among those allowed for their table and column."""
+    counted = reduce(DataFrame.unionByName, (count_values(name, tables[name], list(domains[name])) for name in domains))
+    is_allowed = F.array_contains(allowed_values(domains), F.col("column_value"))
+    return counted.where(~is_allowed.eqNullSafe(True)).withColumnRenamed("column_value", "bad_value")
 
 
 def malformed_months(month_mart: DataFrame) -> DataFrame:

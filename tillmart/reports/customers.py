@@ -7,18 +7,15 @@ from pyspark.sql import functions as F
 
 from tillmart.functions import money
 from tillmart.functions.orders import completed, is_completed, order_cents, order_value
+from tillmart.operators.dimensions import one_row_per_id
 from tillmart.operators.ordered import OrderedScan
-from tillmart.operators.ranking import count_lower
+from tillmart.operators.ranking import count_lower, pareto_tiers
 from tillmart.storage.scratch import materialize
 
 
 def account_summaries(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders and completed revenue per account, including accounts that never ordered."""
-    accounts = (
-        customers.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.min("name").alias("name"), F.min("region").alias("region"))
-    )
+    accounts = one_row_per_id(customers, "customer_id", "name", "region")
     activity = orders.groupBy("customer_id").agg(
         F.count("order_id").alias("total_orders"),
         F.count(F.when(is_completed(), F.col("order_id"))).alias("completed_orders"),
@@ -30,26 +27,15 @@ def account_summaries(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def revenue_concentration(orders: DataFrame) -> DataFrame:
-    """Buyers by descending revenue with their cumulative share.
-
-    Tier A holds those who bring the first 80% of revenue, B the next 15% and C the rest.
-    """
-    buyers = materialize(
+    """Buyers by descending revenue, with their cumulative share of it and their tier."""
+    buyers = (
         completed(orders, "customer_id")
         .groupBy("customer_id")
         .agg(money.whole_cents(money.total(order_cents())).alias("cents"))
         .where(F.col("cents") > 0)
     )
-    scan = OrderedScan([], ["descending", "customer_id"], position="place", running={"through": "cents"})
-    ranked = scan.over_large_groups(buyers.withColumn("descending", -F.col("cents")))
-    ahead, overall = F.col("through") - F.col("cents"), F.col("overall")
-    return ranked.withColumn("overall", buyers.agg(F.sum("cents")).scalar()).select(
-        "customer_id",
-        money.dollars("cents").alias("revenue"),
-        "place",
-        (F.col("through") / overall).alias("cumulative_share"),
-        F.when(100 * ahead < 80 * overall, "A").when(100 * ahead < 95 * overall, "B").otherwise("C").alias("tier"),
-    )
+    ranked = pareto_tiers(buyers, "customer_id", "cents")
+    return ranked.select("customer_id", money.dollars("cents").alias("revenue"), "place", "cumulative_share", "tier")
 
 
 def buying_figures(orders: DataFrame, report_date: date) -> DataFrame:

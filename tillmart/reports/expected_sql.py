@@ -284,3 +284,83 @@ FROM (
 )
 GROUP BY signup_month
 """
+
+ACTIVE_BUYERS = f"""
+SELECT day, count(DISTINCT customer_id) FILTER (age < 1) AS buyers_1d,
+       count(DISTINCT customer_id) FILTER (age < 7) AS buyers_7d, count(DISTINCT customer_id) AS buyers_28d
+FROM (SELECT customer_id, age, order_date + age::INT AS day FROM {PURCHASES}, range(28) AS ages(age))
+WHERE day BETWEEN '2024-01-01' AND '2025-06-30'
+GROUP BY day
+"""
+
+SECOND_PURCHASE_CURVES = f"""
+WITH buyers AS (
+    SELECT list_sort(list(DISTINCT order_date)) AS bought FROM {PURCHASES}
+    WHERE order_date < '2025-07-01' GROUP BY customer_id
+), waits AS (
+    SELECT strftime(bought[1], '%Y-%m') AS cohort_month, bought[2] IS NOT NULL AS is_back,
+           (coalesce(bought[2], DATE '2025-07-01') - bought[1])::INT AS days
+    FROM buyers
+), steps AS (
+    SELECT cohort_month, step.days, count(*) AS observed,
+           count(*) FILTER (waits.days = step.days AND is_back) AS returned,
+           count(*) FILTER (waits.days = step.days AND NOT is_back) AS still_waiting
+    FROM (SELECT DISTINCT cohort_month, days FROM waits) AS step JOIN waits USING (cohort_month)
+    WHERE waits.days >= step.days GROUP BY cohort_month, step.days
+)
+SELECT *, 1 - product(1 - returned / observed) OVER (PARTITION BY cohort_month ORDER BY days) AS returned_share
+FROM steps
+"""
+
+DEMAND_CLASSES = f"""
+WITH weekly AS (
+    SELECT product_id, (order_date - DATE '2024-01-01') // 7 AS week, sum(quantity) AS units, sum({VALUE}) AS value
+    FROM {SALES} WHERE product_id IS NOT NULL AND quantity > 0 AND order_date BETWEEN '2024-01-01' AND '2025-06-29'
+    GROUP BY ALL
+), products AS (
+    SELECT product_id, round(sum(value), 2) AS total, sum(units)::BIGINT AS units_sold, count(*) AS selling_weeks,
+           sqrt(78 * sum(units * units) - sum(units) * sum(units)) / sum(units) AS variation
+    FROM weekly GROUP BY ALL HAVING total > 0
+), ranked AS (
+    SELECT *, sum(total) OVER (ORDER BY total DESC, product_id) - total AS ahead, sum(total) OVER () AS overall
+    FROM products
+)
+SELECT product_id, total::DOUBLE AS revenue,
+       CASE WHEN ahead < 0.8 * overall THEN 'A' WHEN ahead < 0.95 * overall THEN 'B' ELSE 'C' END AS tier,
+       units_sold, selling_weeks, variation,
+       CASE WHEN variation <= 0.5 THEN 'steady' WHEN variation <= 1 THEN 'variable' ELSE 'erratic' END AS demand
+FROM ranked
+"""
+
+PRICE_PERIODS = f"""
+WITH days AS (
+    SELECT product_id, order_date, unit_price, sum(count(*)) OVER (PARTITION BY product_id, order_date) AS order_rows
+    FROM {_DATED_SALES} WHERE product_id IS NOT NULL AND unit_price > 0 GROUP BY product_id, order_date, unit_price
+    QUALIFY row_number() OVER (PARTITION BY product_id, order_date ORDER BY count(*) DESC, unit_price DESC) = 1
+), runs AS (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY order_date)
+              - row_number() OVER (PARTITION BY product_id, unit_price ORDER BY order_date) AS run
+    FROM days
+)
+SELECT product_id, unit_price,
+       lag(unit_price) OVER (PARTITION BY product_id ORDER BY min(order_date)) AS previous_price,
+       min(order_date) AS first_day, max(order_date) AS last_day, count(*) AS selling_days,
+       sum(order_rows)::BIGINT AS order_rows
+FROM runs GROUP BY product_id, unit_price, run
+"""
+
+SALES_GAPS = f"""
+WITH sold AS (
+    SELECT product_id, order_date, count(*) AS n FROM {SALES}
+    WHERE product_id IS NOT NULL AND order_date BETWEEN '2024-01-01' AND '2025-06-30' GROUP BY ALL
+), shop AS (
+    SELECT order_date, sum(n) AS n FROM sold GROUP BY ALL
+), gaps AS (
+    SELECT product_id, order_date AS last_sold, sum(n) OVER (PARTITION BY product_id) / sum(n) OVER () AS share,
+           lead(order_date) OVER (PARTITION BY product_id ORDER BY order_date) AS resumed_on
+    FROM sold
+)
+SELECT product_id, last_sold, resumed_on, sum(n)::BIGINT AS shop_orders, sum(n) * share AS expected_orders
+FROM gaps JOIN shop ON order_date > last_sold AND order_date < coalesce(resumed_on, '9999-01-01')
+GROUP BY product_id, last_sold, resumed_on, share HAVING expected_orders >= 7
+"""

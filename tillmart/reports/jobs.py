@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans.marts import PRODUCT_MART, REGION_MART
-from tillmart.reports import customers, orders, retention, revenue, trends
+from tillmart.reports import cube, customers, orders, products, retention, revenue, trends
 from tillmart.sources.tables import ShopTables
 from tillmart.storage.scratch import scratch_folder
 from tillmart.storage.tables import replace_processed
 
+FIRST_DAY = date(2024, 1, 1)
+LAST_DAY = date(2025, 6, 30)
 REPORT_DATE = date(2025, 7, 1)
 
 
@@ -39,7 +41,7 @@ def top_products_per_region(spark: SparkSession, data_dir: str, places: int = 5)
 def revenue_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the summary table of revenue by region, category and month with every subtotal."""
     tables = ShopTables(spark, data_dir)
-    cells = revenue.cube(tables.orders, tables.customers, tables.products)
+    cells = cube.revenue_subtotals(tables.orders, tables.customers, tables.products)
     return replace_processed(cells, "revenue_cube", output_dir or scratch_folder(spark))
 
 
@@ -66,7 +68,7 @@ def daily_revenue_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue_anomalies(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 1), last_day: date = date(2025, 6, 30)
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """The days on which a region's revenue is far from what is usual for that weekday."""
     tables = ShopTables(spark, data_dir)
@@ -148,3 +150,38 @@ def signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many new accounts go on to a completed order, and how quickly."""
     tables = ShopTables(spark, data_dir)
     return retention.conversion(tables.customers, tables.orders)
+
+
+def rolling_active_buyers(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """The exact number of different buyers on each day, and in its trailing 7 and 28 days."""
+    return retention.active_buyers(ShopTables(spark, data_dir).orders, first_day, last_day)
+
+
+def second_purchase_curve(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """How soon first-time buyers come back, allowing for those who have had little time to."""
+    return retention.second_purchase_curves(ShopTables(spark, data_dir).orders, report_date)
+
+
+def product_demand_classes(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, weeks: int = 78
+) -> DataFrame:
+    """Each product's revenue tier and the steadiness of its weekly demand."""
+    return products.demand_classes(ShopTables(spark, data_dir).orders, first_day, weeks)
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each product sold at one price, showing promotions and price changes."""
+    return products.price_periods(ShopTables(spark, data_dir).orders)
+
+
+def product_sales_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+    least_expected: float = 7.0,
+) -> DataFrame:
+    """Suspected stock-outs: stretches without a sale in which a product should have had several."""
+    return products.sales_gaps(ShopTables(spark, data_dir).orders, first_day, last_day, least_expected)

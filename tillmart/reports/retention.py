@@ -4,7 +4,7 @@ Orders are first reduced to a customer's days or months, so that the history of
 customer is bounded by the calendar.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tillmart.functions import money
 from tillmart.functions.dates import month_label, month_number, month_start
 from tillmart.functions.orders import completed, order_cents
+from tillmart.operators.dimensions import one_row_per_id
 
 
 def _signups(customers: DataFrame) -> DataFrame:
-    dated = customers.dropna(subset=["customer_id", "signup_date"])
-    return dated.groupBy("customer_id").agg(F.min("signup_date").alias("signup_date"))
+    return one_row_per_id(customers.where(F.col("signup_date").isNotNull()), "customer_id", "signup_date")
 
 
 def _buying_months(orders: DataFrame) -> DataFrame:
@@ -109,3 +109,53 @@ def conversion(customers: DataFrame, orders: DataFrame) -> DataFrame:
         )
         .withColumn("signup_month", month_label("signup_month"))
     )
+
+
+def active_buyers(orders: DataFrame, first_day: date, last_day: date, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """For each day, the exact number of different buyers in the trailing spans of calendar days.
+
+    On any day a buyer is counted through their latest purchase alone, which holds until their next
+    one. Purchases are tallied by how long they hold, and only those tallies are spread over days.
+    """
+    longest = max(spans)
+    needed = F.col("order_date").between(first_day - timedelta(days=longest - 1), last_day)
+    days = F.col("days")
+    purchases = F.arrays_zip(days.alias("day"), F.slice(days, 2, F.size(days)).alias("next_day"))
+    return (
+        _buying_days(orders.where(needed))
+        .select(F.inline(purchases))
+        .groupBy("day", F.least(F.datediff("next_day", "day"), F.lit(longest)).alias("holds_for"))
+        .count()
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("holds_for") - 1)))
+        .groupBy(F.date_add("day", "age").alias("day"))
+        .agg(*(F.sum(F.when(F.col("age") < n, F.col("count")).otherwise(0)).alias(f"buyers_{n}d") for n in spans))
+        .where(F.col("day").between(first_day, last_day))
+    )
+
+
+def second_purchase_curves(orders: DataFrame, report_date: date) -> DataFrame:
+    """Per month of first purchase, the share of buyers who have bought again within so many days.
+
+    This is the Kaplan-Meier estimate: a buyer who has not come back counts only up to the report
+    date, as `still_waiting`, so recent cohorts are not made to look worse than old ones.
+    """
+    first, second = F.get("days", 0), F.get("days", 1)
+    waits = (
+        _buying_days(orders.where(F.col("order_date") < report_date))
+        .select(first.alias("first"), second.alias("second"))
+        .groupBy(
+            month_start("first").alias("cohort"),
+            F.datediff(F.coalesce("second", F.lit(report_date)), "first").alias("days"),
+        )
+        .agg(F.count("second").alias("returned"), F.count("*").alias("leaving"))
+    )
+    cohort = Window.partitionBy("cohort")
+    not_back_yet = F.product(1 - F.col("returned") / F.col("observed")).over(cohort.orderBy("days"))
+    return waits.withColumn("observed", F.sum("leaving").over(cohort.orderBy(F.desc("days")))).select(
+        month_label("cohort").alias("cohort_month"),
+        "days",
+        "observed",
+        "returned",
+        (F.col("leaving") - F.col("returned")).alias("still_waiting"),
+        (1 - not_back_yet).alias("returned_share"),
+    )

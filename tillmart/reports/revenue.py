@@ -1,4 +1,4 @@
-"""Where completed revenue comes from: totals, shares, leaders and the cube of all subtotals."""
+"""Where completed revenue comes from: totals, shares, leaders and the spread of order values."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillmart.functions import money
 from tillmart.functions.dates import month_label, month_start
 from tillmart.functions.orders import completed, order_cents, order_value
-from tillmart.operators.dimensions import weighted, with_category, with_region
+from tillmart.operators.dimensions import weighted, with_region
 from tillmart.operators.ranking import count_lower, exact_percentiles, top_per_group
 from tillmart.storage.scratch import materialize
 
@@ -59,36 +59,6 @@ def leading_products_per_region(orders: DataFrame, customers: DataFrame, places:
     return leaders.select("region", month_label().alias("month"), "place", "product_id", "units_sold", "revenue")
 
 
-def cube(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders, exact buyers, units and revenue for every subset of region, category and month.
-
-    `grouping_level` adds 4 where region is summed over, 2 for category and 1 for month. Orders are
-    summed per buyer first, so it is those sums that meet the customers and are expanded eightfold.
-    """
-    per_buyer = (
-        with_category(completed(orders, "customer_id"), products)
-        .groupBy("customer_id", "category", month_start().alias("month"))
-        .agg(
-            F.sum(weighted(F.col("order_id").isNotNull().cast("long"))).alias("orders"),
-            F.sum(weighted("quantity")).alias("units"),
-            money.total(weighted(order_cents())).alias("cents"),
-        )
-    )
-    cells = (
-        with_region(per_buyer, customers)
-        .cube("region", "category", "month")
-        .agg(
-            F.grouping_id().cast("int").alias("grouping_level"),
-            F.sum(weighted("orders")).alias("total_orders"),
-            F.count_distinct("customer_id").alias("buyers"),
-            F.sum(weighted("units")).alias("units_sold"),
-            money.dollars(money.total(weighted("cents"))).alias("revenue"),
-        )
-    )
-    keys = ["grouping_level", "region", "category", month_label().alias("month")]
-    return cells.select(*keys, "total_orders", "buyers", "units_sold", "revenue")
-
-
 def value_percentiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The exact quartiles and the 90th and 99th percentile of order value in each region."""
     values = completed(orders, "quantity", "unit_price").select("customer_id", order_value().alias("value"))

@@ -43,11 +43,11 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").csv(folder)
 
 
-def declare_raw_table(spark: SparkSession, table: str, raw_location: str, namespace: str = RAW_NAMESPACE) -> DataFrame:
-    """Declare `<namespace>.<table>` over the CSV folder `<raw_location>/<table>` and return its rows."""
+def declare_raw_table(spark: SparkSession, table: str, raw_location: str, namespace: str = RAW_NAMESPACE) -> str:
+    """Declare `<namespace>.<table>` over the CSV folder `<raw_location>/<table>` and return that name."""
     name = f"{namespace}.{table}"
     catalog.register(spark, name, join_path(raw_location, table), RAW_TABLES[table], "csv", _FOLDER_OPTIONS)
-    return spark.table(name)
+    return name
 
 
 def parse_line(line: Column | str, schema: StructType) -> Column:

@@ -15,6 +15,11 @@ _LINE_TABLES = {
 }
 
 
+def watch_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read the Parquet files that land in `folder` as a stream, each once, however old it is."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(folder)
+
+
 @dataclass(frozen=True)
 class ShopTables:
     """A folder with one `<table>.parquet` file or directory per table."""

@@ -10,8 +10,13 @@ from tillmart.storage.files import qualified
 _LAYOUT_PROPERTY = "tillmart.layout"
 
 
+def quoted(name: str) -> str:
+    """One part of a name in backticks, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _identifier(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+    return ".".join(map(quoted, name.split(".")))
 
 
 def escape_literal(text: str) -> str:

@@ -1,12 +1,8 @@
 """Path helpers that work on every file system Spark can read."""
 
-import re
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
-
 
 def join_path(location: str, *names: str) -> str:
     """Append names to a local path or URL."""
@@ -15,7 +11,7 @@ def join_path(location: str, *names: str) -> str:
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a location, and the location as a path in it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -25,10 +21,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def find(spark: SparkSession, location: str, pattern: str) -> list[str]:
-    """The paths under `location` that match a glob pattern, relative to `location`."""
-    literal = _GLOB_CHARACTERS.sub(r"\\\1", str(location))
-    file_system, path = hadoop_path(spark, join_path(literal, pattern))
-    depth = pattern.count("/") + 1
-    matches = [status.getPath().toString() for status in file_system.globStatus(path) or ()]
-    return ["/".join(match.split("/")[-depth:]) for match in matches]
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly under a folder, and none if it does not exist."""
+    file_system, path = hadoop_path(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []

@@ -6,12 +6,14 @@ reader that started on one generation can finish on it. Each location takes one
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice, takewhile
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmart.storage.files import find, join_path, qualified
+from tillmart.storage.files import exists, join_path, names_in, qualified
 
 _FOLDER = re.compile(r"g(\d+)-(\d+)")
 
@@ -22,6 +24,11 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").options(**options)
 
 
+def generation_number() -> Column:
+    """The number of the generation that a row was just loaded from."""
+    return F.regexp_extract("_metadata.file_path", rf"/{_FOLDER.pattern}/[^/]+$", 1).cast("long")
+
+
 class Generations:
     """The numbered Parquet folders under one location."""
 
@@ -30,24 +37,21 @@ class Generations:
         self.location = qualified(spark, location)
         self.schema = schema
 
-    def folders(self, before: int | None = None) -> dict[int, str]:
-        """The folder of each finished generation, by ascending number."""
-        return {
-            number: self._folder(number, attempt)
-            for number, attempt in self._attempts("g*/_SUCCESS")
-            if before is None or number < before
-        }
+    def folders(self, before: int | None = None, after: int | None = None) -> dict[int, str]:
+        """The folder of each finished generation between the two numbers, by ascending number."""
+        wanted = takewhile(lambda found: after is None or found[0] > after, self._newest_first(before))
+        return dict(sorted(wanted))
 
     def latest_number(self, before: int | None = None) -> int | None:
         """The number of the newest finished generation, or None if there is none."""
-        return max(self.folders(before), default=None)
+        return next((number for number, _ in self._newest_first(before)), None)
 
     def new_folder(self, number: int | None = None) -> str:
         """An unused folder for generation `number`, by default the next one.
 
         Writing a number again supersedes the earlier attempt, which makes a replayed batch safe.
         """
-        attempts = self._attempts("g*")
+        attempts = self._attempts()
         if number is None:
             number = attempts[-1][0] + 1 if attempts else 0
         return self._folder(number, 1 + max((a for n, a in attempts if n == number), default=-1))
@@ -60,10 +64,9 @@ class Generations:
 
     def latest_folder(self, before: int | None = None) -> str:
         """The folder of the newest finished generation."""
-        folders = self.folders(before)
-        if not folders:
-            raise FileNotFoundError(f"nothing has been written to {self.location}")
-        return folders[max(folders)]
+        for _, folder in self._newest_first(before):
+            return folder
+        raise FileNotFoundError(f"nothing has been written to {self.location}")
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest finished generation."""
@@ -71,7 +74,7 @@ class Generations:
 
     def latest_or_empty(self, before: int | None = None) -> DataFrame:
         """Like `latest`, but without rows if nothing was written. Needs the schema to be given."""
-        return self.load(*list(self.folders(before).values())[-1:])
+        return self.load(*(folder for _, folder in islice(self._newest_first(before), 1)))
 
     def all(self) -> DataFrame:
         """The rows of every finished generation, for locations that are used as a log."""
@@ -82,10 +85,17 @@ class Generations:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*folders)
 
-    def _attempts(self, pattern: str) -> list[tuple[int, int]]:
-        names = (path.split("/")[0] for path in find(self.spark, self.location, pattern))
-        matches = filter(None, map(_FOLDER.fullmatch, names))
+    def _attempts(self) -> list[tuple[int, int]]:
+        matches = filter(None, map(_FOLDER.fullmatch, names_in(self.spark, self.location)))
         return sorted((int(match[1]), int(match[2])) for match in matches)
 
+    def _newest_first(self, before: int | None) -> Iterator[tuple[int, str]]:
+        """Each number with its last finished attempt. Markers are looked up only as far as is asked."""
+        for number, attempt in reversed(self._attempts()):
+            folder = self._folder(number, attempt)
+            if (before is None or number < before) and exists(self.spark, join_path(folder, "_SUCCESS")):
+                yield number, folder
+                before = number
+
     def _folder(self, number: int, attempt: int) -> str:
         return join_path(self.location, f"g{number}-{attempt}")

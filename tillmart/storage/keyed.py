@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from tillmart.operators.skew import hot_key_filter, lookup_join, shuffle_partitions
 from tillmart.schemas import STATE_NAMESPACE
 from tillmart.storage import catalog
-from tillmart.storage.files import find, join_path
-from tillmart.storage.generations import Generations, parquet_writer
+from tillmart.storage.files import join_path, names_in
+from tillmart.storage.generations import Generations, generation_number, parquet_writer
 
 PATCHES_PER_SNAPSHOT = 16
 
@@ -28,15 +28,16 @@ class KeyedTable:
         self.key = key
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.patches = Generations(spark, join_path(location, "patches"), self.schema)
-        first_layout = f"{shuffle_partitions(spark)}-buckets"
-        layout = next(iter(find(spark, location, "*-buckets")), first_layout)
+        # The snapshots' folder is named for their buckets, so a session with other settings can read them.
+        layouts = (name for name in names_in(spark, location) if name.endswith("-buckets"))
+        layout = next(layouts, f"{shuffle_partitions(spark)}-buckets")
         self._bucket_by = int(layout.removesuffix("-buckets")), key
         self._snapshots = Generations(spark, join_path(location, layout))
         self._name = f"{STATE_NAMESPACE}.snapshot_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
 
     def latest_number(self) -> int | None:
         """The number of the last snapshot or patch, or None if the table was never written."""
-        return max([*self._snapshots.folders(), *self.patches.folders()], default=None)
+        return max({self._snapshots.latest_number(), self.patches.latest_number()} - {None}, default=None)
 
     def replace(self, rows: DataFrame, number: int) -> None:
         """Store `rows` as the whole table as of `number`."""
@@ -69,23 +70,21 @@ class KeyedTable:
     def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The rows of the table, or of the distinct `keys`, now or before a given patch."""
         start = self._snapshots.latest_number(before)
-        folders = {n: folder for n, folder in self.patches.folders(before).items() if start is None or n > start}
+        folders = self.patches.folders(before, after=start)
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if keys is None else lookup_join(rows, keys, self.key, "left_semi")
 
-        parts = [self.patches.load()]
+        patched, newest = self.patches.load(*folders.values()), None
         if folders:
-            number = F.regexp_extract("_metadata.file_path", r"/g(\d+)-\d+/[^/]+$", 1).cast("long")
-            patched = wanted(self.patches.load(*folders.values()).withColumn("_patch", number))
+            patched = wanted(patched.withColumn("_patch", generation_number()))
             newest = patched.groupBy(self.key).agg(F.max("_patch").alias("_patch"))
-            parts.append(patched if len(folders) == 1 else lookup_join(patched, newest, [self.key, "_patch"]))
+        parts = [patched if len(folders) < 2 else lookup_join(patched, newest, [self.key, "_patch"])]
         if start is not None:
             bucketed, spread = self._snapshot(before)
-            spread = wanted(spread)
             if keys is not None:
-                bucketed = bucketed.join(keys, self.key, "left_semi")
-            if folders:
+                bucketed, spread = bucketed.join(keys, self.key, "left_semi"), wanted(spread)
+            if newest is not None:
                 bucketed = bucketed.join(newest, self.key, "left_anti")
                 spread = lookup_join(spread, newest, self.key, "left_anti")
             parts += [bucketed, spread]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillmart.functions import money
 from tillmart.functions.orders import completed, order_cents
 from tillmart.operators.ranking import top_per_group
-from tillmart.operators.skew import with_known_size
 from tillmart.schemas import ORDER_UPDATES
 from tillmart.storage.generations import Generations
 from tillmart.storage.keyed import KeyedTable
@@ -34,10 +33,10 @@ class HourlyActivity(LiveTable):
         self._disorder = disorder
         self._late = Generations(spark, self._folder("late_updates"), ORDER_UPDATES)
         layout = "hour_start timestamp, status string, update_count bigint, units bigint, cents double"
-        self._hours = KeyedTable(spark, self._folder("hours"), "hour_start", layout)
+        self._hours = Generations(spark, self._folder("hours"), layout)
 
     def read(self) -> DataFrame:
-        return self._hours.read().withColumn("total_value", F.col("cents") / 100).drop("cents")
+        return self._hours.latest_or_empty().withColumn("total_value", F.col("cents") / 100).drop("cents")
 
     def late_updates(self) -> DataFrame:
         """The updates that came too late to be counted, each once."""
@@ -48,6 +47,9 @@ class HourlyActivity(LiveTable):
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         updates = materialize(batch)
+        # Spark also runs batches without rows, to clear the state behind the watermark.
+        if updates.isEmpty():
+            return
         delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
         is_late = delay > self._late_after // timedelta(microseconds=1)
         self._late.write(updates.where(is_late), number)
@@ -59,9 +61,8 @@ class HourlyActivity(LiveTable):
             F.zeroifnull("quantity").alias("units"),
             order_cents().alias("cents"),
         )
-        hours = with_known_size(added.select("hour_start").distinct())
         figures = (
-            self._hours.read(hours, before=number)
+            self._hours.latest_or_empty(before=number)
             .unionByName(added)
             .groupBy("hour_start", "status")
             .agg(
@@ -70,7 +71,7 @@ class HourlyActivity(LiveTable):
                 money.total_or_zero("cents").alias("cents"),
             )
         )
-        self._hours.patch(figures, number)
+        self._hours.write(figures, number)
 
 
 class ProductLeaderboard(LiveTable):
@@ -93,7 +94,8 @@ class ProductLeaderboard(LiveTable):
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         period_start = F.window("changed_at", "24 hours", "6 hours").start.alias("period_start")
-        return first_sightings(completed(stream, "order_id", "product_id").select(period_start, "product_id", "order_id"))
+        sales = completed(stream, "order_id", "product_id")
+        return first_sightings(sales.select(period_start, "product_id", "order_id"))
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         keys = ["period_start", "product_id"]

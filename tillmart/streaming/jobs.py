@@ -11,7 +11,7 @@ from tillmart.functions.dates import utc_date
 from tillmart.schemas import ORDERS
 from tillmart.sources.archive import restore_files
 from tillmart.sources.replay import daily_batches
-from tillmart.sources.tables import ShopTables
+from tillmart.sources.tables import ShopTables, watch_table
 from tillmart.storage.scratch import scratch_folder
 from tillmart.streaming.activity import HourlyActivity, ProductLeaderboard
 from tillmart.streaming.base import LiveTable
@@ -26,7 +26,7 @@ def _replay(table: LiveTable, rows: DataFrame, day: Column, batches: int) -> Dat
     inbox = scratch_folder(table.spark)
     for batch in daily_batches(rows, day, batches):
         batch.write.mode("append").parquet(inbox)
-        table.start(table.spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+        table.start(watch_table(table.spark, inbox, rows.schema)).awaitTermination()
     return table.read()
 
 

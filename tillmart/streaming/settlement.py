@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.functions.dates import seconds_between
 from tillmart.functions.orders import has_order_id
 from tillmart.operators.skew import lookup_join, with_known_size
 from tillmart.schemas import PENDING, STATUSES
@@ -34,8 +35,7 @@ class SettlementWatch(LiveTable):
         self._outcomes = KeyedTable(spark, self._folder("outcomes"), "order_id", _OUTCOMES)
 
     def read(self) -> DataFrame:
-        waited = F.unix_micros("settled_at") - F.unix_micros("pending_at")
-        return self._outcomes.read().withColumn("wait_seconds", F.call_function("div", waited, F.lit(1_000_000)))
+        return self._outcomes.read().withColumn("wait_seconds", seconds_between("pending_at", "settled_at"))
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         times = self._clock.latest_or_empty(before=number).union(batch.select("changed_at"))
