@@ -3,12 +3,14 @@
 import math
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillmart import schemas
 from tillmart.operators.skew import HOT_KEY_ROWS_SETTING
@@ -57,6 +59,14 @@ def order(order_id="o1", customer="c1", product="p1", quantity=1, price=1.0, day
     return (order_id, customer, product, quantity, price, day, status)
 
 
+def customer(customer_id="c1", region="North", email=None):
+    return (customer_id, None, email, region, date(2023, 1, 1))
+
+
+def product(product_id="p1", name="Mouse", price=1.0, category="Electronics"):
+    return (product_id, name, price, category)
+
+
 def update(update_id, hour, row, delay_hours=0):
     """A feed row for a change made `hour` hours after the feed's start."""
     changed_at = FEED_START + timedelta(hours=hour)
@@ -67,15 +77,33 @@ def file_lines(name, lines, landed_at=FEED_START, first_number=1):
     return [(name, number, text, landed_at) for number, text in enumerate(lines, first_number)]
 
 
+def frame_of(spark, rows, schema):
+    """A DataFrame of tuples. Going through Arrow spares every job the start of a Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def _arrow_table(rows, schema):
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+
+
+def write_csv(raw_location, table, name, *lines):
+    """Deliver a file with a header and the given lines to one of the raw folders."""
+    folder = Path(raw_location) / table
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("\n".join([",".join(schemas.RAW_TABLES[table].names), *lines]), encoding="utf-8")
+    return str(folder)
+
+
 def write_shop(folder, **rows_by_table):
     """Write all tables, each as up to three files; those that are not given are empty."""
     for name, schema in TABLES.items():
-        rows = [dict(zip(schema.names, row)) for row in rows_by_table.get(name, [])]
+        rows = rows_by_table.get(name, [])
         location = Path(folder) / f"{name}.parquet"
         location.mkdir(parents=True)
-        for part in range(3 if len(rows) >= 3 else 1):
-            share = rows[part::3] if len(rows) >= 3 else rows
-            pq.write_table(pa.Table.from_pylist(share, to_arrow_schema(schema)), location / f"part-{part}.parquet")
+        parts = 3 if len(rows) >= 3 else 1
+        for part in range(parts):
+            pq.write_table(_arrow_table(rows[part::parts], schema), location / f"part-{part}.parquet")
     return str(folder)
 
 
@@ -117,3 +145,21 @@ def assert_matches_sql(result, statement, data_dir):
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def files_under(folder):
+    """The content of every file under a folder, to show that a job left them alone."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def fail_once_after(monkeypatch, owner, method, calls=1):
+    """Make a method raise after it has done its work for the given time, like a process that dies there."""
+    original, counter = getattr(owner, method), count(1)
+
+    def dying(*arguments, **options):
+        result = original(*arguments, **options)
+        if next(counter) == calls:
+            raise InterruptedError("stopped by the test")
+        return result
+
+    monkeypatch.setattr(owner, method, dying)

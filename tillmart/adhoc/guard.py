@@ -28,8 +28,8 @@ _SETTINGS = {
 }
 # Parts of a query that can run Java methods or shell commands.
 _UNSAFE_NODES = ("CallMethodViaReflection", "TryReflect", "ScriptTransformation")
-_NOISE = r"(?:\s|--[^\n]*+|/\*(?>.*?\*/))*+"
-_OTHER_QUERY_FORM = re.compile(rf"(?:{_NOISE}\()*+{_NOISE}(?:VALUES|TABLE|FROM)\b", re.IGNORECASE | re.DOTALL)
+_FILLER = r"(?:[\s(]|--[^\r\n]*+)*+"
+_STARTS_AS_SELECT = re.compile(rf"{_FILLER}(?:/\*.*?\*/{_FILLER})?(?:SELECT|WITH)\b", re.IGNORECASE | re.DOTALL)
 
 
 class NotReadOnly(ValueError):
@@ -79,7 +79,7 @@ class ReadOnlySql:
 
         Raises `NotReadOnly` for anything else, or Spark's own error for an unknown name.
         """
-        if not text.strip() or _OTHER_QUERY_FORM.match(text):
+        if not _STARTS_AS_SELECT.match(text):
             raise NotReadOnly("expected one SELECT query")
         try:
             # The grammar admits nothing but one query here, and describing it runs none of it.

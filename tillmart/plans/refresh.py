@@ -13,7 +13,7 @@ from tillmart.plans.marts import MARTS, Mart, build_all
 from tillmart.schemas import RAW_TABLES
 from tillmart.sources.delimited import declare_raw_table
 from tillmart.storage.catalog import escape_literal
-from tillmart.storage.files import qualified
+from tillmart.storage.files import exists, join_path, qualified
 from tillmart.storage.scratch import discarding_intermediates
 from tillmart.storage.tables import PARQUET
 
@@ -49,6 +49,13 @@ def replace_marts(
         return dict(zip(MARTS, map(replace, MARTS) if on_replaced else map_concurrently(spark, replace, MARTS)))
 
 
+def _require_raw_folders(spark: SparkSession, raw_location: str) -> None:
+    """A table over a missing folder reads as empty, so a mistyped location would empty the marts."""
+    for folder in (join_path(raw_location, table) for table in RAW_TABLES):
+        if not exists(spark, folder):
+            raise FileNotFoundError(f"there is no folder {folder}")
+
+
 def refresh(
     spark: SparkSession,
     raw_location: str,
@@ -57,6 +64,7 @@ def refresh(
     on_replaced: MartListener | None = None,
 ) -> dict[Mart, DataFrame]:
     """Declare the raw tables over the three CSV folders, and replace the marts from them."""
+    _require_raw_folders(spark, raw_location)
     orders, customers, products = map_concurrently(
         spark, lambda table: spark.table(declare_raw_table(spark, table, raw_location)), RAW_TABLES
     )
@@ -65,6 +73,7 @@ def refresh(
 
 def refresh_with_script(spark: SparkSession, raw_location: str, processed_location: str) -> dict[Mart, DataFrame]:
     """Do the same by running `refresh.sql`. The first statement that fails ends the run."""
+    _require_raw_folders(spark, raw_location)
     script = resources.files(__package__).joinpath("refresh.sql").read_text(encoding="utf-8")
     locations = {"raw_location": raw_location, "processed_location": processed_location}
     parameters = {name: escape_literal(qualified(spark, location)) for name, location in locations.items()}

@@ -78,10 +78,14 @@ def restore_folders(tables: ShopTables, raw_location: str, only: Column | None =
     map_concurrently(tables.spark, restore, RAW_TABLES)
 
 
+def _unescaped(text: Column) -> Column:
+    """Undo the percent escapes of a path, in which a plus stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def delivered_name() -> Column:
     """The name under which a row's file was delivered, whether it was restored or landed as is."""
-    restored = F.regexp_extract("_metadata.file_path", r"/delivery=(-?\d+-[^/]*)/[^/]+$", 1)
-    # The name is escaped twice, as a partition value and as part of a URL; neither escapes a plus.
-    for _ in range(2):
-        restored = F.url_decode(F.replace(restored, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.regexp_replace(F.nullif(restored, F.lit("")), r"^-?\d+-", ""), "_metadata.file_name")
+    folder = F.regexp_extract("_metadata.file_path", r"/delivery=-?\d+-([^/]*)/[^/]+$", 1)
+    is_restored = F.col("_metadata.file_path").contains("/delivery=")
+    # A restored name is escaped twice, as a partition value and as part of a URL.
+    return F.when(is_restored, _unescaped(_unescaped(folder))).otherwise(_unescaped(F.col("_metadata.file_name")))
