@@ -70,6 +70,17 @@ def test_a_missing_raw_folder_fails_the_run_instead_of_emptying_the_marts(spark,
     assert pauses == [300]
 
 
+def test_a_run_of_new_files_only_rereads_no_orders_yet_credits_late_customers(spark, run):
+    run = replace(run, new_files_only=True)
+    write_csv(run.raw_location, "orders", "early.csv", "o0,late,p1,1,100.0,2024-01-01,completed")
+    assert [revenue for _, revenue in stamps_and_revenues(run.execute(spark))] == [10.0, 110.0, 110.0]
+
+    write_csv(run.raw_location, "orders", "early.csv")
+    write_csv(run.raw_location, "customers", "late.csv", "late,,,South,2023-01-01")
+    deliver_another_order(run)
+    assert stamps_and_revenues(run.execute(spark)) == [("20240101", 117.0)] * 3
+
+
 def test_the_script_and_the_program_can_take_turns(spark, run):
     locations = run.raw_location, run.processed_location
     refresh(spark, *locations)

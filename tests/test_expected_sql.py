@@ -31,6 +31,7 @@ STATEMENTS = {
     plans.mart_atomic_replace: plans_sql.STACKED_MARTS,
     plans.refresh_marts: plans_sql.MARTS_FROM_FILES,
     plans.refresh_marts_sql_script: plans_sql.MARTS_FROM_FILES,
+    plans.refresh_marts_from_new_files: plans_sql.MARTS_FROM_FILES,
     plans.daily_run: plans_sql.PUBLISHED_MART_SUMMARY,
     plans.daily_run_restart: plans_sql.SUMMARY_BEFORE_AND_AFTER_RETRY,
     plans.publish_tables: plans_sql.PUBLISHED_COLUMNS,

@@ -83,3 +83,9 @@ def test_a_table_can_be_replaced_by_one_with_other_columns(spark, tmp_path):
     replace_processed(spark.range(1), "evolving", str(tmp_path))
     assert rows_of(replace_processed(frame_of(spark, [("a", 1)], PAIRS), "evolving", str(tmp_path))) == [("a", 1)]
     assert len(list(Path(tmp_path, "evolving").iterdir())) == 2
+
+
+def test_iceberg_is_never_silently_swapped_for_parquet(spark, tmp_path):
+    with pytest.raises(ValueError, match="runtime jar"):
+        replace_processed(spark.range(1), "wanted_as_iceberg", str(tmp_path), table_format="iceberg")
+    assert not files_under(tmp_path)

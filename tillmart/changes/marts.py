@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillmart.changes.orders import OrderStore
 from tillmart.concurrency import map_concurrently
-from tillmart.plans.marts import MARTS, Mart, add_up, contributions, totals_per_grain
+from tillmart.plans.marts import MARTS, Mart, add_up, contributions, subtotals
 from tillmart.storage.files import join_path
 from tillmart.storage.generations import Generations
-from tillmart.storage.scratch import discarding_intermediates
+from tillmart.storage.scratch import discarding_intermediates, materialize
 
 
 class RunningTotals:
@@ -71,12 +71,13 @@ class IncrementalMarts:
 
     def _fold(self, number: int) -> None:
         if number == 0:
-            per_grain = totals_per_grain(contributions(self.orders.read(before=1)))
+            added = contributions(self.orders.read(before=1))
         else:
-            per_grain = totals_per_grain(contributions(self.orders.difference(number), F.col("sign")))
+            added = contributions(self.orders.difference(number), F.col("sign"))
+        summed = materialize(subtotals(added))
 
         def update(totals: RunningTotals) -> None:
             mart = totals.mart
-            mart.replace(totals.add(mart.totals(per_grain[mart], self._dimensions), number), self.location)
+            mart.replace(totals.add(mart.totals(mart.pick(summed), self._dimensions), number), self.location)
 
         map_concurrently(self.spark, update, self._totals)

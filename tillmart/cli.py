@@ -59,8 +59,15 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
-    locations = options.raw, options.processed
-    run = DailyRun(options.date, *locations, options.retries, options.retry_delay, options.table_format)
+    run = DailyRun(
+        logical_date=options.date,
+        raw_location=options.raw,
+        processed_location=options.processed,
+        retries=options.retries,
+        retry_delay=options.retry_delay,
+        table_format=options.table_format,
+        new_files_only=options.new_files_only,
+    )
     try:
         run.execute(spark).show(truncate=False)
     except RunFailed as failure:
@@ -173,6 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     daily.add_argument("--table-format", choices=TABLE_FORMATS, default=PARQUET)
     daily.add_argument("--retries", type=int, default=DailyRun.retries, help="further tries of a step that fails")
     daily.add_argument("--retry-delay", type=_seconds, default=DailyRun.retry_delay, help="in seconds")
+    daily.add_argument("--new-files-only", action="store_true", help="keep subtotals, and parse no order file twice")
     daily.set_defaults(command=_daily)
 
     sql = commands.add_parser("sql", help="answer one read-only query as JSON")

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.plans.new_files import refresh_from_new_files
 from tillmart.plans.publish import publish_marts, publish_raw_folders, summarize_published
 from tillmart.plans.refresh import MartListener, refresh
 from tillmart.storage.tables import PARQUET
@@ -24,7 +25,8 @@ class DailyRun:
     """One day's run. The logical date only labels it: every file in the raw folders counts.
 
     The published names move only after all three marts are written. A run that stops earlier
-    leaves them on the previous run's files, and can simply be started again.
+    leaves them on the previous run's files, and can simply be started again. With `new_files_only`,
+    order files that an earlier such run has summed are not parsed again.
     """
 
     logical_date: date
@@ -33,6 +35,7 @@ class DailyRun:
     retries: int = 1
     retry_delay: timedelta = timedelta(minutes=5)
     table_format: str = PARQUET
+    new_files_only: bool = False
 
     @property
     def stamp(self) -> str:
@@ -41,7 +44,8 @@ class DailyRun:
     def execute(self, spark: SparkSession, on_replaced: MartListener | None = None) -> DataFrame:
         """Run both steps and summarize the published tables, or raise `RunFailed`."""
         locations = self.raw_location, self.processed_location
-        self._step("refresh", lambda: refresh(spark, *locations, self.table_format, on_replaced))
+        rebuild = refresh_from_new_files if self.new_files_only else refresh
+        self._step("refresh", lambda: rebuild(spark, *locations, self.table_format, on_replaced))
         self._step("publish", lambda: self._publish(spark))
         return summarize_published(spark)
 

@@ -7,13 +7,18 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.functions.dates import utc_date
 from tillmart.plans.daily import DailyRun, RunFailed
 from tillmart.plans.facts import replace_order_facts
 from tillmart.plans.marts import MARTS, MONTH_MART, PRODUCT_MART, REGION_MART, Mart, stacked
+from tillmart.plans.new_files import refresh_from_new_files
 from tillmart.plans.publish import list_columns, publish_raw_tables
 from tillmart.plans.refresh import refresh, refresh_with_script, replace_marts
-from tillmart.sources.archive import landed_before, restore_folders
+from tillmart.schemas import ORDERS, RAW_TABLES
+from tillmart.sources.archive import landed_before, restore_files, restore_folders
+from tillmart.sources.replay import daily_batches
 from tillmart.sources.tables import ShopTables
+from tillmart.storage.files import join_path
 from tillmart.storage.scratch import scratch_folder
 from tillmart.storage.tables import session_table_format
 
@@ -62,6 +67,18 @@ def refresh_marts_sql_script(spark: SparkSession, data_dir: str, output_dir: str
     return stacked(refresh_with_script(spark, raw, processed))
 
 
+def refresh_marts_from_new_files(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Refresh the marts several times as the archived order files land, parsing each file only once."""
+    tables = ShopTables(spark, data_dir)
+    raw, processed = scratch_folder(spark), scratch_folder(spark)
+    for table in ("customers", "products"):
+        restore_files(tables.file_lines(table), join_path(raw, table), RAW_TABLES[table])
+    for lines in daily_batches(tables.file_lines("orders"), utc_date("landed_at"), runs):
+        restore_files(lines, join_path(raw, "orders"), ORDERS)
+        marts = refresh_from_new_files(spark, raw, processed)
+    return stacked(marts)
+
+
 def daily_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, logical_date: date = date(2025, 1, 15)
 ) -> DataFrame:

@@ -65,6 +65,10 @@ class Mart:
     def table(self) -> str:
         return f"{MART_NAMESPACE}.{self.name}"
 
+    def pick(self, all_grains: DataFrame) -> DataFrame:
+        """This mart's share of the `subtotals`."""
+        return all_grains.where(F.col("grain") == self.grain)
+
     def totals(self, per_grain: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
         """Turn totals per grain into totals per key. An id counts once per dimension row."""
         if self.dimension is None:
@@ -121,21 +125,24 @@ MONTH_MART = Mart(
     measures=("total_orders", "total_revenue"),
 )
 MARTS = (REGION_MART, PRODUCT_MART, MONTH_MART)
+GRAINS = tuple(mart.grain for mart in MARTS)
+
 
+def subtotals(added: DataFrame) -> DataFrame:
+    """Totals per customer, per product and per month, told apart by `grain`, from one pass."""
+    grain = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in GRAINS)).alias("grain")
+    return added.groupingSets([[name] for name in GRAINS], *GRAINS).agg(grain, *_sums())
 
-def totals_per_grain(added: DataFrame) -> dict[Mart, DataFrame]:
-    """Totals per customer, per product and per month, from a single pass over the contributions."""
-    grains = [mart.grain for mart in MARTS]
-    grain = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in grains)).alias("grain")
-    summed = materialize(added.groupingSets([[name] for name in grains], *grains).agg(grain, *_sums()))
-    return {mart: summed.where(F.col("grain") == mart.grain) for mart in MARTS}
+
+def build_from_subtotals(stored: DataFrame, customers: DataFrame, products: DataFrame) -> dict[Mart, DataFrame]:
+    """The rows of all three marts, from stored subtotals and the dimensions as they are now."""
+    dimensions = {"customers": customers, "products": products}
+    return {mart: mart.rows(mart.totals(mart.pick(stored), dimensions)) for mart in MARTS}
 
 
 def build_all(orders: DataFrame, customers: DataFrame, products: DataFrame) -> dict[Mart, DataFrame]:
     """The rows of all three marts. The orders are read once, so the marts share one input."""
-    dimensions = {"customers": customers, "products": products}
-    per_grain = totals_per_grain(contributions(orders))
-    return {mart: mart.rows(mart.totals(per_grain[mart], dimensions)) for mart in MARTS}
+    return build_from_subtotals(materialize(subtotals(contributions(orders))), customers, products)
 
 
 def stacked(marts: Mapping[Mart, DataFrame]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from importlib import resources
 from string import Template
 
@@ -22,34 +22,43 @@ log = logging.getLogger(__name__)
 MartListener = Callable[[Mart], None]
 
 
-def replace_marts(
-    orders: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
+def write_marts(
+    rows: Mapping[Mart, DataFrame],
     processed_location: str,
     table_format: str = PARQUET,
     on_replaced: MartListener | None = None,
 ) -> dict[Mart, DataFrame]:
-    """Replace each mart table atomically.
+    """Replace each mart table atomically, and return the rows as stored.
 
     The three are written side by side. With a listener they are written in turn, and it is told
     after each, so that it can report progress or stop the refresh by raising.
     """
-    spark = orders.sparkSession
-    with discarding_intermediates(spark):
-        rows = build_all(orders, customers, products)
 
-        def replace(mart: Mart) -> DataFrame:
-            table = mart.replace(rows[mart], processed_location, table_format)
-            log.info("replaced %s", mart.table)
-            if on_replaced:
-                on_replaced(mart)
-            return table
+    def write(mart: Mart) -> DataFrame:
+        table = mart.replace(rows[mart], processed_location, table_format)
+        log.info("replaced %s", mart.table)
+        if on_replaced:
+            on_replaced(mart)
+        return table
 
-        return dict(zip(MARTS, map(replace, MARTS) if on_replaced else map_concurrently(spark, replace, MARTS)))
+    spark = next(iter(rows.values())).sparkSession
+    return dict(zip(rows, map(write, rows) if on_replaced else map_concurrently(spark, write, rows)))
+
+
+def replace_marts(
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    processed_location: str,
+    table_format: str = PARQUET,
+    on_replaced: MartListener | None = None,
+) -> dict[Mart, DataFrame]:
+    """Build the three marts from all orders and write them."""
+    with discarding_intermediates(orders.sparkSession):
+        return write_marts(build_all(orders, customers, products), processed_location, table_format, on_replaced)
 
 
-def _require_raw_folders(spark: SparkSession, raw_location: str) -> None:
+def require_raw_folders(spark: SparkSession, raw_location: str) -> None:
     """A table over a missing folder reads as empty, so a mistyped location would empty the marts."""
     for folder in (join_path(raw_location, table) for table in RAW_TABLES):
         if not exists(spark, folder):
@@ -64,7 +73,7 @@ def refresh(
     on_replaced: MartListener | None = None,
 ) -> dict[Mart, DataFrame]:
     """Declare the raw tables over the three CSV folders, and replace the marts from them."""
-    _require_raw_folders(spark, raw_location)
+    require_raw_folders(spark, raw_location)
     orders, customers, products = map_concurrently(
         spark, lambda table: spark.table(declare_raw_table(spark, table, raw_location)), RAW_TABLES
     )
@@ -73,7 +82,7 @@ def refresh(
 
 def refresh_with_script(spark: SparkSession, raw_location: str, processed_location: str) -> dict[Mart, DataFrame]:
     """Do the same by running `refresh.sql`. The first statement that fails ends the run."""
-    _require_raw_folders(spark, raw_location)
+    require_raw_folders(spark, raw_location)
     script = resources.files(__package__).joinpath("refresh.sql").read_text(encoding="utf-8")
     locations = {"raw_location": raw_location, "processed_location": processed_location}
     parameters = {name: escape_literal(qualified(spark, location)) for name, location in locations.items()}

@@ -6,14 +6,10 @@ from pyspark.sql import functions as F
 from tillmart.functions import money
 from tillmart.functions.orders import completed, is_completed, order_cents
 from tillmart.operators.dimensions import known_ids
+from tillmart.operators.duplicates import distinct_rows, split_off_unique
 from tillmart.operators.skew import lookup_join
 
 
-def distinct_rows(table: DataFrame) -> DataFrame:
-    """Each different row once, with its number of `copies`."""
-    return table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-
-
 def repeated_keys(table: DataFrame, key: str, *details: Column) -> DataFrame:
     """The keys on several rows, and the null key; `versions` is 1 where the rows are plain copies.
 
@@ -30,7 +26,8 @@ def repeated_keys(table: DataFrame, key: str, *details: Column) -> DataFrame:
 def repeated_order_ids(orders: DataFrame) -> DataFrame:
     """Repeated order ids, with the number of their rows that the marts count."""
     completed_rows = F.sum(F.when(is_completed(), F.col("copies")).otherwise(0))
-    return repeated_keys(orders, "order_id", completed_rows.alias("completed_rows"))
+    _, suspects = split_off_unique(orders, "order_id")
+    return repeated_keys(suspects, "order_id", completed_rows.alias("completed_rows"))
 
 
 def repeated_customer_ids(customers: DataFrame, orders: DataFrame) -> DataFrame:

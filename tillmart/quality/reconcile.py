@@ -7,16 +7,9 @@ from pyspark.sql import functions as F
 
 from tillmart.functions import money
 from tillmart.operators.dimensions import listings, one_row_per_id
-from tillmart.plans.marts import (
-    MONTH_MART,
-    PRODUCT_MART,
-    REGION_MART,
-    build_all,
-    contributions,
-    stacked,
-    totals_per_grain,
-)
+from tillmart.plans.marts import MONTH_MART, PRODUCT_MART, REGION_MART, build_all, contributions, stacked, subtotals
 from tillmart.quality.validation import ACCEPTED, with_verdicts
+from tillmart.storage.scratch import materialize
 
 _LABELS = {REGION_MART: "region", PRODUCT_MART: "product", MONTH_MART: "month"}
 
@@ -28,9 +21,10 @@ def reconcile(orders: DataFrame, customers: DataFrame, products: DataFrame) -> D
     whose id matches no dimension row, and count those again whose id matches several.
     """
     dimensions = {"customers": customers, "products": products}
+    summed = materialize(subtotals(contributions(orders)))
     entries = []
-    for mart, per_grain in totals_per_grain(contributions(orders)).items():
-        label = _LABELS[mart]
+    for mart, label in _LABELS.items():
+        per_grain = mart.pick(summed)
         rows = mart.rows(mart.totals(per_grain, dimensions))
         entries.append(rows.select(F.lit(f"{label}_total"), money.to_cents("total_revenue")))
         if mart.dimension:

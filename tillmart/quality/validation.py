@@ -2,39 +2,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.orders import has_order_id
 from tillmart.operators.dimensions import known_ids
-from tillmart.operators.skew import hot_key_filter, lookup_join, with_known_size
-from tillmart.quality.keys import distinct_rows
+from tillmart.operators.duplicates import row_versions
+from tillmart.operators.skew import lookup_join
 from tillmart.schemas import ORDERS, STATUSES
 from tillmart.storage.tables import replace_processed
 
 ACCEPTED = "accepted"
 
 
-def _order_versions(orders: DataFrame) -> DataFrame:
-    """Each different order row with its `copies`, and whether its id `has_conflict` with another row.
-
-    One shuffle by order id serves both. Hot ids, such as a placeholder on a third of the rows, stay
-    out of it: they are folded before their shuffle, which spreads them by all their columns.
-    """
-    is_hot = hot_key_filter(orders, ["order_id"])
-    ordinary = orders if is_hot is None else orders.where(~is_hot)
-    has_conflict = F.count("*").over(Window.partitionBy("order_id")) > 1
-    versions = distinct_rows(ordinary.repartition("order_id")).withColumn("has_conflict", has_conflict)
-    if is_hot is None:
-        return versions
-    hot, row = orders.where(is_hot), F.struct(*orders.columns)
-    conflicts = with_known_size(hot.groupBy("order_id").agg((F.min(row) != F.max(row)).alias("has_conflict")))
-    return versions.unionByName(lookup_join(distinct_rows(hot), conflicts, "order_id", "left", skewed_like=hot))
-
-
 def with_verdicts(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each different order row with its `copies` and, as `verdict`, the first rule that it breaks."""
-    checked = _order_versions(orders)
+    checked = row_versions(orders, "order_id")
     for dimension, key in ((customers, "customer_id"), (products, "product_id")):
         known = known_ids(dimension, key).withColumn(f"known_{key}", F.lit(True))
         checked = lookup_join(checked, known, key, "left", skewed_like=orders)

@@ -65,7 +65,7 @@ def backlog_by_age(orders: DataFrame, customers: DataFrame, report_date: date) -
         .groupBy("customer_id", band.alias("age_band"))
         .agg(
             F.count("*").alias("order_rows"),
-            money.total_or_zero(order_cents()).alias("cents"),
+            F.sum(F.zeroifnull(order_value())).alias("value"),
             F.min("order_date").alias("oldest_date"),
         )
     )
@@ -75,7 +75,7 @@ def backlog_by_age(orders: DataFrame, customers: DataFrame, report_date: date) -
         .agg(
             F.sum(weighted("order_rows")).alias("order_rows"),
             F.count("*").alias("customers"),
-            (money.total(weighted("cents")) / 100).alias("pending_value"),
+            F.sum(weighted("value")).alias("pending_value"),
             F.min("oldest_date").alias("oldest_date"),
         )
     )

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 def daily_batches(rows: DataFrame, day: Column, batches: int) -> list[DataFrame]:
     """Split all rows into `batches` runs of whole days, oldest first; undated rows go in the first."""
+    if batches < 1:
+        raise ValueError(f"there must be at least one batch, not {batches}")
     number = F.unix_date(day)
     fractions = [position / batches for position in range(1, batches + 1)]
     days = rows.select(number.alias("day")).distinct()

@@ -65,7 +65,8 @@ def register(
     """Make `namespace.table` an external table over `location`, replacing an earlier registration.
 
     When only the location of an unpartitioned table changes, that is one catalog update, so there
-    is no moment at which the name is missing or shows a mix of old and new rows.
+    is no moment at which the name is missing or shows a mix of old and new rows. A partitioned
+    table gets its name only once the catalog knows all its partitions.
     """
     table = _identifier(name)
     place = f"LOCATION '{escape_literal(qualified(spark, location))}'"
@@ -77,17 +78,21 @@ def register(
         layout += f" PARTITIONED BY ({', '.join(map(_identifier, partition_by))})"
     if bucket_by:
         layout += f" CLUSTERED BY ({_identifier(bucket_by[1])}) INTO {bucket_by[0]} BUCKETS"
+    definition = f"{layout} {place} TBLPROPERTIES ({_pairs({_LAYOUT_PROPERTY: layout})})"
 
-    if not spark.catalog.tableExists(name):
-        create_namespace(spark, name.rpartition(".")[0])
-    elif not partition_by and table_properties(spark, name).get(_LAYOUT_PROPERTY) == layout:
+    create_namespace(spark, name.rpartition(".")[0])
+    if partition_by:
+        staged = f"{name}_staged"
+        unregister(spark, staged)
+        spark.sql(f"CREATE TABLE {_identifier(staged)} {definition}")
+        spark.catalog.recoverPartitions(staged)
+        unregister(spark, name)
+        spark.sql(f"ALTER TABLE {_identifier(staged)} RENAME TO {table}")
+    elif spark.catalog.tableExists(name) and table_properties(spark, name).get(_LAYOUT_PROPERTY) == layout:
         spark.sql(f"ALTER TABLE {table} SET {place}")
-        return
     else:
         unregister(spark, name)
-    spark.sql(f"CREATE TABLE {table} {layout} {place} TBLPROPERTIES ({_pairs({_LAYOUT_PROPERTY: layout})})")
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
+        spark.sql(f"CREATE TABLE {table} {definition}")
 
 
 def register_snapshot(spark: SparkSession, name: str, iceberg_table: str, properties: Mapping[str, str]) -> None:

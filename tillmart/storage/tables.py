@@ -18,6 +18,29 @@ def session_table_format(spark: SparkSession) -> str:
     return ICEBERG if implementation.startswith("org.apache.iceberg.") else PARQUET
 
 
+def _replace_parquet(rows: DataFrame, name: str, location: str, partition_by: Sequence[str]) -> DataFrame:
+    generations = Generations(rows.sparkSession, location)
+    stored = generations.write(rows, partition_by=partition_by)
+    catalog.register(rows.sparkSession, name, generations.latest_folder(), rows.schema, partition_by=partition_by)
+    return stored
+
+
+def _replace_iceberg(rows: DataFrame, name: str, location: str, partition_by: Sequence[str]) -> DataFrame:
+    spark = rows.sparkSession
+    if session_table_format(spark) != ICEBERG:
+        raise ValueError("Iceberg tables need its runtime jar, and its session catalog as spark_catalog")
+    catalog.create_namespace(spark, MART_NAMESPACE)
+    writer = (
+        rows.writeTo(name)
+        .using(ICEBERG)
+        .tableProperty("location", location)
+        .tableProperty("write.format.default", "parquet")
+        .tableProperty("write.parquet.compression-codec", "snappy")
+    )
+    (writer.partitionedBy(*partition_by) if partition_by else writer).createOrReplace()
+    return spark.table(name)
+
+
 def replace_processed(
     rows: DataFrame, table: str, processed_location: str, table_format: str = PARQUET, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -27,22 +50,8 @@ def replace_processed(
     complete. 'parquet' writes a new generation and points the name at it. 'iceberg' leaves the
     commit to Apache Iceberg, whose runtime jar and catalog must be configured in the session.
     """
-    spark = rows.sparkSession
-    name, location = f"{MART_NAMESPACE}.{table}", join_path(processed_location, table)
-    if table_format == PARQUET:
-        generations = Generations(spark, location)
-        generations.write(rows, partition_by=partition_by)
-        catalog.register(spark, name, generations.latest_folder(), rows.schema, partition_by=partition_by)
-    elif table_format == ICEBERG:
-        catalog.create_namespace(spark, MART_NAMESPACE)
-        writer = (
-            rows.writeTo(name)
-            .using(ICEBERG)
-            .tableProperty("location", location)
-            .tableProperty("write.format.default", "parquet")
-            .tableProperty("write.parquet.compression-codec", "snappy")
-        )
-        (writer.partitionedBy(*partition_by) if partition_by else writer).createOrReplace()
-    else:
+    if table_format not in TABLE_FORMATS:
         raise ValueError(f"table format must be one of {TABLE_FORMATS}, not {table_format!r}")
-    return spark.table(name).select(*rows.columns)
+    replace = _replace_iceberg if table_format == ICEBERG else _replace_parquet
+    stored = replace(rows, f"{MART_NAMESPACE}.{table}", join_path(processed_location, table), partition_by)
+    return stored.select(*rows.columns)

@@ -5,8 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.functions import money
-from tillmart.functions.orders import completed, order_cents
+from tillmart.functions.orders import completed, order_value
 from tillmart.operators.ranking import top_per_group
 from tillmart.schemas import ORDER_UPDATES
 from tillmart.storage.generations import Generations
@@ -32,11 +31,11 @@ class HourlyActivity(LiveTable):
         self._late_after = late_after
         self._disorder = disorder
         self._late = Generations(spark, self._folder("late_updates"), ORDER_UPDATES)
-        layout = "hour_start timestamp, status string, update_count bigint, units bigint, cents double"
+        layout = "hour_start timestamp, status string, update_count bigint, units bigint, total_value double"
         self._hours = Generations(spark, self._folder("hours"), layout)
 
     def read(self) -> DataFrame:
-        return self._hours.latest_or_empty().withColumn("total_value", F.col("cents") / 100).drop("cents")
+        return self._hours.latest_or_empty()
 
     def late_updates(self) -> DataFrame:
         """The updates that came too late to be counted, each once."""
@@ -59,19 +58,11 @@ class HourlyActivity(LiveTable):
             "status",
             F.lit(1).alias("update_count"),
             F.zeroifnull("quantity").alias("units"),
-            order_cents().alias("cents"),
+            F.zeroifnull(order_value()).alias("total_value"),
         )
-        figures = (
-            self._hours.latest_or_empty(before=number)
-            .unionByName(added)
-            .groupBy("hour_start", "status")
-            .agg(
-                F.sum("update_count").alias("update_count"),
-                F.sum("units").alias("units"),
-                money.total_or_zero("cents").alias("cents"),
-            )
-        )
-        self._hours.write(figures, number)
+        sums = [F.sum(name).alias(name) for name in ("update_count", "units", "total_value")]
+        together = self._hours.latest_or_empty(before=number).unionByName(added)
+        self._hours.write(together.groupBy("hour_start", "status").agg(*sums), number)
 
 
 class ProductLeaderboard(LiveTable):
