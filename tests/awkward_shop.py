@@ -27,7 +27,8 @@ class _Maker(random.Random):
     def day(self):
         if self.random() < 0.04:
             return self.choice(STRAY_DAYS)
-        return date(2024, 1, 1) + timedelta(weeks=self.choice([*range(20), *range(40, 78)]), days=self.choice([0, 0, 1]))
+        week = self.choice([*range(20), *range(40, 78)])
+        return date(2024, 1, 1) + timedelta(weeks=week, days=self.choice([0, 0, 1]))
 
     def order(self, order_ids):
         quantity = 100_000 if self.random() < 0.003 else self.choice(QUANTITIES)

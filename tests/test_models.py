@@ -41,7 +41,8 @@ def test_cancellation_risk_beats_ranking_by_value(spark, sample_dir, tmp_path):
     scored = frame(jobs.cancellation_risk(spark, sample_dir, str(tmp_path)))
     [(later, share)] = connect(sample_dir).sql("""
         SELECT count(*) FILTER (order_date >= '2025-01-01'),
-               avg((status = 'cancelled')::INT) FILTER (order_date < '2025-01-01' AND status IN ('cancelled', 'completed'))
+               avg((status = 'cancelled')::INT)
+                   FILTER (order_date < '2025-01-01' AND status IN ('cancelled', 'completed'))
         FROM raw_orders
     """).fetchall()
     assert len(scored) == later and scored.cancel_probability.between(0, 1).all()
@@ -67,8 +68,15 @@ def test_churn_risk_beats_ranking_by_recency(spark, sample_dir, tmp_path):
     assert ((risks.churned - risks.churn_probability) ** 2).mean() < risks.churned.var(ddof=0)
 
 
-def test_value_forecast_beats_repeating_the_last_90_days(spark, sample_dir):
-    outlook = frame(jobs.customer_value_forecast(spark, sample_dir))
+@pytest.mark.parametrize("one_off_day", [None, date(2024, 11, 29), date(2025, 2, 14)])
+def test_value_forecast_beats_repeating_the_last_90_days(spark, sample_dir, tmp_path, one_off_day):
+    folder = sample_dir
+    if one_off_day:
+        shop = connect(sample_dir)
+        [(largest_buyer,)] = shop.sql("SELECT mode(customer_id) FROM raw_orders").fetchall()
+        one_off = order(customer=largest_buyer, quantity=100_000, price=500.0, day=one_off_day)
+        folder = write_shop(tmp_path, raw_orders=[*shop.sql("FROM raw_orders").fetchall(), one_off])
+    outlook = frame(jobs.customer_value_forecast(spark, folder))
     errors = [(outlook[guess] - outlook.actual_revenue).abs().mean() for guess in ("predicted_revenue", "past_revenue")]
     assert errors[0] < errors[1]
     assert outlook.predicted_revenue.sum() == pytest.approx(outlook.actual_revenue.sum(), rel=0.3)
@@ -112,19 +120,21 @@ def test_recommendations_are_new_and_beat_best_sellers(spark, sample_dir, tmp_pa
         SELECT customer_id, product_id, min(order_date) < '{CUTOFF}' AS is_owned {PURCHASES}
         AND product_id IN (SELECT product_id FROM raw_products) GROUP BY ALL
     """).to_arrow_table().to_pandas()
-    owned, later = (bought[bought.is_owned == flag].groupby("customer_id").product_id.agg(set) for flag in (True, False))
+    earlier = bought[bought.is_owned]
+    owned, later = (rows.groupby("customer_id").product_id.agg(set) for rows in (earlier, bought[~bought.is_owned]))
     offered = offers.groupby("customer_id").product_id.agg(set)
     assert set(offered.index) == set(owned.index)
     assert all(len(offered[buyer] - products) == PLACES for buyer, products in owned.items())
     assert offers.groupby("customer_id").score.is_monotonic_decreasing.all()
 
-    popular = list(bought[bought.is_owned].product_id.value_counts().sort_index().sort_values(ascending=False, kind="stable").index)
+    popular = list(earlier.product_id.value_counts().sort_index().sort_values(ascending=False, kind="stable").index)
     tested = owned.index.intersection(later.index)
     hits = np.mean([bool(offered[buyer] & later[buyer]) for buyer in tested])
     best_sellers = {buyer: [product for product in popular if product not in owned[buyer]][:PLACES] for buyer in tested}
     baseline_hits = np.mean([bool(later[buyer].intersection(best_sellers[buyer])) for buyer in tested])
     assert hits > baseline_hits
-    assert stored_quality(spark, tmp_path, "product_recommendations")["hit_rate"] == pytest.approx((hits, baseline_hits))
+    reported = stored_quality(spark, tmp_path, "product_recommendations")
+    assert reported["hit_rate"] == pytest.approx((hits, baseline_hits))
 
 
 def test_a_catalogue_too_large_to_broadcast_gets_the_same_scores(spark, awkward_dir):
@@ -161,7 +171,7 @@ def other_future_dir(awkward_dir, tmp_path_factory):
 @pytest.mark.parametrize("job", PREDICTIONS, ids=lambda job: job.__name__)
 def test_predictions_are_finite_and_blind_to_the_held_out_period(spark, awkward_dir, other_future_dir, job):
     keys, prediction = PREDICTIONS[job]
-    first, second = (rows_of(job(spark, folder).select(*keys, prediction)) for folder in (awkward_dir, other_future_dir))
+    first, second = (rows_of(job(spark, shop).select(*keys, prediction)) for shop in (awkward_dir, other_future_dir))
     assert first and all(math.isfinite(row[-1]) and row[-1] >= 0 for row in first)
     assert [row[:-1] for row in first] == [row[:-1] for row in second]
     assert [row[-1] for row in first] == pytest.approx([row[-1] for row in second], rel=1e-4)

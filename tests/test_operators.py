@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import frame_of, plan_of, rows_of, session_settings
+from tests.support import AS_IF_HUGE, frame_of, plan_of, rows_of, session_settings
 from tillmart.operators.components import connected_components
 from tillmart.operators.cooccurrence import frequent_sets, narrow_to, pair_weights
+from tillmart.operators.duplicates import row_versions
 from tillmart.operators.ordered import OrderedScan
 from tillmart.operators.pagerank import pagerank
 from tillmart.operators.ranking import exact_percentiles, top_per_group
@@ -51,6 +52,16 @@ def test_a_small_lookup_is_broadcast_without_salt(spark, skewed):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["few repeats", "too many to broadcast"])
+def test_row_versions_count_copies_and_find_conflicts(spark, settings):
+    rows = [*[("copied", 0)] * 90, *(("edited", n % 40) for n in range(90)), ("twice", None), ("twice", None)]
+    rows += [("clash", None), ("clash", 1), *((f"alone {n}", n) for n in range(50))]
+    versions = Counter(key for key, _ in set(rows))
+    with session_settings(spark, settings):
+        found = rows_of(row_versions(frame_of(spark, rows, "key string, value int"), "key"))
+    assert Counter(found) == Counter((*row, copies, versions[row[0]] > 1) for row, copies in Counter(rows).items())
+
+
 @pytest.mark.parametrize("method", [OrderedScan.over_many_groups, OrderedScan.over_large_groups])
 def test_ordered_scan_equals_a_window(as_if_huge, skewed, method):
     rows = skewed.withColumn("note", F.when(F.col("id") % 2 == 0, F.col("id")))

@@ -21,6 +21,9 @@ from tillmart.storage.catalog import quoted
 SALES_NAMESPACES = (RAW_NAMESPACE, ANALYST_RAW_NAMESPACE, MART_NAMESPACE, PUBLISHED_NAMESPACE)
 
 _SETTINGS = {
+    # Nobody salts the joins of an ad-hoc query, so Spark has to split their hot keys itself.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.scripting.enabled": "false",

@@ -31,7 +31,8 @@ def backtest(orders: DataFrame, customers: DataFrame, first_day: date, days: int
     folded = orders.where(F.col("order_date") < first_day + timedelta(days=days)).withColumn(
         "order_date", F.greatest("order_date", F.lit(start - timedelta(days=1)))
     )
-    daily = materialize(daily_region_revenue(folded, customers)).withColumn("day", F.datediff("order_date", F.lit(start)))
+    day_number = F.datediff("order_date", F.lit(start))
+    daily = materialize(daily_region_revenue(folded, customers)).withColumn("day", day_number)
     series = F.map_from_entries(F.collect_list(F.struct("day", "cents"))).alias("series")
 
     def cents_on(day: Column) -> Column:

@@ -23,8 +23,11 @@ HORIZON_DAYS = 90
 _YEAR = 365
 # Every buyer is credited with one more purchase in this many more days, which steadies a short history.
 _PRIOR_DAYS = 30
-# A buyer's own mean order value counts as much as the shop's once they have this many orders.
-_ORDERS_FOR_OWN_VALUE = 5
+# A buyer's own spend per purchase day counts as much as the shop's once they have this many such days.
+_DAYS_FOR_OWN_VALUE = 5
+# A day is a one-off where it exceeds both the best day of nearly all buyers and this many of the buyer's usual days.
+_ORDINARY_BUYERS = 0.999
+_USUAL_DAYS_PER_PEAK = 10
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ def buyer_snapshots(orders: DataFrame, cutoff: date) -> BuyerSnapshots:
     both = materialize(
         completed(orders, "customer_id", "order_date")
         .groupBy("customer_id", "order_date")
-        .agg(F.count("*").alias("orders"), money.total_or_zero(order_cents()).alias("cents"))
+        .agg(money.total_or_zero(order_cents()).alias("cents"))
         .withColumn("days_back", F.explode(F.lit([0, HORIZON_DAYS])))
         .withColumn("age", F.datediff(F.lit(cutoff), "order_date") - F.col("days_back"))
         .groupBy("customer_id", "days_back")
@@ -56,12 +59,14 @@ def buyer_snapshots(orders: DataFrame, cutoff: date) -> BuyerSnapshots:
             F.count(within(30, "age")).alias("month_days"),
             F.count(within(HORIZON_DAYS, "age")).alias("horizon_days"),
             F.count(within(_YEAR, "age")).alias("year_days"),
-            F.zeroifnull(F.sum(within(_YEAR, "orders"))).alias("year_orders"),
+            money.dollars(F.max(within(_YEAR, "cents"))).alias("year_peak"),
             money.dollars(money.total_or_zero(within(_YEAR, "cents"))).alias("year_revenue"),
             money.dollars(money.total_or_zero(within(HORIZON_DAYS, "cents"))).alias("past_revenue"),
             money.dollars(money.total_or_zero(F.when(is_next, F.col("cents")))).alias("actual_revenue"),
-            (F.count_if(is_next) == 0).alias("churned"),
+            money.dollars(F.max(F.when(is_next, F.col("cents")))).alias("actual_peak"),
+            F.count_if(is_next).alias("actual_days"),
         )
+        .withColumn("churned", F.col("actual_days") == 0)
         .where(F.col("recency_days").isNotNull())
     )
     return BuyerSnapshots(both.where(F.col("days_back") == 0), both.where(F.col("days_back") == HORIZON_DAYS))
@@ -100,12 +105,24 @@ def churn_quality(risks: DataFrame) -> DataFrame:
     return area_under_roc(risks, F.col("churned"), probability, F.col("recency_days")).union(errors)
 
 
-def _run_rate(snapshot: DataFrame) -> Column:
-    """The revenue that a buyer would bring over the horizon at their pace of the last year."""
-    revenue, orders = clamp(F.nanvl("year_revenue", F.lit(0.0)), 0, 1e18), F.col("year_orders")
-    shop_value = snapshot.agg(F.try_divide(F.sum(revenue), F.sum(orders))).first()[0] or 0.0
-    own_value = (revenue + _ORDERS_FOR_OWN_VALUE * shop_value) / (orders + _ORDERS_FOR_OWN_VALUE)
-    return own_value * (orders + 1) * HORIZON_DAYS / (F.col("tenure_days") + _PRIOR_DAYS)
+def _amount(name: str) -> Column:
+    return clamp(F.nanvl(name, F.lit(0.0)), 0, 1e18)
+
+
+def _repeatable_revenue(period: str, ordinary_peak: float) -> Column:
+    """Revenue of the past 'year' or the 'actual' horizon, with a one-off day cut down to a plausible one."""
+    peak = _amount(f"{period}_peak")
+    rest = _amount(f"{period}_revenue") - peak
+    plausible = _USUAL_DAYS_PER_PEAK * F.try_divide(rest, F.col(f"{period}_days") - 1)
+    return F.greatest(rest + F.least(peak, F.greatest(plausible, F.lit(ordinary_peak))), F.lit(0.0))
+
+
+def _run_rate(snapshot: DataFrame, revenue: Column) -> Column:
+    """The revenue that a buyer would bring over the horizon at the pace of their last year's `revenue`."""
+    days = F.col("year_days")
+    shop_value = snapshot.agg(F.avg(F.try_divide(revenue, days))).first()[0] or 0.0
+    own_value = (revenue + _DAYS_FOR_OWN_VALUE * shop_value) / (days + _DAYS_FOR_OWN_VALUE)
+    return own_value * (days + 1) * HORIZON_DAYS / (F.col("tenure_days") + _PRIOR_DAYS)
 
 
 def revenue_outlook(snapshots: BuyerSnapshots) -> DataFrame:
@@ -113,14 +130,15 @@ def revenue_outlook(snapshots: BuyerSnapshots) -> DataFrame:
 
     Buyers weigh by the root of their run rate, so that large ones matter more but none dominates.
     """
-    pace = _run_rate(snapshots.earlier)
-    achieved = clamp(F.try_divide("actual_revenue", pace), 0, 100)
+    ordinary_peak = snapshots.current.agg(F.percentile_approx(_amount("year_peak"), _ORDINARY_BUYERS)).first()[0] or 0.0
+    pace = _run_rate(snapshots.current, _repeatable_revenue("year", ordinary_peak))
+    achieved = clamp(F.try_divide(_repeatable_revenue("actual", ordinary_peak), pace), 0, 100)
     features = array_to_vector(F.array(*_features().values()))
     examples = with_prior(snapshots.earlier.withColumns({"label": achieved, "weight": F.sqrt(pace)}), labels=(1.0,))
     estimator = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-3, maxIter=8, tol=1e-2)
     model = estimator.fit(examples.withColumn("features", features))
     predicted = model.transform(snapshots.current.withColumn("features", features))
-    revenue = clamp(F.col("prediction"), 0, 10) * _run_rate(snapshots.current)
+    revenue = clamp(F.col("prediction"), 0, 10) * pace
     return predicted.select("customer_id", "past_revenue", revenue.alias("predicted_revenue"), "actual_revenue")
 
 

@@ -12,36 +12,41 @@ def distinct_rows(table: DataFrame) -> DataFrame:
     return table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
 
 
-def split_off_unique(table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_off_unique(table: DataFrame, key: str) -> tuple[DataFrame | None, DataFrame]:
     """Rows that are known to be alone with their non-null key, and all the others.
 
     Only hashes of the keys are shuffled to find out. If too many repeat to be broadcast, sorting
-    the rows out would cost the very shuffle that it is meant to save, so all count as the others.
+    the rows out would cost the very shuffle that it is meant to save; then the first part is None.
     """
     hashed = table.withColumn("_hash", F.xxhash64(key))
     repeated = materialize(hashed.groupBy("_hash").agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1))
     if not is_small(repeated):
-        return table.limit(0), table
+        return None, table
     marked = hashed.join(repeated, "_hash", "left")
     is_unique = F.col("_rows").isNull() & F.col(key).isNotNull()
-    return marked.where(is_unique).select(*table.columns), materialize(marked.where(~is_unique).select(*table.columns))
+    return marked.where(is_unique).select(*table.columns), marked.where(~is_unique).select(*table.columns)
+
+
+def _compare_in_place(rows: DataFrame, key: str) -> DataFrame:
+    """One shuffle, for keys whose rows fit a task."""
+    has_conflict = F.count("*").over(Window.partitionBy(key)) > 1
+    return distinct_rows(rows.repartition(key)).withColumn("has_conflict", has_conflict)
+
+
+def _compare_spread_out(rows: DataFrame, key: str) -> DataFrame:
+    """For keys of any size: copies are folded before the shuffle, which spreads rows by all columns."""
+    versions = materialize(distinct_rows(rows))
+    conflicts = with_known_size(versions.groupBy(key).agg((F.count("*") > 1).alias("has_conflict")))
+    return lookup_join(versions, conflicts, key, "left")
 
 
 def row_versions(table: DataFrame, key: str) -> DataFrame:
     """Each different row with its `copies`, and whether its non-null key `has_conflict` with another row."""
     unique, others = split_off_unique(table, key)
-    alone = unique.withColumns({"copies": F.lit(1).cast("long"), "has_conflict": F.lit(False)})
-    return alone.unionByName(_compared(others, key))
-
-
-def _compared(table: DataFrame, key: str) -> DataFrame:
-    """One shuffle by key serves ordinary keys. Rows of hot keys are folded first and spread by all columns."""
+    if unique is not None:
+        alone = unique.withColumns({"copies": F.lit(1).cast("long"), "has_conflict": F.lit(False)})
+        return alone.unionByName(_compare_spread_out(others, key))
     is_hot = hot_key_filter(table, [key])
-    ordinary = table if is_hot is None else table.where(~is_hot)
-    has_conflict = F.count("*").over(Window.partitionBy(key)) > 1
-    versions = distinct_rows(ordinary.repartition(key)).withColumn("has_conflict", has_conflict)
     if is_hot is None:
-        return versions
-    hot = materialize(distinct_rows(table.where(is_hot)))
-    conflicts = with_known_size(hot.groupBy(key).agg((F.count("*") > 1).alias("has_conflict")))
-    return versions.unionByName(lookup_join(hot, conflicts, key, "left"))
+        return _compare_in_place(table, key)
+    return _compare_in_place(table.where(~is_hot), key).unionByName(_compare_spread_out(table.where(is_hot), key))

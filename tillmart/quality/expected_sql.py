@@ -38,7 +38,9 @@ FROM raw_orders GROUP BY order_id HAVING row_count > 1 OR order_id IS NULL
 
 REPEATED_CUSTOMER_IDS = f"""
 SELECT customer_id, row_count, versions, coalesce(round((row_count - 1)::INT * amount, 2), 0)::DOUBLE AS excess_revenue
-FROM (SELECT customer_id, count(*) AS row_count, count(DISTINCT raw_customers) AS versions FROM raw_customers GROUP BY 1)
+FROM (
+    SELECT customer_id, count(*) AS row_count, count(DISTINCT raw_customers) AS versions FROM raw_customers GROUP BY 1
+)
 LEFT JOIN (SELECT customer_id, sum({VALUE}) AS amount FROM {SALES} GROUP BY 1) USING (customer_id)
 WHERE row_count > 1 OR customer_id IS NULL
 """

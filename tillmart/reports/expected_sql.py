@@ -102,7 +102,8 @@ UNUSUAL_DAYS = f"""
 WITH daily AS (
     SELECT region, order_date, {REVENUE_OR_ZERO} * 100 AS cents FROM {_DATED_SALES} {JOIN_REGION} GROUP BY ALL
 ), calendar AS (
-    SELECT region, unnest(generate_series(DATE '2024-01-01' - 56, DATE '2025-06-30', INTERVAL 1 DAY))::DATE AS order_date
+    SELECT region,
+           unnest(generate_series(DATE '2024-01-01' - 56, DATE '2025-06-30', INTERVAL 1 DAY))::DATE AS order_date
     FROM (SELECT DISTINCT region FROM daily)
 ), compared AS (
     SELECT calendar.*, coalesce(cents, 0)::DOUBLE AS taken,
@@ -113,7 +114,8 @@ WITH daily AS (
     FROM calendar
     LEFT JOIN daily ON daily.region IS NOT DISTINCT FROM calendar.region AND daily.order_date = calendar.order_date
 )
-SELECT region, order_date, taken / 100 AS revenue, usual / 100 AS baseline, if(taken > usual, 'high', 'low') AS direction
+SELECT region, order_date, taken / 100 AS revenue, usual / 100 AS baseline,
+       if(taken > usual, 'high', 'low') AS direction
 FROM compared
 WHERE order_date >= DATE '2024-01-01' AND usual > 0 AND (taken > 2 * usual OR 2 * taken < usual)
 """
