@@ -10,8 +10,9 @@ from tests.support import fail_once_after, files_under, rows_of, write_csv
 from tillmart.plans import daily
 from tillmart.plans.daily import DailyRun, RunFailed
 from tillmart.plans.marts import MARTS, MONTH_MART, stacked
-from tillmart.plans.publish import summarize_published
+from tillmart.plans.publish import attach, published_name, summarize_published
 from tillmart.plans.refresh import refresh, refresh_with_script
+from tillmart.storage import catalog
 
 
 @pytest.fixture
@@ -57,6 +58,18 @@ def test_a_run_stopped_after_any_mart_publishes_nothing_until_it_is_retried(spar
     assert files_under(run.raw_location) == delivered
 
 
+def test_a_new_catalog_finds_what_was_published_and_what_was_only_refreshed(spark, run):
+    run.execute(spark)
+    deliver_another_order(run)
+    refresh(spark, run.raw_location, run.processed_location)
+    for mart in MARTS:
+        catalog.unregister(spark, mart.table)
+        catalog.unregister(spark, published_name(mart))
+    attach(spark, processed_location=run.processed_location)
+    assert stamps_and_revenues(summarize_published(spark)) == [("20240101", 10.0)] * 3
+    assert spark.table(MONTH_MART.table).count() == 2
+
+
 def test_each_step_is_tried_again_after_five_minutes(spark, run, pauses, monkeypatch):
     fail_once_after(monkeypatch, daily, "refresh")
     fail_once_after(monkeypatch, daily, "publish_marts")

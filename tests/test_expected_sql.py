@@ -87,6 +87,8 @@ STATEMENTS = {
     quality.check_date_range: quality_sql.ORDERS_OUTSIDE_YEAR,
     quality.check_reconcile: quality_sql.MART_RECONCILIATION,
     quality.price_variance: quality_sql.OFF_LIST_PRICES,
+    quality.order_outliers: quality_sql.OUTLYING_ORDERS,
+    quality.check_double_submissions: quality_sql.DOUBLE_SUBMISSIONS,
     quality.validated_orders: quality_sql.ORDER_VERDICTS,
     quality.mart_fault_impact: quality_sql.REVENUE_WITH_AND_WITHOUT_FAULTS,
     quality.id_repair_candidates: quality_sql.ID_REPAIRS,

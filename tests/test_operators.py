@@ -47,6 +47,11 @@ def test_lookup_join_spreads_hot_keys_over_the_tasks(spark, as_if_huge, skewed):
         assert largest_task_share(lookup_join(skewed, lookup, "key", "left")) < 1 / 6
 
 
+def test_lookup_join_refuses_keys_of_different_types(spark, skewed):
+    with pytest.raises(TypeError, match="same types"):
+        lookup_join(skewed, frame_of(spark, [(0,)], "key int"), "key")
+
+
 def test_a_small_lookup_is_broadcast_without_salt(spark, skewed):
     plan = plan_of(lookup_join(skewed, spark.range(500).withColumnRenamed("id", "key"), "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

@@ -7,10 +7,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import FEED_START, customer, fail_once_after, frame_of, order, rows_of, update, write_csv
+from tests.support import (
+    FEED_START,
+    assert_matches_sql,
+    customer,
+    fail_once_after,
+    frame_of,
+    order,
+    rows_of,
+    update,
+    write_csv,
+)
+from tillmart.changes.expected_sql import MARTS_OF_MERGED_ORDERS, REGION_HISTORY
+from tillmart.changes.jobs import customer_history, incremental_marts
+from tillmart.concurrency import map_concurrently
 from tillmart.schemas import CUSTOMERS, ORDER_UPDATES, ORDERS
 from tillmart.sources.tables import watch_table
+from tillmart.storage import keyed
 from tillmart.storage.generations import Generations
+from tillmart.streaming import expected_sql, jobs
 from tillmart.streaming.activity import HourlyActivity, ProductLeaderboard
 from tillmart.streaming.files import OrderFileLoader
 from tillmart.streaming.marts import LiveMonthMart, LiveRegionMart
@@ -103,3 +118,19 @@ def test_the_leaderboard_counts_an_order_once_per_period(spark, feed, location):
     assert leader(update(1, 1, order("a", product="p1")), update(2, 23, order("b", product="p2"))) == [("p1", 1)]
     more = update(3, 13, order("a", product="p1")), update(4, 0, order("c", product="p2"), delay_hours=500)
     assert leader(*more, update(5, 24, order("d", product="p1")), dies_after_writes=1) == [("p2", 2)]
+
+
+def test_more_batches_and_frequent_compaction_give_the_same_tables(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(keyed, "PATCHES_PER_SNAPSHOT", 2)
+    statements = {
+        jobs.stream_monthly_trend: expected_sql.MONTHLY_TREND_OF_FEED,
+        jobs.stream_settlement_watch: expected_sql.SETTLEMENT_OUTCOMES,
+        jobs.stream_top_products: expected_sql.PRODUCT_LEADERBOARD,
+        customer_history: REGION_HISTORY,
+        incremental_marts: MARTS_OF_MERGED_ORDERS,
+    }
+
+    def compare(job):
+        assert_matches_sql(job(spark, awkward_dir, batches=5), statements[job], awkward_dir)
+
+    map_concurrently(spark, compare, statements)

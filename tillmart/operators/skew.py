@@ -78,6 +78,8 @@ def lookup_join(
     Where the facts are costly to compute, `skewed_like` is a stored table to find their hot keys in.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"{keys} must have the same types on both sides, or equal keys would hash apart")
     is_hot = None if is_small(lookup) else hot_key_filter(facts if skewed_like is None else skewed_like, keys)
     if is_hot is None:
         return facts.join(lookup, keys, how)

@@ -1,6 +1,6 @@
 """Giving stored tables the names under which analysts query them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,29 +41,45 @@ def publish_raw_folders(spark: SparkSession, raw_location: str) -> None:
         declare_raw_table(spark, table, raw_location, ANALYST_RAW_NAMESPACE)
 
 
+def _publications(spark: SparkSession, processed_location: str) -> Generations:
+    """One generation per successful run, of one row: its stamp, and the folder of each mart."""
+    layout = ", ".join(f"{column} string" for column in ("run_stamp", *(mart.name for mart in MARTS)))
+    return Generations(spark, join_path(processed_location, "publications"), layout)
+
+
+def _point_published_names(spark: SparkSession, publication: Mapping[str, str]) -> None:
+    for mart in MARTS:
+        catalog.register(spark, published_name(mart), publication[mart.name], spark.table(mart.table).schema)
+        catalog.set_table_properties(spark, published_name(mart), {_RUN_PROPERTY: publication["run_stamp"]})
+
+
 def publish_marts(spark: SparkSession, processed_location: str, run_stamp: str, table_format: str = PARQUET) -> None:
     """Point the published names at the marts as they are now, and label them with the run.
 
     A Parquet mart is pinned by the folder of its newest generation, an Iceberg one by its snapshot.
     """
+    if table_format == ICEBERG:
+        for mart in MARTS:
+            catalog.register_snapshot(spark, published_name(mart), mart.table, {_RUN_PROPERTY: run_stamp})
+        return
+    publication = {"run_stamp": run_stamp}
     for mart in MARTS:
-        name, label = published_name(mart), {_RUN_PROPERTY: run_stamp}
-        if table_format == ICEBERG:
-            catalog.register_snapshot(spark, name, mart.table, label)
-        else:
-            folder = Generations(spark, join_path(processed_location, mart.name)).latest_folder()
-            catalog.register(spark, name, folder, spark.table(mart.table).schema)
-            catalog.set_table_properties(spark, name, label)
+        publication[mart.name] = Generations(spark, join_path(processed_location, mart.name)).latest_folder()
+    record = spark.range(1, numPartitions=1).select(*(F.lit(text).alias(key) for key, text in publication.items()))
+    _publications(spark, processed_location).write(record)
+    _point_published_names(spark, publication)
 
 
 def attach(spark: SparkSession, raw_location: str | None = None, processed_location: str | None = None) -> None:
-    """Name the files that an earlier run left, for a session whose catalog does not outlive it."""
+    """Name the files that earlier runs left, for a session whose catalog does not outlive it."""
     if raw_location:
         publish_raw_folders(spark, raw_location)
     if processed_location:
         for mart in MARTS:
             generations = Generations(spark, join_path(processed_location, mart.name))
             catalog.register(spark, mart.table, generations.latest_folder(), generations.latest().schema)
+        if publication := _publications(spark, processed_location).latest_or_empty().first():
+            _point_published_names(spark, publication.asDict())
 
 
 def summarize_published(spark: SparkSession) -> DataFrame:

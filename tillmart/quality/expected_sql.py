@@ -184,3 +184,22 @@ MONTHLY_DRIFT = " UNION ALL ".join(
     )"""
     for column in ("status", "product_id", "quantity")
 )
+
+OUTLYING_ORDERS = """
+SELECT *, CASE WHEN quantity > usual_quantity * 100 THEN 'quantity_high'
+               WHEN unit_price > usual_price * 5 THEN 'price_high'
+               WHEN unit_price * 5 < usual_price THEN 'price_low' END AS reason
+FROM raw_orders JOIN (
+    SELECT product_id, median(quantity) FILTER (quantity > 0) AS usual_quantity,
+           median(unit_price) FILTER (unit_price > 0) AS usual_price
+    FROM raw_orders GROUP BY product_id
+) USING (product_id)
+WHERE reason IS NOT NULL
+"""
+
+DOUBLE_SUBMISSIONS = f"""
+SELECT customer_id, product_id, order_date, quantity, unit_price, count(DISTINCT order_id) AS order_ids,
+       round((order_ids - 1) * {VALUE}, 2)::DOUBLE AS excess_revenue
+FROM {SALES} WHERE order_id <> '' AND COLUMNS(*) IS NOT NULL
+GROUP BY customer_id, product_id, order_date, quantity, unit_price HAVING order_ids > 1
+"""

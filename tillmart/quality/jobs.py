@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans.marts import MONTH_MART
-from tillmart.quality import keys, profile, repairs, values
+from tillmart.quality import keys, profile, repairs, suspects, values
 from tillmart.quality.drift import monthly_drift
 from tillmart.quality.reconcile import fault_impact, reconcile
 from tillmart.quality.validation import validate
@@ -80,6 +80,18 @@ def price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.off_list_prices(tables.orders, tables.products)
 
 
+def order_outliers(
+    spark: SparkSession, data_dir: str, price_factor: float = 5.0, quantity_factor: float = 100.0
+) -> DataFrame:
+    """Orders with a price or quantity far from their product's median, such as a slipped decimal point."""
+    return suspects.outliers(ShopTables(spark, data_dir).orders, price_factor, quantity_factor)
+
+
+def check_double_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal purchases completed under different order ids, which no check of the ids can find."""
+    return suspects.double_submissions(ShopTables(spark, data_dir).orders)
+
+
 def validated_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each sound order once and quarantine the rest; return every row with its verdict."""
     tables = ShopTables(spark, data_dir)
