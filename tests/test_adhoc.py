@@ -143,8 +143,8 @@ def test_the_guide_agrees_with_the_tables_and_quotes_no_personal_data(guide, awk
         if column.data_type != "string" or column.column_name == "month":
             assert (column.lowest, column.highest) == (str(min(filled)), str(max(filled)))
         if column.column_name in ("status", "region", "product_name", "category"):
-            common = [value for value in sorted(set(filled)) if 100 * filled.count(value) >= len(values)]
-            assert json.loads(column.common_values) == sorted(common, key=filled.count, reverse=True)
+            common = [value for value in sorted(set(filled)) if filled.count(value) >= max(10, len(values) / 100)]
+            assert json.loads(column.common_values or "[]") == sorted(common, key=filled.count, reverse=True)
     text = as_text(guide)
     assert 'mostly ["completed"' in text and "@" not in text and "Ada" not in text
 

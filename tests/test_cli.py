@@ -1,6 +1,8 @@
 """The command line, from arguments to exit status."""
 
 import json
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,17 +20,19 @@ def run(spark, monkeypatch):
 
 def test_a_daily_run_can_be_described_and_queried(run, tmp_path, capsys):
     write_csv(tmp_path, "orders", "a.csv", "o1,c1,p1,2,5.0,2024-01-05,completed")
-    write_csv(tmp_path, "customers", "a.csv", "c1,,,North,2023-01-01")
+    # A made-up customer, whose address the comma in their name shifts into the region.
+    write_csv(tmp_path, "customers", "a.csv", 'c1,"Doe, Sam",sam@shop.example,North,2023-01-01')
     write_csv(tmp_path, "products", "a.csv", "p1,Mouse,6.0,Electronics")
     locations = "--raw", tmp_path, "--processed", tmp_path / "marts"
     assert run("daily", "--date", "2024-01-06", *locations) == 0
     assert "20240106" in capsys.readouterr().out
 
     assert run("describe", *locations) == 0
-    assert "sales_processed.monthly_trend (1 rows)" in capsys.readouterr().out
+    description = capsys.readouterr().out
+    assert "sales_processed.monthly_trend (1 rows)" in description and "@" not in description
 
-    assert run("sql", "SELECT region, total_revenue FROM sales_processed.revenue_by_region", *locations) == 0
-    assert json.loads(json.loads(capsys.readouterr().out)["rows_json"]) == [{"region": "North", "total_revenue": 10.0}]
+    assert run("sql", "SELECT month, total_revenue FROM sales_published.monthly_trend", *locations) == 0
+    assert json.loads(json.loads(capsys.readouterr().out)["rows_json"]) == [{"month": "2024-01", "total_revenue": 10.0}]
     assert run("sql", "DROP TABLE sales_raw.orders") == 1
     assert json.loads(capsys.readouterr().out)["outcome"] == "error"
 
@@ -54,3 +58,8 @@ def test_every_job_explains_itself(run, capsys):
         run("run", "--help")
     listing = capsys.readouterr().out
     assert all(name in listing and job.__doc__ for name, job in JOBS.items())
+
+
+def test_the_documentation_lists_exactly_the_jobs():
+    text = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE)) == set(JOBS)

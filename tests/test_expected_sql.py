@@ -1,10 +1,11 @@
 """Every job with an exact result returns what its DuckDB statement says, on three kinds of input."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import AS_IF_HUGE, assert_matches_sql, session_settings
+from tests.support import AS_IF_HUGE, assert_matches_sql, plan_of, session_settings
 from tillmart.adhoc import expected_sql as adhoc_sql
 from tillmart.adhoc import jobs as adhoc
 from tillmart.changes import expected_sql as changes_sql
@@ -131,7 +132,9 @@ def comparisons(request, spark):
     jobs = [case["job"] for case in cases if case["comparisons"] == request.param]
 
     def compare(job):
-        assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)
+        result = job(spark, folder)
+        assert_matches_sql(result, STATEMENTS[job], folder)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
     with session_settings(spark, AS_IF_HUGE if request.param == "awkward" else {}):
         in_turn, side_by_side = ThreadPoolExecutor(1), ThreadPoolExecutor(3)

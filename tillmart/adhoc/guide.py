@@ -43,10 +43,11 @@ _ADVICE = (
     "Send one Spark SQL SELECT at a time, with the table names below. Prefer the summed tables for revenue "
     "and trends; use the delivered ones for single orders, customers and statuses."
 )
-# Only these texts are ever quoted, so no name, address or id reaches the assistant through the guide.
 _CODED_COLUMNS = ("status", "region", "product_name", "category")
 _LISTED_VALUES = 20
 _LEAST_SHARE = 0.01
+# A comma in a name shifts that person's address into the region, so rare values are never quoted.
+_LEAST_ROWS = 10
 
 
 def _measures(table: DataFrame, column: str) -> dict[str, Column]:
@@ -64,7 +65,7 @@ def table_guide(spark: SparkSession) -> DataFrame:
     """One row per column of the six published tables, with its meaning, nulls and range.
 
     For a coded column, `common_values` is a JSON array of its most frequent values: at most twenty,
-    each on at least 1% of the rows.
+    each on at least ten rows and 1% of all. It is null if there are none.
     """
     tables = {name: spark.table(name) for name in _TABLES}
     described = [per_column(name, table, partial(_measures, table)) for name, table in tables.items()]
@@ -73,7 +74,7 @@ def table_guide(spark: SparkSession) -> DataFrame:
         for name, table in tables.items()
     ]
     column = ["table_name", "column_name"]
-    values = reduce(DataFrame.unionByName, counted).where(F.col("column_value").isNotNull())
+    values = reduce(DataFrame.unionByName, counted).dropna().where(F.col("row_count") >= _LEAST_ROWS)
     leaders = (
         top_per_group(values, column, [F.desc("row_count"), "column_value"], _LISTED_VALUES)
         .groupBy(*column)
@@ -81,7 +82,7 @@ def table_guide(spark: SparkSession) -> DataFrame:
     )
     common = F.filter("leaders", lambda value: value["row_count"] >= _LEAST_SHARE * F.col("row_count"))
     guide = reduce(DataFrame.unionByName, described).join(leaders, column, "left")
-    return guide.withColumn("common_values", F.to_json(common["column_value"])).drop("leaders")
+    return guide.withColumn("common_values", F.nullif(F.to_json(common["column_value"]), F.lit("[]"))).drop("leaders")
 
 
 def _column_line(column: Row) -> str:

@@ -1,6 +1,7 @@
 """Products that are bought together."""
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -9,50 +10,74 @@ from pyspark.sql import functions as F
 from tillmart.functions.orders import completed
 from tillmart.operators.cooccurrence import frequent_sets, item_counts, narrow_to, pair_weights
 from tillmart.operators.pagerank import pagerank
-from tillmart.operators.skew import with_known_size
+from tillmart.operators.skew import lookup_join
 from tillmart.storage.scratch import materialize
 
 
-def daily_baskets(orders: DataFrame) -> DataFrame:
-    """The sorted, different products of each customer and day, stored for repeated use.
+@dataclass(frozen=True)
+class Baskets:
+    """Stored baskets whose `items` are numbers, which are far cheaper to count in pairs than texts.
+
+    `products` gives the `product_id` of each `item`. The numbers rise with the ids.
+    """
+
+    rows: DataFrame
+    products: DataFrame
+
+
+def daily_baskets(orders: DataFrame) -> Baskets:
+    """The different products in the completed orders of each customer and day.
 
     A basket holds a product once, so it is bounded by the catalogue however many orders it has.
     """
     sales = completed(orders, "customer_id", "product_id", "order_date")
-    baskets = sales.groupBy("customer_id", "order_date").agg(F.sort_array(F.collect_set("product_id")).alias("items"))
-    return materialize(baskets.select(F.struct("customer_id", "order_date").alias("basket"), "items"))
+    in_order = sales.select("product_id").distinct().orderBy("product_id")
+    products = materialize(in_order.withColumn("item", F.monotonically_increasing_id()))
+    rows = (
+        lookup_join(sales, products, "product_id")
+        .groupBy("customer_id", "order_date")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .select(F.struct("customer_id", "order_date").alias("basket"), "items")
+    )
+    return Baskets(materialize(rows), products)
 
 
-def associated_pairs(baskets: DataFrame, least_baskets: int = 3) -> DataFrame:
+def associated_pairs(baskets: Baskets, least_baskets: int = 3) -> DataFrame:
     """Pairs that share at least `least_baskets`, with the confidence of a leading to b, and lift."""
-    counts = with_known_size(item_counts(baskets)).where(F.col("baskets") >= least_baskets)
-    pairs = pair_weights(narrow_to(baskets, counts)).where(F.col("weight") >= least_baskets)
+    frequent = item_counts(baskets.rows).where(F.col("baskets") >= least_baskets)
+    counts = materialize(frequent.join(baskets.products, "item"))
+    pairs = pair_weights(narrow_to(baskets.rows, counts)).where(F.col("weight") >= least_baskets)
     for side in "ab":
-        pairs = pairs.join(counts.toDF(side, f"baskets_{side}"), side)
+        names = {"item": side, "baskets": f"baskets_{side}", "product_id": f"product_{side}"}
+        pairs = pairs.join(counts.withColumnsRenamed(names), side)
     confidence = F.col("weight") / F.col("baskets_a")
     return pairs.select(
-        F.col("a").alias("product_a"),
-        F.col("b").alias("product_b"),
+        "product_a",
+        "product_b",
         F.col("weight").cast("long").alias("pair_baskets"),
         "baskets_a",
         "baskets_b",
         confidence.alias("confidence"),
-        (confidence * baskets.agg(F.count("*")).scalar() / F.col("baskets_b")).alias("lift"),
+        (confidence * baskets.rows.agg(F.count("*")).scalar() / F.col("baskets_b")).alias("lift"),
     )
 
 
-def central_products(baskets: DataFrame, iterations: int = 20) -> DataFrame:
+def central_products(baskets: Baskets, iterations: int = 20) -> DataFrame:
     """The PageRank of each product, where a link weighs as much as the baskets its ends share."""
-    products = baskets.select(F.explode("items").alias("node")).distinct()
-    return pagerank(products, pair_weights(baskets), iterations).withColumnRenamed("node", "product_id")
+    products = baskets.products.withColumnRenamed("item", "id")
+    return products.join(pagerank(products, pair_weights(baskets.rows), iterations), "id").drop("id")
 
 
-def bundles(baskets: DataFrame, least_support: float = 0.0003, least_baskets: int = 3, largest: int = 4) -> DataFrame:
+def bundles(baskets: Baskets, least_support: float = 0.0003, least_baskets: int = 3, largest: int = 4) -> DataFrame:
     """The sets of two to `largest` products that reach both the given share and number of baskets."""
-    all_baskets = baskets.count()
+    all_baskets = baskets.rows.count()
     threshold = max(least_baskets, math.ceil(Fraction(str(least_support)) * all_baskets))
-    return frequent_sets(baskets, threshold, largest).select(
-        F.array_join("items", "|").alias("products"),
+    sets = frequent_sets(baskets.rows, threshold, largest).withColumn("ids", F.array().cast("array<string>"))
+    for position in range(largest):
+        named = lookup_join(sets.withColumn("item", F.get("items", position)), baskets.products, "item", "left")
+        sets = named.select("items", "baskets", F.array_append("ids", F.col("product_id")).alias("ids"))
+    return sets.select(
+        F.array_join("ids", "|").alias("products"),
         F.size("items").alias("set_size"),
         "baskets",
         F.try_divide("baskets", F.lit(all_baskets)).alias("support"),

@@ -43,6 +43,7 @@ def pair_weights(baskets: DataFrame, entries_per_chunk: int = kernels.ENTRIES_PE
     defaults = {"context": F.lit(""), "weight": F.lit(1.0)}
     complete = baskets.withColumns({name: value for name, value in defaults.items() if name not in baskets.columns})
     item = baskets.schema["items"].dataType.elementType.simpleString()
+    keys = ["context", "a", "b"] if "context" in baskets.columns else ["a", "b"]
     return (
         complete.where(F.size("items") > 1)
         .select("context", "items", F.col("weight").cast("double"))
@@ -50,7 +51,7 @@ def pair_weights(baskets: DataFrame, entries_per_chunk: int = kernels.ENTRIES_PE
             partial(kernels.gram_matrix, entries_per_chunk=entries_per_chunk),
             f"context string, a {item}, b {item}, weight double",
         )
-        .groupBy("context", "a", "b")
+        .groupBy(*keys)
         .agg(F.sum("weight").alias("weight"))
     )
 

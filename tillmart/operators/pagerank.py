@@ -3,21 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.operators.skew import lookup_join
+from tillmart.operators.skew import shuffle_partitions
 from tillmart.storage.scratch import materialize
 
 _ITERATIONS_PER_JOB = 10
 _LINKS_PER_BLOCK = 10_000
+_LINKS_PER_TASK = 250_000
 
 
-def _link_blocks(numbered: DataFrame, edges: DataFrame) -> DataFrame:
+def _link_blocks(edges: DataFrame, tasks: int) -> DataFrame:
     """Each node's outgoing links, in blocks of bounded size, with the node's total `strength`."""
-    for end in "ab":
-        edges = lookup_join(edges, numbered.toDF(end, f"id_{end}"), end)
-    both_ways = [F.struct(F.col(f"id_{x}").alias("id"), F.col(f"id_{y}").alias("target")) for x, y in ("ab", "ba")]
+    both_ways = [F.struct(F.col(x).alias("id"), F.col(y).alias("target")) for x, y in ("ab", "ba")]
     return (
         edges.select(F.inline(F.array(*both_ways)), "weight")
-        .repartition("id")
+        .repartition(tasks, "id")
         .groupBy("id", F.call_function("div", F.col("target"), F.lit(_LINKS_PER_BLOCK)))
         .agg(F.collect_list(F.struct("target", "weight")).alias("links"), F.sum("weight").alias("weight"))
         .select("id", "links", F.sum("weight").over(Window.partitionBy("id")).alias("strength"))
@@ -25,24 +24,25 @@ def _link_blocks(numbered: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each `node` with its number of `neighbours` and its `score`; the scores add up to 1.
+    """Each node's integer `id` with its number of `neighbours` and its `score`; the scores add up to 1.
 
     `edges` holds every link once, as `a`, `b` and `weight`. A node without links passes its score
     evenly to all nodes and receives only that even share, so its score is one number that follows
     from the counts. The links are partitioned once; an iteration shuffles only partial sums.
     """
-    numbered = materialize(nodes.select("node", F.monotonically_increasing_id().alias("id")))
-    blocks = _link_blocks(numbered, edges).persist()
+    size = max(nodes.count(), 1)
+    # Spark does not merge cached partitions, and the graph may be far smaller than the data it came from.
+    tasks = min(shuffle_partitions(nodes.sparkSession), 1 + size * size // _LINKS_PER_TASK)
+    blocks = _link_blocks(edges, tasks).persist()
     try:
         degrees = materialize(blocks.groupBy("id").agg(F.sum(F.size("links")).alias("neighbours")))
-        size = max(numbered.count(), 1)
         unlinked = size - degrees.count()
         even_share = 1 / size
         scores = degrees.select("id", F.lit(even_share).alias("score"))
         for left in reversed(range(iterations)):
             even_share = (1 - damping + damping * unlinked * even_share) / size
             scores = (
-                blocks.join(scores.hint("shuffle_hash"), "id")
+                blocks.join(scores.repartition(tasks, "id").hint("shuffle_hash"), "id")
                 .select((F.col("score") / F.col("strength")).alias("share"), F.inline("links"))
                 .groupBy(F.col("target").alias("id"))
                 .agg((even_share + damping * F.sum(F.col("share") * F.col("weight"))).alias("score"))
@@ -51,5 +51,5 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
                 scores = materialize(scores)
     finally:
         blocks.unpersist()
-    ranked = numbered.join(degrees.join(scores, "id"), "id", "left").drop("id")
+    ranked = nodes.select("id").join(degrees.join(scores, "id"), "id", "left")
     return ranked.fillna({"neighbours": 0, "score": even_share})

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tillmart.storage.scratch import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.tillmart.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 200_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 
 # A key behind the heaviest 1000 holds less than a thousandth of the rows and is joined as usual.
 _MOST_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# About what a compressed row takes, for telling that a table is too small to hold a hot key.
+_BYTES_PER_ROW = 8
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -25,10 +27,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that `explain("cost")` shows. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark sizes `rows` within `spark.sql.autoBroadcastJoinThreshold`. Runs no job."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether Spark sizes `rows` within `spark.sql.autoBroadcastJoinThreshold`."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def with_known_size(rows: DataFrame) -> DataFrame:
@@ -44,9 +50,9 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     The keys are found in a sample. That only decides which way a row is routed, never the result.
     """
-    if is_small(rows):
-        return None
     threshold = hot_key_rows(rows.sparkSession)
+    if _estimated_bytes(rows) < threshold * _BYTES_PER_ROW:
+        return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     fingerprint = F.xxhash64(*keys)
     heaviest = (

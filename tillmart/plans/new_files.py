@@ -9,9 +9,9 @@ edited or removed after it was read goes unnoticed; after that, start on a new l
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans.marts import GRAINS, Mart, add_up, build_from_subtotals, contributions, subtotals
-from tillmart.plans.refresh import MartListener, require_raw_folders, write_marts
+from tillmart.plans.refresh import MartListener, declare_raw_tables, write_marts
 from tillmart.schemas import ORDERS
-from tillmart.sources.delimited import declare_raw_table, watch_folder
+from tillmart.sources.delimited import watch_folder
 from tillmart.storage.files import join_path
 from tillmart.storage.generations import Generations
 from tillmart.storage.tables import PARQUET
@@ -42,10 +42,8 @@ def refresh_from_new_files(
     on_replaced: MartListener | None = None,
 ) -> dict[Mart, DataFrame]:
     """Add the new order files to `<processed_location>/order_subtotals`, and replace the marts from it."""
-    require_raw_folders(spark, raw_location)
+    _, customers, products = declare_raw_tables(spark, raw_location)
     summed = OrderSubtotals(spark, join_path(processed_location, "order_subtotals"))
     summed.start(watch_folder(spark, join_path(raw_location, "orders"), ORDERS)).awaitTermination()
-    customers = spark.table(declare_raw_table(spark, "customers", raw_location))
-    products = spark.table(declare_raw_table(spark, "products", raw_location))
     rows = build_from_subtotals(summed.read(), customers, products)
     return write_marts(rows, processed_location, table_format, on_replaced)

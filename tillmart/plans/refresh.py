@@ -58,13 +58,19 @@ def replace_marts(
         return write_marts(build_all(orders, customers, products), processed_location, table_format, on_replaced)
 
 
-def require_raw_folders(spark: SparkSession, raw_location: str) -> None:
+def _require_raw_folders(spark: SparkSession, raw_location: str) -> None:
     """A table over a missing folder reads as empty, so a mistyped location would empty the marts."""
     for folder in (join_path(raw_location, table) for table in RAW_TABLES):
         if not exists(spark, folder):
             raise FileNotFoundError(f"there is no folder {folder}")
 
 
+def declare_raw_tables(spark: SparkSession, raw_location: str) -> list[DataFrame]:
+    """Declare the orders, customers and products over their CSV folders, and return them in that order."""
+    _require_raw_folders(spark, raw_location)
+    return map_concurrently(spark, lambda table: spark.table(declare_raw_table(spark, table, raw_location)), RAW_TABLES)
+
+
 def refresh(
     spark: SparkSession,
     raw_location: str,
@@ -73,16 +79,13 @@ def refresh(
     on_replaced: MartListener | None = None,
 ) -> dict[Mart, DataFrame]:
     """Declare the raw tables over the three CSV folders, and replace the marts from them."""
-    require_raw_folders(spark, raw_location)
-    orders, customers, products = map_concurrently(
-        spark, lambda table: spark.table(declare_raw_table(spark, table, raw_location)), RAW_TABLES
-    )
+    orders, customers, products = declare_raw_tables(spark, raw_location)
     return replace_marts(orders, customers, products, processed_location, table_format, on_replaced)
 
 
 def refresh_with_script(spark: SparkSession, raw_location: str, processed_location: str) -> dict[Mart, DataFrame]:
     """Do the same by running `refresh.sql`. The first statement that fails ends the run."""
-    require_raw_folders(spark, raw_location)
+    _require_raw_folders(spark, raw_location)
     script = resources.files(__package__).joinpath("refresh.sql").read_text(encoding="utf-8")
     locations = {"raw_location": raw_location, "processed_location": processed_location}
     parameters = {name: escape_literal(qualified(spark, location)) for name, location in locations.items()}
