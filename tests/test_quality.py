@@ -1,4 +1,7 @@
-"""Checks whose side outputs or edge cases the comparison with SQL does not reach."""
+"""Checks whose side outputs or edge cases the comparison with SQL does not reach.
+
+All misspelt ids and values are made up for the tests.
+"""
 
 from tests.support import customer, frame_of, order, product, rows_of
 from tillmart.quality.repairs import id_repairs, value_repairs

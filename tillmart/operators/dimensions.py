@@ -39,6 +39,11 @@ def with_region(rows: DataFrame, customers: DataFrame) -> DataFrame:
     return _attach(rows, customers, "customer_id", "region")
 
 
+def region_weights(customers: DataFrame) -> DataFrame:
+    """Each customer's `region` with its `weight`, for a plain join with rows already summed per customer."""
+    return listings(customers, "customer_id", "region").withColumnRenamed("listings", "weight")
+
+
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add `category` and `weight`. Rows of null or unknown products drop out."""
     return _attach(rows, products, "product_id", "category")

@@ -53,12 +53,13 @@ def count_lower(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     )
     scan = OrderedScan(["measure"], ["_value"], running={"through": "count"})
     ranked = materialize(scan.over_many_groups(frequencies))
+    counted = rows
     for name, value in values.items():
-        lower = ranked.where(F.col("measure") == name).select(
-            "_value", (F.col("through") - F.col("count")).alias(name)
-        )
-        rows = lookup_join(rows.withColumn("_value", value), lower, "_value", "left").drop("_value")
-    return rows
+        lower = (F.col("through") - F.col("count")).alias(name)
+        lookup = with_known_size(ranked.where(F.col("measure") == name).select("_value", lower))
+        stored = rows.select(value.alias("_value"))
+        counted = lookup_join(counted.withColumn("_value", value), lookup, "_value", "left", skewed_like=stored)
+    return counted.drop("_value")
 
 
 def exact_percentiles(rows: DataFrame, group: Sequence[str], percents: Sequence[int]) -> DataFrame:
@@ -73,9 +74,9 @@ def exact_percentiles(rows: DataFrame, group: Sequence[str], percents: Sequence[
         .agg(F.sum("weight").alias("weight"))
     )
     key = F.struct(*group).alias("_group")
-    sizes = frequencies.groupBy(key).agg(F.sum("weight").alias("value_count"))
+    sizes = with_known_size(frequencies.groupBy(key).agg(F.sum("weight").alias("value_count")))
     scanned = OrderedScan(group, ["value"], running={"end": "weight"}).over_large_groups(frequencies)
-    placed = lookup_join(scanned.select("*", key), sizes, "_group")
+    placed = lookup_join(scanned.select("*", key), sizes, "_group", skewed_like=frequencies.select(key))
 
     def value_at(position: Column) -> Column:
         covers = (F.col("end") - F.col("weight") <= position) & (position < F.col("end"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillmart.functions import money
 from tillmart.functions.dates import month_label, month_start
 from tillmart.functions.orders import completed, order_cents
-from tillmart.operators.dimensions import listings, weighted, with_category
+from tillmart.operators.dimensions import region_weights, weighted, with_category
 
 _AXES = ("region", "category", "month")
 
@@ -36,8 +36,8 @@ def _buyer_cells(orders: DataFrame, customers: DataFrame, products: DataFrame) -
         .withColumn("first_in_category", _is_buyers_first(["category"], ["month"]))
         .withColumn("first_in_month", _is_buyers_first(["month"], ["category"]))
     )
-    homes = listings(customers, "customer_id", "region").withColumnRenamed("listings", "weight")
-    return purchases.join(homes.withColumn("first_region", _is_buyers_first([], ["region"])), "customer_id")
+    homes = region_weights(customers).withColumn("first_region", _is_buyers_first([], ["region"]))
+    return purchases.join(homes, "customer_id")
 
 
 def _buyers_per_level() -> Column:

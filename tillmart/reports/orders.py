@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmart.functions import money
 from tillmart.functions.dates import day_band
 from tillmart.functions.orders import order_cents, order_value
-from tillmart.operators.dimensions import weighted, with_category, with_region
+from tillmart.operators.dimensions import region_weights, weighted, with_category, with_region
 from tillmart.operators.skew import lookup_join
 from tillmart.schemas import CANCELLED, COMPLETED, PENDING
 
@@ -70,7 +70,7 @@ def backlog_by_age(orders: DataFrame, customers: DataFrame, report_date: date) -
         )
     )
     return (
-        with_region(per_customer, customers)
+        per_customer.join(region_weights(customers), "customer_id")
         .groupBy("region", "age_band")
         .agg(
             F.sum(weighted("order_rows")).alias("order_rows"),
