@@ -115,7 +115,8 @@ def test_pagerank_equals_the_matrix_iteration(spark):
     scores = np.full(size, 1 / size)
     for _ in range(3):
         scores = 0.15 / size + 0.85 * (scores / weights.sum(axis=1)) @ weights
-    ranked = pagerank(spark.range(size), frame_of(spark, edges, "a bigint, b bigint, weight double"), 3)
+    nodes = spark.range(size).withColumn("members", F.lit(1))
+    ranked = pagerank(nodes, frame_of(spark, edges, "a bigint, b bigint, weight double"), 3)
     assert rows_of(ranked) == list(zip(range(size), [2, 2, 2, 1, 1, 0, 0], map(pytest.approx, scores)))
 
 

@@ -33,6 +33,15 @@ def narrow_to(baskets: DataFrame, wanted: DataFrame, wide_from: int = _WIDE_BASK
     return baskets.where(~is_wide).unionByName(narrowed)
 
 
+def interchangeable_items(baskets: DataFrame, wide_from: int = _WIDE_BASKET) -> DataFrame:
+    """Each `item` that occurs in one wide basket and nowhere else, with the basket's first such as `stand_in`."""
+    entries = baskets.where(F.size("items") >= wide_from).select("basket", F.explode("items").alias("item"))
+    seen_once = with_known_size(item_counts(baskets).where(F.col("baskets") == 1))
+    one_offs = materialize(lookup_join(entries, seen_once, "item", "left_semi"))
+    stand_ins = one_offs.groupBy("basket").agg(F.min("item").alias("stand_in"))
+    return lookup_join(one_offs, stand_ins, "basket").drop("basket")
+
+
 def pair_weights(baskets: DataFrame, entries_per_chunk: int = kernels.ENTRIES_PER_CHUNK) -> DataFrame:
     """For each pair `a` < `b`, the summed `weight` of the baskets that hold both.
 

@@ -11,32 +11,57 @@ _LINKS_PER_BLOCK = 10_000
 _LINKS_PER_TASK = 250_000
 
 
-def _link_blocks(edges: DataFrame, tasks: int) -> DataFrame:
+def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every link in both directions, with the number of `senders` and `receivers` behind its ends."""
+    groups = nodes.where(F.col("members") > 1).select("id", "members")
+    for end in "ab":
+        edges = edges.join(groups.toDF(end, f"members_{end}"), end, "left")
+    both_ways = [
+        F.struct(
+            F.col(x).alias("id"),
+            F.col(y).alias("target"),
+            F.coalesce(f"members_{x}", F.lit(1)).alias("senders"),
+            F.coalesce(f"members_{y}", F.lit(1)).alias("receivers"),
+        )
+        for x, y in ("ab", "ba")
+    ]
+    others = F.col("members") - 1
+    within_groups = groups.select("id", "id", others, others, F.lit(1.0))
+    return edges.select(F.inline(F.array(*both_ways)), "weight").union(within_groups)
+
+
+def _in_blocks(links: DataFrame, tasks: int) -> DataFrame:
     """Each node's outgoing links, in blocks of bounded size, with the node's total `strength`."""
-    both_ways = [F.struct(F.col(x).alias("id"), F.col(y).alias("target")) for x, y in ("ab", "ba")]
+    weight = F.col("weight")
     return (
-        edges.select(F.inline(F.array(*both_ways)), "weight")
-        .repartition(tasks, "id")
+        links.repartition(tasks, "id")
         .groupBy("id", F.call_function("div", F.col("target"), F.lit(_LINKS_PER_BLOCK)))
-        .agg(F.collect_list(F.struct("target", "weight")).alias("links"), F.sum("weight").alias("weight"))
-        .select("id", "links", F.sum("weight").over(Window.partitionBy("id")).alias("strength"))
+        .agg(
+            F.collect_list(F.struct("target", (weight * F.col("senders")).alias("weight"))).alias("links"),
+            F.sum(weight * F.col("receivers")).alias("strength"),
+            F.sum("receivers").alias("neighbours"),
+        )
+        .select("id", "links", "neighbours", F.sum("strength").over(Window.partitionBy("id")).alias("strength"))
     )
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each node's integer `id` with its number of `neighbours` and its `score`; the scores add up to 1.
+    """Each node's integer `id` with its number of `neighbours` and its `score`.
+
+    A node may stand for several `members` that have the same links, and links of weight 1 to one
+    another. The figures are then those of each member, and the scores of all members add up to 1.
 
     `edges` holds every link once, as `a`, `b` and `weight`. A node without links passes its score
     evenly to all nodes and receives only that even share, so its score is one number that follows
     from the counts. The links are partitioned once; an iteration shuffles only partial sums.
     """
-    size = max(nodes.count(), 1)
+    node_count, size = nodes.agg(F.count("*"), F.coalesce(F.sum("members"), F.lit(1))).first()
     # Spark does not merge cached partitions, and the graph may be far smaller than the data it came from.
-    tasks = min(shuffle_partitions(nodes.sparkSession), 1 + size * size // _LINKS_PER_TASK)
-    blocks = _link_blocks(edges, tasks).persist()
+    tasks = min(shuffle_partitions(nodes.sparkSession), 1 + node_count**2 // _LINKS_PER_TASK)
+    blocks = _in_blocks(_links(nodes, edges), tasks).persist()
     try:
-        degrees = materialize(blocks.groupBy("id").agg(F.sum(F.size("links")).alias("neighbours")))
-        unlinked = size - degrees.count()
+        degrees = materialize(blocks.groupBy("id").agg(F.sum("neighbours").alias("neighbours")))
+        unlinked = node_count - degrees.count()
         even_share = 1 / size
         scores = degrees.select("id", F.lit(even_share).alias("score"))
         for left in reversed(range(iterations)):
