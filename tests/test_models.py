@@ -114,6 +114,13 @@ def test_segments_are_tighter_than_revenue_fifths_and_can_be_reused(spark, sampl
     assert rows_of(assign_segments(few.drop("segment"), str(tmp_path / "customer_segments" / "model"))) == rows_of(few)
 
 
+@pytest.mark.parametrize("prices", [[5.0], [5.0, 5.0, 900.0]], ids=["one buyer", "two different points"])
+def test_fewer_different_buyers_than_segments_get_one_each(spark, tmp_path, prices):
+    orders = [order(customer=f"c{number}", price=price) for number, price in enumerate(prices)]
+    segments = jobs.customer_segments(spark, write_shop(tmp_path, raw_orders=orders))
+    assert rows_of(segments.select("revenue", "segment")) == [(price, int(price > 5)) for price in prices]
+
+
 def test_recommendations_are_new_and_beat_best_sellers(spark, sample_dir, tmp_path):
     offers = frame(jobs.product_recommendations(spark, sample_dir, str(tmp_path))).sort_values("place")
     bought = connect(sample_dir).sql(f"""

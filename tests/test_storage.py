@@ -85,6 +85,14 @@ def test_a_table_can_be_replaced_by_one_with_other_columns(spark, tmp_path):
     assert len(list(Path(tmp_path, "evolving").iterdir())) == 2
 
 
+@pytest.mark.parametrize("partition_by", [[], ["key"]], ids=["plain", "partitioned"])
+def test_a_table_whose_files_have_expired_can_be_replaced(spark, tmp_path, partition_by):
+    rows = frame_of(spark, [("a", 1)], PAIRS)
+    catalog.register(spark, "sales_processed.expired", str(tmp_path / "long gone"), rows.schema)
+    replace_processed(rows, "expired", str(tmp_path), partition_by=partition_by)
+    assert rows_of(spark.table("sales_processed.expired").select("key", "value")) == [("a", 1)]
+
+
 def test_iceberg_is_never_silently_swapped_for_parquet(spark, tmp_path):
     with pytest.raises(ValueError, match="runtime jar"):
         replace_processed(spark.range(1), "wanted_as_iceberg", str(tmp_path), table_format="iceberg")

@@ -36,7 +36,8 @@ def train_segments(buyers: DataFrame, location: str, segments: int = 5, seed: in
     centres = [[0.0] * len(_FIGURES)]
     if size:
         points = buyers.select(array_to_vector(F.array(*_point(means, scales))).alias("features"))
-        fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=3e-3).fit(points)
+        # The block solver fails when there are fewer different points than segments.
+        fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=3e-3, solver="row").fit(points)
         centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda centre: centre[::-1])
     model = spark.tvf.posexplode(F.lit(centres)).toDF("segment", "centre")
     Generations(spark, location).write(model.withColumns({"means": F.lit(means), "scales": F.lit(scales)}))
