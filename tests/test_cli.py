@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import order, update, write_csv, write_shop
 from tillmart import cli
@@ -47,6 +48,21 @@ def test_a_job_takes_its_parameters_as_options(run, tmp_path):
     assert pq.read_table(result)["order_year"].to_pylist() == [2024]
 
 
+def test_loaded_folders_can_be_checked_and_audited_but_not_overwritten(run, tmp_path, capsys):
+    for name in ("a.csv", "b.csv"):
+        write_csv(tmp_path, "orders", name, "o1,c1,p1,2,5.0,2024-01-05,completed")
+    write_csv(tmp_path, "customers", "a.csv", "c1")
+    write_csv(tmp_path, "products", "a.csv")
+    tables = "--data-dir", tmp_path / "tables"
+    assert run("load", "--raw", tmp_path, *tables) == 0
+    assert run("run", "check_orphan_customer", *tables, "--expect-empty") == 0
+    assert run("run", "check_orphan_product", *tables, "--expect-empty") == 1
+    capsys.readouterr()
+    assert run("run", "resent_file_revenue", *tables) == 0 and "10.0" in capsys.readouterr().out
+    with pytest.raises(AnalysisException, match="already exists"):
+        run("load", "--raw", tmp_path, *tables)
+
+
 def test_a_table_follows_a_folder(run, tmp_path, capsys):
     source = write_shop(tmp_path / "shop", order_updates=[update(1, 0, order(price=12.5))]) + "/order_updates.parquet"
     assert run("follow", "monthly_trend", "--source", source, "--location", tmp_path / "live") == 0

@@ -4,10 +4,10 @@ from datetime import date
 
 import pytest
 
-from tests.support import file_lines, files_under, frame_of, rows_of, write_csv
+from tests.support import file_lines, files_under, frame_of, rows_of, session_settings, write_csv
 from tillmart.ingest.quarantine import quarantine_lines
 from tillmart.schemas import CUSTOMERS, FILE_LINES, ORDERS
-from tillmart.sources.archive import delivered_name, read_archive, restore_files
+from tillmart.sources.archive import archive_files, delivered_name, read_archive, restore_files
 from tillmart.sources.delimited import declare_raw_table, header_line, read_folder
 from tillmart.sources.tables import ShopTables
 from tillmart.storage import catalog
@@ -64,6 +64,16 @@ def test_restored_files_give_the_rows_and_names_of_the_archive(spark, awkward_di
     assert {("_marked+%41=#.csv",), ("ü/small.csv.gz",)} < set(rows_of(restored.select(delivered_name())))
 
 
+def test_archived_lines_keep_their_numbers_across_the_splits_of_a_file(spark, tmp_path):
+    files = {"long +%41.csv": [f"line {n}" * (n % 3) for n in range(1, 600)], "short.csv": ["", "only"]}
+    for name, lines in files.items():
+        folder = write_csv(tmp_path / "new files", "orders", name, *lines)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
+        archive = archive_files(spark, folder + "/")
+    expected = [row[:3] for name, lines in files.items() for row in file_lines(name, [header_line(ORDERS), *lines])]
+    assert rows_of(archive.drop("landed_at")) == expected
+
+
 def test_every_data_line_is_either_sound_or_quarantined(spark, tmp_path):
     lines = file_lines("a.csv", [header_line(ORDERS).upper(), "", *ORDER_LINES]) + file_lines("b.csv", ["no header"])
     sound, quarantined = quarantine_lines(frame_of(spark, lines, FILE_LINES), str(tmp_path))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmart.adhoc.answers import answer
 from tillmart.adhoc.guard import ReadOnlySql
 from tillmart.adhoc.guide import as_text, table_guide
+from tillmart.ingest.load import load_folders
 from tillmart.plans.daily import DailyRun, RunFailed
 from tillmart.plans.publish import attach
 from tillmart.plans.refresh import refresh, refresh_with_script
@@ -95,6 +96,11 @@ def _describe(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> int:
+    load_folders(spark, options.raw, options.data_dir, options.quoted)
+    return 0
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.table == "order_files":
         table, source = OrderFileLoader(spark, options.location), options.source
@@ -118,8 +124,9 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     job = JOBS[options.job]
     arguments = {parameter.name: getattr(options, parameter.name) for parameter in _job_parameters(job)}
     with discarding_intermediates(spark):
-        _deliver(job(spark, **arguments), options.save_to)
-    return 0
+        result = job(spark, **arguments)
+        _deliver(result, options.save_to)
+        return 1 if options.expect_empty and not result.isEmpty() else 0
 
 
 def _add_locations(parser: argparse.ArgumentParser, required: bool = True) -> None:
@@ -145,6 +152,7 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
                 required=is_required,
                 default=None if is_required else parameter.default,
             )
+        command.add_argument("--expect-empty", action="store_true", help="end with status 1 if there are rows")
         _add_destination(command)
 
 
@@ -200,6 +208,12 @@ def build_parser() -> argparse.ArgumentParser:
     _add_streams(follow)
     follow.set_defaults(command=_follow)
 
+    load = commands.add_parser("load", help="turn the CSV folders into the Parquet tables that jobs read")
+    load.add_argument("--raw", required=True, help="holds the CSV folders orders, customers and products")
+    load.add_argument("--data-dir", required=True, help="a new folder for the tables")
+    load.add_argument("--quoted", action="store_true", help="honour double quotes around fields")
+    load.set_defaults(command=_load)
+
     run = commands.add_parser("run", help="run a report, check, feed or model over a folder of Parquet tables")
     _add_jobs(run)
     run.set_defaults(command=_run_job)

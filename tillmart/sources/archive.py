@@ -2,16 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmart.concurrency import map_concurrently
 from tillmart.operators.skew import shuffle_partitions, with_known_size
-from tillmart.schemas import RAW_TABLES
+from tillmart.schemas import FILE_LINES, RAW_TABLES
 from tillmart.sources.delimited import header_line, is_blank, parse_line
 from tillmart.sources.tables import ShopTables
-from tillmart.storage.files import join_path
+from tillmart.storage.files import join_path, qualified
+from tillmart.storage.scratch import materialize
 
 LINES_PER_PIECE = 500_000
 
@@ -21,6 +22,33 @@ def landed_before(moment: datetime) -> Column:
     return F.col("landed_at") < F.lit(moment)
 
 
+def archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the files under `folder`, numbered from 1, with its file's path in it and modification time.
+
+    A large file is read in splits by many tasks. Each numbers its own lines, and a table with one
+    row per split shifts those numbers into place.
+    """
+    stored = materialize(
+        spark.read.text(folder, recursiveFileLookup=True).select(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    split = ["file_path", "file_block_start"]
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    inside = F.substr(_unescaped(F.col("file_path")), F.lit(len(qualified(spark, folder)) + 2))
+    splits = (
+        stored.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+        .select(*split, inside.alias("file_name"), (lines_so_far - F.col("last")).alias("shift"))
+    )
+    numbered = stored.join(with_known_size(splits), split).withColumn("line_no", F.col("position") + F.col("shift"))
+    return numbered.select(*FILE_LINES.names)
+
+
 def mark_first_lines(lines: DataFrame) -> DataFrame:
     """Add `is_first`. The join key includes the line number, so a huge file is no hot key."""
     firsts = with_known_size(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))

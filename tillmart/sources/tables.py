@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tillmart import schemas
 from tillmart.storage.files import join_path
 
-_LINE_TABLES = {
+LINE_TABLES = {
     "orders": "order_file_lines",
     "customers": "customer_file_lines",
     "products": "product_file_lines",
@@ -57,7 +57,7 @@ class ShopTables:
 
     def file_lines(self, folder: str) -> DataFrame:
         """The archived lines of the CSV files delivered to 'orders', 'customers' or 'products'."""
-        return self._read(_LINE_TABLES[folder], schemas.FILE_LINES)
+        return self._read(LINE_TABLES[folder], schemas.FILE_LINES)
 
     def path(self, table: str) -> str:
         """Where a table is stored."""
