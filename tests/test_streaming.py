@@ -1,7 +1,7 @@
 """Streams update their table after every batch, and a batch that dies after a write is replayed safely."""
 
 import os
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -96,6 +96,12 @@ def test_hourly_activity_counts_a_redelivery_once_and_sets_late_updates_aside(sp
     assert rows_of(activity.late_updates()) == [late]
 
 
+def test_hourly_activity_keeps_an_update_from_a_clock_that_was_never_set(spark, feed, location):
+    epoch = datetime.fromtimestamp(0, timezone.utc)
+    counted = feed(HourlyActivity(spark, location), [(1, epoch, epoch, *order())])
+    assert rows_of(counted) == [(epoch, "completed", 1, 1, 1.0)]
+
+
 def test_an_order_becomes_overdue_untouched_and_a_late_update_corrects_that(spark, feed, location):
     watch = SettlementWatch(spark, location)
 

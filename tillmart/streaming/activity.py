@@ -42,7 +42,9 @@ class HourlyActivity(LiveTable):
         return self._late.all()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(stream.withWatermark("received_at", self._disorder))
+        # Spark's first watermark is the epoch, and would drop an update that claims to be as old.
+        arrivals = stream.withColumn("arrival", F.greatest("received_at", F.timestamp_seconds(F.lit(1))))
+        return first_sightings(arrivals.withWatermark("arrival", self._disorder)).drop("arrival")
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         updates = materialize(batch)
