@@ -25,6 +25,7 @@ ORDER_LINES = {
     "h,c,p,1,1,03/15/2024,done": (("h", "c", "p", 1, 1.0, None, "done"), "bad_date"),
     "i,c": (("i", "c", None, None, None, None, None), "field_count"),
     "j,c,p,1,1,2024-01-05,done,extra": (("j", "c", "p", 1, 1.0, DAY, "done"), "field_count"),
+    "k,c,p,1,1,2024-01-05,done" + "," * 30_000: (("k", "c", "p", 1, 1.0, DAY, "done"), "field_count"),
     header_line(ORDERS): (("order_id", "customer_id", "product_id", None, None, None, "status"), "repeated_header"),
 }
 

@@ -13,7 +13,7 @@ CREATE TABLE sales.orders (
     order_id STRING, customer_id STRING, product_id STRING,
     quantity INT, unit_price DOUBLE, order_date DATE, status STRING
 ) USING csv OPTIONS (
-    header 'true', quote '', nullValue '\\N', recursiveFileLookup 'true',
+    header 'true', quote '', nullValue '\\N', recursiveFileLookup 'true', maxColumns '250000',
     dateFormat 'yyyy-MM-dd', enableDateTimeParsingFallback 'false'
 ) LOCATION '${raw_location}/orders';
 
@@ -21,7 +21,7 @@ DROP TABLE IF EXISTS sales.customers;
 CREATE TABLE sales.customers (
     customer_id STRING, name STRING, email STRING, region STRING, signup_date DATE
 ) USING csv OPTIONS (
-    header 'true', quote '', nullValue '\\N', recursiveFileLookup 'true',
+    header 'true', quote '', nullValue '\\N', recursiveFileLookup 'true', maxColumns '250000',
     dateFormat 'yyyy-MM-dd', enableDateTimeParsingFallback 'false'
 ) LOCATION '${raw_location}/customers';
 
@@ -29,7 +29,7 @@ DROP TABLE IF EXISTS sales.products;
 CREATE TABLE sales.products (
     product_id STRING, product_name STRING, unit_price DOUBLE, category STRING
 ) USING csv OPTIONS (
-    header 'true', quote '', nullValue '\\N', recursiveFileLookup 'true'
+    header 'true', quote '', nullValue '\\N', recursiveFileLookup 'true', maxColumns '250000'
 ) LOCATION '${raw_location}/products';
 
 -- Money is added as whole cents and as millionths of a cent. Both are whole numbers, so a total

@@ -22,6 +22,8 @@ _LINE_OPTIONS = {
     "nullValue": NULL_MARKER,
     "dateFormat": "yyyy-MM-dd",
     "enableDateTimeParsingFallback": "false",
+    # Spark fails the job at a line with more fields than this, even in permissive mode.
+    "maxColumns": "250000",
 }
 _FOLDER_OPTIONS = _LINE_OPTIONS | {"header": "true", "recursiveFileLookup": "true"}
 _QUOTING = {"quote": '"', "escape": '"'}
