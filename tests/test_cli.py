@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import order, update, write_csv, write_shop
+from tests.support import customer, order, update, write_csv, write_shop
 from tillmart import cli
 from tillmart.registry import JOBS
 
@@ -63,9 +63,16 @@ def test_loaded_folders_can_be_checked_and_audited_but_not_overwritten(run, tmp_
         run("load", "--raw", tmp_path, *tables)
 
 
-def test_a_table_follows_a_folder(run, tmp_path, capsys):
-    source = write_shop(tmp_path / "shop", order_updates=[update(1, 0, order(price=12.5))]) + "/order_updates.parquet"
-    assert run("follow", "monthly_trend", "--source", source, "--location", tmp_path / "live") == 0
+@pytest.mark.parametrize("table", ["order_files", "revenue_by_region", "monthly_trend"])
+def test_a_table_follows_a_folder(run, tmp_path, capsys, table):
+    sale = order(price=12.5)
+    write_shop(tmp_path, raw_orders=[sale], raw_customers=[customer()], order_updates=[update(1, 0, sale)])
+    sources = {
+        "order_files": [write_csv(tmp_path, "orders", "a.csv", "o1,c1,p1,1,12.5")],
+        "revenue_by_region": [tmp_path / "raw_orders.parquet", "--customers", tmp_path / "raw_customers.parquet"],
+        "monthly_trend": [tmp_path / "order_updates.parquet"],
+    }
+    assert run("follow", table, "--source", *sources[table], "--location", tmp_path / "live") == 0
     assert "12.5" in capsys.readouterr().out
 
 

@@ -152,6 +152,14 @@ def test_a_catalogue_too_large_to_broadcast_gets_the_same_scores(spark, awkward_
     assert len(both) > 0 and np.allclose(both.score_x, both.score_y)
 
 
+def test_a_buyer_is_offered_all_that_remains_of_a_small_catalogue_co_purchases_first(spark, tmp_path):
+    bought = {"new": ["p1", "unlisted", None], "alike": ["p1", "p3"], "other": ["p2"], "reseller": ["p1", "p2", "p3"]}
+    orders = [order(customer=buyer, product=item) for buyer, items in bought.items() for item in items * 2]
+    shop = write_shop(tmp_path, raw_orders=orders, raw_products=list(map(product, ["p1", "p2", "p2", "p3", None])))
+    offers = rows_of(jobs.product_recommendations(spark, shop).drop("score"))
+    assert offers == [("alike", 1, "p2"), ("new", 1, "p3"), ("new", 2, "p2"), ("other", 1, "p1"), ("other", 2, "p3")]
+
+
 PREDICTIONS = {
     jobs.revenue_forecast: (["region", "forecast_date"], "forecast_revenue"),
     jobs.cancellation_risk: (schemas.ORDERS.names[:-1], "cancel_probability"),

@@ -3,7 +3,8 @@
 All misspelt ids and values are made up for the tests.
 """
 
-from tests.support import customer, frame_of, order, product, rows_of
+from tests.support import customer, frame_of, order, product, rows_of, write_shop
+from tillmart.quality.jobs import value_repair_candidates
 from tillmart.quality.repairs import id_repairs, value_repairs
 from tillmart.quality.validation import validate
 from tillmart.quality.values import malformed_months
@@ -41,3 +42,19 @@ def test_a_value_is_repaired_only_if_one_allowed_value_is_clearly_nearest(spark)
     customers = frame_of(spark, [customer(region=region) for region in (*expected, "North", None)], CUSTOMERS)
     repairs = value_repairs({"customers": customers}, {"customers": {"region": ["North", "South", "East", "West"]}})
     assert dict(repairs.select("bad_value", "repaired_value").collect()) == expected
+
+
+def test_every_coded_column_is_repaired_from_its_own_list(spark, tmp_path):
+    shop = write_shop(
+        tmp_path,
+        raw_orders=[order(status="canceled"), order(status="canceled"), order(status="north"), order(status=None)],
+        raw_customers=[customer(region="north")],
+        raw_products=[product(name="usb hub", category="Storage")],
+    )
+    assert rows_of(value_repair_candidates(spark, shop)) == [
+        ("raw_customers", "region", "north", 1, "North"),
+        ("raw_orders", "status", "canceled", 2, "cancelled"),
+        ("raw_orders", "status", "north", 1, None),
+        ("raw_products", "category", "Storage", 1, None),
+        ("raw_products", "product_name", "usb hub", 1, "USB Hub"),
+    ]
