@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import connect, order, rows_of, write_shop
+from tests.support import connect, order, product, rows_of, write_shop
 from tillmart import schemas
 from tillmart.models import jobs, logistic
 from tillmart.models.evaluation import area_under_roc
@@ -137,7 +137,7 @@ def test_recommendations_are_new_and_beat_best_sellers(spark, sample_dir, tmp_pa
     popular = list(earlier.product_id.value_counts().sort_index().sort_values(ascending=False, kind="stable").index)
     tested = owned.index.intersection(later.index)
     hits = np.mean([bool(offered[buyer] & later[buyer]) for buyer in tested])
-    best_sellers = {buyer: [product for product in popular if product not in owned[buyer]][:PLACES] for buyer in tested}
+    best_sellers = {buyer: [item for item in popular if item not in owned[buyer]][:PLACES] for buyer in tested}
     baseline_hits = np.mean([bool(later[buyer].intersection(best_sellers[buyer])) for buyer in tested])
     assert hits > baseline_hits
     reported = stored_quality(spark, tmp_path, "product_recommendations")
