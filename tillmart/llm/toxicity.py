@@ -30,7 +30,7 @@ BUCKETS = 1 << 24
 # The prior adds this many examples for each token, shared between the classes by their sizes.
 PRIOR_EXAMPLES = 1.0
 # A token scores if its odds, discounted for chance, are at least this.
-LEAST_ODDS = 3.0
+LEAST_ODDS = 6.0
 # What another token costs, beyond cancelling the mean gain of clean text.
 GAP_COST = 0.02
 # A scoring token adds nothing this soon after itself, so stuck or repeated text piles up no score.
