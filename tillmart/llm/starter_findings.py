@@ -49,7 +49,7 @@ _WORDY = ["identifier", "slug", "file", "placeholder", "reference", "masked", "w
 
 # Kinds of values, places, paths, and whether they make a secret.
 _CASES = [
-    ([*_RANDOM, "password", "uuid"], _ASSIGNED, _ORDINARY_PATHS, True),
+    ([*_RANDOM, "letters", "password", "uuid"], _ASSIGNED, _ORDINARY_PATHS, True),
     (_FORMATTED, [*_ASSIGNED, *_LOOSE, *_LOOSE, *_NAMED], [*_ORDINARY_PATHS, *_GENERATED_PATHS], True),
     (["long_alphanumeric"], _LOOSE, _ORDINARY_PATHS, True),
     ([*_RANDOM, "long_alphanumeric", "uuid"], _NAMED, [*_ORDINARY_PATHS, *_GENERATED_PATHS], False),
@@ -97,6 +97,7 @@ def _values() -> dict[str, Column]:
         "alphanumeric": cut(mixed, 10, 40),
         "long_alphanumeric": cut(F.when(number % 3 == 0, base64).otherwise(mixed), 28, 64),
         "lower_alphanumeric": cut(F.lower(mixed), 10, 40),
+        "letters": cut(F.translate(mixed, "123456789", ""), 16, 40),
         "base64": F.concat(cut(base64, 22, 70), _pick(["", "=", "=="], "padding")),
         "password": F.format_string("%s%d%s", F.initcap(cut(syllables, 5, 10)), number, _pick(["", "!", "#x"], "end")),
         "uuid": F.regexp_replace(cut(digest, 32), "(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
