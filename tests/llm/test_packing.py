@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_columns
 from tests.support import frame_of, rows_of
-from tillmart.llm.packing import PackingSettings, assemble_sequences, best_fit, pack
-from tillmart.llm.tokens import DEFAULT_TOKENIZER, ID_TYPE, token_pieces
+from tillmart.llm.packing import PackingSettings, assemble_sequences, best_fit, pack, pack_documents
+from tillmart.llm.tokens import DEFAULT_TOKENIZER, ID_TYPE
 
 
 def tokenizer_file(name):
@@ -39,8 +39,8 @@ def test_ids_equal_those_of_the_tokenizer(spark, name):
     scrambled = ["".join(Random(seed).choices(parts, k=seed % 40)) for seed in range(3000)]
     texts = [*ODD_TEXTS, prose(1, 30_000, "fr"), *scrambled]
     found = defaultdict(list)
-    pieces = token_pieces(documents_of(spark, texts).coalesce(2), tokenizer_file(name))
-    for doc_id, piece, start, length, ids in rows_of(pieces):
+    pieces = pack_documents(documents_of(spark, texts).coalesce(2), tokenizer_file(name))
+    for doc_id, piece, start, length, ids, _, _ in rows_of(pieces):
         assert start == len(found[doc_id]) and (length == 1024 if piece else 0 < length <= 1024)
         found[doc_id] += np.frombuffer(ids, ID_TYPE).tolist()
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
@@ -50,9 +50,9 @@ def test_ids_equal_those_of_the_tokenizer(spark, name):
 
 def test_sequences_unpack_to_the_texts(spark):
     texts = [*ODD_TEXTS[:-1], *(prose(seed, 7 * seed) for seed in range(20))]
-    pieces = token_pieces(with_clashing_columns(documents_of(spark, texts)).coalesce(2), capacity=64)
+    documents = with_clashing_columns(documents_of(spark, texts)).coalesce(2)
     found = defaultdict(dict)
-    for sequence in assemble_sequences(pack(pieces, PackingSettings(capacity=64))).collect():
+    for sequence in assemble_sequences(pack_documents(documents, settings=PackingSettings(capacity=64))).collect():
         ids = np.frombuffer(sequence.ids, ID_TYPE).tolist()
         assert len(ids) == sequence.length <= 64
         for part in sequence.pieces:
@@ -63,9 +63,9 @@ def test_sequences_unpack_to_the_texts(spark):
         assert tokenizer.decode(ids[:-1], skip_special_tokens=False) == (text or "")
 
 
-def test_only_empty_texts_and_repeated_rows_each_give_a_piece(spark):
-    pieces = token_pieces(documents_of(spark, [(None, None), (1, ""), (1, "")]).coalesce(1), end_id=7)
-    assert rows_of(pieces) == [(doc_id, 0, 0, 1, b"\x07\0\0\0") for doc_id in (None, 1, 1)]
+def test_empty_texts_and_repeated_rows_each_give_a_piece(spark):
+    pieces = pack_documents(documents_of(spark, [(None, None), (1, ""), (1, "")]).coalesce(1), end_id=7)
+    assert rows_of(pieces) == [(doc_id, 0, 0, 1, b"\x07\0\0\0", 0, at) for at, doc_id in enumerate((None, 1, 1))]
 
 
 @settings(database=None, deadline=None)

@@ -13,12 +13,11 @@ from tillmart.llm.language import fit_text_model, identify_languages
 from tillmart.llm.licenses import scan_licenses
 from tillmart.llm.mixing import cyclic_weights, document_sizes, plan_mix
 from tillmart.llm.neighbours import embedding_groups
-from tillmart.llm.packing import pack
+from tillmart.llm.packing import pack_documents, with_checksums
 from tillmart.llm.quality import fit_log_ratios, judge_quality
 from tillmart.llm.secret_scan import fit_scanner
 from tillmart.llm.simhash import simhash_groups
 from tillmart.llm.starter_findings import starter_findings
-from tillmart.llm.tokens import token_pieces
 from tillmart.llm.toxicity import fit_toxicity
 from tillmart.llm.urls import judge_urls, rule_table
 
@@ -65,8 +64,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of every document lies in sequences of 1024 tokens, with a checksum in place of its ids."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return with_checksums(pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file)).drop("ids")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:

@@ -6,7 +6,7 @@ up a tree as items, with only their id and fill, and each node packs those of it
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -15,14 +15,17 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from tillmart.llm.tokens import PIECE_FIELDS, PieceCutter
 from tillmart.storage.scratch import materialize
 
 # A bin's id is the number of its partition, followed by this many bits that count the partition's bins.
 _BIN_BITS = 36
 _PLACE_FIELDS = "sequence_id long, offset long, fill long, open boolean"
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class PackingSettings:
@@ -84,14 +87,6 @@ def _windows(batches: Iterator[pa.RecordBatch], window_bytes: int) -> Iterator[p
         yield pa.Table.from_batches(held)
 
 
-def _pack_partition(batches: Iterator[pa.RecordBatch], settings: PackingSettings) -> Iterator[pa.RecordBatch]:
-    next_id = TaskContext.get().partitionId() << _BIN_BITS
-    for window in _windows(batches, settings.window_bytes):
-        places = _place(window["length"].to_numpy(), next_id + np.arange(len(window)), settings)
-        next_id += len(window)
-        yield from pa.table({"piece": window["piece"], **places}).to_batches()
-
-
 def _merge_level(bins: DataFrame, partitions_per_node: int, settings: PackingSettings) -> DataFrame:
     """Pack the open sequences under each node as items, moving the partitions' bins that they consist of."""
 
@@ -116,18 +111,18 @@ def _merge_up(bins: DataFrame, settings: PackingSettings) -> DataFrame:
     return reduce(DataFrame.unionByName, finished, bins)
 
 
-def pack(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
-    """Give every row a `sequence_id` and an `offset`, gapless from 0, by its `length`.
+def _pack(rows: DataFrame, to_pieces: BatchFunction, layout: StructType, settings: PackingSettings) -> DataFrame:
+    """Pack the pieces of `layout` that `to_pieces` makes of each partition, in the same worker and pass."""
 
-    All other columns are kept, except any with one of these two names, which are replaced. A null
-    length counts as 0, and one above the capacity is refused. Repeated rows are each placed. The
-    result is the same on every run over the same partitions, and empty for no rows.
-    """
-    items = pieces.drop("sequence_id", "offset").select(
-        F.struct("*").alias("piece"), F.zeroifnull("length").cast("long").alias("length")
-    )
-    schema = StructType([items.schema["piece"], *StructType.fromDDL(_PLACE_FIELDS)])
-    placed = materialize(items.mapInArrow(partial(_pack_partition, settings=settings), schema))
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_id = TaskContext.get().partitionId() << _BIN_BITS
+        for window in _windows(to_pieces(batches), settings.window_bytes):
+            places = _place(window["length"].fill_null(0).to_numpy(), next_id + np.arange(len(window)), settings)
+            next_id += len(window)
+            yield from pa.table({"piece": window.to_struct_array(), **places}).to_batches()
+
+    schema = StructType([StructField("piece", layout), *StructType.fromDDL(_PLACE_FIELDS)])
+    placed = materialize(rows.mapInArrow(pack_partition, schema))
     waiting = placed.where("open").withColumn("bin", F.col("sequence_id"))
     bins = waiting.select("bin", "sequence_id", "fill").distinct().withColumn("offset", F.lit(0))
     moves = _merge_up(bins, settings).select("bin", "sequence_id", F.col("offset").alias("shift"))
@@ -136,6 +131,40 @@ def pack(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> Da
     return placed.where(~F.col("open")).select(columns).union(moved.select(columns))
 
 
+def pack(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
+    """Give every row a `sequence_id` and an `offset`, gapless from 0, by its `length`.
+
+    All other columns are kept, except any with one of these two names, which are replaced. A null
+    length counts as 0, and one above the capacity is refused. Repeated rows are each placed. The
+    result is the same on every run over the same partitions, and empty for no rows.
+    """
+    rows = pieces.drop("sequence_id", "offset")
+    unwrap = partial(map, lambda batch: pa.RecordBatch.from_struct_array(batch["piece"]))
+    return _pack(rows.select(F.struct("*").alias("piece")), unwrap, rows.schema, settings)
+
+
+def pack_documents(
+    documents: DataFrame,
+    tokenizer_file: str | None = None,
+    end_id: int = 2,
+    settings: PackingSettings = PackingSettings(),
+) -> DataFrame:
+    """Tokenize and cut each whole `text` as `PieceCutter` does, and `pack` the pieces.
+
+    A null or empty text is one piece that holds `end_id`. Every row gives its own pieces, also a
+    repeated one or one without a `doc_id`. Other columns are ignored.
+    """
+    texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    cutter = PieceCutter(documents.sparkSession, tokenizer_file, settings.capacity, end_id)
+    return _pack(texts, cutter, StructType([texts.schema["doc_id"], *StructType.fromDDL(PIECE_FIELDS)]), settings)
+
+
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """Packed token pieces with the CRC-32 of their ids, by which a loader can verify them. The ids come last."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed token pieces: its `length`, its `ids`, and the `pieces` that lie in it."""
     part = F.struct("offset", "length", "doc_id", "piece", "ids")

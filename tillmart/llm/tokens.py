@@ -13,24 +13,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillmart.llm.texts import NEWLINE, TextBlock, text_blocks
 
 # How the ids of a piece or sequence are laid out in its `ids` column.
 ID_TYPE = np.dtype("<u4")
+PIECE_FIELDS = "piece int, start long, length long, ids binary"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _BLOCKS_PER_DICTIONARY = 256
 _WORDS_PER_CALL = 256
-_PIECE_FIELDS = "piece int, start long, length long, ids binary"
+_PIECES_PER_BATCH = 1024
 
 
 def _word_starts(block: TextBlock) -> np.ndarray:
-    """Places where the byte-level split pattern always cuts, whatever comes before and after."""
+    """Places where the byte-level split pattern always cuts, whatever stands around them, and the texts' ends."""
     data, visible = block.data, block.is_visible()
     ends_non_space = visible & (data < 0x80)
     ends_non_space[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
@@ -39,16 +39,15 @@ def _word_starts(block: TextBlock) -> np.ndarray:
     cuts[1:] = ends_non_space[:-1] & ~visible[1:] | is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     cuts[2:] |= ends_non_space[:-2] & (data[1:-1] == NEWLINE) & is_letter[2:]
     cuts[block.bounds[:-1]] = True
-    cuts[block.bounds[1:] - 1] = False
+    cuts[block.bounds[1:] - 1] = True
     return np.flatnonzero(cuts)
 
 
 def _words(block: TextBlock) -> tuple[pa.Array, np.ndarray]:
-    """The texts of a block cut at `_word_starts`, and the number of parts of each."""
+    """A block cut at `_word_starts`, and each text's first word. A text's last word is its closing line feed."""
     starts = _word_starts(block)
-    owners, data = block.owners(starts), np.delete(block.data, block.bounds[1:] - 1)
-    buffers = [None, pa.py_buffer(np.append(starts - owners, len(data)).astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.string(), len(starts), buffers), block.per_text(owners)
+    buffers = [None, pa.py_buffer(np.append(starts, len(block.data)).astype(np.int32)), pa.py_buffer(block.data)]
+    return pa.Array.from_buffers(pa.string(), len(starts), buffers), np.searchsorted(starts, block.bounds)
 
 
 def _encodes_words_apart(definition: dict) -> bool:
@@ -59,25 +58,29 @@ def _encodes_words_apart(definition: dict) -> bool:
         splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not (definition["normalizer"] or definition["model"].get("end_of_word_suffix"))
         and not any(token["lstrip"] or token["rstrip"] or not token["content"].isascii() for token in added)
-        and all(len(_word_starts(block)) == len(block) for block in text_blocks(contents))
+        and all(len(_word_starts(block)) == 2 * len(block) for block in text_blocks(contents))
     )
 
 
+def _encode_distinct(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all `words` in a row, and where those of each word start and the last one's end."""
+    calls = (words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(words), _WORDS_PER_CALL))
+    encodings = (tokenizer.encode_batch_fast([call], is_pretokenized=True, add_special_tokens=False) for call in calls)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for [encoding] in encodings), ID_TYPE)
+    word_offsets = np.cumulative_sum(pc.binary_length(words).to_numpy(), include_initial=True)
+    return ids, np.searchsorted(np.cumulative_sum(token_bytes[ids], include_initial=True), word_offsets)
+
+
 def _encode_by_word(tokenizer: Tokenizer, token_bytes: np.ndarray, texts: pa.Array) -> Iterator[np.ndarray]:
     for blocks in batched(map(_words, text_blocks(texts)), _BLOCKS_PER_DICTIONARY):
-        coded = pa.concat_arrays([words for words, _ in blocks]).dictionary_encode()
-        distinct, codes = coded.dictionary, coded.indices.to_numpy()
-        calls = (distinct[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(distinct), _WORDS_PER_CALL))
-        encodings = (tokenizer.encode_batch_fast([words], True, add_special_tokens=False)[0] for words in calls)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
-        word_offsets = np.frombuffer(distinct.buffers()[1], np.int32, len(distinct) + 1)
-        firsts = np.searchsorted(np.cumulative_sum(token_bytes[ids], include_initial=True), word_offsets)
-        for words, words_per_text in blocks:
-            own, codes = codes[: len(words)], codes[len(words) :]
-            sizes = firsts[own + 1] - firsts[own]
+        coded = pa.chunked_array([words for words, _ in blocks]).dictionary_encode().chunks
+        ids, firsts = _encode_distinct(tokenizer, token_bytes, coded[0].dictionary)
+        for words, (_, text_bounds) in zip(coded, blocks, strict=True):
+            codes = words.indices.to_numpy()
+            sizes = firsts[codes + 1] - firsts[codes]
             before = np.cumulative_sum(sizes, include_initial=True)
-            gathered = ids[np.repeat(firsts[own] - before[:-1], sizes) + np.arange(before[-1])]
-            yield from np.split(gathered, before[np.cumsum(words_per_text)[:-1]])
+            gathered = ids[np.repeat(firsts[codes] - before[:-1], sizes) + np.arange(before[-1])]
+            yield from (gathered[start : end - 1] for start, end in pairwise(before[text_bounds].tolist()))
 
 
 def _encode_by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -95,38 +98,38 @@ def _cut(documents: Iterator[np.ndarray], capacity: int, end_id: int) -> Iterato
             yield row, piece, start, end - start, ids[start:end].tobytes()
 
 
-def token_pieces(
-    documents: DataFrame, tokenizer_file: str | None = None, capacity: int = 1024, end_id: int = 2
-) -> DataFrame:
-    """The ids of each `text`, followed by `end_id`, in pieces of at most `capacity`.
+class PieceCutter:
+    """Turns Arrow batches of `doc_id` and `text` into batches of `doc_id` and `PIECE_FIELDS`.
 
-    Returns `doc_id`, `piece` from 0, `start` and `length` in ids, and the `ids` as bytes of `ID_TYPE`.
-    Only a longer document is cut, and only its first piece may be shorter than `capacity`. A null or
-    empty text is one piece holding `end_id`. Every row gives its own pieces, also a repeated one or
-    one without an id. Other columns are ignored.
+    A document is the ids of its text followed by `end_id`. Only one longer than `capacity` is cut, and
+    only its first piece may be shorter than that. `piece` counts from 0, `start` and `length` count
+    ids, and `ids` holds them as bytes of `ID_TYPE`.
 
     The file is read where the job is submitted; it defaults to `DEFAULT_TOKENIZER` in `$TOKENIZER_DIR`.
     """
-    source = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
-    token_bytes = None
-    if _encodes_words_apart(json.loads(source)):
-        vocabulary = Tokenizer.from_str(source).get_vocab()
-        token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
-    shared = documents.sparkSession.sparkContext.broadcast((source, token_bytes))
-
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    def __init__(self, spark: SparkSession, tokenizer_file: str | None, capacity: int, end_id: int):
+        path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+        definition, token_bytes = path.read_text(encoding="utf-8"), None
+        if _encodes_words_apart(json.loads(definition)):
+            vocabulary = Tokenizer.from_str(definition).get_vocab()
+            token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
+        self._tokenizer = spark.sparkContext.broadcast((definition, token_bytes))
+        self._capacity, self._end_id = capacity, end_id
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        definition, sizes = shared.value
+        definition, token_bytes = self._tokenizer.value
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
-            texts = batch["text"]
-            encoded = _encode_by_text(tokenizer, texts) if sizes is None else _encode_by_word(tokenizer, sizes, texts)
-            for pieces in batched(_cut(encoded, capacity, end_id), 1024):
+            if token_bytes is None:
+                encoded = _encode_by_text(tokenizer, batch["text"])
+            else:
+                encoded = _encode_by_word(tokenizer, token_bytes, batch["text"])
+            for pieces in batched(_cut(encoded, self._capacity, self._end_id), _PIECES_PER_BATCH):
                 rows, numbers, *rest = zip(*pieces)
                 columns = [batch["doc_id"].take(pa.array(rows)), pa.array(numbers, pa.int32()), *map(pa.array, rest)]
                 yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
-
-    texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(tokenize, StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE_FIELDS)]))
+            pa.default_memory_pool().release_unused()
