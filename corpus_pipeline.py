@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from tillmart.llm.frames import read_table
 from tillmart.llm.jobs import quality_log_ratios
 from tillmart.llm.mixing import cyclic_weights, document_sizes, plan_mix
-from tillmart.llm.packing import pack
+from tillmart.llm.packing import pack_documents, with_checksums
 from tillmart.llm.quality import keep_good_documents
 from tillmart.llm.secret_scan import fit_scanner
 from tillmart.llm.simhash import drop_near_duplicates
 from tillmart.llm.starter_findings import starter_findings
-from tillmart.llm.tokens import token_pieces
 from tillmart.storage.scratch import materialize
 
 
@@ -44,8 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of up to 1024."""
-    packed = pack(token_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+    return with_checksums(pack_documents(docs))
 
 
 STAGES = [
