@@ -56,5 +56,6 @@ def test_odd_vectors_link_with_nothing(spark):
     linked = [(100, [1.0, 1.0], 0), (100, [1.0, 1.0], 0), (101, [1e300, 1e300], 0), (102, [1.0, 1.0], 0)]
     rows = [*((number, *row) for number, row in enumerate(alone)), *linked, (None, [1.0, 1.0], 0)]
     found = rows_of(embedding_groups(with_clashing_columns(frame_of(spark, rows, EMBEDDINGS))).drop("audited_recall"))
+    assert found.pop(0) == (None, 0, None, True)
     assert found[: len(alone)] == [(number, 0, number, True) for number in range(len(alone))]
     assert found[len(alone) :] == [(100, 2, 100, True), (101, 2, 100, False), (102, 2, 100, False)]

@@ -79,7 +79,8 @@ def test_redaction_changes_only_the_secrets_and_can_be_repeated(spark, scanner):
         return prose(3, 20_000) + "".join(f"\nsecret={value(seed)}" for seed in range(300))
 
     def with_odd_rows(text):
-        return with_clashing_columns(documents_of(spark, [*ODD_TEXTS, (None, text), (None, text)]).coalesce(1))
+        documents = documents_of(spark, [*ODD_TEXTS, (None, text), (None, text)]).drop("n_chars")
+        return with_clashing_columns(documents.coalesce(1))
 
     clean = with_odd_rows(listing(lambda seed: REDACTED))
     leaking = with_odd_rows(listing(lambda seed: made_up(24, seed=seed)))

@@ -23,12 +23,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """The at most `size` rows whose `keys` hash lowest, which are the same on every run.
+
+    A limit alone would send that many rows from every partition to one task. A cut on the hash comes
+    first, which leaves about twice as many in all.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*keys), 1)
+    return rows.where(draw / 2.0**63 * rows.count() <= 2 * size + 100).orderBy(draw).limit(size)
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
-    """The `text` and `label` of at most `max_examples` labelled ids, picked by a hash of `doc_id`.
+    """The `text` and `label` of at most `max_examples` labelled ids.
 
     The bound is what allows the labels to be broadcast, so that no text is shuffled to meet them.
     Rows of `labels` with a null id or label are ignored.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna()
-    picked = known.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples).distinct()
+    picked = bounded_sample(known, max_examples, "doc_id", "label").distinct()
     return documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label")

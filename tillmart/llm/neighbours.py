@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.llm.frames import bounded_sample
 from tillmart.llm.grouping import duplicate_groups, group_starts, whole_groups
 from tillmart.operators.skew import lookup_join, shuffle_partitions
 from tillmart.storage.scratch import materialize
@@ -158,7 +159,7 @@ def _best_lists(offers: DataFrame, settings: DescentSettings) -> DataFrame:
 
 def _true_degrees(nodes: DataFrame, settings: DescentSettings) -> dict[int, int]:
     """For the probes that have any links, how many, from comparing them with every node."""
-    probes = nodes.orderBy(F.xxhash64("node", F.lit("probe"))).limit(settings.probes).toArrow()
+    probes = bounded_sample(nodes, settings.probes, "node").toArrow()
     if not len(probes):
         return {}
     columns = (probes["node"].to_numpy(), probes["space"].to_numpy(), _unit_rows(probes["vector"].combine_chunks()))
@@ -214,13 +215,14 @@ def embedding_groups(embeddings: DataFrame, settings: DescentSettings = DescentS
 
     Vectors are compared if they have the same length and the same label, not null. One that is null,
     empty or zero, or holds a null or non-finite number, links with nothing. Rows that share an id are
-    one vector, the greatest by label and numbers. Rows without an id cannot be named and are left out.
-    Other columns are ignored.
+    one vector, the greatest by label and numbers. Rows without an id are one row that links with nothing,
+    has no `component_id` and is kept. Other columns are ignored.
     """
     named = embeddings.select(F.col("vec_id").cast("long"), F.struct("label", "embedding").alias("point"))
-    vectors = named.dropna(subset="vec_id").groupBy("vec_id").agg(F.max("point").alias("point"))
+    vectors = named.groupBy("vec_id").agg(F.max("point").alias("point"))
     label, numbers = F.col("point.label"), F.col("point.embedding")
-    usable = label.isNotNull() & F.forall(numbers, lambda x: F.abs(x) < np.inf) & F.exists(numbers, lambda x: x != 0)
+    has_direction = F.forall(numbers, lambda x: F.abs(x) < np.inf) & F.exists(numbers, lambda x: x != 0)
+    usable = F.col("vec_id").isNotNull() & label.isNotNull() & has_direction
     # A digest of 128 bits stands in for label and vector, so that ids meet their nodes without carrying those.
     digest = F.when(usable, F.array(F.xxhash64("point"), F.xxhash64(F.lit(1), "point")))
     vectors = materialize(vectors.withColumn("digest", digest))
@@ -240,6 +242,6 @@ def embedding_groups(embeddings: DataFrame, settings: DescentSettings = DescentS
         "vec_id",
         (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("linked")).alias("n_links"),
         component.alias("component_id"),
-        (component == F.col("vec_id")).alias("kept"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
         F.lit(graph.recall).alias("audited_recall"),
     )

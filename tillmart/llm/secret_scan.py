@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.llm.frames import let
+from tillmart.llm.frames import bounded_sample, let
 from tillmart.storage.scratch import materialize
 
 REDACTED = "[SECRET]"
@@ -202,8 +202,8 @@ def fit_scanner(findings: DataFrame, trees: int = 25, depth: int = 8, max_findin
     is nothing to rule a candidate out by, so every candidate is a secret.
     """
     x = _feature_array(F.col("value"), F.col("before"), F.col("after"), F.col("path"))
-    labelled = findings.select("value", "before", "after", "path", "is_secret").dropna(subset="is_secret")
-    picked = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_findings)
+    labelled = materialize(findings.select("value", "before", "after", "path", "is_secret").dropna(subset="is_secret"))
+    picked = bounded_sample(labelled, max_findings, *labelled.columns)
     examples = materialize(picked.select(x.alias("x"), F.col("is_secret").cast("double").alias("label")))
     if examples.isEmpty():
         return SecretScanner("1.0D")
