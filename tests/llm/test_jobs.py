@@ -12,8 +12,9 @@ import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, LABELS, ODD_TEXTS, PAGES, documents_of, prose, with_clashing_columns
 from tests.support import frame_of, rows_of
 from tillmart.concurrency import map_concurrently
+from tillmart.llm import __main__ as command_line
 from tillmart.llm import jobs
-from tillmart.llm.frames import read_table
+from tillmart.llm.frames import bounded_sample, read_table
 from tillmart.storage.scratch import materialize
 
 LEADING_COLUMNS = {
@@ -43,6 +44,19 @@ def test_empty_tables_give_empty_results_with_the_usual_columns(spark, tmp_path)
     map_concurrently(spark, check, LEADING_COLUMNS, threads=4)
 
 
+def test_a_bounded_sample_is_the_lowest_hashes(spark):
+    rows = spark.range(20_000)
+    lowest = rows.where(F.xxhash64("id") >= 0).orderBy(F.xxhash64("id")).limit(50)
+    assert rows_of(bounded_sample(rows, 50, "id")) == rows_of(lowest)
+
+
+def test_the_command_line_saves_a_job_s_result(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["document_licenses", "--data-dir", sample_dir, "--save-to", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == read_table(spark, sample_dir, "documents").count()
+    assert {*command_line.JOBS, corpus_pipeline.run} == set(LEADING_COLUMNS)
+
+
 def test_quality_verdicts_agree_with_the_labels(spark, sample_dir):
     judged = jobs.quality_verdicts(spark, sample_dir, max_examples=100).where("NOT base_failed")
     outcomes = judged.join(read_table(spark, sample_dir, "labels"), "doc_id").select("quality", "kept").distinct()
