@@ -6,13 +6,15 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import files_under, frame_of, plan_of, rows_of, session_settings
-from tillmart.storage import catalog, keyed
+from tests.support import files_under, frame_of, rows_of
+from tillmart.plans.jobs import mart_atomic_replace
+from tillmart.storage import catalog
 from tillmart.storage.generations import Generations
-from tillmart.storage.keyed import KeyedTable
+from tillmart.storage.partitions import PartitionedTable
 from tillmart.storage.scratch import discarding_intermediates, materialize, scratch_folder
-from tillmart.storage.tables import replace_processed
+from tillmart.storage.tables import ICEBERG, replace_processed, session_table_format
 
 PAIRS = "key string, value int"
 
@@ -33,25 +35,26 @@ def test_an_unfinished_generation_is_invisible_and_a_repeated_one_counts_once(sp
     assert rows_of(generations.all()) == [(0,), (2,), (3,)]
 
 
-def test_a_keyed_table_follows_its_patches_through_compaction(spark, as_if_huge, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "PATCHES_PER_SNAPSHOT", 3)
-    rows = [*(("hot", n) for n in range(60)), *((None, n) for n in range(40)), *((f"k{n}", n) for n in range(20))]
-    patches = [[("k1", -1), ("k1", -2), ("new", 0)], [("k1", -3)], [("hot", 0)], [("new", 1), ("k2", None)]]
-    KeyedTable(spark, str(tmp_path), "key", PAIRS).replace(frame_of(spark, rows, PAIRS), 0)
-    history = [rows]
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        table = KeyedTable(spark, str(tmp_path), "key", PAIRS)
-        for number, patch in enumerate(patches, start=1):
-            table.patch(frame_of(spark, patch, PAIRS), number)
-            history.append([row for row in history[-1] if row[0] not in dict(patch)] + patch)
-    assert len(list(tmp_path.glob("*-buckets/g*"))) == 2
+def test_forty_writes_leave_at_most_two_copies_of_a_partition(spark, tmp_path):
+    table, expected = PartitionedTable(spark, str(tmp_path), PAIRS, F.length("key")), {"untouched": 0}
+    table.replace(frame_of(spark, expected.items(), PAIRS))
+    for number in range(40):
+        written = {"k" * (1 + number % 3): number, "every time": number}
+        table.replace(frame_of(spark, written.items(), PAIRS))
+        expected |= written
+    assert rows_of(table.read()) == sorted(expected.items())
+    assert rows_of(table.read({2, 77})) == [("kk", 37)] and len(table.read({2}).inputFiles()) == 1
+    assert max(Counter(folder.name for folder in tmp_path.glob("g*/part=*")).values()) == 2
+    assert len(list(tmp_path.glob("g*"))) <= 5
 
-    keys = [("hot",), ("k1",), ("k5",), ("absent",)]
-    for number, expected in enumerate(history):
-        assert Counter(rows_of(table.read(before=number + 1))) == Counter(expected)
-    looked_up = table.read(frame_of(spark, keys, "key string"), before=3)
-    assert rows_of(looked_up) == sorted(row for row in history[2] if row[:1] in keys)
-    assert "Bucketed: true" in plan_of(looked_up)
+
+def test_only_generations_of_the_same_run_are_removed(spark, tmp_path):
+    Generations(spark, str(tmp_path)).write(spark.range(1))
+    generations = Generations(spark, str(tmp_path), keep=2)
+    for _ in range(4):
+        generations.write(spark.range(1))
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["g0-0", "g3-0", "g4-0"]
+    assert [Path(folder).name for folder in generations.superseded()] == ["g0-0"]
 
 
 def test_intermediates_go_to_the_shared_folder_and_only_those_of_the_block_are_removed(spark):
@@ -97,3 +100,22 @@ def test_iceberg_is_never_silently_swapped_for_parquet(spark, tmp_path):
     with pytest.raises(ValueError, match="runtime jar"):
         replace_processed(spark.range(1), "wanted_as_iceberg", str(tmp_path), table_format="iceberg")
     assert not files_under(tmp_path)
+
+
+def test_replacing_marts_without_iceberg_says_so(spark, empty_dir, caplog):
+    mart_atomic_replace(spark, empty_dir)
+    assert "replaced as parquet tables" in caplog.text
+
+
+def test_an_iceberg_table_is_replaced_in_one_commit(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.catalog.spark_catalog", "org.apache.iceberg.spark.SparkSessionCatalog")
+    session.conf.set("spark.sql.catalog.spark_catalog.catalog-impl", "org.apache.iceberg.inmemory.InMemoryCatalog")
+    try:
+        spark._jvm.org.apache.iceberg.IcebergBuild.version()
+    except TypeError:
+        pytest.skip("the Iceberg runtime jar is not on the class path")
+    assert session_table_format(session) == ICEBERG
+    for size in (1, 2):
+        replaced = replace_processed(session.range(size), "committed", str(tmp_path), ICEBERG)
+    assert replaced.count() == session.table("sales_processed.committed.snapshots").count() == 2

@@ -8,9 +8,9 @@ from tillmart.functions.dates import month_label, month_start, utc_date
 from tillmart.functions.orders import completed, order_cents
 from tillmart.operators.dimensions import one_row_per_id
 from tillmart.operators.ordered import OrderedScan
-from tillmart.operators.skew import with_known_size
-from tillmart.storage.keyed import KeyedTable
-from tillmart.storage.scratch import discarding_intermediates
+from tillmart.operators.skew import lookup_join, with_known_size
+from tillmart.storage.partitions import PartitionedTable
+from tillmart.storage.scratch import discarding_intermediates, materialize
 
 _STATE_COLUMNS = ("customer_id", "valid_from", "update_id", "region")
 _STORED = "customer_id string, valid_from timestamp, update_id bigint, region string, version int, valid_to timestamp"
@@ -54,26 +54,28 @@ class RegionHistory:
     """One row per customer and period in which their region stayed the same.
 
     Edits that change nothing are stored too, though not shown, since a late edit before one of them
-    can turn it into a move. A merge rebuilds the customers in its batch and no others, in one commit.
+    can turn it into a move. A merge rebuilds the customers in its batch and no others. It rewrites
+    those of the table's `partitions` that their ids hash to, in one commit; a location keeps that number.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, partitions: int = 16):
         self.spark = spark
-        self._table = KeyedTable(spark, location, "customer_id", _STORED)
+        self._table = PartitionedTable(spark, location, _STORED, F.pmod(F.xxhash64("customer_id"), partitions))
 
     def create(self, customers: DataFrame) -> None:
         """Store each account's first state, unless the history already has rows."""
-        if self._table.latest_number() is None:
+        if self._table.generations.latest_number() is None:
             only_state = {"version": F.lit(1), "valid_to": F.lit(None).cast("timestamp")}
-            self._table.replace(_first_states(customers).withColumns(only_state), 0)
+            self._table.replace(_first_states(customers).withColumns(only_state))
 
     def merge(self, updates: DataFrame) -> None:
         """Place a batch of edits at their own time, however late or often they arrive."""
         edits = _edited_states(updates)
         with discarding_intermediates(self.spark):
-            stored = self._table.read(with_known_size(edits.select("customer_id").distinct()))
-            rebuilt = _with_periods(stored.select(*_STATE_COLUMNS).union(edits))
-            self._table.patch(rebuilt, (self._table.latest_number() or 0) + 1)
+            edited = materialize(edits.select("customer_id").distinct())
+            stored = self._table.read(self._table.partitions_of(edited))
+            own, others = (lookup_join(stored, edited, "customer_id", how) for how in ("left_semi", "left_anti"))
+            self._table.replace(others.unionByName(_with_periods(own.select(*_STATE_COLUMNS).union(edits))))
 
     def read(self) -> DataFrame:
         """The history. `valid_to` is exclusive, and a null bound is open."""

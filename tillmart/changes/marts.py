@@ -1,33 +1,51 @@
 """Keeping the marts current from changed orders alone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.changes.orders import OrderStore
 from tillmart.concurrency import map_concurrently
+from tillmart.functions.orders import order_cents
 from tillmart.plans.marts import MARTS, Mart, add_up, contributions, subtotals
 from tillmart.storage.files import join_path
 from tillmart.storage.generations import Generations
 from tillmart.storage.scratch import discarding_intermediates, materialize
 
+_OUTLIER_CENTS = 1e9
+
+
+def reversible_contributions(orders: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """Like `contributions`, but a huge or non-finite value stands in `outlier` and not in `cents`.
+
+    Added to a sum, such a value would swallow the other orders' cents, and subtracting it would not
+    bring them back. Totals are grouped by `outlier` instead, so that it is only ever counted.
+    """
+    is_outlier = F.abs("cents") >= _OUTLIER_CENTS
+    apart = {"outlier": F.when(is_outlier, order_cents()), "cents": F.when(~is_outlier, F.col("cents"))}
+    return contributions(orders, sign).withColumns(apart)
+
 
 class RunningTotals:
     """The unrounded totals of a mart after each numbered batch, so that rounding never piles up."""
 
     def __init__(self, spark: SparkSession, location: str, mart: Mart):
         self.mart = mart
-        self.generations = Generations(spark, join_path(location, "totals", mart.name))
+        self.generations = Generations(spark, join_path(location, "totals", mart.name), keep=2)
 
-    def add(self, totals: DataFrame, number: int) -> DataFrame:
-        """Add a batch's totals to those before it, and return the mart's new rows.
+    def add(self, totals: DataFrame, number: int) -> None:
+        """Add a batch's totals per key and outlier to those before it.
 
         Adding a number a second time starts from the same earlier totals, so nothing doubles.
         """
         if self.generations.latest_number(number) is not None:
             reader = self.generations.spark.read.schema(totals.schema)
             totals = reader.parquet(self.generations.latest_folder(number)).unionByName(totals)
-        remaining = add_up(totals, *self.mart.keys).where(F.col("order_rows") != 0)
-        return self.mart.rows(self.generations.write(remaining, number))
+        self.generations.write(add_up(totals, *self.mart.keys, "outlier").where(F.col("order_rows") != 0), number)
+
+    def rows(self) -> DataFrame:
+        """The mart's rows after the last batch."""
+        cents = F.coalesce(F.col("outlier") * F.col("value_rows"), "cents")
+        return self.mart.rows(add_up(self.generations.latest().withColumn("cents", cents), *self.mart.keys))
 
 
 class IncrementalMarts:
@@ -51,6 +69,8 @@ class IncrementalMarts:
 
     def apply(self, updates: DataFrame) -> None:
         """Merge a batch of order changes and update the marts. A repeated batch changes nothing."""
+        if self._lagging():
+            self._catch_up()
         self.orders.merge(updates)
         self._catch_up()
 
@@ -58,26 +78,20 @@ class IncrementalMarts:
         """The rows of the three mart tables."""
         return {mart: self.spark.table(mart.table) for mart in MARTS}
 
+    def _lagging(self) -> list[RunningTotals]:
+        return [totals for totals in self._totals if totals.generations.latest_number() != self.orders.last_write()]
+
     def _catch_up(self) -> None:
-        """Fold in every merge that some mart lacks, which also finishes a run that was stopped."""
-        reached = [totals.generations.latest_number() for totals in self._totals]
-        missing = [0, *self.orders.merges()] if None in reached else self.orders.merges(after=min(reached))
-        for number in missing:
-            with discarding_intermediates(self.spark):
-                self._fold(number)
-        if not missing:
-            for totals in self._totals:
-                totals.mart.replace(totals.mart.rows(totals.generations.latest()), self.location)
-
-    def _fold(self, number: int) -> None:
-        if number == 0:
-            added = contributions(self.orders.read(before=1))
-        else:
-            added = contributions(self.orders.difference(number), F.col("sign"))
-        summed = materialize(subtotals(added))
-
-        def update(totals: RunningTotals) -> None:
-            mart = totals.mart
-            mart.replace(totals.add(mart.totals(mart.pick(summed), self._dimensions), number), self.location)
-
-        map_concurrently(self.spark, update, self._totals)
+        """Fold the last merge into the totals that lack it, which also finishes a run that was stopped."""
+        lagging, number = self._lagging(), self.orders.last_write()
+        with discarding_intermediates(self.spark):
+            added = reversible_contributions(self.orders.last_difference(), F.col("sign"))
+            summed = materialize(subtotals(added, "outlier")) if lagging else None
+
+            def update(totals: RunningTotals) -> None:
+                mart = totals.mart
+                if totals in lagging:
+                    totals.add(mart.totals(mart.pick(summed), self._dimensions, "outlier"), number)
+                mart.replace(totals.rows(), self.location)
+
+            map_concurrently(self.spark, update, self._totals)

@@ -4,78 +4,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillmart.functions.dates import month_number
 from tillmart.functions.orders import has_order_id
-from tillmart.operators.skew import with_known_size
+from tillmart.operators.skew import lookup_join
 from tillmart.schemas import ORDER_UPDATES, ORDERS
 from tillmart.storage.files import join_path
 from tillmart.storage.generations import Generations
-from tillmart.storage.keyed import KeyedTable
-from tillmart.storage.scratch import discarding_intermediates
+from tillmart.storage.partitions import PartitionedTable
+from tillmart.storage.scratch import discarding_intermediates, materialize
 
-# The first two columns decide which of two states is the newer; they are null until an order changes.
-_STATE = StructType([ORDER_UPDATES["changed_at"], ORDER_UPDATES["update_id"], *ORDERS])
+# These decide which of two states is the newer. They are null until an order changes.
+_VERSION = ("changed_at", "update_id")
+_STATE = StructType([*(ORDER_UPDATES[name] for name in _VERSION), *ORDERS])
 
 
 class OrderStore:
-    """Orders under one location. A merge writes only the orders that it changes, in one commit.
+    """Orders under one location, split by month. A merge rewrites the months that it touches, in one commit.
 
     The change with the latest `changed_at`, then the highest `update_id`, wins, in whatever order
     and however often changes arrive. A merge that was stopped can therefore just be run again.
+
+    A row's `sign` tells what the write that holds it did: 1 added it, 0 kept it and -1 removed it.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.table = KeyedTable(spark, location, "order_id", _STATE)
+        month = F.zeroifnull(month_number("order_date"))
+        self.table = PartitionedTable(spark, location, StructType([*_STATE]).add("sign", "integer"), month)
         self._set_aside = Generations(spark, join_path(location, "without_order_id"), ORDER_UPDATES)
 
     def create(self, orders: DataFrame) -> None:
         """Store the starting orders, unless the store already has rows."""
-        if self.table.latest_number() is None:
-            unchanged = {name: F.lit(None).cast(_STATE[name].dataType) for name in ("changed_at", "update_id")}
-            self.table.replace(orders.withColumns(unchanged), 0)
-
-    def merge(self, updates: DataFrame, number: int | None = None) -> int:
-        """Apply a batch of updates as merge `number`, by default the next, and return that number.
-
-        A winning update replaces all rows with its order id by one, or is inserted.
-        """
-        if number is None:
-            number = (self.table.latest_number() or 0) + 1
-        self._set_aside.write(updates.where(~has_order_id()), number)
-        state = F.struct(*_STATE.names)
-        incoming = updates.where(has_order_id()).select("order_id", state.alias("offered"))
+        if self.last_write() is None:
+            unchanged = {name: F.lit(None).cast(_STATE[name].dataType) for name in _VERSION}
+            self.table.replace(orders.withColumns(unchanged | {"sign": F.lit(1)}))
+
+    def merge(self, updates: DataFrame) -> None:
+        """Apply a batch of updates. A winning update replaces all rows with its order id by one, or is inserted."""
+        self._set_aside.add_distinct(updates.where(~has_order_id()))
         with discarding_intermediates(self.spark):
-            stored = (
-                self.table.read(with_known_size(incoming.select("order_id").distinct()), before=number)
-                .where(F.col("update_id").isNotNull())
-                .select("order_id", state.alias("replaced"))
-            )
-            winners = (
-                stored.unionByName(incoming, allowMissingColumns=True)
-                .groupBy("order_id")
-                .agg(F.max("offered").alias("offered"), F.max("replaced").alias("replaced"))
-                .where(F.col("replaced").isNull() | (F.col("offered") > F.col("replaced")))
-            )
-            self.table.patch(winners.select("offered.*", "replaced"), number)
-        return number
-
-    def merges(self, after: int | None = None) -> list[int]:
-        """The numbers of the finished merges, ascending."""
-        return list(self.table.patches.folders(after=after))
-
-    def difference(self, number: int) -> DataFrame:
-        """The order rows that merge `number` added, with `sign` 1, and removed, with `sign` -1."""
-        layout = StructType([*_STATE]).add("replaced", _STATE)
-        patch = self.spark.read.schema(layout).parquet(self.table.patches.latest_folder(before=number + 1))
-        is_first_change = F.col("replaced").isNull()
-        originals = self.table.read(patch.where(is_first_change).select("order_id"), before=1)
-        removed = patch.where(~is_first_change).select("replaced.*").union(originals)
-        return patch.select(*ORDERS.names, F.lit(1).alias("sign")).union(removed.select(*ORDERS.names, F.lit(-1)))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The orders now, or before a given merge, with the `update_id` that last changed each."""
-        return self.table.read(before=before).select(*ORDERS.names, "update_id")
+            newest = F.max(F.struct(*_STATE.names)).alias("offer")
+            offers = materialize(updates.where(has_order_id()).groupBy("order_id").agg(newest).select("offer.*"))
+            offered = offers.select("order_id", F.struct(*_VERSION).alias("offered"))
+            holds = (F.struct(*_VERSION) >= F.col("offered")).alias("holds")
+            compared = lookup_join(self._live(), offered, "order_id")
+            matched = materialize(compared.select("order_id", "order_date", holds))
+
+            winners = materialize(offers.join(matched.where("holds"), "order_id", "left_anti"))
+            losers = matched.where(~F.col("holds"))
+            months = self.table.partitions_of(winners.select("order_date").union(losers.select("order_date")))
+            removed = winners.select("order_id", F.lit(-1).alias("sign"))
+            stored = lookup_join(self._live(months), removed, "order_id", "left").fillna({"sign": 0})
+            self.table.replace(stored.unionByName(winners.withColumn("sign", F.lit(1))))
+
+    def last_write(self) -> int | None:
+        """The number of the last finished merge, or of the starting orders; None for a new location."""
+        return self.table.generations.latest_number()
+
+    def last_difference(self) -> DataFrame:
+        """The order rows that the last write added, with `sign` 1, and removed, with `sign` -1."""
+        return self.table.generations.latest().where(F.col("sign") != 0).select(*ORDERS.names, "sign")
+
+    def read(self) -> DataFrame:
+        """The orders, with the `update_id` that last changed each."""
+        return self._live().select(*ORDERS.names, "update_id")
 
     def updates_without_order_id(self) -> DataFrame:
         """The updates that were set aside because they name no order, each once."""
-        return self._set_aside.all().distinct()
+        return self._set_aside.latest_or_empty()
+
+    def _live(self, months: set[int] | None = None) -> DataFrame:
+        return self.table.read(months).where(F.col("sign") >= 0).drop("sign")

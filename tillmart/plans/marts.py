@@ -69,14 +69,14 @@ class Mart:
         """This mart's share of the `subtotals`."""
         return all_grains.where(F.col("grain") == self.grain)
 
-    def totals(self, per_grain: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-        """Turn totals per grain into totals per key. An id counts once per dimension row."""
+    def totals(self, per_grain: DataFrame, dimensions: Mapping[str, DataFrame], *apart: str) -> DataFrame:
+        """Turn totals per grain into totals per key and `apart` column. An id counts once per dimension row."""
         if self.dimension is None:
-            return per_grain.select(*self.keys, *_COUNTS, "cents")
+            return per_grain.select(*self.keys, *apart, *_COUNTS, "cents")
         attributes = [key for key in self.keys if key != self.grain]
         joined = listings(dimensions[self.dimension], self.grain, *attributes).join(per_grain, self.grain)
         repeated = {name: F.col(name) * F.col("listings") for name in (*_COUNTS, "cents")}
-        return add_up(joined.withColumns(repeated), *self.keys)
+        return add_up(joined.withColumns(repeated), *self.keys, *apart)
 
     def rows(self, totals: DataFrame) -> DataFrame:
         """Round totals per key into the mart's rows. A sum of no values is null."""
@@ -128,10 +128,10 @@ MARTS = (REGION_MART, PRODUCT_MART, MONTH_MART)
 GRAINS = tuple(mart.grain for mart in MARTS)
 
 
-def subtotals(added: DataFrame) -> DataFrame:
-    """Totals per customer, per product and per month, told apart by `grain`, from one pass."""
+def subtotals(added: DataFrame, *apart: str) -> DataFrame:
+    """Totals per customer, per product and per month, as `grain` tells, and per `apart` column, from one pass."""
     grain = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in GRAINS)).alias("grain")
-    return added.groupingSets([[name] for name in GRAINS], *GRAINS).agg(grain, *_sums())
+    return added.groupingSets([[name, *apart] for name in GRAINS], *GRAINS, *apart).agg(grain, *_sums())
 
 
 def build_from_subtotals(stored: DataFrame, customers: DataFrame, products: DataFrame) -> dict[Mart, DataFrame]:

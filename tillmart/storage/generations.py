@@ -6,14 +6,13 @@ reader that started on one generation can finish on it. Each location takes one
 """
 
 import re
-from collections.abc import Iterator, Sequence
-from itertools import islice, takewhile
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice, starmap
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tillmart.storage.files import exists, join_path, names_in, qualified
+from tillmart.storage.files import exists, hadoop_path, join_path, names_in, qualified
 
 _FOLDER = re.compile(r"g(\d+)-(\d+)")
 
@@ -24,23 +23,24 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").options(**options)
 
 
-def generation_number() -> Column:
-    """The number of the generation that a row was just loaded from."""
-    return F.regexp_extract("_metadata.file_path", rf"/{_FOLDER.pattern}/[^/]+$", 1).cast("long")
-
-
 class Generations:
-    """The numbered Parquet folders under one location."""
+    """The numbered Parquet folders under one location.
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str | None = None):
+    With `keep`, only so many of the newest are needed, and this object removes the older ones that it wrote.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, schema: StructType | str | None = None, keep: int | None = None
+    ):
         self.spark = spark
         self.location = qualified(spark, location)
         self.schema = schema
+        self._keep = keep
+        self._written: set[str] = set()
 
-    def folders(self, before: int | None = None, after: int | None = None) -> dict[int, str]:
-        """The folder of each finished generation between the two numbers, by ascending number."""
-        wanted = takewhile(lambda found: after is None or found[0] > after, self._newest_first(before))
-        return dict(sorted(wanted))
+    def folders(self) -> dict[int, str]:
+        """The folder of each finished generation, by ascending number."""
+        return dict(sorted(self._newest_first(None)))
 
     def latest_number(self, before: int | None = None) -> int | None:
         """The number of the newest finished generation, or None if there is none."""
@@ -60,8 +60,29 @@ class Generations:
         """Store `rows` as a generation and return them as read from its files."""
         folder = self.new_folder(number)
         parquet_writer(rows).partitionBy(*partition_by).save(folder)
+        self._written.add(folder)
+        if self._keep:
+            self.release(self.superseded())
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def add_distinct(self, rows: DataFrame) -> None:
+        """Add those of `rows` that the table lacks. It is written anew, so this suits small side outputs."""
+        if not rows.isEmpty():
+            self.write(self.latest_or_empty().unionByName(rows).distinct())
+
+    def superseded(self) -> list[str]:
+        """The folders of all but the generations to keep, including those of writes that died."""
+        kept = {folder for _, folder in islice(self._newest_first(None), self._keep)}
+        return [folder for folder in starmap(self._folder, self._attempts()) if folder not in kept]
+
+    def release(self, folders: Iterable[str]) -> None:
+        """Remove those of the given generations, or of their partitions, that this object wrote. Others stay."""
+        for folder in folders:
+            if self._written & {folder, folder.rpartition("/")[0]}:
+                file_system, path = hadoop_path(self.spark, folder)
+                file_system.delete(path, True)
+                self._written.discard(folder)
+
     def latest_folder(self, before: int | None = None) -> str:
         """The folder of the newest finished generation."""
         for _, folder in self._newest_first(before):

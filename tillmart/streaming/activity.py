@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.functions.dates import utc_date
 from tillmart.functions.orders import completed, order_value
 from tillmart.operators.ranking import top_per_group
 from tillmart.schemas import ORDER_UPDATES
 from tillmart.storage.generations import Generations
-from tillmart.storage.keyed import KeyedTable
+from tillmart.storage.partitions import PartitionedTable
 from tillmart.storage.scratch import materialize
 from tillmart.streaming.base import LiveTable, first_sightings
 
@@ -17,43 +18,32 @@ from tillmart.streaming.base import LiveTable, first_sightings
 class HourlyActivity(LiveTable):
     """Updates, units and value per UTC hour of change and status, counting each update once.
 
-    An update received more than `late_after` after its change goes to a side output instead.
-
-    The stream must come in order of `received_at`, give or take `disorder`. A redelivered update
-    keeps its first `received_at`, so one that is behind that watermark is known to be a copy, and
-    the state holds only the updates of that last stretch of time.
+    An update received more than `late_after` after its change goes to a side output instead. The
+    state store remembers every update, so none is lost or doubled in whatever order files land.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, late_after: timedelta = timedelta(hours=24), disorder: str = "1 day"
-    ):
+    def __init__(self, spark: SparkSession, location: str, late_after: timedelta = timedelta(hours=24)):
         super().__init__(spark, location)
         self._late_after = late_after
-        self._disorder = disorder
-        self._late = Generations(spark, self._folder("late_updates"), ORDER_UPDATES)
+        self._late = Generations(spark, self._folder("late_updates"), ORDER_UPDATES, keep=2)
         layout = "hour_start timestamp, status string, update_count bigint, units bigint, total_value double"
-        self._hours = Generations(spark, self._folder("hours"), layout)
+        self._hours = Generations(spark, self._folder("hours"), layout, keep=2)
 
     def read(self) -> DataFrame:
         return self._hours.latest_or_empty()
 
     def late_updates(self) -> DataFrame:
         """The updates that came too late to be counted, each once."""
-        return self._late.all()
+        return self._late.latest_or_empty()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        # Spark's first watermark is the epoch, and would drop an update that claims to be as old.
-        arrivals = stream.withColumn("arrival", F.greatest("received_at", F.timestamp_seconds(F.lit(1))))
-        return first_sightings(arrivals.withWatermark("arrival", self._disorder)).drop("arrival")
+        return first_sightings(stream)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         updates = materialize(batch)
-        # Spark also runs batches without rows, to clear the state behind the watermark.
-        if updates.isEmpty():
-            return
         delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
         is_late = delay > self._late_after // timedelta(microseconds=1)
-        self._late.write(updates.where(is_late), number)
+        self._late.add_distinct(updates.where(is_late))
 
         added = updates.where(~is_late).select(
             F.window("changed_at", "1 hour").start.alias("hour_start"),
@@ -71,7 +61,7 @@ class ProductLeaderboard(LiveTable):
     """The products with the most different completed orders in 24 hours, starting every 6 hours.
 
     No update is too late, so the state store remembers every order of every period; on a cluster
-    it should be RocksDB. A batch ranks again only the periods that it adds to.
+    it should be RocksDB. A batch ranks again only the days that it adds to.
     """
 
     def __init__(self, spark: SparkSession, location: str, places: int = 5):
@@ -79,8 +69,9 @@ class ProductLeaderboard(LiveTable):
         self._places = places
         counts = "period_start timestamp, product_id string, completed_orders bigint"
         leaders = "period_start timestamp, place int, product_id string, completed_orders bigint"
-        self._counts = KeyedTable(spark, self._folder("counts"), "period_start", counts)
-        self._leaders = KeyedTable(spark, self._folder("leaders"), "period_start", leaders)
+        day = F.unix_date(utc_date("period_start"))
+        self._counts = PartitionedTable(spark, self._folder("counts"), counts, day)
+        self._leaders = PartitionedTable(spark, self._folder("leaders"), leaders, day)
 
     def read(self) -> DataFrame:
         return self._leaders.read()
@@ -93,8 +84,9 @@ class ProductLeaderboard(LiveTable):
     def _apply(self, batch: DataFrame, number: int) -> None:
         keys = ["period_start", "product_id"]
         added = materialize(batch.groupBy(*keys).agg(F.count("*").alias("completed_orders")))
-        earlier = self._counts.read(added.select("period_start").distinct(), before=number)
-        summed = earlier.unionByName(added).groupBy(*keys).agg(F.sum("completed_orders").alias("completed_orders"))
-        counts = self._counts.patch(summed, number)
+        days = self._counts.partitions_of(added)
+        if self._counts.generations.latest_number() != number:
+            together = self._counts.read(days).unionByName(added).groupBy(*keys)
+            self._counts.replace(together.agg(F.sum("completed_orders").alias("completed_orders")), number)
         order = [F.desc("completed_orders"), "product_id"]
-        self._leaders.patch(top_per_group(counts, ["period_start"], order, self._places), number)
+        self._leaders.replace(top_per_group(self._counts.read(days), ["period_start"], order, self._places))

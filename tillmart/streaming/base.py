@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,8 +13,8 @@ from tillmart.storage.scratch import discarding_intermediates
 class LiveTable(ABC):
     """A stored table that follows a stream. Its checkpoint and files lie under one location.
 
-    Every batch writes files of its own number, made from the batch and from files of lower numbers
-    only. When Spark replays a batch after a failure, the outcome is therefore the same.
+    What must be remembered per order or update is in Spark's state store. Spark replays a batch after
+    a failure, so applying the same batch a second time has to leave the same table.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -52,6 +52,11 @@ class LiveTable(ABC):
         return join_path(self.location, name)
 
 
+def batch_time() -> Column:
+    """A number that rises from batch to batch, and is the same when a batch is replayed."""
+    return F.unix_micros(F.current_timestamp())
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each different row of a stream once, in the batch that first brings it.
 
@@ -60,7 +65,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     emits the rows of the current batch; the new ones are those for which the two times agree.
     """
     return (
-        stream.withColumn("_batch_time", F.unix_micros(F.current_timestamp()))
+        stream.withColumn("_batch_time", batch_time())
         .groupBy(*stream.columns)
         .agg(F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
         .where(F.col("_first") == F.col("_last"))

@@ -1,13 +1,13 @@
 """Marts that follow a stream. They use the batch marts' own definitions, and no row is too late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.changes.marts import RunningTotals
-from tillmart.changes.orders import OrderStore
-from tillmart.plans.marts import MONTH_MART, REGION_MART, Mart, add_up, contributions
+from tillmart.changes.marts import RunningTotals, reversible_contributions
+from tillmart.functions.orders import has_order_id
+from tillmart.plans.marts import MONTH_MART, REGION_MART, Mart, add_up
 from tillmart.storage.generations import Generations
-from tillmart.streaming.base import LiveTable
+from tillmart.streaming.base import LiveTable, batch_time
 
 
 class _LiveMart(LiveTable):
@@ -16,14 +16,15 @@ class _LiveMart(LiveTable):
         self._mart = mart
         self._dimensions = dimensions
         self._totals = RunningTotals(spark, location, mart)
-        self._table = Generations(spark, self._folder(mart.name))
+        self._table = Generations(spark, self._folder(mart.name), keep=2)
 
     def read(self) -> DataFrame:
         return self._table.latest()
 
-    def _add(self, added: DataFrame, number: int) -> None:
-        totals = self._mart.totals(add_up(added, self._mart.grain), self._dimensions)
-        self._table.write(self._totals.add(totals, number), number)
+    def _add(self, orders: DataFrame, sign: Column | int, number: int) -> None:
+        per_grain = add_up(reversible_contributions(orders, sign), self._mart.grain, "outlier")
+        self._totals.add(self._mart.totals(per_grain, self._dimensions, "outlier"), number)
+        self._table.write(self._totals.rows(), number)
 
 
 class LiveRegionMart(_LiveMart):
@@ -36,19 +37,26 @@ class LiveRegionMart(_LiveMart):
         super().__init__(spark, location, REGION_MART, customers=customers)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        self._add(contributions(batch), number)
+        self._add(batch, 1, number)
 
 
 class LiveMonthMart(_LiveMart):
     """The month mart of the latest state of every order in the feed of order changes.
 
-    When an order is cancelled or corrected, what its earlier state added is taken back.
+    The state store holds each order's different versions, with the batch that brought them. For the
+    orders of a batch, the newest version is added and the newest of the earlier batches taken back.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, MONTH_MART)
-        self._orders = OrderStore(spark, self._folder("orders"))
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        version = F.struct("changed_at", "update_id", "quantity", "unit_price", "order_date", "status", "batch_time")
+        orders = stream.where(has_order_id()).withColumn("batch_time", batch_time()).groupBy("order_id")
+        return orders.agg(F.collect_set(version).alias("versions"), F.max("batch_time").alias("now"))
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        self._orders.merge(batch, number)
-        self._add(contributions(self._orders.difference(number), F.col("sign")), number)
+        earlier = F.filter("versions", lambda version: version["batch_time"] < F.col("now"))
+        both = F.stack(F.lit(2), F.lit(1), F.array_max("versions"), F.lit(-1), F.array_max(earlier))
+        changes = batch.select("order_id", both.alias("sign", "version"))
+        self._add(changes.select("order_id", "sign", "version.*"), F.col("sign"), number)

@@ -2,20 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.functions.dates import seconds_between
+from tillmart.functions.dates import seconds_between, utc_date
 from tillmart.functions.orders import has_order_id
-from tillmart.operators.skew import lookup_join, with_known_size
-from tillmart.schemas import PENDING, STATUSES
+from tillmart.schemas import CANCELLED, COMPLETED, PENDING
 from tillmart.storage.generations import Generations
-from tillmart.storage.keyed import KeyedTable
+from tillmart.storage.partitions import PartitionedTable
+from tillmart.storage.scratch import materialize
 from tillmart.streaming.base import LiveTable
 
 OPEN, OVERDUE = "open", "overdue"
 
-_EVENTS = "order_id string, changed_at timestamp, update_id bigint, status string"
 _OUTCOMES = "order_id string, pending_at timestamp, outcome string, settled_at timestamp"
 
 
@@ -24,50 +23,55 @@ class SettlementWatch(LiveTable):
 
     An order settles with its first completed or cancelled update within `allowed` of first being
     pending. Time is the feed's own, its greatest `changed_at`, so a replay gives the same answers.
-    An update may come any time later and still correct an outcome, so each order's events are kept.
+
+    An update may come any time later and still correct an outcome, so the state store keeps each
+    order's different events. The outcomes are split by day, and a batch rewrites its orders' days.
     """
 
     def __init__(self, spark: SparkSession, location: str, allowed: timedelta = timedelta(hours=72)):
         super().__init__(spark, location)
         self._allowed_micros = allowed // timedelta(microseconds=1)
-        self._clock = Generations(spark, self._folder("clock"), "changed_at timestamp")
-        self._events = KeyedTable(spark, self._folder("events"), "order_id", _EVENTS)
-        self._outcomes = KeyedTable(spark, self._folder("outcomes"), "order_id", _OUTCOMES)
+        self._clock = Generations(spark, self._folder("clock"), "latest timestamp", keep=2)
+        day = F.unix_date(utc_date("pending_at"))
+        self._outcomes = PartitionedTable(spark, self._folder("outcomes"), _OUTCOMES, day)
 
     def read(self) -> DataFrame:
-        return self._outcomes.read().withColumn("wait_seconds", seconds_between("pending_at", "settled_at"))
+        waited = self._clock.latest_or_empty().select(F.unix_micros("latest")).scalar() - F.unix_micros("pending_at")
+        is_overdue = (F.col("outcome") == OPEN) & (waited > self._allowed_micros)
+        return (
+            self._outcomes.read()
+            .dropna(subset="outcome")
+            .withColumn("outcome", F.when(is_overdue, OVERDUE).otherwise(F.col("outcome")))
+            .withColumn("wait_seconds", seconds_between("pending_at", "settled_at"))
+        )
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        def events(event: Column, *statuses: str) -> Column:
+            return F.collect_set(F.when(has_order_id() & F.col("status").isin(*statuses), event))
+
+        earliest_then_highest = F.struct("changed_at", F.bitwise_not("update_id").alias("tie"), "status")
+        return stream.groupBy("order_id").agg(
+            events(F.col("changed_at"), PENDING).alias("pending"),
+            events(earliest_then_highest, COMPLETED, CANCELLED).alias("settlements"),
+            F.max("changed_at").alias("latest"),
+        )
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        times = self._clock.latest_or_empty(before=number).union(batch.select("changed_at"))
-        clock = self._clock.write(times.agg(F.max("changed_at").alias("changed_at")), number)
+        orders = materialize(batch)
+        changed = self._settle(orders)
+        others = self._outcomes.read(self._outcomes.partitions_of(changed)).join(orders, "order_id", "left_anti")
+        self._outcomes.replace(others.unionByName(changed))
+        times = self._clock.latest_or_empty().union(orders.select("latest"))
+        self._clock.write(times.agg(F.max("latest").alias("latest")))
 
-        arrived = batch.where(has_order_id() & F.col("status").isin(*STATUSES)).select(*self._events.schema.names)
-        touched = with_known_size(arrived.select("order_id").distinct())
-        events = self._events.patch(self._events.read(touched, before=number).union(arrived).distinct(), number)
+    def _settle(self, orders: DataFrame) -> DataFrame:
+        """A row for each time an order was pending, so that all its days are rewritten. The first has the outcome."""
 
-        # Every patch repeats the orders still open, so the last one is all that must be searched.
-        last_patch = self._outcomes.patches.latest_or_empty(before=number)
-        still_open = last_patch.where(F.col("outcome") == OPEN).join(touched, "order_id", "left_anti")
-        waited = clock.select(F.unix_micros("changed_at")).scalar() - F.unix_micros("pending_at")
-        is_overdue = (F.col("outcome") == OPEN) & (waited > self._allowed_micros)
-        outcomes = self._settle(events).unionByName(still_open)
-        self._outcomes.patch(
-            outcomes.withColumn("outcome", F.when(is_overdue, OVERDUE).otherwise(F.col("outcome"))), number
-        )
+        def in_time(event: Column) -> Column:
+            return (F.unix_micros(event["changed_at"]) - F.unix_micros("pending_at")).between(0, self._allowed_micros)
 
-    def _settle(self, events: DataFrame) -> DataFrame:
-        is_pending = F.col("status") == PENDING
-        first_pending = events.where(is_pending).groupBy("order_id").agg(F.min("changed_at").alias("pending_at"))
-        in_time = (F.unix_micros("changed_at") - F.unix_micros("pending_at")).between(0, self._allowed_micros)
-        earliest_then_highest = F.struct("changed_at", F.bitwise_not("update_id"), "status")
-        return (
-            lookup_join(events, first_pending, "order_id")
-            .groupBy("order_id", "pending_at")
-            .agg(F.min(F.when(~is_pending & in_time, earliest_then_highest)).alias("settlement"))
-            .select(
-                "order_id",
-                "pending_at",
-                F.coalesce("settlement.status", F.lit(OPEN)).alias("outcome"),
-                F.col("settlement.changed_at").alias("settled_at"),
-            )
+        settlement = F.array_min(F.filter("settlements", in_time))
+        outcome = F.when(F.col("pending_at") == F.array_min("pending"), F.coalesce(settlement["status"], F.lit(OPEN)))
+        return orders.withColumn("pending_at", F.explode("pending")).select(
+            "order_id", "pending_at", outcome.alias("outcome"), settlement["changed_at"].alias("settled_at")
         )
