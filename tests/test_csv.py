@@ -6,11 +6,13 @@ import pytest
 
 from tests.support import file_lines, files_under, frame_of, rows_of, session_settings, write_csv
 from tillmart.ingest.quarantine import quarantine_lines
+from tillmart.plans.refresh import refresh_with_script
 from tillmart.schemas import CUSTOMERS, FILE_LINES, ORDERS
 from tillmart.sources.archive import archive_files, delivered_name, read_archive, restore_files
-from tillmart.sources.delimited import declare_raw_table, header_line, read_folder
+from tillmart.sources.delimited import declare_raw_table, header_line, read_files, read_folder, watch_folder
 from tillmart.sources.tables import ShopTables
 from tillmart.storage import catalog
+from tillmart.streaming.files import OrderFileLoader
 
 DAY = date(2024, 1, 5)
 # Each line, the row that it gives, and the reason for which it is quarantined.
@@ -25,7 +27,12 @@ ORDER_LINES = {
     "h,c,p,1,1,03/15/2024,done": (("h", "c", "p", 1, 1.0, None, "done"), "bad_date"),
     "i,c": (("i", "c", None, None, None, None, None), "field_count"),
     "j,c,p,1,1,2024-01-05,done,extra": (("j", "c", "p", 1, 1.0, DAY, "done"), "field_count"),
-    "k,c,p,1,1,2024-01-05,done" + "," * 30_000: (("k", "c", "p", 1, 1.0, DAY, "done"), "field_count"),
+    "k,c,p,1,1,2024-01-05,done" + "," * 300_000: (("k", "c", "p", 1, 1.0, DAY, "done"), "field_count"),
+    "l1,c,p,1,5d,2024-01-05,done": (("l1", "c", "p", 1, None, DAY, "done"), "bad_price"),
+    "l2,c,p,1,12F,2024-01-05,done": (("l2", "c", "p", 1, None, DAY, "done"), "bad_price"),
+    "l3,c,p,1,0x1p3,2024-01-05,done": (("l3", "c", "p", 1, None, DAY, "done"), "bad_price"),
+    "m,c,p,-1,.5,+12024-01-05,done": (("m", "c", "p", -1, 0.5, None, "done"), "bad_date"),
+    "n,\0c,p,٣,1,2024-01-05,done": (("n", "\0c", "p", None, 1.0, DAY, "done"), "bad_quantity"),
     header_line(ORDERS): (("order_id", "customer_id", "product_id", None, None, None, "status"), "repeated_header"),
 }
 
@@ -38,6 +45,47 @@ def test_bad_fields_become_null_and_every_file_loses_only_its_first_line(spark,
     assert rows_of(read_folder(spark, folder, ORDERS)) == [row for row, _ in ORDER_LINES.values()]
 
 
+def by_stream(spark, raw):
+    loader = OrderFileLoader(spark, f"{raw} loaded")
+    loader.start(watch_folder(spark, f"{raw}/orders")).awaitTermination()
+    return loader.read()
+
+
+def by_script(spark, raw):
+    refresh_with_script(spark, raw, f"{raw} marts")
+    return spark.table("sales.orders")
+
+
+def by_restoring(spark, raw):
+    restore_files(archive_files(spark, f"{raw}/orders"), f"{raw} restored", ORDERS, lines_per_piece=10)
+    return read_folder(spark, f"{raw} restored", ORDERS)
+
+
+READERS = {
+    "folder": lambda spark, raw: read_folder(spark, f"{raw}/orders", ORDERS),
+    "table": lambda spark, raw: spark.table(declare_raw_table(spark, "orders", raw)),
+    "archive": lambda spark, raw: read_archive(archive_files(spark, f"{raw}/orders"), ORDERS),
+    "stream": by_stream,
+    "script": by_script,
+    "restored": by_restoring,
+}
+
+
+@pytest.mark.parametrize("reader", READERS)
+def test_all_readers_agree_on_odd_first_lines_and_spellings(spark, tmp_path, reader):
+    raw = tmp_path / "the shop's files"
+    write_csv(raw, "customers", "none.csv")
+    write_csv(raw, "products", "none.csv")
+    write_csv(raw, "orders", "split [in] {several}.csv", "\t", *ORDER_LINES, "", "   ", "\t")
+    first_lines = ["", "  ", "\t", "\N{BYTE ORDER MARK}", "row"]
+    for number, first_line in enumerate(first_lines):
+        (raw / "orders" / f"{number}.csv").write_bytes(f"{first_line}\r\n \r\nrow\r\n".encode())
+    lone_ids = [(order_id, *[None] * 6) for order_id in ["\t", "\t", *["row"] * len(first_lines)]]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
+        rows = rows_of(READERS[reader](spark, str(raw)).select(*ORDERS.names))
+    assert rows == sorted([*lone_ids, *(row for row, _ in ORDER_LINES.values())])
+
+
 def test_quotes_are_ordinary_characters_unless_asked_for(spark, tmp_path):
     folder = write_csv(tmp_path, "customers", "a.csv", 'c1,"Doe, ""Sam""",sam@shop.example,North,2024-01-05')
     assert rows_of(read_folder(spark, folder, CUSTOMERS)) == [("c1", '"Doe', ' ""Sam"""', "sam@shop.example", None)]
@@ -60,8 +108,8 @@ def test_declaring_again_finds_new_files_and_dropping_keeps_them(spark, tmp_path
 def test_restored_files_give_the_rows_and_names_of_the_archive(spark, awkward_dir, tmp_path, lines_per_piece):
     lines = ShopTables(spark, awkward_dir).file_lines("orders")
     restore_files(lines, str(tmp_path), ORDERS, lines_per_piece)
-    restored = read_folder(spark, str(tmp_path), ORDERS)
-    assert rows_of(restored) == rows_of(read_archive(lines, ORDERS).drop("landed_at"))
+    restored = read_files(spark, [str(tmp_path)], ORDERS)
+    assert rows_of(restored.drop("file_path")) == rows_of(read_archive(lines, ORDERS).drop("landed_at"))
     assert {("_marked+%41=#.csv",), ("ü/small.csv.gz",)} < set(rows_of(restored.select(delivered_name())))
 
 

@@ -22,8 +22,8 @@ from tillmart.changes.expected_sql import MARTS_OF_MERGED_ORDERS, REGION_HISTORY
 from tillmart.changes.jobs import customer_history, incremental_marts
 from tillmart.concurrency import map_concurrently
 from tillmart.schemas import CUSTOMERS, ORDER_UPDATES, ORDERS
+from tillmart.sources.delimited import watch_folder
 from tillmart.sources.tables import watch_table
-from tillmart.storage import keyed
 from tillmart.storage.generations import Generations
 from tillmart.streaming import expected_sql, jobs
 from tillmart.streaming.activity import HourlyActivity, ProductLeaderboard
@@ -59,14 +59,14 @@ def feed(spark, tmp_path, monkeypatch):
 
 def test_files_are_loaded_once_even_if_old_or_after_a_lost_commit(spark, tmp_path, location):
     folder = write_csv(tmp_path, "orders", "first.csv", "o1", "o1")
-    OrderFileLoader(spark, location).start(folder).awaitTermination()
+    OrderFileLoader(spark, location).start(watch_folder(spark, folder)).awaitTermination()
     # Without its commit record, the first batch looks as if the process had died at its very end.
     for record in (tmp_path / "table" / "checkpoint" / "commits").iterdir():
         record.unlink()
     write_csv(tmp_path, "orders", "sent again.csv", "o1", "o1")
     os.utime(tmp_path / "orders" / "sent again.csv", (1, 1))
     loader = OrderFileLoader(spark, location)
-    loader.start(folder).awaitTermination()
+    loader.start(watch_folder(spark, folder)).awaitTermination()
     assert rows_of(loader.read().groupBy("file_name").count()) == [("first.csv", 2), ("sent again.csv", 2)]
 
 
@@ -84,7 +84,14 @@ def test_month_mart_takes_back_what_is_cancelled_or_moved(spark, feed, location)
         update(4, 2, order("b", price=3.0, day=date(2024, 2, 1))),
         update(5, 0, order("a", price=99.0), delay_hours=500),
     ]
-    assert rows_of(feed(mart, changes, dies_after_writes=3)) == [("2024-02", 1, 3.0)]
+    assert rows_of(feed(mart, changes, dies_after_writes=2)) == [("2024-02", 1, 3.0)]
+
+
+def test_month_mart_forgets_absurd_prices_once_they_are_corrected(spark, feed, location):
+    mart, prices = LiveMonthMart(spark, location), [float("inf"), float("nan"), 2e15, 19.99]
+    feed(mart, [update(number, 0, order(f"o{number}", price=price)) for number, price in enumerate(prices)])
+    corrections = [update(10 + number, 1, order(f"o{number}")) for number in range(3)]
+    assert rows_of(feed(mart, corrections)) == [("2024-01", 4, 22.99)]
 
 
 def test_hourly_activity_counts_a_redelivery_once_and_sets_late_updates_aside(spark, feed, location):
@@ -96,6 +103,12 @@ def test_hourly_activity_counts_a_redelivery_once_and_sets_late_updates_aside(sp
     assert rows_of(activity.late_updates()) == [late]
 
 
+def test_hourly_activity_counts_a_first_delivery_that_is_days_out_of_order(spark, feed, location):
+    activity = HourlyActivity(spark, location)
+    feed(activity, [update(2, 72, order())])
+    assert rows_of(feed(activity, [update(1, 0, order())]))[0] == (FEED_START, "completed", 1, 1, 1.0)
+
+
 def test_hourly_activity_keeps_an_update_from_a_clock_that_was_never_set(spark, feed, location):
     epoch = datetime.fromtimestamp(0, timezone.utc)
     counted = feed(HourlyActivity(spark, location), [(1, epoch, epoch, *order())])
@@ -110,8 +123,9 @@ def test_an_order_becomes_overdue_untouched_and_a_late_update_corrects_that(spar
 
     pending = update(1, 0, order("a", status="pending"))
     assert outcomes(pending, update(2, 72, order("other"))) == [("a", "open", None)]
-    assert outcomes(update(3, 73, order(None)), dies_after_writes=3) == [("a", "overdue", None)]
+    assert outcomes(update(3, 73, order(None)), dies_after_writes=2) == [("a", "overdue", None)]
     assert outcomes(update(4, 72, order("a", status="cancelled"), delay_hours=99)) == [("a", "cancelled", 72 * 3600)]
+    assert outcomes(update(5, -30, order("a", status="pending"), delay_hours=300)) == [("a", "overdue", None)]
 
 
 def test_the_leaderboard_counts_an_order_once_per_period(spark, feed, location):
@@ -126,8 +140,7 @@ def test_the_leaderboard_counts_an_order_once_per_period(spark, feed, location):
     assert leader(*more, update(5, 24, order("d", product="p1")), dies_after_writes=1) == [("p2", 2)]
 
 
-def test_more_batches_and_frequent_compaction_give_the_same_tables(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(keyed, "PATCHES_PER_SNAPSHOT", 2)
+def test_more_batches_give_the_same_tables(spark, awkward_dir):
     statements = {
         jobs.stream_monthly_trend: expected_sql.MONTHLY_TREND_OF_FEED,
         jobs.stream_settlement_watch: expected_sql.SETTLEMENT_OUTCOMES,

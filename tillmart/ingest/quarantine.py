@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmart.schemas import ORDERS
 from tillmart.sources.archive import mark_first_lines
-from tillmart.sources.delimited import NULL_MARKER, is_blank, is_header, parse_line
+from tillmart.sources.delimited import NULL_MARKER, is_blank, is_header, parse_lines
 from tillmart.storage.generations import Generations
 
 _TYPED_FIELDS = {"quantity": "bad_quantity", "unit_price": "bad_price", "order_date": "bad_date"}
@@ -19,20 +19,16 @@ def _reason() -> Column:
     )
     for name, fault in _TYPED_FIELDS.items():
         written = F.get("fields", ORDERS.names.index(name))
-        reason = reason.when(F.col("order")[name].isNull() & ~written.isin("", NULL_MARKER), fault)
+        reason = reason.when(F.col(name).isNull() & ~written.isin("", NULL_MARKER), fault)
     return reason
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every non-blank line but a leading header, with its parsed `order` and a `reason` if faulty."""
+    """Every non-blank line but a leading header, with its typed columns and a `reason` if faulty."""
     text = F.col("line_text")
-    return (
-        mark_first_lines(lines)
-        .withColumn("is_header", is_header(text, ORDERS))
-        .where(~is_blank(text) & ~(F.col("is_first") & F.col("is_header")))
-        .withColumns({"fields": F.split(text, ","), "order": parse_line(text, ORDERS)})
-        .select("file_name", "line_no", "line_text", "order", _reason().alias("reason"))
-    )
+    marked = mark_first_lines(lines).withColumns({"line": text, "is_header": is_header(text, ORDERS)})
+    parsed = parse_lines(marked.where(~is_blank(text) & ~(F.col("is_first") & F.col("is_header"))), ORDERS)
+    return parsed.select("file_name", "line_no", "line_text", *ORDERS.names, _reason().alias("reason"))
 
 
 def quarantine_lines(lines: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +44,7 @@ def quarantine_lines(lines: DataFrame, location: str) -> tuple[DataFrame, DataFr
         "line_no",
         F.when(~is_sound, F.col("line_text")).alias("line_text"),
         "reason",
-        *(F.when(is_sound, F.col("order")[name]).alias(name) for name in ORDERS.names),
+        *(F.when(is_sound, F.col(name)).alias(name) for name in ORDERS.names),
     )
     stored = Generations(lines.sparkSession, location).write(routed, partition_by=["outcome"])
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmart.plans.marts import GRAINS, Mart, add_up, build_from_subtotals, contributions, subtotals
 from tillmart.plans.refresh import MartListener, declare_raw_tables, write_marts
 from tillmart.schemas import ORDERS
-from tillmart.sources.delimited import watch_folder
+from tillmart.sources.delimited import read_landed, watch_folder
 from tillmart.storage.files import join_path
 from tillmart.storage.generations import Generations
 from tillmart.storage.tables import PARQUET
@@ -24,13 +24,14 @@ class OrderSubtotals(LiveTable):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         layout = subtotals(contributions(spark.createDataFrame([], ORDERS))).schema
-        self._table = Generations(spark, self._folder("subtotals"), layout)
+        self._table = Generations(spark, self._folder("subtotals"), layout, keep=2)
 
     def read(self) -> DataFrame:
         return self._table.latest_or_empty()
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        together = self._table.latest_or_empty(before=number).unionByName(subtotals(contributions(batch)))
+        added = subtotals(contributions(read_landed(batch, ORDERS)))
+        together = self._table.latest_or_empty(before=number).unionByName(added)
         self._table.write(add_up(together, *GRAINS, "grain"), number)
 
 
@@ -44,6 +45,6 @@ def refresh_from_new_files(
     """Add the new order files to `<processed_location>/order_subtotals`, and replace the marts from it."""
     _, customers, products = declare_raw_tables(spark, raw_location)
     summed = OrderSubtotals(spark, join_path(processed_location, "order_subtotals"))
-    summed.start(watch_folder(spark, join_path(raw_location, "orders"), ORDERS)).awaitTermination()
+    summed.start(watch_folder(spark, join_path(raw_location, "orders"))).awaitTermination()
     rows = build_from_subtotals(summed.read(), customers, products)
     return write_marts(rows, processed_location, table_format, on_replaced)

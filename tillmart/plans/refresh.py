@@ -1,7 +1,6 @@
 """The full refresh: every run recomputes the three marts from all raw rows."""
 
 import logging
-import re
 from collections.abc import Callable, Mapping
 from importlib import resources
 from string import Template
@@ -36,7 +35,7 @@ def write_marts(
 
     def write(mart: Mart) -> DataFrame:
         table = mart.replace(rows[mart], processed_location, table_format)
-        log.info("replaced %s", mart.table)
+        log.info("replaced %s as %s", mart.table, table_format)
         if on_replaced:
             on_replaced(mart)
         return table
@@ -89,6 +88,5 @@ def refresh_with_script(spark: SparkSession, raw_location: str, processed_locati
     script = resources.files(__package__).joinpath("refresh.sql").read_text(encoding="utf-8")
     locations = {"raw_location": raw_location, "processed_location": processed_location}
     parameters = {name: escape_literal(qualified(spark, location)) for name, location in locations.items()}
-    for statement in filter(str.strip, re.split(r";$", script, flags=re.MULTILINE)):
-        spark.sql(Template(statement).substitute(parameters))
+    spark.sql(Template(script).substitute(parameters))
     return {mart: spark.table(mart.table) for mart in MARTS}

@@ -1,109 +1,132 @@
--- Rebuild the three revenue marts from the CSV folders, in Spark SQL alone:
---
---   spark-sql -f refresh.sql -d raw_location=<url> -d processed_location=<url>
---
+-- Rebuild the three revenue marts from the CSV folders, as one Spark SQL script. Its parameters are
+-- the URLs raw_location and processed_location; `tillmart refresh --sql-script` fills them in.
 -- The tables, folders and rows are those of tillmart.plans.refresh, and the two can take turns.
 
-CREATE NAMESPACE IF NOT EXISTS sales;
-CREATE NAMESPACE IF NOT EXISTS sales_processed;
+BEGIN
+    DECLARE generation STRING DEFAULT '/g' || UNIX_MILLIS(CURRENT_TIMESTAMP()) || '-0';
+    -- Dropping a managed table deletes its folder, so every table is first pointed here, at nothing.
+    DECLARE nowhere STRING DEFAULT '${processed_location}/unused' || generation;
 
--- The raw tables are external, so declaring them again leaves their files alone.
-DROP TABLE IF EXISTS sales.orders;
-CREATE TABLE sales.orders (
-    order_id STRING, customer_id STRING, product_id STRING,
-    quantity INT, unit_price DOUBLE, order_date DATE, status STRING
-) USING csv OPTIONS (
-    header 'true', quote '', nullValue '\\N', recursiveFileLookup 'true', maxColumns '250000',
-    dateFormat 'yyyy-MM-dd', enableDateTimeParsingFallback 'false'
-) LOCATION '${raw_location}/orders';
+    CREATE NAMESPACE IF NOT EXISTS sales;
+    CREATE NAMESPACE IF NOT EXISTS sales_processed;
 
-DROP TABLE IF EXISTS sales.customers;
-CREATE TABLE sales.customers (
-    customer_id STRING, name STRING, email STRING, region STRING, signup_date DATE
-) USING csv OPTIONS (
-    header 'true', quote '', nullValue '\\N', recursiveFileLookup 'true', maxColumns '250000',
-    dateFormat 'yyyy-MM-dd', enableDateTimeParsingFallback 'false'
-) LOCATION '${raw_location}/customers';
+    -- Each raw table is a typed view of its folder's lines. The CSV source skips the headers. The text
+    -- source gives back the lines that it wrongly takes for blank, or for the header after a blank first line.
+    FOR raw AS VALUES
+        ('orders', ARRAY('order_id', 'customer_id', 'product_id', 'quantity', 'unit_price', 'order_date', 'status')),
+        ('customers', ARRAY('customer_id', 'name', 'email', 'region', 'signup_date')),
+        ('products', ARRAY('product_id', 'product_name', 'unit_price', 'category'))
+        AS folders(folder, columns)
+    DO BEGIN
+        DECLARE view_name STRING DEFAULT 'sales.' || raw.folder;
+        DECLARE typed_columns STRING DEFAULT ARRAY_JOIN(TRANSFORM(raw.columns, (label, place) -> REPLACE(CASE
+            WHEN label = 'quantity' THEN r"IF(@ RLIKE r'^[+-]?\d+\z', TRY_CAST(@ AS INT), NULL)"
+            WHEN label = 'unit_price' THEN r"IF(@ RLIKE r'^ *[+-]?(\d++\.?\d*|\.\d+) *\z', TRY_CAST(@ AS DOUBLE), NULL)"
+            WHEN label LIKE '%date' THEN r"IF(@ RLIKE r'^\d{4}-\d\d-\d\d\z', TRY_CAST(@ AS DATE), NULL)"
+            ELSE r"IF(@ IN ('', r'\N'), NULL, @)"
+        END, '@', 'GET(fields, ' || place || ')') || ' AS ' || label), ', ');
 
-DROP TABLE IF EXISTS sales.products;
-CREATE TABLE sales.products (
-    product_id STRING, product_name STRING, unit_price DOUBLE, category STRING
-) USING csv OPTIONS (
-    header 'true', quote '', nullValue '\\N', recursiveFileLookup 'true', maxColumns '250000'
-) LOCATION '${raw_location}/products';
+        BEGIN
+            DECLARE EXIT HANDLER FOR WRONG_COMMAND_FOR_OBJECT_TYPE BEGIN
+                EXECUTE IMMEDIATE 'ALTER TABLE IDENTIFIER(?) SET LOCATION ?' USING view_name, nowhere;
+                DROP TABLE IDENTIFIER(view_name);
+            END;
+            DROP VIEW IF EXISTS IDENTIFIER(view_name);
+        END;
 
--- Money is added as whole cents and as millionths of a cent. Both are whole numbers, so a total
--- does not depend on the order of addition.
-CREATE OR REPLACE TEMPORARY FUNCTION price_in_cents(price DOUBLE) RETURNS DOUBLE
-RETURN IF(RINT(price * 200) / 200 = price, RINT(price * 200) / 2, price * 100);
+        FOR lines AS VALUES ('csv'), ('text') AS sources(source) DO
+            DROP TABLE IF EXISTS IDENTIFIER(view_name || '_' || lines.source);
+            EXECUTE IMMEDIATE FORMAT_STRING(r"
+                CREATE TABLE %s_%s (line STRING) USING %<s
+                OPTIONS (recursiveFileLookup 'true', header 'true', sep '\r\r', quote '\r') LOCATION ?
+            ", view_name, lines.source) USING '${raw_location}/' || raw.folder;
+        END FOR;
 
-CREATE OR REPLACE TEMPORARY VIEW completed_sales AS
-SELECT *, RINT(cents) AS whole_cents, NANVL(RINT((cents - RINT(cents)) * 1e6), 0) AS millionths
-FROM (
+        EXECUTE IMMEDIATE FORMAT_STRING(r"
+            CREATE VIEW %s AS
+            WITH numbered AS (
+                SELECT _metadata.file_path, _metadata.file_block_start, MONOTONICALLY_INCREASING_ID() AS position,
+                       line, line RLIKE r'[^\x00-\x20]' AS is_visible
+                FROM %<s_text
+            ), splits AS (
+                SELECT file_block_start, MIN(position) AS first_position,
+                       COLLECT_LIST((position, line)) FILTER (WHERE NOT is_visible AND TRIM(line) <> '') AS passed_over,
+                       MIN((position, line)) FILTER (WHERE is_visible AND file_block_start = 0) AS taken_as_header
+                FROM numbered GROUP BY file_path, file_block_start
+            ), data_lines AS (
+                SELECT line FROM %<s_csv
+                UNION ALL
+                SELECT line FROM splits
+                LATERAL VIEW INLINE(ARRAY_APPEND(passed_over, taken_as_header)) AS position, line
+                WHERE line IS NOT NULL AND (file_block_start > 0 OR position > first_position)
+            )
+            SELECT %s FROM (SELECT EXPLODE(ARRAY(SPLIT(line, ',', %d))) AS fields FROM data_lines)
+        ", view_name, typed_columns, SIZE(raw.columns) + 1);
+    END; END FOR;
+
+    -- Money is added as whole cents and as millionths of a cent. Both are whole numbers, so a total
+    -- does not depend on the order of addition.
+    CREATE OR REPLACE TEMPORARY VIEW completed_sales AS
     SELECT order_id, customer_id, product_id, TRUNC(order_date, 'month') AS month, quantity,
-           quantity * price_in_cents(unit_price) AS cents
+           RINT(unit_price * 200) AS half_cents,
+           quantity * IF(half_cents / 200 = unit_price, half_cents / 2, unit_price * 100) AS cents
     FROM sales.orders
-    WHERE status = 'completed'
-);
-
--- One pass over the order files serves all three marts, and no order row is ever shuffled.
-DROP VIEW IF EXISTS sales_subtotals;
-CACHE TABLE sales_subtotals AS
-SELECT CASE 0 WHEN GROUPING(customer_id) THEN 'customer' WHEN GROUPING(product_id) THEN 'product'
-              ELSE 'month' END AS grain,
-       customer_id, product_id, month,
-       COUNT(order_id) AS orders, SUM(quantity) AS units, COUNT(cents) AS valued,
-       SUM(whole_cents) AS whole_cents, SUM(millionths) AS millionths
-FROM completed_sales
-GROUP BY GROUPING SETS ((customer_id), (product_id), (month));
-
-CREATE OR REPLACE TEMPORARY VIEW new_revenue_by_region AS
-SELECT region, total_orders, ROUND(cents) / 100 AS total_revenue,
-       ROUND(TRY_DIVIDE(cents, valued)) / 100 AS avg_order_value
-FROM (
-    SELECT region, SUM(orders * listings) AS total_orders, SUM(valued * listings) AS valued,
-           SUM(whole_cents * listings) + SUM(millionths * listings) / 1e6 AS cents
-    FROM sales_subtotals
-    JOIN (SELECT customer_id, region, COUNT(*) AS listings FROM sales.customers GROUP BY ALL) USING (customer_id)
-    GROUP BY region
-);
+    WHERE status = 'completed';
 
-CREATE OR REPLACE TEMPORARY VIEW new_revenue_by_product AS
-SELECT product_id, product_name, category, SUM(units * listings) AS units_sold,
-       ROUND(SUM(whole_cents * listings) + SUM(millionths * listings) / 1e6) / 100 AS total_revenue
-FROM sales_subtotals
-JOIN (SELECT product_id, product_name, category, COUNT(*) AS listings FROM sales.products GROUP BY ALL)
-    USING (product_id)
-GROUP BY ALL;
+    -- Parsing the order files once serves all three marts, and no order row is ever shuffled.
+    EXECUTE IMMEDIATE "
+        INSERT OVERWRITE DIRECTORY ? USING parquet
+        SELECT GROUPING(month) = 0 AS is_month, customer_id, product_id, month,
+               COUNT(order_id) AS orders, SUM(quantity) AS units, COUNT(cents) AS valued,
+               SUM(RINT(cents)) AS whole_cents, SUM(NANVL(RINT((cents - RINT(cents)) * 1e6), 0)) AS millionths
+        FROM completed_sales
+        GROUP BY GROUPING SETS ((customer_id), (product_id), (month))
+    " USING '${processed_location}/subtotals' || generation;
+    EXECUTE IMMEDIATE 'CREATE OR REPLACE TEMPORARY VIEW sales_subtotals USING parquet OPTIONS (path ?)'
+        USING '${processed_location}/subtotals' || generation;
 
-CREATE OR REPLACE TEMPORARY VIEW new_monthly_trend AS
-SELECT DATE_FORMAT(month, 'yyyy-MM') AS month, orders AS total_orders,
-       ROUND(whole_cents + millionths / 1e6) / 100 AS total_revenue
-FROM sales_subtotals
-WHERE grain = 'month';
+    CREATE OR REPLACE TEMPORARY VIEW new_revenue_by_region AS
+    SELECT region, total_orders, ROUND(cents) / 100 AS total_revenue,
+           ROUND(TRY_DIVIDE(cents, valued)) / 100 AS avg_order_value
+    FROM (
+        SELECT region, SUM(orders * listings) AS total_orders, SUM(valued * listings) AS valued,
+               SUM(whole_cents * listings) + SUM(millionths * listings) / 1e6 AS cents
+        FROM sales_subtotals
+        JOIN (SELECT customer_id, region, COUNT(*) AS listings FROM sales.customers GROUP BY ALL) USING (customer_id)
+        GROUP BY region
+    );
 
--- Each mart is written to a new folder, and its name moves there once the write is complete.
-DECLARE OR REPLACE VARIABLE generation STRING DEFAULT 'g' || UNIX_MILLIS(CURRENT_TIMESTAMP()) || '-0';
-
-DECLARE OR REPLACE VARIABLE mart_folder STRING DEFAULT '${processed_location}/revenue_by_region/' || generation;
-EXECUTE IMMEDIATE 'INSERT OVERWRITE DIRECTORY ? USING parquet OPTIONS (compression "snappy")
-    SELECT * FROM new_revenue_by_region ORDER BY total_revenue DESC' USING mart_folder;
-EXECUTE IMMEDIATE 'CREATE TABLE IF NOT EXISTS sales_processed.revenue_by_region USING parquet LOCATION ?'
-    USING mart_folder;
-EXECUTE IMMEDIATE 'ALTER TABLE sales_processed.revenue_by_region SET LOCATION ?' USING mart_folder;
-
-SET VARIABLE mart_folder = '${processed_location}/revenue_by_product/' || generation;
-EXECUTE IMMEDIATE 'INSERT OVERWRITE DIRECTORY ? USING parquet OPTIONS (compression "snappy")
-    SELECT * FROM new_revenue_by_product ORDER BY total_revenue DESC' USING mart_folder;
-EXECUTE IMMEDIATE 'CREATE TABLE IF NOT EXISTS sales_processed.revenue_by_product USING parquet LOCATION ?'
-    USING mart_folder;
-EXECUTE IMMEDIATE 'ALTER TABLE sales_processed.revenue_by_product SET LOCATION ?' USING mart_folder;
+    CREATE OR REPLACE TEMPORARY VIEW new_revenue_by_product AS
+    SELECT product_id, product_name, category, SUM(units * listings) AS units_sold,
+           ROUND(SUM(whole_cents * listings) + SUM(millionths * listings) / 1e6) / 100 AS total_revenue
+    FROM sales_subtotals
+    JOIN (SELECT product_id, product_name, category, COUNT(*) AS listings FROM sales.products GROUP BY ALL)
+        USING (product_id)
+    GROUP BY ALL;
 
-SET VARIABLE mart_folder = '${processed_location}/monthly_trend/' || generation;
-EXECUTE IMMEDIATE 'INSERT OVERWRITE DIRECTORY ? USING parquet OPTIONS (compression "snappy")
-    SELECT * FROM new_monthly_trend ORDER BY month' USING mart_folder;
-EXECUTE IMMEDIATE 'CREATE TABLE IF NOT EXISTS sales_processed.monthly_trend USING parquet LOCATION ?'
-    USING mart_folder;
-EXECUTE IMMEDIATE 'ALTER TABLE sales_processed.monthly_trend SET LOCATION ?' USING mart_folder;
+    CREATE OR REPLACE TEMPORARY VIEW new_monthly_trend AS
+    SELECT DATE_FORMAT(month, 'yyyy-MM') AS month, orders AS total_orders,
+           ROUND(whole_cents + millionths / 1e6) / 100 AS total_revenue
+    FROM sales_subtotals
+    WHERE is_month;
 
-DROP VIEW sales_subtotals;
+    -- Each mart is written to a new folder. Once that is complete, its name is made anew over it,
+    -- so nothing survives of an older table's columns or partitions.
+    FOR mart AS VALUES
+        ('revenue_by_region', 'total_revenue DESC'),
+        ('revenue_by_product', 'total_revenue DESC'),
+        ('monthly_trend', 'month')
+        AS marts(label, ordering)
+    DO BEGIN
+        DECLARE mart_name STRING DEFAULT 'sales_processed.' || mart.label;
+        DECLARE mart_folder STRING DEFAULT '${processed_location}/' || mart.label || generation;
+        EXECUTE IMMEDIATE FORMAT_STRING("
+            INSERT OVERWRITE DIRECTORY ? USING parquet OPTIONS (compression 'snappy') SELECT * FROM new_%s ORDER BY %s
+        ", mart.label, mart.ordering) USING mart_folder;
+        EXECUTE IMMEDIATE 'CREATE TABLE IF NOT EXISTS IDENTIFIER(?) (unused INT) USING parquet LOCATION ?'
+            USING mart_name, nowhere;
+        EXECUTE IMMEDIATE 'ALTER TABLE IDENTIFIER(?) SET LOCATION ?' USING mart_name, nowhere;
+        DROP TABLE IDENTIFIER(mart_name);
+        EXECUTE IMMEDIATE 'CREATE TABLE IDENTIFIER(?) USING parquet LOCATION ?' USING mart_name, mart_folder;
+    END; END FOR;
+END

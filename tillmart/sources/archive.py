@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tillmart.concurrency import map_concurrently
 from tillmart.operators.skew import shuffle_partitions, with_known_size
 from tillmart.schemas import FILE_LINES, RAW_TABLES
-from tillmart.sources.delimited import header_line, is_blank, parse_line
+from tillmart.sources.delimited import header_line, is_blank, parse_lines
 from tillmart.sources.tables import ShopTables
 from tillmart.storage.files import join_path, qualified
 from tillmart.storage.scratch import materialize
@@ -64,24 +64,22 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def read_archive(lines: DataFrame, schema: StructType) -> DataFrame:
     """The typed rows of the archived files, with their file's `landed_at`, without restoring them."""
-    parsed = F.inline(F.array(parse_line("line_text", schema)))
-    return data_lines(lines).select(parsed, "landed_at")
+    parsed = parse_lines(data_lines(lines).withColumnRenamed("line_text", "line"), schema)
+    return parsed.select(*schema.names, "landed_at")
 
 
 def restore_files(lines: DataFrame, folder: str, schema: StructType, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Add the archived files to `folder`, each in a subfolder `delivery=<piece>-<file name>`.
 
-    One task writes one file, so a very long file is cut into pieces. Readers skip the first
-    non-blank line of every file. A header is therefore put before each later piece, and before a
-    file whose first line is blank, so that they skip no data.
+    One task writes one file, so a very long file is cut into pieces. Readers skip the first line of
+    every file, so a header is put before each later piece.
     """
     pieces = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
-    first_filled = F.min(F.when(~is_blank(F.col("line_text")), F.col("line_no")))
     added_headers = (
         pieces.groupBy("file_name", "piece")
-        .agg(F.min("line_no").alias("start"), first_filled.alias("first_filled"))
+        .agg(F.min("line_no").alias("start"))
         .withColumn("file_start", F.min("start").over(Window.partitionBy("file_name")))
-        .where(F.col("first_filled") != F.col("file_start"))
+        .where(F.col("start") != F.col("file_start"))
         .select("file_name", "piece", F.lit(header_line(schema)).alias("line_text"))
     )
     (
@@ -112,8 +110,9 @@ def _unescaped(text: Column) -> Column:
 
 
 def delivered_name() -> Column:
-    """The name under which a row's file was delivered, whether it was restored or landed as is."""
-    folder = F.regexp_extract("_metadata.file_path", r"/delivery=-?\d+-([^/]*)/[^/]+$", 1)
-    is_restored = F.col("_metadata.file_path").contains("/delivery=")
+    """The `file_name` under which the file at a row's `file_path` was delivered, whether it was restored or not."""
+    path = F.col("file_path")
     # A restored name is escaped twice, as a partition value and as part of a URL.
-    return F.when(is_restored, _unescaped(_unescaped(folder))).otherwise(_unescaped(F.col("_metadata.file_name")))
+    restored = _unescaped(F.regexp_extract(path, r"/delivery=-?\d+-([^/]*)/[^/]+$", 1))
+    name = F.when(path.contains("/delivery="), restored).otherwise(F.substring_index(path, "/", -1))
+    return _unescaped(name).alias("file_name")

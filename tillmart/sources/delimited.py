@@ -1,13 +1,19 @@
-"""The shop's CSV dialect, for folders, catalog tables, streams and single lines alike.
+"""The shop's CSV dialect, for folders, catalog tables, streams and archived lines alike.
 
-Every file starts with a header line, which is skipped unread, and blank lines are skipped too.
+The first line of every file is skipped, whatever it holds, and so are lines of nothing but spaces.
 Lines are split at every comma. Missing fields, empty fields and \\N are null, extra fields are
-dropped, and a number or date that does not parse is null while the rest of its row stays.
+dropped, and a number or date that is not spelled as one is null while the rest of its row stays.
+
+All readers take lines as text and type them with the same expressions. Spark's CSV parser would
+accept `5d` as a price, and fail at a line with very many fields.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillmart.schemas import RAW_NAMESPACE, RAW_TABLES
 from tillmart.storage import catalog
@@ -16,45 +22,108 @@ from tillmart.storage.files import join_path
 NULL_MARKER = "\\N"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_LINE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "quote": "",
-    "nullValue": NULL_MARKER,
-    "dateFormat": "yyyy-MM-dd",
-    "enableDateTimeParsingFallback": "false",
-    # Spark fails the job at a line with more fields than this, even in permissive mode.
-    "maxColumns": "250000",
+_SPELLINGS = {
+    "int": r"[+-]?\d+",
+    "double": r" *[+-]?(\d++\.?\d*|\.\d+) *",
+    "date": r"\d{4}-\d\d-\d\d",
 }
-_FOLDER_OPTIONS = _LINE_OPTIONS | {"header": "true", "recursiveFileLookup": "true"}
-_QUOTING = {"quote": '"', "escape": '"'}
 
+_LINE = StructType().add("line", "string")
+_TEXT_OPTIONS = {"recursiveFileLookup": "true"}
+# No line holds a carriage return, so with these the CSV source only skips headers and splits nothing.
+_CSV_OPTIONS = _TEXT_OPTIONS | {"header": "true", "sep": "\r\r", "quote": "\r"}
+
+# Only the CSV source knows where a file starts, but it passes over lines of spaces and control
+# characters, also when it looks for the header. A second scan, which parses nothing and sends on one
+# row per split, gives back what that loses: such lines, and the line taken in place of a blank header.
+_DATA_LINES = r"""
+SELECT _metadata.file_path, line FROM {csv}
+UNION ALL
+SELECT file_path, line FROM (
+    SELECT file_path, file_block_start, MIN(position) AS first_position,
+           COLLECT_LIST((position, line)) FILTER (WHERE NOT is_visible AND TRIM(line) <> '') AS passed_over,
+           MIN((position, line)) FILTER (WHERE is_visible AND file_block_start = 0) AS taken_as_header
+    FROM (
+        SELECT _metadata.file_path, _metadata.file_block_start, MONOTONICALLY_INCREASING_ID() AS position,
+               line, line RLIKE r'[^\x00-\x20]' AS is_visible
+        FROM {text}
+    )
+    GROUP BY file_path, file_block_start
+) LATERAL VIEW INLINE(ARRAY_APPEND(passed_over, taken_as_header)) AS position, line
+WHERE line IS NOT NULL AND (file_block_start > 0 OR position > first_position)
+"""
+
+_QUOTED_FIELDS = r"""TRANSFORM(
+    REGEXP_EXTRACT_ALL(line || ',', '("(?:[^"]++|"")*+"(?=,)|[^,]*),'),
+    field -> IF(field LIKE '"%"', REPLACE(SUBSTR(field, 2, LENGTH(field) - 2), '""', '"'), field)
+)"""
 
-def read_folder(spark: SparkSession, folder: str, schema: StructType, quoted: bool = False) -> DataFrame:
-    """Read every file under `folder`.
+
+def _fields(schema: StructType, quoted: bool = False) -> str:
+    """SQL that splits `line`. As a generator it runs once per line, whatever filters come later."""
+    split = _QUOTED_FIELDS if quoted else f"SPLIT(line, ',', {len(schema) + 1})"
+    return f"EXPLODE(ARRAY({split})) AS fields"
+
+
+def _typed(position: int, field: StructField) -> str:
+    text, kind = f"GET(fields, {position})", field.dataType.simpleString()
+    if kind == "string":
+        return f"IF({text} IN ('', r'{NULL_MARKER}'), NULL, {text}) AS {field.name}"
+    return rf"IF({text} RLIKE r'^{_SPELLINGS[kind]}\z', TRY_CAST({text} AS {kind}), NULL) AS {field.name}"
+
+
+def _columns(schema: StructType) -> list[str]:
+    return [_typed(position, field) for position, field in enumerate(schema)]
+
+
+def parse_lines(lines: DataFrame, schema: StructType, quoted: bool = False) -> DataFrame:
+    """Add the typed columns of each `line`, and its `fields` as written, of which an extra one holds any rest.
 
     Quotes are ordinary characters unless `quoted` is set. Then a field may be enclosed in double
     quotes, inside which a comma is data and two quotes mean one.
     """
-    options = _FOLDER_OPTIONS | _QUOTING if quoted else _FOLDER_OPTIONS
-    return spark.read.schema(schema).options(**options).csv(folder)
+    return lines.selectExpr("*", _fields(schema, quoted)).selectExpr("*", *_columns(schema))
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
-    """Read the files under `folder` as a stream, each once, however old it is when it lands."""
-    reader = spark.readStream.schema(schema).options(**_FOLDER_OPTIONS)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").csv(folder)
+def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType, quoted: bool = False) -> DataFrame:
+    """The rows of the given files, or of all files under the given folders, each after its `file_path`."""
+    sources = {
+        source: spark.read.load(list(paths), source, _LINE, **options).select("line", "_metadata")
+        for source, options in (("csv", _CSV_OPTIONS), ("text", _TEXT_OPTIONS))
+    }
+    return parse_lines(spark.sql(_DATA_LINES, **sources), schema, quoted).select("file_path", *schema.names)
 
 
-def declare_raw_table(spark: SparkSession, table: str, raw_location: str, namespace: str = RAW_NAMESPACE) -> str:
-    """Declare `<namespace>.<table>` over the CSV folder `<raw_location>/<table>` and return that name."""
-    name = f"{namespace}.{table}"
-    catalog.register(spark, name, join_path(raw_location, table), RAW_TABLES[table], "csv", _FOLDER_OPTIONS)
-    return name
+def read_folder(spark: SparkSession, folder: str, schema: StructType, quoted: bool = False) -> DataFrame:
+    """The rows of every file under `folder`."""
+    return read_files(spark, [folder], schema, quoted).drop("file_path")
+
+
+def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A stream of the files under `folder`, each once, however old it is when it lands. See `read_landed`."""
+    reader = spark.readStream.format("binaryFile").options(**_TEXT_OPTIONS, maxFileAge="36500d")
+    layout = "path string, modificationTime timestamp, length long, content binary"
+    return reader.option("maxFilesPerTrigger", files_per_batch).schema(layout).load(folder).select("path")
+
 
+def read_landed(batch: DataFrame, schema: StructType) -> DataFrame:
+    """Like `read_files`, for the files in one batch of `watch_folder`."""
+    literal_paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", row.path) for row in batch.collect()]
+    return read_files(batch.sparkSession, literal_paths, schema)
 
-def parse_line(line: Column | str, schema: StructType) -> Column:
-    """One line as a struct of typed fields, parsed as the folder readers would."""
-    return F.from_csv(line, schema.simpleString(), _LINE_OPTIONS)
+
+def declare_raw_table(spark: SparkSession, table: str, raw_location: str, namespace: str = RAW_NAMESPACE) -> str:
+    """Declare `<namespace>.<table>` over the CSV folder `<raw_location>/<table>` and return that name.
+
+    It is a typed view of two external tables of lines, `<table>_csv` and `<table>_text`.
+    """
+    name, schema = f"{namespace}.{table}", RAW_TABLES[table]
+    for source, options in (("csv", _CSV_OPTIONS), ("text", _TEXT_OPTIONS)):
+        catalog.register(spark, f"{name}_{source}", join_path(raw_location, table), _LINE, source, options)
+    lines = _DATA_LINES.format(csv=f"{name}_csv", text=f"{name}_text")
+    fields = f"SELECT {_fields(schema)} FROM ({lines})"
+    catalog.register_view(spark, name, f"SELECT {', '.join(_columns(schema))} FROM ({fields})")
+    return name
 
 
 def header_line(schema: StructType) -> str:

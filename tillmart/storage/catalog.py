@@ -1,6 +1,7 @@
 """Names in the Spark catalog that point at stored files. No rows are copied or removed."""
 
 from collections.abc import Mapping, Sequence
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -47,9 +48,10 @@ def unregister(spark: SparkSession, name: str) -> None:
     """Drop a name and keep its files. A managed table is refused, as its files would go too."""
     if not spark.catalog.tableExists(name):
         return
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+    kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(spark.catalog.getTable(name).tableType)
+    if kind is None:
         raise ValueError(f"{name} is not an external table, so it is left as it is")
-    spark.sql(f"DROP TABLE {_identifier(name)}")
+    spark.sql(f"DROP {kind} {_identifier(name)}")
 
 
 def register(
@@ -60,7 +62,6 @@ def register(
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
     partition_by: Sequence[str] = (),
-    bucket_by: tuple[int, str] | None = None,
 ) -> None:
     """Make `namespace.table` an external table over `location`, replacing an earlier registration.
 
@@ -76,8 +77,6 @@ def register(
         layout += f" OPTIONS ({_pairs(options)})"
     if partition_by:
         layout += f" PARTITIONED BY ({', '.join(map(_identifier, partition_by))})"
-    if bucket_by:
-        layout += f" CLUSTERED BY ({_identifier(bucket_by[1])}) INTO {bucket_by[0]} BUCKETS"
     definition = f"{layout} {place} TBLPROPERTIES ({_pairs({_LAYOUT_PROPERTY: layout})})"
 
     create_namespace(spark, name.rpartition(".")[0])
@@ -95,6 +94,14 @@ def register(
         spark.sql(f"CREATE TABLE {table} {definition}")
 
 
+def register_view(spark: SparkSession, name: str, query: str) -> None:
+    """Make `namespace.table` a view, replacing an earlier registration unless that is the same view."""
+    layout = {_LAYOUT_PROPERTY: sha256(query.encode()).hexdigest()}
+    if not (spark.catalog.tableExists(name) and table_properties(spark, name).items() >= layout.items()):
+        unregister(spark, name)
+        spark.sql(f"CREATE VIEW {_identifier(name)} TBLPROPERTIES ({_pairs(layout)}) AS {query}")
+
+
 def register_snapshot(spark: SparkSession, name: str, iceberg_table: str, properties: Mapping[str, str]) -> None:
     """Make `namespace.table` a view of an Iceberg table's current snapshot, which later commits leave alone."""
     source = _identifier(iceberg_table)

@@ -1,37 +1,28 @@
 """Loading order CSV files into a typed table as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillmart.schemas import FILE_LINES, ORDERS
 from tillmart.sources.archive import delivered_name
-from tillmart.sources.delimited import watch_folder
-from tillmart.storage.files import join_path
+from tillmart.sources.delimited import read_landed
+from tillmart.storage.generations import Generations
+from tillmart.streaming.base import LiveTable
 
 
-class OrderFileLoader:
-    """Appends the rows of each new file to a Parquet table, with the file's name.
+class OrderFileLoader(LiveTable):
+    """Appends the rows of each file that `watch_folder` brings to a Parquet table, with the file's name.
 
-    The checkpoint records the files that were read and the sink records those it has committed, so
-    each line is loaded exactly once wherever the stream is stopped.
+    The checkpoint records the files of each batch, and a batch that is written again takes the place
+    of its earlier attempt, so each line is loaded exactly once wherever the stream is stopped.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self._table = join_path(location, "orders")
-        self._checkpoint = join_path(location, "checkpoint")
-
-    def start(self, folder: str, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume watching `folder`. Without a `trigger`, load what has landed and stop."""
-        return (
-            watch_folder(self.spark, folder, ORDERS)
-            .select(delivered_name().alias("file_name"), *ORDERS.names)
-            .writeStream.option("checkpointLocation", self._checkpoint)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start(self._table, format="parquet")
-        )
+        super().__init__(spark, location)
+        self._batches = Generations(spark, self._folder("orders"), StructType([FILE_LINES["file_name"], *ORDERS]))
 
     def read(self) -> DataFrame:
-        """The rows of all committed batches."""
-        return self.spark.read.schema(StructType([FILE_LINES["file_name"], *ORDERS])).parquet(self._table)
+        return self._batches.all()
+
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        self._batches.write(read_landed(batch, ORDERS).select(delivered_name(), *ORDERS.names), number)

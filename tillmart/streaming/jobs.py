@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.dates import utc_date
 from tillmart.schemas import ORDERS
 from tillmart.sources.archive import restore_files
+from tillmart.sources.delimited import watch_folder
 from tillmart.sources.replay import daily_batches
 from tillmart.sources.tables import ShopTables, watch_table
 from tillmart.storage.scratch import scratch_folder
@@ -39,7 +40,7 @@ def stream_ingest_orders(spark: SparkSession, data_dir: str, batches: int = BATC
     inbox, loader = scratch_folder(spark), OrderFileLoader(spark, scratch_folder(spark))
     for lines in daily_batches(ShopTables(spark, data_dir).file_lines("orders"), utc_date("landed_at"), batches):
         restore_files(lines, inbox, ORDERS)
-        loader.start(inbox).awaitTermination()
+        loader.start(watch_folder(spark, inbox)).awaitTermination()
     return loader.read()
 
 
