@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import connect, files_under, frame_of
+from tests.support import connect, customer, files_under, frame_of, order, rows_of, write_shop
 from tillmart.adhoc.answers import answer, answer_requests
 from tillmart.adhoc.guard import NotReadOnly, ReadOnlySql
 from tillmart.adhoc.guide import as_text
@@ -75,10 +75,11 @@ def sql(spark, guide):
 
 def published_in_duckdb(data_dir):
     shop = connect(data_dir)
+    marts = {"revenue_by_region": REVENUE_BY_REGION, "revenue_by_product": REVENUE_BY_PRODUCT}
     views = {f"sales_raw.{name}": f"FROM main.raw_{name}" for name in ("orders", "customers", "products")} | {
-        "sales_processed.revenue_by_region": REVENUE_BY_REGION,
-        "sales_processed.revenue_by_product": REVENUE_BY_PRODUCT,
-        "sales_processed.monthly_trend": MONTHLY_TREND,
+        f"{namespace}.{name}": query
+        for namespace in ("sales_processed", "sales_published")
+        for name, query in (marts | {"monthly_trend": MONTHLY_TREND}).items()
     }
     for name, query in views.items():
         shop.execute(f"CREATE SCHEMA IF NOT EXISTS {name.partition('.')[0]}")
@@ -143,8 +144,11 @@ def test_the_guide_agrees_with_the_tables_and_quotes_no_personal_data(guide, awk
         if column.data_type != "string" or column.column_name == "month":
             assert (column.lowest, column.highest) == (str(min(filled)), str(max(filled)))
         if column.column_name in ("status", "region", "product_name", "category"):
-            common = [value for value in sorted(set(filled)) if filled.count(value) >= max(10, len(values) / 100)]
-            assert json.loads(column.common_values or "[]") == sorted(common, key=filled.count, reverse=True)
+            listed = json.loads(column.common_values)
+            assert set(listed) <= set(filled) and len(listed) + column.unlisted_values == len(set(filled))
+            if column.table_name.startswith("sales_raw"):
+                common = [value for value in sorted(set(filled)) if filled.count(value) >= len(values) / 100]
+                assert listed == sorted(common, key=filled.count, reverse=True)
     text = as_text(guide)
     assert 'mostly ["completed"' in text and "@" not in text and "Ada" not in text
 
@@ -154,7 +158,20 @@ def test_the_stored_requests_get_the_answers_of_duckdb(spark, sample_dir):
     texts = dict(shop.sql("FROM sql_requests").fetchall())
     replies = adhoc_sql_requests(spark, sample_dir).collect()
     assert sorted(reply.request_id for reply in replies) == sorted(texts)
-    assert {reply.outcome for reply in replies} == {"ok", "error"}
+    answerable = {reply.request_id - min(texts) for reply in replies if reply.outcome == "ok"}
+    assert answerable == {1, 2, 3, 4, 5, 10, 14, 16, 20, 23, 24, 25, 27} and len(replies) == 28
     for reply in replies:
         if reply.outcome == "ok":
             assert_describes(reply, shop.sql(texts[reply.request_id]).to_arrow_table())
+
+
+def test_the_values_of_a_mart_weigh_as_much_as_their_orders(spark, tmp_path):
+    # The address is made up, and stands where a comma in a name would shift it.
+    sales = {"North": 30, "South": 50, "sam@shop.example": 40, "Nort": 1}
+    orders = [order(customer=region) for region, count in sales.items() for _ in range(count)]
+    shop = write_shop(tmp_path, raw_orders=orders, raw_customers=[customer(region, region) for region in sales])
+    regions = assistant_table_guide(spark, shop).where("column_name = 'region'")
+    assert rows_of(regions.select("table_name", "common_values", "unlisted_values")) == [
+        ("sales_published.revenue_by_region", '["South","North"]', 2),
+        ("sales_raw.customers", '["Nort","North","South"]', 1),
+    ]

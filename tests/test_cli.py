@@ -30,7 +30,7 @@ def test_a_daily_run_can_be_described_and_queried(run, tmp_path, capsys):
 
     assert run("describe", *locations) == 0
     description = capsys.readouterr().out
-    assert "sales_processed.monthly_trend (1 rows)" in description and "@" not in description
+    assert "sales_published.monthly_trend (1 rows)" in description and "@" not in description
 
     assert run("sql", "SELECT month, total_revenue FROM sales_published.monthly_trend", *locations) == 0
     assert json.loads(json.loads(capsys.readouterr().out)["rows_json"]) == [{"month": "2024-01", "total_revenue": 10.0}]

@@ -3,16 +3,20 @@
 from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import fail_once_after, files_under, rows_of, write_csv
+from tillmart.adhoc.assistant import connect, read_marts
 from tillmart.plans import daily
 from tillmart.plans.daily import DailyRun, RunFailed
-from tillmart.plans.marts import MARTS, MONTH_MART, stacked
+from tillmart.plans.marts import MARTS, MONTH_MART, REGION_MART, stacked
 from tillmart.plans.publish import attach, published_name, summarize_published
 from tillmart.plans.refresh import refresh, refresh_with_script
+from tillmart.plans.upgrade import upgrade_marts
 from tillmart.storage import catalog
+from tillmart.storage.tables import replace_processed
 
 
 @pytest.fixture
@@ -41,7 +45,11 @@ def stamps_and_revenues(summary):
 
 
 def test_a_run_stopped_after_any_mart_publishes_nothing_until_it_is_retried(spark, run):
+    def seen_by_assistant():
+        return rows_of(stacked(read_marts(connect(spark, processed_location=run.processed_location))))
+
     run.execute(spark)
+    published = seen_by_assistant()
     deliver_another_order(run)
     delivered = files_under(run.raw_location)
     next_run = replace(run, logical_date=date(2024, 1, 2), retries=0)
@@ -54,7 +62,9 @@ def test_a_run_stopped_after_any_mart_publishes_nothing_until_it_is_retried(spar
         with pytest.raises(RunFailed, match="20240102 failed in its refresh step"):
             next_run.execute(spark, on_replaced=stop)
         assert stamps_and_revenues(summarize_published(spark)) == [("20240101", 10.0)] * 3
+        assert seen_by_assistant() == published
     assert stamps_and_revenues(next_run.execute(spark)) == [("20240102", 17.0)] * 3
+    assert (len(published), len(seen_by_assistant())) == (3, 4)
     assert files_under(run.raw_location) == delivered
 
 
@@ -102,6 +112,29 @@ def test_the_script_and_the_program_can_take_turns(spark, run):
     assert len(by_script) == 4 and by_script == rows_of(stacked(refresh(spark, *locations)))
 
 
+def test_the_script_replaces_marts_of_any_layout_and_deletes_no_managed_files(spark, run):
+    locations = run.raw_location, run.processed_location
+    expected = rows_of(stacked(refresh(spark, *locations)))
+    older = spark.sql("SELECT 'made up' AS total_revenue, '1999-01' AS month, 1999 AS year")
+    for name in ("sales.orders", *(mart.table for mart in MARTS)):
+        catalog.unregister(spark, name)
+    for name in ("sales.orders", REGION_MART.table):
+        older.write.saveAsTable(name)
+    replace_processed(older, MONTH_MART.name, run.processed_location, partition_by=["year"])
+    warehouse = urlparse(spark.conf.get("spark.sql.warehouse.dir")).path
+    managed = files_under(warehouse)
+
+    changes = upgrade_marts(spark, *locations).where(f"table_name = '{MONTH_MART.name}'").drop("table_name")
+    assert rows_of(changes) == [
+        ("month", "string", "string", "kept", 1, 1, 1),
+        ("total_orders", None, "bigint", "added", 2, 1, 1),
+        ("total_revenue", "string", "double", "retyped", 3, 1, 1),
+        ("year", "int", None, "dropped", None, None, None),
+    ]
+    assert rows_of(stacked({mart: spark.table(mart.table) for mart in MARTS})) == expected
+    assert managed and files_under(warehouse) == managed
+
+
 def test_the_script_stops_at_its_first_failing_statement(spark, run, tmp_path):
     refresh(spark, run.raw_location, run.processed_location)
     deliver_another_order(run)

@@ -1,6 +1,6 @@
 """What the ad-hoc SQL jobs must return, as DuckDB SQL over the input tables."""
 
-from tillmart.plans.expected_sql import REVENUE_BY_REGION
+from tillmart.plans.expected_sql import MARTS_FROM_EARLY_FILES, MARTS_FROM_FILES, REVENUE_BY_REGION
 from tillmart.sql_fragments import JOIN_REGION, SALES
 
 LARGE_ORDERS = f"""
@@ -8,3 +8,8 @@ SELECT order_id, customer_id, region, quantity * unit_price AS order_value, avg_
 FROM {SALES} {JOIN_REGION} JOIN ({REVENUE_BY_REGION}) USING (region)
 WHERE order_value > 10 * avg_order_value
 """
+
+MARTS_SEEN_AT_EACH_STAGE = f"""
+SELECT unnest(['first_run', 'stopped']) AS stage, * FROM ({MARTS_FROM_EARLY_FILES})
+UNION ALL SELECT 'retried', * FROM ({MARTS_FROM_FILES})
+"""

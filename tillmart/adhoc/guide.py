@@ -7,17 +7,22 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.operators.columns import count_values, per_column
-from tillmart.operators.ranking import top_per_group
-from tillmart.plans.marts import MONTH_MART, PRODUCT_MART, REGION_MART
+from tillmart.operators.skew import lookup_join
+from tillmart.plans.marts import MARTS, MONTH_MART, PRODUCT_MART, REGION_MART
+from tillmart.plans.publish import published_name
 from tillmart.schemas import ANALYST_RAW_NAMESPACE
+from tillmart.storage.scratch import materialize
+
+# The marts of the last successful run, which a run under way or stopped halfway leaves alone.
+MART_NAMES = {mart: published_name(mart) for mart in MARTS}
 
 _TABLES = {
     f"{ANALYST_RAW_NAMESPACE}.orders": "orders of every status, as delivered",
     f"{ANALYST_RAW_NAMESPACE}.customers": "accounts, as delivered",
     f"{ANALYST_RAW_NAMESPACE}.products": "the catalogue, as delivered",
-    REGION_MART.table: "completed orders of known customers, summed per region",
-    PRODUCT_MART.table: "completed orders of known products, summed per product",
-    MONTH_MART.table: "all completed orders, summed per month",
+    MART_NAMES[REGION_MART]: "completed orders of known customers, summed per region",
+    MART_NAMES[PRODUCT_MART]: "completed orders of known products, summed per product",
+    MART_NAMES[MONTH_MART]: "all completed orders, summed per month",
 }
 _COLUMNS = {
     "order_id": "meant to identify an order, but may repeat",
@@ -44,10 +49,10 @@ _ADVICE = (
     "and trends; use the delivered ones for single orders, customers and statuses."
 )
 _CODED_COLUMNS = ("status", "region", "product_name", "category")
-_LISTED_VALUES = 20
-_LEAST_SHARE = 0.01
-# A comma in a name shifts that person's address into the region, so rare values are never quoted.
-_LEAST_ROWS = 10
+# A mart has one row per value, which weighs as much as the sales behind it.
+_WEIGHTS = {MART_NAMES[REGION_MART]: "total_orders", MART_NAMES[PRODUCT_MART]: "units_sold"}
+# A comma in a quoted name shifts that person's address, or the rest of their name, into the region.
+_SHIFTED = '[@"]'
 
 
 def _measures(table: DataFrame, column: str) -> dict[str, Column]:
@@ -61,28 +66,28 @@ def _measures(table: DataFrame, column: str) -> dict[str, Column]:
     }
 
 
-def table_guide(spark: SparkSession) -> DataFrame:
+def table_guide(spark: SparkSession, least_share: float = 0.01) -> DataFrame:
     """One row per column of the six published tables, with its meaning, nulls and range.
 
-    For a coded column, `common_values` is a JSON array of its most frequent values: at most twenty,
-    each on at least ten rows and 1% of all. It is null if there are none.
+    For a coded column, `common_values` is a JSON array of the values that make up at least the positive
+    `least_share` of it, the most frequent first, or null if there are none. Values that look like personal
+    data are never quoted. `unlisted_values` counts those left out, so that a list is not taken for complete.
     """
     tables = {name: spark.table(name) for name in _TABLES}
     described = [per_column(name, table, partial(_measures, table)) for name, table in tables.items()]
     counted = [
-        count_values(name, table, [column for column in table.columns if column in _CODED_COLUMNS])
+        count_values(name, table, [column for column in table.columns if column in _CODED_COLUMNS], _WEIGHTS.get(name))
         for name, table in tables.items()
     ]
-    column = ["table_name", "column_name"]
-    values = reduce(DataFrame.unionByName, counted).dropna().where(F.col("row_count") >= _LEAST_ROWS)
-    leaders = (
-        top_per_group(values, column, [F.desc("row_count"), "column_value"], _LISTED_VALUES)
-        .groupBy(*column)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "column_value", "row_count"))).alias("leaders"))
+    column, values = ["table_name", "column_name"], materialize(reduce(DataFrame.unionByName, counted))
+    totals = materialize(values.groupBy(*column).agg(F.sum("row_count").alias("total")))
+    is_listed = (F.try_divide("row_count", "total") >= least_share) & ~F.col("column_value").rlike(_SHIFTED)
+    listed = F.sort_array(F.collect_list(F.when(is_listed, F.struct(-F.col("row_count"), "column_value"))))
+    lists = lookup_join(values, totals, column).groupBy(*column).agg(
+        F.nullif(F.to_json(listed["column_value"]), F.lit("[]")).alias("common_values"),
+        (F.count("column_value") - F.size(listed)).alias("unlisted_values"),
     )
-    common = F.filter("leaders", lambda value: value["row_count"] >= _LEAST_SHARE * F.col("row_count"))
-    guide = reduce(DataFrame.unionByName, described).join(leaders, column, "left")
-    return guide.withColumn("common_values", F.nullif(F.to_json(common["column_value"]), F.lit("[]"))).drop("leaders")
+    return reduce(DataFrame.unionByName, described).join(lists, column, "left")
 
 
 def _column_line(column: Row) -> str:
@@ -90,6 +95,7 @@ def _column_line(column: Row) -> str:
         column.meaning,
         column.lowest and f"from {column.lowest} to {column.highest}",
         column.common_values and f"mostly {column.common_values}",
+        column.unlisted_values and f"{column.unlisted_values} values not listed",
         column.null_count and f"{column.null_count} null",
     ]
     return f"  {column.column_name} {column.data_type}: {'; '.join(filter(None, facts))}"

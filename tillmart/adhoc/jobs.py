@@ -1,14 +1,21 @@
 """Ad-hoc SQL jobs. Each first makes the tables of a data folder queryable by name."""
 
+from datetime import date, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmart.adhoc.answers import answer_requests
+from tillmart.adhoc.assistant import connect, read_marts
 from tillmart.adhoc.guard import ReadOnlySql
 from tillmart.adhoc.guide import table_guide
-from tillmart.plans.publish import publish_raw_tables
+from tillmart.plans.drill import FIRST_RUN_AT, restart_drill
+from tillmart.plans.marts import stacked
+from tillmart.plans.publish import publish_marts, publish_raw_tables
 from tillmart.plans.refresh import replace_marts
 from tillmart.sources.tables import ShopTables
-from tillmart.storage.scratch import scratch_folder
+from tillmart.storage.scratch import materialize, scratch_folder
 
 UNUSUALLY_LARGE_ORDERS = """
 SELECT sale.order_id, sale.customer_id, buyer.region,
@@ -42,7 +49,24 @@ def adhoc_sql_query(
     return ReadOnlySql(spark).query(statement)
 
 
-def assistant_table_guide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def assistant_table_guide(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, least_share: float = 0.01
+) -> DataFrame:
     """Describe every queryable column from the data, for an assistant that has to write the SQL."""
-    _publish(ShopTables(spark, data_dir), output_dir)
-    return table_guide(spark)
+    processed = output_dir or scratch_folder(spark)
+    _publish(ShopTables(spark, data_dir), processed)
+    publish_marts(spark, processed, run_stamp=f"{date.today():%Y%m%d}")
+    return table_guide(spark, least_share)
+
+
+def assistant_published_marts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run_at: datetime = FIRST_RUN_AT
+) -> DataFrame:
+    """The mart rows that a newly connected assistant reads after a daily run, a stopped one and its retry."""
+    processed = output_dir or scratch_folder(spark)
+
+    def seen_after(stage: str) -> DataFrame:
+        marts = stacked(read_marts(connect(spark, processed_location=processed)))
+        return materialize(marts.select(F.lit(stage).alias("stage"), "*"))
+
+    return reduce(DataFrame.union, map(seen_after, restart_drill(ShopTables(spark, data_dir), processed, first_run_at)))

@@ -11,15 +11,17 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.adhoc.answers import answer
-from tillmart.adhoc.guard import ReadOnlySql
+from tillmart.adhoc.assistant import connect
 from tillmart.adhoc.guide import as_text, table_guide
 from tillmart.ingest.load import load_folders
 from tillmart.plans.daily import DailyRun, RunFailed
 from tillmart.plans.publish import attach
 from tillmart.plans.refresh import refresh, refresh_with_script
+from tillmart.plans.upgrade import upgrade_marts
 from tillmart.registry import JOBS, Job
 from tillmart.schemas import CUSTOMERS, ORDER_UPDATES, ORDERS
 from tillmart.session import build_session
+from tillmart.sources.delimited import watch_folder
 from tillmart.sources.tables import watch_table
 from tillmart.storage.generations import parquet_writer
 from tillmart.storage.scratch import discarding_intermediates
@@ -31,7 +33,13 @@ from tillmart.streaming.settlement import SettlementWatch
 
 log = logging.getLogger(__name__)
 
-_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float}
+_READERS = {
+    date: date.fromisoformat,
+    date | None: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    int: int,
+    float: float,
+}
 _FEED_TABLES = {
     "monthly_trend": LiveMonthMart,
     "hourly_activity": HourlyActivity,
@@ -59,6 +67,11 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _upgrade(spark: SparkSession, options: argparse.Namespace) -> int:
+    _deliver(upgrade_marts(spark, options.raw, options.processed), options.save_to)
+    return 0
+
+
 def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
     run = DailyRun(
         logical_date=options.date,
@@ -78,8 +91,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
-    attach(spark, options.raw, options.processed)
-    sql = ReadOnlySql(spark)
+    sql = connect(spark, options.raw, options.processed)
     if options.project:
         sql.accept_paths_under(options.project)
     if options.save_to:
@@ -103,7 +115,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.table == "order_files":
-        table, source = OrderFileLoader(spark, options.location), options.source
+        table, source = OrderFileLoader(spark, options.location), watch_folder(spark, options.source)
     elif options.table == "revenue_by_region":
         table = LiveRegionMart(spark, options.location, spark.read.schema(CUSTOMERS).parquet(options.customers))
         source = watch_table(spark, options.source, ORDERS)
@@ -182,6 +194,11 @@ def build_parser() -> argparse.ArgumentParser:
     variant.add_argument("--sql-script", action="store_true", help="run the plain SQL version of the job")
     batch.set_defaults(command=_refresh)
 
+    upgrade = commands.add_parser("upgrade", help="replace marts of an older layout, and report the changed columns")
+    _add_locations(upgrade)
+    _add_destination(upgrade)
+    upgrade.set_defaults(command=_upgrade)
+
     daily = commands.add_parser("daily", help="refresh the marts and, if that succeeds, publish them")
     daily.add_argument("--date", type=date.fromisoformat, required=True, help="the logical date that labels the run")
     _add_locations(daily)

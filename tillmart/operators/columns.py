@@ -22,11 +22,12 @@ def per_column(name: str, table: DataFrame, measures: Callable[[str], Mapping[st
     return table.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
 
-def count_values(name: str, table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How many rows hold each value, null included, in the given text columns of a table."""
+def count_values(name: str, table: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """How many rows hold each value, null included, in the given text columns. A row counts `weight` times."""
     cells = [F.struct(F.lit(column).alias("column_name"), F.col(column).alias("column_value")) for column in columns]
+    times = (F.lit(1) if weight is None else F.greatest(weight, F.lit(0))).alias("times")
     return (
-        table.select(F.inline(F.array(*cells).cast("array<struct<column_name:string,column_value:string>>")))
+        table.select(F.inline(F.array(*cells).cast("array<struct<column_name:string,column_value:string>>")), times)
         .groupBy(F.lit(name).alias("table_name"), "column_name", "column_value")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("times").alias("row_count"))
     )

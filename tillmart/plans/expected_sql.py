@@ -48,13 +48,14 @@ def _summary(marts: str) -> str:
 
 
 MARTS_FROM_FILES = _marts_of_files("true")
+MARTS_FROM_EARLY_FILES = _marts_of_files("landed_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'")
 
 PUBLISHED_MART_SUMMARY = _summary(MARTS_FROM_FILES)
 
 SUMMARY_BEFORE_AND_AFTER_RETRY = f"""
 SELECT table_name, early.row_count AS rows_before, early.total_revenue AS revenue_before,
        late.row_count AS rows_after, late.total_revenue AS revenue_after
-FROM ({_summary(_marts_of_files("landed_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'"))}) AS early
+FROM ({_summary(MARTS_FROM_EARLY_FILES)}) AS early
 JOIN ({PUBLISHED_MART_SUMMARY}) AS late USING (table_name)
 """
 

@@ -1,26 +1,26 @@
 """Pipeline jobs over a data folder. They write under `output_dir`, by default a scratch folder."""
 
 import logging
-from dataclasses import replace
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.dates import utc_date
-from tillmart.plans.daily import DailyRun, RunFailed
+from tillmart.plans.daily import DailyRun
+from tillmart.plans.drill import FIRST_RUN_AT, restart_drill
 from tillmart.plans.facts import replace_order_facts
-from tillmart.plans.marts import MARTS, MONTH_MART, PRODUCT_MART, REGION_MART, Mart, stacked
+from tillmart.plans.marts import MARTS, MONTH_MART, PRODUCT_MART, REGION_MART, stacked
 from tillmart.plans.new_files import refresh_from_new_files
-from tillmart.plans.publish import list_columns, publish_raw_tables
+from tillmart.plans.publish import list_columns, publish_raw_tables, summarize_published
 from tillmart.plans.refresh import refresh, refresh_with_script, replace_marts
 from tillmart.schemas import ORDERS, RAW_TABLES
-from tillmart.sources.archive import landed_before, restore_files, restore_folders
+from tillmart.sources.archive import restore_files, restore_folders
 from tillmart.sources.replay import daily_batches
 from tillmart.sources.tables import ShopTables
 from tillmart.storage.files import join_path
 from tillmart.storage.scratch import scratch_folder
-from tillmart.storage.tables import session_table_format
+from tillmart.storage.tables import ICEBERG, session_table_format
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +50,8 @@ def mart_atomic_replace(spark: SparkSession, data_dir: str, output_dir: str | No
     tables = ShopTables(spark, data_dir)
     processed = output_dir or scratch_folder(spark)
     table_format = session_table_format(spark)
+    if table_format != ICEBERG:
+        log.warning("the session catalog is not Iceberg's, so the marts are replaced as %s tables", table_format)
     return stacked(replace_marts(tables.orders, tables.customers, tables.products, processed, table_format))
 
 
@@ -89,33 +91,17 @@ def daily_run(
 
 
 def daily_run_restart(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    first_run_at: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run_at: datetime = FIRST_RUN_AT
 ) -> DataFrame:
     """Recovery drill: stop a daily run after one mart, retry it, and compare with the run before."""
-    tables = ShopTables(spark, data_dir)
-    raw, processed = scratch_folder(spark), output_dir or scratch_folder(spark)
+    stages = restart_drill(ShopTables(spark, data_dir), output_dir or scratch_folder(spark), first_run_at)
+    summaries = {stage: summarize_published(spark) for stage in stages}
 
-    def figures(summary: DataFrame, when: str) -> DataFrame:
+    def figures(stage: str, when: str) -> DataFrame:
         rows, revenue = F.col("row_count"), F.col("total_revenue")
-        return summary.select("table_name", rows.alias(f"rows_{when}"), revenue.alias(f"revenue_{when}"))
-
-    def stop(mart: Mart) -> None:
-        raise InterruptedError(f"stopped by the drill after {mart.name}")
-
-    first_run = DailyRun(first_run_at.date(), raw, processed)
-    restore_folders(tables, raw, landed_before(first_run_at))
-    before = figures(first_run.execute(spark), "before")
-
-    second_run = replace(first_run, logical_date=first_run.logical_date + timedelta(days=1))
-    restore_folders(tables, raw, ~landed_before(first_run_at))
-    try:
-        replace(second_run, retries=0).execute(spark, on_replaced=stop)
-    except RunFailed as failure:
-        log.warning("%s", failure)
-    return before.join(figures(second_run.execute(spark), "after"), "table_name")
+        return summaries[stage].select("table_name", rows.alias(f"rows_{when}"), revenue.alias(f"revenue_{when}"))
+
+    return figures("first_run", "before").join(figures("retried", "after"), "table_name")
 
 
 def publish_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

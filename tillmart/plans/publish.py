@@ -1,5 +1,6 @@
 """Giving stored tables the names under which analysts query them."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -103,11 +104,18 @@ def summarize_published(spark: SparkSession) -> DataFrame:
 
 
 def list_columns(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """One row per column of the named tables, with how many rows there are and how many fill it."""
+    """One row per column of the named tables, with how many rows there are and how many fill it.
 
-    def columns_of(name: str) -> DataFrame:
-        namespace, table = name.split(".")
-        columns = per_column(table, spark.table(name), lambda column: {"filled_count": F.count(column)})
-        return columns.select(F.lit(namespace).alias("namespace"), "*")
+    A table that several namespaces show, with the same columns over the same files, is read once.
+    """
+    namespaces_of = defaultdict(list)
+    for name in names:
+        (namespace, table), rows = name.split("."), spark.table(name)
+        namespaces_of[table, rows.schema.simpleString(), frozenset(rows.inputFiles())].append(namespace)
+
+    def columns_of(table: str, namespaces: list[str]) -> DataFrame:
+        rows = spark.table(f"{namespaces[0]}.{table}")
+        columns = per_column(table, rows, lambda column: {"filled_count": F.count(column)})
+        return columns.select(F.explode(F.lit(namespaces)).alias("namespace"), "*")
 
-    return reduce(DataFrame.unionByName, map(columns_of, names))
+    return reduce(DataFrame.unionByName, (columns_of(key[0], namespaces) for key, namespaces in namespaces_of.items()))
