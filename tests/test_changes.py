@@ -8,8 +8,10 @@ from tests.support import FEED_START, customer, fail_once_after, frame_of, order
 from tillmart.changes.customers import RegionHistory
 from tillmart.changes.marts import IncrementalMarts, RunningTotals
 from tillmart.changes.orders import OrderStore
+from tillmart.changes.retention import AccountTables
 from tillmart.plans.marts import build_all, stacked
 from tillmart.schemas import CUSTOMER_UPDATES, CUSTOMERS, ORDER_UPDATES, ORDERS, PRODUCTS
+from tillmart.storage.generations import Generations
 
 MARCH = date(2024, 3, 1)
 STORED = [order("twice", price=1.005), order("twice", price=1.005), order("lone", "c2", "p2", day=MARCH), order(None)]
@@ -56,6 +58,54 @@ def test_incremental_marts_resume_after_a_stop_and_ignore_a_repeated_batch(spark
     assert rows_of(stacked(resumed.read())) == rows_of(stacked(from_scratch))
 
 
+@pytest.mark.parametrize("batches", [1, 2, 5])
+def test_corrected_absurd_values_leave_no_trace_in_the_marts(spark, tmp_path, batches):
+    absurd = [(1, float("inf")), (1, float("nan")), (2_000_000_000, 999_999.0), (-1, 1e300), (1, 3.0)]
+    feed = [update(n, n, order("odd", quantity=quantity, price=price)) for n, (quantity, price) in enumerate(absurd)]
+    dimensions = frame_of(spark, [customer()], CUSTOMERS), frame_of(spark, [product()], PRODUCTS)
+    marts = IncrementalMarts(str(tmp_path), *dimensions)
+    marts.create(frame_of(spark, [order("sound", price=19.99), order("odd", price=float("-inf"))], ORDERS))
+    for batch in range(batches):
+        marts.apply(frame_of(spark, feed[5 * batch // batches : 5 * (batch + 1) // batches], ORDER_UPDATES))
+    assert rows_of(stacked(marts.read()).select("total_revenue")) == [(22.99,)] * 3
+
+
+def test_a_merge_rewrites_only_the_months_that_it_touches(spark, tmp_path):
+    store = OrderStore(spark, str(tmp_path))
+    store.create(frame_of(spark, STORED, ORDERS))
+    before = set(store.read().inputFiles())
+    store.merge(frame_of(spark, [update(1, 0, order("lone", day=date(2024, 4, 1)))], ORDER_UPDATES))
+    assert len(before & set(store.read().inputFiles())) == 1
+    assert {day.month for (day,) in rows_of(store.read().select("order_date"))} == {1, 4}
+
+
+def test_only_inactive_accounts_are_erased_and_no_file_keeps_their_data(spark, tmp_path, monkeypatch):
+    def account(customer_id, signup=date(2020, 1, 1)):
+        """A person who is made up for the test."""
+        return (customer_id, f"name of {customer_id}", "someone@shop.example", "North", signup)
+
+    cutoff = FEED_START.date()
+    early = map(account, ["buyer", "Buyer", "editor", "idle", None])
+    customers = [*early, account("new", cutoff), account(None, cutoff)]
+    edits = [update(1, 0, account("editor")), update(2, -1, account("idle"))]
+    orders = [frame_of(spark, [order(customer=name, day=cutoff) for name in ("buyer", None)], ORDERS)]
+    accounts = AccountTables(spark, str(tmp_path))
+    accounts.create(frame_of(spark, customers, CUSTOMERS), frame_of(spark, edits, CUSTOMER_UPDATES))
+    fail_once_after(monkeypatch, Generations, "write")
+    with pytest.raises(InterruptedError):
+        accounts.erase_inactive(cutoff, orders)
+    assert accounts.erase_inactive(cutoff, orders) == {"raw_customers": 3, "customer_updates": 1}
+
+    in_any_file = spark.read.parquet(*map(str, tmp_path.rglob("*.parquet")))
+    names = [name for (name,) in rows_of(in_any_file.select("name"))]
+    assert names == [None] * 4 + [f"name of {name}" for name in (None, "buyer", "editor", "editor", "new")]
+    assert not accounts.leftovers()
+
+    next_run = AccountTables(spark, str(tmp_path))
+    assert next_run.erase_inactive(cutoff, orders) == {"raw_customers": 3, "customer_updates": 1}
+    assert len(next_run.leftovers()) == 2
+
+
 def test_a_late_edit_turns_one_that_changed_nothing_into_a_move(spark, tmp_path):
     history = RegionHistory(spark, str(tmp_path))
     history.create(frame_of(spark, [customer(region="North"), customer(region="West")], CUSTOMERS))

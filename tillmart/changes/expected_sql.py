@@ -74,3 +74,20 @@ DELIVERY_LAGS = " UNION ALL ".join(
     """
     for feed in ("order_updates", "customer_updates")
 )
+
+ACCOUNTS_AFTER_ERASURE = """
+WITH accounts AS (
+    SELECT *, signup_date >= '2024-07-01' OR changed_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00' AS is_recent
+    FROM (
+        SELECT 'raw_customers' AS source_table, * FROM raw_customers
+        UNION ALL BY NAME SELECT 'customer_updates' AS source_table, * FROM customer_updates
+    )
+), active AS (
+    SELECT customer_id FROM accounts WHERE is_recent
+    UNION SELECT customer_id FROM raw_orders WHERE order_date >= '2024-07-01'
+    UNION SELECT customer_id FROM order_updates WHERE order_date >= '2024-07-01'
+)
+SELECT source_table, update_id, customer_id, if(erased, NULL, name) AS name, if(erased, NULL, email) AS email,
+       region, signup_date, erased
+FROM (SELECT *, (is_recent OR customer_id IN (FROM active)) IS NOT TRUE AS erased FROM accounts)
+"""

@@ -1,13 +1,18 @@
 """Jobs over the change feeds of a data folder. Those that store a table resume in the same `output_dir`."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmart.changes.customers import RegionHistory, moves_between_regions, revenue_by_region_at_order_time
 from tillmart.changes.feeds import delivery_lags, status_transitions
 from tillmart.changes.marts import IncrementalMarts
 from tillmart.changes.orders import OrderStore
+from tillmart.changes.retention import AccountTables
 from tillmart.functions.dates import utc_date
 from tillmart.plans.marts import stacked
+from tillmart.schemas import CUSTOMERS
 from tillmart.sources.replay import daily_batches
 from tillmart.sources.tables import ShopTables
 from tillmart.storage.scratch import output_location
@@ -42,6 +47,19 @@ def customer_history(spark: SparkSession, data_dir: str, output_dir: str | None
     return history.read()
 
 
+def customer_data_retention(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2024, 7, 1)
+) -> DataFrame:
+    """Erase the names and emails of accounts inactive since the cutoff, in the stored customers and their edits."""
+    tables = ShopTables(spark, data_dir)
+    accounts = AccountTables(spark, output_location(spark, output_dir, "accounts"))
+    accounts.create(tables.customers, tables.customer_updates)
+    accounts.erase_inactive(cutoff, [tables.orders, tables.order_updates])
+    customers, updates = (rows.withColumn("source_table", F.lit(name)) for name, rows in accounts.read().items())
+    both = customers.unionByName(updates, allowMissingColumns=True)
+    return both.select("source_table", "update_id", *CUSTOMERS.names, "erased")
+
+
 def revenue_by_region_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the region that the customer was in when ordering."""
     tables = ShopTables(spark, data_dir)
