@@ -59,6 +59,19 @@ class _Maker(random.Random):
         self.shuffle(rows)
         return rows
 
+    def depot_day(self):
+        """A product of the depot and a day."""
+        days = [datetime(2024, 1, 1).date() + timedelta(days=number) for number in range(120)]
+        return self.choice([1, 1, 2, 3, 4, None]), self.choice([*days, None])
+
+    def depot_order(self, number):
+        product, day = self.depot_day()
+        quantity, price = self.choice([1, 2, 5, 0, -1, None]), self.choice([9.99, 20.0, 0.0, None])
+        return (number, product, quantity, price, day, self.choice(["completed"] * 5 + ["Completed", None]))
+
+    def stock_count(self, number):
+        return (number, *self.depot_day(), self.choice([7] * 8 + [0, 0, -2, None]))
+
     def line(self, row, header):
         def field(value):
             if value is None:
@@ -111,4 +124,6 @@ def write_awkward_shop(folder, seed=7):
         order_file_lines=make.archive(orders[:800], schemas.ORDERS),
         customer_file_lines=make.archive(customers, schemas.CUSTOMERS),
         product_file_lines=make.archive(products, schemas.PRODUCTS),
+        depot_orders=[make.depot_order(number) for number in range(900)],
+        depot_stock=make.with_copies([make.stock_count(number) for number in range(700)]),
     )

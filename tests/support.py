@@ -25,6 +25,8 @@ TABLES = {
     "customer_file_lines": schemas.FILE_LINES,
     "product_file_lines": schemas.FILE_LINES,
     "sql_requests": schemas.SQL_REQUESTS,
+    "depot_orders": schemas.DEPOT_ORDERS,
+    "depot_stock": schemas.DEPOT_STOCK,
 }
 
 # Nothing is broadcast, a few dozen rows make a hot key, and small partitions stay apart. The time

@@ -1,5 +1,7 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date((midnight / MICROS_PER_DAY).cast("int"))
 
 
+def in_period(day: str, first_day: date | None, last_day: date | None) -> Column:
+    """Whether a date lies in a period, ends included. An end that is None is open, and a null date is in no period."""
+    return F.col(day).between(first_day or F.col(day), last_day or F.col(day))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The whole seconds from one timestamp to another."""
     return F.call_function("div", F.unix_micros(end) - F.unix_micros(start), F.lit(1_000_000))

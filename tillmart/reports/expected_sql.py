@@ -290,8 +290,8 @@ GROUP BY signup_month
 ACTIVE_BUYERS = f"""
 SELECT day, count(DISTINCT customer_id) FILTER (age < 1) AS buyers_1d,
        count(DISTINCT customer_id) FILTER (age < 7) AS buyers_7d, count(DISTINCT customer_id) AS buyers_28d
-FROM (SELECT customer_id, age, order_date + age::INT AS day FROM {PURCHASES}, range(28) AS ages(age))
-WHERE day BETWEEN '2024-01-01' AND '2025-06-30'
+FROM (SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS day FROM {PURCHASES})
+LEFT JOIN (SELECT customer_id, age, order_date + age::INT AS day FROM {PURCHASES}, range(28) AS ages(age)) USING (day)
 GROUP BY day
 """
 
@@ -316,12 +316,14 @@ FROM steps
 
 DEMAND_CLASSES = f"""
 WITH weekly AS (
-    SELECT product_id, (order_date - DATE '2024-01-01') // 7 AS week, sum(quantity) AS units, sum({VALUE}) AS value
-    FROM {SALES} WHERE product_id IS NOT NULL AND quantity > 0 AND order_date BETWEEN '2024-01-01' AND '2025-06-29'
-    GROUP BY ALL
+    SELECT product_id, sum(quantity) AS units, sum({VALUE}) AS value, sum(count(*)) OVER () AS all_weight,
+           sum(count(*)) OVER (PARTITION BY date_trunc('week', order_date)) AS weight
+    FROM {_DATED_SALES} WHERE product_id IS NOT NULL AND quantity > 0
+    GROUP BY product_id, date_trunc('week', order_date)
 ), products AS (
     SELECT product_id, round(sum(value), 2) AS total, sum(units)::BIGINT AS units_sold, count(*) AS selling_weeks,
-           sqrt(78 * sum(units * units) - sum(units) * sum(units)) / sum(units) AS variation
+           sqrt(max(all_weight) * sum(weight * units * units) - sum(weight * units) * sum(weight * units))
+               / sum(weight * units) AS variation
     FROM weekly GROUP BY ALL HAVING total > 0
 ), ranked AS (
     SELECT *, sum(total) OVER (ORDER BY total DESC, product_id) - total AS ahead, sum(total) OVER () AS overall
@@ -354,7 +356,7 @@ FROM runs GROUP BY product_id, unit_price, run
 SALES_GAPS = f"""
 WITH sold AS (
     SELECT product_id, order_date, count(*) AS n FROM {SALES}
-    WHERE product_id IS NOT NULL AND order_date BETWEEN '2024-01-01' AND '2025-06-30' GROUP BY ALL
+    WHERE product_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL
 ), shop AS (
     SELECT order_date, sum(n) AS n FROM sold GROUP BY ALL
 ), gaps AS (
@@ -366,3 +368,25 @@ SELECT product_id, last_sold, resumed_on, sum(n)::BIGINT AS shop_orders, sum(n)
 FROM gaps JOIN shop ON order_date > last_sold AND order_date < coalesce(resumed_on, '9999-01-01')
 GROUP BY product_id, last_sold, resumed_on, share HAVING expected_orders >= 7
 """
+
+STOCKOUTS = """
+WITH counted AS (
+    SELECT product_id, stock_date AS day, min(on_hand) > 0 AS is_stocked FROM depot_stock
+    WHERE product_id IS NOT NULL AND stock_date IS NOT NULL AND on_hand IS NOT NULL GROUP BY ALL
+), stocked AS (
+    SELECT product_id, day, coalesce(sum(quantity * unit_price), 0) AS revenue
+    FROM counted LEFT JOIN (
+        SELECT *, order_date AS day FROM depot_orders WHERE status = 'completed' AND quantity > 0 AND unit_price > 0
+    ) USING (product_id, day)
+    WHERE is_stocked GROUP BY ALL
+), runs AS (
+    SELECT counted.product_id, min(counted.day) AS first_empty, count(*) AS empty_days, stocked.day AS restocked_on
+    FROM counted ASOF LEFT JOIN stocked ON counted.product_id = stocked.product_id AND counted.day < stocked.day
+    WHERE NOT is_stocked GROUP BY ALL
+), lately AS (
+    SELECT runs.*, revenue FROM runs LEFT JOIN stocked ON runs.product_id = stocked.product_id AND day < first_empty
+    QUALIFY row_number() OVER (PARTITION BY runs.product_id, first_empty ORDER BY day DESC) <= 28
+)
+SELECT * EXCLUDE revenue, avg(revenue) AS usual_revenue, avg(revenue * empty_days) AS lost_revenue
+FROM lately GROUP BY ALL
+"""

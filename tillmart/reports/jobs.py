@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans.marts import PRODUCT_MART, REGION_MART
-from tillmart.reports import cube, customers, orders, products, retention, revenue, trends
+from tillmart.reports import cube, customers, orders, products, retention, revenue, stock, trends
 from tillmart.sources.tables import ShopTables
 from tillmart.storage.scratch import scratch_folder
 from tillmart.storage.tables import replace_processed
@@ -153,7 +153,7 @@ def signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_active_buyers(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """The exact number of different buyers on each day, and in its trailing 7 and 28 days."""
     return retention.active_buyers(ShopTables(spark, data_dir).orders, first_day, last_day)
@@ -165,10 +165,10 @@ def second_purchase_curve(spark: SparkSession, data_dir: str, report_date: date
 
 
 def product_demand_classes(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, weeks: int = 78
+    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """Each product's revenue tier and the steadiness of its weekly demand."""
-    return products.demand_classes(ShopTables(spark, data_dir).orders, first_day, weeks)
+    return products.demand_classes(ShopTables(spark, data_dir).orders, first_day, last_day)
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,9 +179,15 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_sales_gaps(
     spark: SparkSession,
     data_dir: str,
-    first_day: date = FIRST_DAY,
-    last_day: date = LAST_DAY,
+    first_day: date | None = None,
+    last_day: date | None = None,
     least_expected: float = 7.0,
 ) -> DataFrame:
     """Suspected stock-outs: stretches without a sale in which a product should have had several."""
     return products.sales_gaps(ShopTables(spark, data_dir).orders, first_day, last_day, least_expected)
+
+
+def stockout_lost_revenue(spark: SparkSession, data_dir: str, usual_days: int = 28) -> DataFrame:
+    """Each stock-out in the depot's counts, with the revenue that it probably cost."""
+    tables = ShopTables(spark, data_dir)
+    return stock.stockouts(tables.depot_stock, tables.depot_orders, usual_days)

@@ -11,20 +11,20 @@ from tillmart.functions.orders import order_cents, order_value
 from tillmart.operators.dimensions import region_weights, weighted, with_category, with_region
 from tillmart.operators.skew import lookup_join
 from tillmart.schemas import CANCELLED, COMPLETED, PENDING
+from tillmart.storage.scratch import materialize
 
 
 def by_status(orders: DataFrame) -> DataFrame:
     """Rows, orders, units and value per status as it is spelled, with its share of all rows."""
-    return (
-        orders.groupBy("status")
-        .agg(
+    statuses = materialize(
+        orders.groupBy("status").agg(
             F.count("*").alias("order_rows"),
             F.count("order_id").alias("total_orders"),
             F.sum("quantity").alias("units"),
             money.dollars(money.total(order_cents())).alias("total_value"),
         )
-        .withColumn("row_share", F.col("order_rows") / orders.agg(F.count("*")).scalar())
     )
+    return statuses.withColumn("row_share", F.col("order_rows") / statuses.agg(F.sum("order_rows")).scalar())
 
 
 def with_attributes(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

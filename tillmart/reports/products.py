@@ -3,39 +3,48 @@
 Orders are first reduced to a product's days or weeks, so that the calendar bounds every window.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions import money
+from tillmart.functions.dates import in_period
 from tillmart.functions.orders import completed, order_cents
 from tillmart.operators.ordered import OrderedScan
 from tillmart.operators.ranking import pareto_tiers
+from tillmart.operators.skew import lookup_join
 from tillmart.storage.scratch import materialize
 
 
-def demand_classes(orders: DataFrame, first_day: date, weeks: int) -> DataFrame:
+def demand_classes(orders: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
     """Class products by revenue and by the steadiness of their weekly units, for setting stock levels.
 
-    `variation` is the standard deviation of weekly units over their mean, with weeks without sales
-    as 0. Demand is 'steady' up to 0.5, 'variable' up to 1 and otherwise 'erratic'. Returns are left
-    out, and so are products without revenue in the `weeks` from `first_day` on.
+    `variation` is the standard deviation of a product's units per calendar week over their mean, with
+    weeks without its sales as 0. A week weighs as much as the shop had orders in it, so closures, part
+    weeks and stray dates make no product look erratic. Demand is 'steady' up to 0.5, 'variable' up to 1
+    and otherwise 'erratic'. Returns are left out, and so are products without revenue. All dated
+    orders count unless a period is given.
     """
-    in_period = F.col("order_date").between(first_day, first_day + timedelta(weeks=weeks, days=-1))
-    units = F.col("units").cast("double")
-    spread = F.sqrt(F.greatest(weeks * F.sum(units * units) - F.sum(units) * F.sum(units), F.lit(0.0)))
-    products = (
+    weekly = materialize(
         completed(orders, "product_id")
-        .where(in_period & (F.col("quantity") > 0))
-        .groupBy("product_id", F.floor(F.datediff("order_date", F.lit(first_day)) / 7))
-        .agg(F.sum("quantity").alias("units"), money.total(order_cents()).alias("cents"))
+        .where(in_period("order_date", first_day, last_day) & (F.col("quantity") > 0))
+        .groupBy("product_id", F.trunc("order_date", "week").alias("week"))
+        .agg(F.count("*").alias("rows"), F.sum("quantity").alias("units"), money.total(order_cents()).alias("cents"))
+    )
+    weeks = materialize(weekly.groupBy("week").agg(F.sum("rows").cast("double").alias("weight")))
+    weighted_units = F.col("weight") * F.col("units")
+    squares, total = F.sum(weighted_units * F.col("units")), F.sum(weighted_units)
+    spread = F.sqrt(F.greatest(F.max("all_weight") * squares - total * total, F.lit(0.0)))
+    products = (
+        lookup_join(weekly, weeks, "week")
+        .withColumn("all_weight", weeks.agg(F.sum("weight")).scalar())
         .groupBy("product_id")
         .agg(
             money.whole_cents(money.total("cents")).alias("cents"),
             F.sum("units").alias("units_sold"),
             F.count("*").alias("selling_weeks"),
-            (spread / F.sum(units)).alias("variation"),
+            (spread / total).alias("variation"),
         )
         .where(F.col("cents") > 0)
     )
@@ -84,16 +93,21 @@ def price_periods(orders: DataFrame) -> DataFrame:
     )
 
 
-def sales_gaps(orders: DataFrame, first_day: date, last_day: date, least_expected: float) -> DataFrame:
+def sales_gaps(
+    orders: DataFrame, first_day: date | None = None, last_day: date | None = None, least_expected: float = 7.0
+) -> DataFrame:
     """Stretches in which a product did not sell while the shop did, which point to empty stock.
 
     `expected_orders` is the product's share of all completed orders, applied to the `shop_orders`
     on the days in between. An outage of the whole shop therefore blames no product. `resumed_on` is
-    null for a product that has not sold again by `last_day`.
+    null for a product that has not sold again.
+
+    A period selects the gaps that reach into it, as they stood on its last day. Earlier orders still
+    count, so a gap that began before the period is found, and measured whole.
     """
     product_days = materialize(
         completed(orders, "product_id")
-        .where(F.col("order_date").between(first_day, last_day))
+        .where(in_period("order_date", None, last_day))
         .groupBy("product_id", "order_date")
         .agg(F.count("*").alias("order_rows"))
     )
@@ -115,4 +129,5 @@ def sales_gaps(orders: DataFrame, first_day: date, last_day: date, least_expecte
             ((until_resumed - F.col("so_far")) * F.col("share")).alias("expected_orders"),
         )
         .where(F.col("expected_orders") >= least_expected)
+        .where(~(F.col("resumed_on") <= F.lit(first_day)).eqNullSafe(True))
     )

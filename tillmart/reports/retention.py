@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions import money
-from tillmart.functions.dates import month_label, month_number, month_start
+from tillmart.functions.dates import in_period, month_label, month_number, month_start
 from tillmart.functions.orders import completed, order_cents
 from tillmart.operators.dimensions import one_row_per_id
+from tillmart.storage.scratch import materialize
 
 
 def _signups(customers: DataFrame) -> DataFrame:
@@ -111,26 +112,35 @@ def conversion(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def active_buyers(orders: DataFrame, first_day: date, last_day: date, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
-    """For each day, the exact number of different buyers in the trailing spans of calendar days.
+def active_buyers(
+    orders: DataFrame, first_day: date | None = None, last_day: date | None = None, spans: tuple[int, ...] = (1, 7, 28)
+) -> DataFrame:
+    """For every day of the period, the exact number of different buyers in the trailing spans of calendar days.
+
+    By default the period runs from the first purchase to the last.
 
     On any day a buyer is counted through their latest purchase alone, which holds until their next
     one. Purchases are tallied by how long they hold, and only those tallies are spread over days.
     """
     longest = max(spans)
-    needed = F.col("order_date").between(first_day - timedelta(days=longest - 1), last_day)
+    needed = in_period("order_date", first_day and first_day - timedelta(days=longest - 1), last_day)
     days = F.col("days")
     purchases = F.arrays_zip(days.alias("day"), F.slice(days, 2, F.size(days)).alias("next_day"))
-    return (
+    tallies = materialize(
         _buying_days(orders.where(needed))
         .select(F.inline(purchases))
         .groupBy("day", F.least(F.datediff("next_day", "day"), F.lit(longest)).alias("holds_for"))
         .count()
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("holds_for") - 1)))
+    )
+    active = (
+        tallies.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("holds_for") - 1)))
         .groupBy(F.date_add("day", "age").alias("day"))
-        .agg(*(F.sum(F.when(F.col("age") < n, F.col("count")).otherwise(0)).alias(f"buyers_{n}d") for n in spans))
-        .where(F.col("day").between(first_day, last_day))
+        .agg(*(F.sum(F.when(F.col("age") < n, F.col("count"))).alias(f"buyers_{n}d") for n in spans))
     )
+    start, end = F.coalesce(F.lit(first_day), F.min("day")), F.coalesce(F.lit(last_day), F.max("day"))
+    numbers = tallies.agg(F.when(start <= end, F.sequence(F.unix_date(start), F.unix_date(end))).alias("numbers"))
+    calendar = numbers.select(F.explode(F.transform("numbers", lambda day: F.date_from_unix_date(day))).alias("day"))
+    return calendar.join(active, "day", "left").fillna(0)
 
 
 def second_purchase_curves(orders: DataFrame, report_date: date) -> DataFrame:

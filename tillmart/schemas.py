@@ -50,11 +50,13 @@ FILE_LINES = _table(
 )
 SQL_REQUESTS = _table(request_id=LongType(), sql_text=StringType())
 
+DEPOT_ORDERS = StructType([*_table(order_id=LongType(), product_id=LongType()), *ORDERS.fields[3:]])
+DEPOT_STOCK = _table(count_id=LongType(), product_id=LongType(), stock_date=DateType(), on_hand=IntegerType())
+
 RAW_NAMESPACE = "sales"
 ANALYST_RAW_NAMESPACE = "sales_raw"
 MART_NAMESPACE = "sales_processed"
 PUBLISHED_NAMESPACE = "sales_published"
-STATE_NAMESPACE = "sales_state"
 
 # The values that the shop documents for its coded columns. Nothing upstream enforces them.
 COMPLETED, PENDING, CANCELLED = STATUSES = ("completed", "pending", "cancelled")

@@ -51,6 +51,14 @@ class ShopTables:
     def sql_requests(self) -> DataFrame:
         return self._read("sql_requests", schemas.SQL_REQUESTS)
 
+    @property
+    def depot_orders(self) -> DataFrame:
+        return self._read("depot_orders", schemas.DEPOT_ORDERS)
+
+    @property
+    def depot_stock(self) -> DataFrame:
+        return self._read("depot_stock", schemas.DEPOT_STOCK)
+
     def raw(self) -> dict[str, DataFrame]:
         """Orders, customers and products under their stored names."""
         return {"raw_orders": self.orders, "raw_customers": self.customers, "raw_products": self.products}
