@@ -1,4 +1,4 @@
-"""Wide baskets full of one-off product ids, which are made up for the tests."""
+"""Wide baskets full of unknown product ids, which are made up for the tests."""
 
 import pytest
 
@@ -9,6 +9,7 @@ from tillmart.graphs import expected_sql, jobs
 def shop_with_one_offs(folder, one_offs):
     baskets = {
         "reseller": ["p1", "p2", "p3", *(f"typo {number}" for number in range(one_offs))],
+        "reseller's twin": [f"typo {number}" for number in range(one_offs)],
         "wholesaler": ["p1", "p2", *(f"slip {number}" for number in range(35))],
         "stranger": [f"foreign {number}" for number in range(33)],
         "regular": ["p1", "p2", "p4"],
@@ -18,7 +19,7 @@ def shop_with_one_offs(folder, one_offs):
     return write_shop(folder, raw_orders=orders)
 
 
-def test_sharing_a_node_changes_no_score(spark, tmp_path):
+def test_wide_baskets_rank_as_their_pairs_would(spark, tmp_path):
     shop = shop_with_one_offs(tmp_path, 50)
     assert_matches_sql(jobs.product_centrality(spark, shop), expected_sql.PRODUCT_PAGERANK, shop)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_HUGE, frame_of, plan_of, rows_of, session_settings
 from tillmart.operators.components import connected_components
-from tillmart.operators.cooccurrence import frequent_sets, narrow_to, pair_weights
+from tillmart.operators.cooccurrence import frequent_sets, narrow_to, pair_weights, partner_counts, tiles
 from tillmart.operators.duplicates import row_versions
 from tillmart.operators.ordered import OrderedScan
 from tillmart.operators.pagerank import pagerank
@@ -115,8 +115,9 @@ def test_pagerank_equals_the_matrix_iteration(spark):
     scores = np.full(size, 1 / size)
     for _ in range(3):
         scores = 0.15 / size + 0.85 * (scores / weights.sum(axis=1)) @ weights
-    nodes = spark.range(size).withColumn("members", F.lit(1))
-    ranked = pagerank(nodes, frame_of(spark, edges, "a bigint, b bigint, weight double"), 3)
+    groups = [[0, 1, 2], *[[0, 1]] * 2, *[[3, 4]] * 5, [0], [5], [6]]
+    baskets = frame_of(spark, enumerate(groups), "basket int, items array<bigint>")
+    ranked = partner_counts(baskets).join(pagerank(baskets, 3), "item")
     assert rows_of(ranked) == list(zip(range(size), [2, 2, 2, 1, 1, 0, 0], map(pytest.approx, scores)))
 
 
@@ -144,3 +145,12 @@ def test_frequent_sets_equal_counting_every_subset(spark, baskets):
 def test_a_huge_basket_is_narrowed_to_the_wanted_items(spark):
     baskets = frame_of(spark, [(1, list(range(50_000))), (2, [3, 4])], BASKETS)
     assert rows_of(narrow_to(baskets, frame_of(spark, [(9,), (3,)], "item int"))) == [(1, [3, 9]), (2, [3, 4])]
+
+
+def test_wide_baskets_that_share_their_ids_are_paired_on_several_tasks(spark, as_if_huge):
+    groups = [list(range(40)), list(range(10, 50)), *([item] for item in range(0, 50, 2))]
+    baskets = frame_of(spark, enumerate(groups), "basket int, items array<bigint>").coalesce(1)
+    cut = tiles(baskets.where("basket < 2"), block=6).select(F.size("items"), F.spark_partition_id()).collect()
+    assert max(size for size, _ in cut) == 12 and len({task for _, task in cut}) == 3
+    expected = [(item, len(set().union(*(group for group in groups if item in group))) - 1) for item in range(50)]
+    assert rows_of(partner_counts(baskets, block=6)) == expected

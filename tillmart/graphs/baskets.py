@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.orders import completed
-from tillmart.operators.cooccurrence import frequent_sets, interchangeable_items, item_counts, narrow_to, pair_weights
+from tillmart.operators.cooccurrence import frequent_sets, item_counts, narrow_to, pair_weights, partner_counts
 from tillmart.operators.pagerank import pagerank
 from tillmart.operators.skew import lookup_join
 from tillmart.storage.scratch import materialize
@@ -28,7 +28,7 @@ class Baskets:
 def daily_baskets(orders: DataFrame) -> Baskets:
     """The different products in the completed orders of each customer and day.
 
-    A basket holds a product once, so it is bounded by the catalogue however many orders it has.
+    A basket holds a product once, as a number, so even a million different ids make a row of only 8 MB.
     """
     sales = completed(orders, "customer_id", "product_id", "order_date")
     in_order = sales.select("product_id").distinct().orderBy("product_id")
@@ -63,16 +63,9 @@ def associated_pairs(baskets: Baskets, least_baskets: int = 3) -> DataFrame:
 
 
 def central_products(baskets: Baskets, iterations: int = 20) -> DataFrame:
-    """The PageRank of each product, where a link weighs as much as the baskets its ends share.
-
-    Ids that occur only in the same one basket must rank alike, so they share a node. Thousands of
-    mistyped ids in a reseller's basket then cost no more than one.
-    """
-    grouped = baskets.products.join(interchangeable_items(baskets.rows), "item", "left")
-    products = materialize(grouped.select("product_id", F.coalesce("stand_in", "item").alias("id")))
-    nodes = products.groupBy("id").agg(F.count("*").alias("members"))
-    edges = pair_weights(narrow_to(baskets.rows, nodes.withColumnRenamed("id", "item")))
-    return lookup_join(products, pagerank(nodes, edges, iterations), "id").drop("id")
+    """The PageRank of each product and its number of links, which weigh as much as the baskets their ends share."""
+    ranked = partner_counts(baskets.rows).join(pagerank(baskets.rows, iterations), "item")
+    return ranked.join(baskets.products, "item").select("product_id", F.col("partners").alias("neighbours"), "score")
 
 
 def bundles(baskets: Baskets, least_support: float = 0.0003, least_baskets: int = 3, largest: int = 4) -> DataFrame:

@@ -5,11 +5,11 @@ A table of baskets has a key `basket`, and `items`, a sorted array without repea
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.operators import kernels
-from tillmart.operators.skew import lookup_join, with_known_size
+from tillmart.operators.skew import lookup_join, shuffle_partitions, with_known_size
 from tillmart.storage.scratch import materialize
 
 _WIDE_BASKET = 32
@@ -33,15 +33,6 @@ def narrow_to(baskets: DataFrame, wanted: DataFrame, wide_from: int = _WIDE_BASK
     return baskets.where(~is_wide).unionByName(narrowed)
 
 
-def interchangeable_items(baskets: DataFrame, wide_from: int = _WIDE_BASKET) -> DataFrame:
-    """Each `item` that occurs in one wide basket and nowhere else, with the basket's first such as `stand_in`."""
-    entries = baskets.where(F.size("items") >= wide_from).select("basket", F.explode("items").alias("item"))
-    seen_once = with_known_size(item_counts(baskets).where(F.col("baskets") == 1))
-    one_offs = materialize(lookup_join(entries, seen_once, "item", "left_semi"))
-    stand_ins = one_offs.groupBy("basket").agg(F.min("item").alias("stand_in"))
-    return lookup_join(one_offs, stand_ins, "basket").drop("basket")
-
-
 def pair_weights(baskets: DataFrame, entries_per_chunk: int = kernels.ENTRIES_PER_CHUNK) -> DataFrame:
     """For each pair `a` < `b`, the summed `weight` of the baskets that hold both.
 
@@ -65,6 +56,46 @@ def pair_weights(baskets: DataFrame, entries_per_chunk: int = kernels.ENTRIES_PE
     )
 
 
+def _twins(baskets: DataFrame) -> DataFrame:
+    """Each `item` with its `stand_in`: the smallest item that is in exactly the same baskets, by a 128-bit digest."""
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in range(2)))
+    items = materialize(baskets.withColumn("item", F.explode("items")).groupBy("item").agg(digest.alias("digest")))
+    return lookup_join(items, items.groupBy("digest").agg(F.min("item").alias("stand_in")), "digest").drop("digest")
+
+
+def tiles(baskets: DataFrame, block: int) -> DataFrame:
+    """Baskets of at most two `block`s of items that hold the same pairs. A wider basket's go to many tasks."""
+
+    def part(number: str) -> Column:
+        return F.slice("items", F.col(number) * block + 1, block)
+
+    is_wide, last = F.size("items") > 2 * block, F.floor((F.size("items") - 1) / block).cast("int")
+    cut = (
+        baskets.where(is_wide)
+        .withColumn("low", F.explode(F.sequence(F.lit(0), last - 1)))
+        .withColumn("high", F.explode(F.sequence(F.col("low") + 1, last)))
+        .select(F.concat(part("low"), part("high")).alias("items"))
+        .repartition(shuffle_partitions(baskets.sparkSession), "items")
+    )
+    return baskets.where(~is_wide).select("items").union(cut.distinct())
+
+
+def partner_counts(baskets: DataFrame, block: int = 1024) -> DataFrame:
+    """For each `item`, the number of `partners` that share a basket with it.
+
+    Twins have the same partners, so only one of them is paired. Thousands of mistyped ids that
+    occur in the same few baskets then cost no more than one.
+    """
+    twins = materialize(_twins(baskets))
+    families = materialize(twins.groupBy(F.col("stand_in").alias("item")).agg(F.count("*").alias("members")))
+    pairs = pair_weights(tiles(materialize(narrow_to(baskets, families)), block))
+    both_ways = pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("stand_in", "item"))
+    others = both_ways.join(families, "item").select("stand_in", "members")
+    own = families.select(F.col("item").alias("stand_in"), F.col("members") - 1)
+    counts = materialize(others.union(own).groupBy("stand_in").agg(F.sum("members").alias("partners")))
+    return lookup_join(twins, counts, "stand_in").drop("stand_in")
+
+
 def _project(projected: DataFrame, frequent: DataFrame) -> DataFrame:
     """Move each item of a basket into its `prefix`, keeping the later items that extend that prefix.
 

@@ -1,80 +1,34 @@
-"""Weighted PageRank on an undirected graph."""
+"""Weighted PageRank on the graph that links the members of each group, without listing its links."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.operators.skew import shuffle_partitions
+from tillmart.operators.skew import lookup_join
 from tillmart.storage.scratch import materialize
 
-_ITERATIONS_PER_JOB = 10
-_LINKS_PER_BLOCK = 10_000
-_LINKS_PER_TASK = 250_000
 
+def pagerank(groups: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """The `score` of each `item` of the sorted arrays `items`. A link weighs as much as the groups its ends share.
 
-def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every link in both directions, with the number of `senders` and `receivers` behind its ends."""
-    groups = nodes.where(F.col("members") > 1).select("id", "members")
-    for end in "ab":
-        edges = edges.join(groups.toDF(end, f"members_{end}"), end, "left")
-    both_ways = [
-        F.struct(
-            F.col(x).alias("id"),
-            F.col(y).alias("target"),
-            F.coalesce(f"members_{x}", F.lit(1)).alias("senders"),
-            F.coalesce(f"members_{y}", F.lit(1)).alias("receivers"),
-        )
-        for x, y in ("ab", "ba")
-    ]
-    others = F.col("members") - 1
-    within_groups = groups.select("id", "id", others, others, F.lit(1.0))
-    return edges.select(F.inline(F.array(*both_ways)), "weight").union(within_groups)
-
-
-def _in_blocks(links: DataFrame, tasks: int) -> DataFrame:
-    """Each node's outgoing links, in blocks of bounded size, with the node's total `strength`."""
-    weight = F.col("weight")
-    return (
-        links.repartition(tasks, "id")
-        .groupBy("id", F.call_function("div", F.col("target"), F.lit(_LINKS_PER_BLOCK)))
-        .agg(
-            F.collect_list(F.struct("target", (weight * F.col("senders")).alias("weight"))).alias("links"),
-            F.sum(weight * F.col("receivers")).alias("strength"),
-            F.sum("receivers").alias("neighbours"),
-        )
-        .select("id", "links", "neighbours", F.sum("strength").over(Window.partitionBy("id")).alias("strength"))
-    )
-
-
-def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each node's integer `id` with its number of `neighbours` and its `score`.
-
-    A node may stand for several `members` that have the same links, and links of weight 1 to one
-    another. The figures are then those of each member, and the scores of all members add up to 1.
-
-    `edges` holds every link once, as `a`, `b` and `weight`. A node without links passes its score
-    evenly to all nodes and receives only that even share, so its score is one number that follows
-    from the counts. The links are partitioned once; an iteration shuffles only partial sums.
+    What an item receives through a group is what all its members send, less its own part. A pass is
+    thus linear in the groups' entries, where the links would number their square. Equal groups are
+    walked once. An item without links passes its score evenly to all items and receives only that even
+    share, so its score is one number that follows from the counts.
     """
-    node_count, size = nodes.agg(F.count("*"), F.coalesce(F.sum("members"), F.lit(1))).first()
-    # Spark does not merge cached partitions, and the graph may be far smaller than the data it came from.
-    tasks = min(shuffle_partitions(nodes.sparkSession), 1 + node_count**2 // _LINKS_PER_TASK)
-    blocks = _in_blocks(_links(nodes, edges), tasks).persist()
-    try:
-        degrees = materialize(blocks.groupBy("id").agg(F.sum("neighbours").alias("neighbours")))
-        unlinked = node_count - degrees.count()
-        even_share = 1 / size
-        scores = degrees.select("id", F.lit(even_share).alias("score"))
-        for left in reversed(range(iterations)):
-            even_share = (1 - damping + damping * unlinked * even_share) / size
-            scores = (
-                blocks.join(scores.repartition(tasks, "id").hint("shuffle_hash"), "id")
-                .select((F.col("score") / F.col("strength")).alias("share"), F.inline("links"))
-                .groupBy(F.col("target").alias("id"))
-                .agg((even_share + damping * F.sum(F.col("share") * F.col("weight"))).alias("score"))
-            )
-            if left % _ITERATIONS_PER_JOB == 0:
-                scores = materialize(scores)
-    finally:
-        blocks.unpersist()
-    ranked = nodes.select("id").join(degrees.join(scores, "id"), "id", "left")
-    return ranked.fillna({"neighbours": 0, "score": even_share})
+    distinct = groups.groupBy("items").agg(F.count("*").alias("weight"), (F.size("items") - 1).alias("others"))
+    numbered = materialize(distinct.withColumn("group", F.monotonically_increasing_id()))
+    entries = numbered.select("group", "weight", "others", F.explode("items").alias("item"))
+    nodes = materialize(entries.groupBy("item").agg(F.sum(F.col("weight") * F.col("others")).alias("strength")))
+    size, unlinked = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if(F.col("strength") == 0)).first()
+
+    even_share, links = 1 / size, materialize(entries.where(F.col("others") > 0))
+    scores, sent = nodes.withColumn("score", F.lit(even_share)), F.col("score") / F.col("strength")
+    for _ in range(iterations):
+        even_share = (1 - damping + damping * unlinked * even_share) / size
+        scores = materialize(
+            lookup_join(links, scores, "item")
+            .withColumn("received", F.col("weight") * (F.sum(sent).over(Window.partitionBy("group")) - sent))
+            .groupBy("item", "strength")
+            .agg((even_share + damping * F.sum("received")).alias("score"))
+        )
+    return nodes.select("item").join(scores.drop("strength"), "item", "left").fillna({"score": even_share})
