@@ -1,21 +1,20 @@
-"""Recommending products by a random walk over who bought what (RP3-beta, Christoffel et al., 2015).
+"""Recommending products by factorising who bought what (implicit-feedback ALS, Hu et al., 2008).
 
-From a product that the customer owns, step to one of its buyers, and on to another product of that
-buyer. The chance of arriving there, damped by that product's popularity, is its score. A buyer's
-vote is shared among their products, so a reseller who buys everything says almost nothing.
+Buyers and products each get a vector of fixed length, and the dot product of two is the score. One
+more factor adds a product's popularity, which speaks where a buyer has few purchases. All buyers are
+scored against the whole catalogue in tiles of bounded size, the same way for any shop.
 """
 
 from datetime import date
 from functools import partial
 
-import numpy as np
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.orders import completed
 from tillmart.models.evaluation import compare
 from tillmart.operators import kernels
-from tillmart.operators.cooccurrence import pair_weights
 from tillmart.operators.dimensions import known_ids
 from tillmart.operators.ordered import OrderedScan
 from tillmart.operators.ranking import top_per_group
@@ -23,28 +22,24 @@ from tillmart.operators.skew import lookup_join
 from tillmart.storage.scratch import materialize
 
 PLACES = 10
-# The steps between this many products make a matrix of 64 MB.
-LARGEST_BROADCAST_CATALOGUE = 4096
-_POPULARITY_DAMPING = 0.3
+_FACTORISATION = {"implicitPrefs": True, "rank": 32, "alpha": 4.0, "regParam": 0.7, "maxIter": 5, "seed": 0}
+_PURCHASES_PER_TASK = 2_000_000
 
 
-def _catalogue(products: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The products, numbered from 0 in `item` by falling number of buyers, with their part in a step.
+def _numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    scanned = OrderedScan([], order, position=name).over_large_groups(rows)
+    return materialize(scanned.withColumn(name, (F.col(name) - 1).cast("int")))
+
 
-    A step from i to j scores i's `outflow`, times the votes that they share plus j's `prior`, times
-    j's `damping`. The prior is one more buyer who picks by popularity, and speaks where votes are few.
-    """
+def _catalogue(products: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The products, numbered from 0 in `item` by falling number of `buyers`, then by id."""
     owners = purchases.where("is_owned").groupBy("product_id").agg(F.count("*").alias("buyers"))
     listed = materialize(known_ids(products, "product_id").join(owners, "product_id", "left").fillna(0))
-    buyers = F.col("buyers")
-    by_popularity = OrderedScan([], ["descending", "product_id"], position="place")
-    return by_popularity.over_large_groups(listed.withColumn("descending", -buyers)).select(
-        (F.col("place") - 1).cast("int").alias("item"),
-        "product_id",
-        (1 / (buyers + 1)).alias("outflow"),
-        F.zeroifnull(F.try_divide(buyers, listed.agg(F.sum("buyers")).scalar())).alias("prior"),
-        F.pow(buyers + 1, -_POPULARITY_DAMPING).alias("damping"),
-    )
+    return _numbered(listed.withColumn("descending", -F.col("buyers")), ["descending", "product_id"], "item")
+
+
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
 def _unowned_best_sellers() -> Column:
@@ -61,9 +56,9 @@ class Recommender:
             .groupBy("customer_id", "product_id")
             .agg((F.min("order_date") < cutoff).alias("is_owned"))
         )
-        self._catalogue = materialize(_catalogue(products, purchases))
+        self._catalogue = _catalogue(products, purchases)
         # The two arrays hold catalogue products once each, so the catalogue bounds them.
-        self._buyers = materialize(
+        buyers = materialize(
             lookup_join(purchases, self._catalogue, "product_id")
             .groupBy("customer_id")
             .agg(
@@ -71,17 +66,40 @@ class Recommender:
                 F.collect_list(F.when(~F.col("is_owned"), F.col("item"))).alias("new_items"),
             )
             .where(F.size("items") > 0)
-        ).withColumn("weight", 1 / F.size("items"))
+        )
+        self._buyers = _numbered(buyers, ["customer_id"], "user")
 
-    def recommend(self, largest_broadcast: int = LARGEST_BROADCAST_CATALOGUE) -> DataFrame:
+    def recommend(self, tile_size: int = 4096) -> DataFrame:
         """The ten best products that each buyer does not own, out of the whole catalogue.
 
-        For a catalogue of at most `largest_broadcast` products the tasks score their buyers against
-        a broadcast matrix. A larger one gets the same scores from joins.
+        A task scores up to `tile_size` buyers against as many products; that changes no result. Scores
+        lie between 0 and 1, and ties go to the product with more buyers, then to the smaller id.
         """
-        size = self._catalogue.count()
-        best = self._best_by_matrix(size) if size <= largest_broadcast else self._best_by_joins()
-        return lookup_join(best, self._catalogue, "item").select("customer_id", "place", "product_id", "score")
+        buyers, purchases = self._buyers.agg(F.count("*"), F.sum(F.size("items"))).first()
+        if not buyers:
+            return self._buyers.selectExpr("customer_id", "0 AS place", "'' AS product_id", "0D AS score")
+        tasks = 4 + purchases // _PURCHASES_PER_TASK
+        owned = self._buyers.select("user", F.explode("items").alias("item"), F.lit(1.0).alias("rating"))
+        model = ALS(**_FACTORISATION, numUserBlocks=tasks, numItemBlocks=tasks).fit(owned)
+
+        rows, columns = (-(-size // tile_size) for size in (buyers, self._catalogue.count()))
+        learned = F.coalesce("learned", F.array_repeat(F.lit(0.0), model.rank))
+        users = self._buyers.join(model.userFactors.toDF("user", "learned"), "user").select(
+            "user", "customer_id", "items", F.array_append(learned, 2 / (1 + F.size("items"))).alias("factors")
+        )
+        items = self._catalogue.join(model.itemFactors.toDF("item", "learned"), "item", "left").select(
+            "item", F.array_append(learned, F.col("buyers") / buyers).alias("factors")
+        )
+        by_tile = (
+            users.withColumns({"row": F.col("user") % rows, "column": _each_below(columns)}).groupBy("row", "column"),
+            items.withColumns({"row": _each_below(rows), "column": F.col("item") % columns}).groupBy("row", "column"),
+        )
+        offers = by_tile[0].cogroup(by_tile[1]).applyInArrow(
+            partial(kernels.best_unowned, PLACES), "customer_id string, item int, score double"
+        )
+        best = materialize(top_per_group(offers, ["customer_id"], [F.desc("score"), "item"], PLACES))
+        score = (1 / (1 + F.exp(-F.col("score")))).alias("score")
+        return lookup_join(best, self._catalogue, "item").select("customer_id", "place", "product_id", score)
 
     def quality(self, recommendations: DataFrame) -> DataFrame:
         """Of those who later bought something new to them, the share who were offered such a product.
@@ -99,41 +117,3 @@ class Recommender:
             return F.avg(F.when(F.arrays_overlap(offer, "new_items"), 1.0).otherwise(0.0))
 
         return compare(tested, hit_rate=(hit_rate(F.col("offered")), hit_rate(_unowned_best_sellers())))
-
-    def _best_by_matrix(self, size: int) -> DataFrame:
-        catalogue = self._catalogue.toArrow().sort_by("item")
-        outflow, prior, damping = (catalogue[name].to_numpy() for name in ("outflow", "prior", "damping"))
-        a, b, weight = (column.to_numpy() for column in pair_weights(self._buyers).select("a", "b", "weight").toArrow())
-        votes = np.zeros((size, size), np.float32)
-        votes[a, b] = votes[b, a] = weight
-        steps = (outflow[:, None] * (votes + prior) * damping).astype(np.float32)
-        return self._buyers.select("customer_id", "items").mapInArrow(
-            partial(kernels.best_unowned, steps=self._buyers.sparkSession.sparkContext.broadcast(steps), places=PLACES),
-            "customer_id string, place int, item int, score double",
-        )
-
-    def _best_by_joins(self) -> DataFrame:
-        """A product that no vote leads to scores by popularity alone, so of those only the best sellers can win."""
-        owned = self._buyers.select("customer_id", "weight", F.explode("items").alias("item"))
-        starts = materialize(
-            lookup_join(owned, self._catalogue, "item").select(
-                "customer_id", F.col("item").alias("source"), (F.col("weight") * F.col("outflow")).alias("start")
-            )
-        )
-        both_ways = [F.struct(F.col(x).alias("source"), F.col(y).alias("item")) for x, y in ("ab", "ba")]
-        links = materialize(pair_weights(self._buyers).select(F.inline(F.array(*both_ways)), "weight"))
-        candidates = materialize(
-            lookup_join(starts, links, "source")
-            .select("customer_id", "item", (F.col("start") * F.col("weight")).alias("votes"))
-            .union(self._buyers.select("customer_id", F.explode(_unowned_best_sellers()), F.lit(0.0)))
-            .groupBy("customer_id", "item")
-            .agg(F.sum("votes").alias("votes"))
-            .join(owned, ["customer_id", "item"], "left_anti")
-        )
-        score = (F.col("votes") + F.col("start") * F.col("prior")) * F.col("damping")
-        scored = (
-            lookup_join(candidates, self._catalogue, "item")
-            .join(starts.groupBy("customer_id").agg(F.sum("start").alias("start")), "customer_id")
-            .select("customer_id", "item", score.alias("score"))
-        )
-        return materialize(top_per_group(scored, ["customer_id"], [F.desc("score"), "item"], PLACES))

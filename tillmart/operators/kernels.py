@@ -8,13 +8,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ENTRIES_PER_CHUNK = 2_000_000
 ROWS_PER_OUTPUT = 64
-CUSTOMERS_PER_BLOCK = 512
+CUSTOMERS_PER_BLOCK = 128
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], entries_per_chunk: int) -> Iterator[pa.RecordBatch]:
@@ -69,31 +69,25 @@ def gram_matrix(batches: Iterator[pa.RecordBatch], entries_per_chunk: int) -> It
             yield pa.record_batch([chunk["context"].take(basket[owners]), *columns], ["context", "a", "b", "weight"])
 
 
-def best_unowned(batches: Iterator[pa.RecordBatch], steps: Broadcast, places: int) -> Iterator[pa.RecordBatch]:
-    """For each customer, the best items that are not among their `items`, numbered from 1.
-
-    An item's score is the mean of its column of `steps` over the rows of the items that they own.
-    """
-    matrix = steps.value
-    kept = min(places, len(matrix))
-    for batch in batches:
-        for start in range(0, len(batch), CUSTOMERS_PER_BLOCK):
-            block = batch.slice(start, CUSTOMERS_PER_BLOCK)
-            ends = np.cumsum(block["items"].value_lengths().to_numpy())
-            scores = np.empty((len(block), len(matrix)), matrix.dtype)
-            for scored, owned in zip(scores, np.split(block["items"].flatten().to_numpy(), ends[:-1])):
-                scored[:] = matrix[owned].sum(axis=0) / len(owned)
-                scored[owned] = -np.inf
-            best = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
-            best = np.take_along_axis(best, np.lexsort((best, -np.take_along_axis(scores, best, axis=1))), axis=1)
-            best_scores = np.take_along_axis(scores, best, axis=1)
-            offered = np.isfinite(best_scores)
-            customers, positions = np.nonzero(offered)
-            yield pa.record_batch(
-                {
-                    "customer_id": block["customer_id"].take(customers),
-                    "place": (positions + 1).astype(np.int32),
-                    "item": best[offered].astype(np.int32),
-                    "score": best_scores[offered].astype(float),
-                }
-            )
+def _factors(rows: pa.Table) -> np.ndarray:
+    """The `factors` on a binary grid, where their dot products are exact in whatever order they are summed."""
+    return np.rint(rows["factors"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(rows), -1) * 2**18)
+
+
+def best_unowned(places: int, customers: pa.Table, products: pa.Table) -> pa.Table:
+    """For each customer, the best `places` products that are not among their `items`; ties go to the lowest `item`."""
+    products = products.sort_by("item")
+    items, item_factors, offers = products["item"].to_numpy(), _factors(products), []
+    for start in range(0, len(customers), CUSTOMERS_PER_BLOCK):
+        block = customers.slice(start, CUSTOMERS_PER_BLOCK)
+        scores, lists = _factors(block) @ item_factors.T / 2**36, block["items"].combine_chunks()
+        owners, owned = np.repeat(np.arange(len(block)), lists.value_lengths()), lists.flatten().to_numpy()
+        here = np.isin(owned, items)
+        scores[owners[here], np.searchsorted(items, owned[here])] = -np.inf
+        for _ in range(places):
+            best = scores.argmax(axis=1)
+            rows = np.flatnonzero(np.isfinite(scores[np.arange(len(block)), best]))
+            columns = [block["customer_id"].take(rows), items[best[rows]], scores[rows, best[rows]]]
+            offers.append(pa.table(columns, ["customer_id", "item", "score"]))
+            scores[rows, best[rows]] = -np.inf
+    return pa.concat_tables(offers).combine_chunks()
