@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import connect, order, product, rows_of, write_shop
+from tests.support import connect, frame_of, order, product, rows_of, write_shop
 from tillmart import schemas
 from tillmart.models import jobs, logistic
 from tillmart.models.evaluation import area_under_roc
@@ -56,6 +57,16 @@ def test_cancellation_risk_beats_ranking_by_value(spark, sample_dir, tmp_path):
     assert stored_quality(spark, tmp_path, "cancellation_risk")["area_under_roc"] == pytest.approx((by_model, by_value))
 
 
+def test_the_rarest_of_many_categories_can_predict_cancellation(spark, tmp_path):
+    products = [product(f"p{number}", category=f"category {number}") for number in range(20)]
+    usual = [order(product=f"p{n % 19}", status="completed" if n % 10 else "cancelled") for n in range(950)]
+    risky = [order(product="p19", status="cancelled")] * 40
+    later = [order(product=name, day=date(2025, 2, 1), status="pending") for name in ("p0", "p19")]
+    shop = write_shop(tmp_path, raw_orders=[*usual, *risky, *later], raw_products=products)
+    risks = dict(rows_of(jobs.cancellation_risk(spark, shop).select("product_id", "cancel_probability")))
+    assert risks["p0"] < 0.2 and risks["p19"] > 0.8
+
+
 def test_churn_risk_beats_ranking_by_recency(spark, sample_dir, tmp_path):
     risks = frame(jobs.customer_churn_risk(spark, sample_dir, str(tmp_path)))
     expected = connect(sample_dir).sql(f"""
@@ -144,12 +155,15 @@ def test_recommendations_are_new_and_beat_best_sellers(spark, sample_dir, tmp_pa
     assert reported["hit_rate"] == pytest.approx((hits, baseline_hits))
 
 
-def test_a_catalogue_too_large_to_broadcast_gets_the_same_scores(spark, awkward_dir):
+def test_smaller_tiles_give_the_same_products_in_the_same_places(spark, awkward_dir):
     tables = ShopTables(spark, awkward_dir)
-    recommender = Recommender(tables.orders, tables.products, CUTOFF)
-    by_matrix, by_joins = frame(recommender.recommend()), frame(recommender.recommend(largest_broadcast=5))
-    both = by_matrix.merge(by_joins, on=["customer_id", "place"], how="outer")
-    assert len(both) > 0 and np.allclose(both.score_x, both.score_y)
+    unsold = frame_of(spark, [product(f"unsold {number}") for number in range(12)], schemas.PRODUCTS)
+    recommender = Recommender(tables.orders, tables.products.union(unsold), CUTOFF)
+    offers = rows_of(recommender.recommend())
+    assert offers == rows_of(recommender.recommend(tile_size=7))
+    tied = [[row[2] for row in own if "unsold" in row[2]] for _, own in groupby(offers, key=lambda row: row[0])]
+    by_id = [product_id for (product_id,) in rows_of(unsold.select("product_id"))]
+    assert any(tied) and all(names == by_id[: len(names)] for names in tied)
 
 
 def test_a_buyer_is_offered_all_that_remains_of_a_small_catalogue_co_purchases_first(spark, tmp_path):

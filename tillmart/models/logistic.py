@@ -2,13 +2,17 @@
 
 An iterative fit would cache every example and pass over them dozens of times. Here the examples are
 first counted per combination of rounded features, and MLlib fits those weighted cells instead. The
-stored model is a small table of coefficients that anyone can read.
+stored model is a small table of coefficients. Scoring uses the features unrounded.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,42 +21,47 @@ from tillmart.storage.generations import Generations
 from tillmart.storage.scratch import materialize
 
 _STEPS_PER_UNIT = 8
-# Rarer values of a text feature share the baseline, so stray spellings cannot grow the model.
-_LEVELS_PER_FEATURE = 12
-_MODEL = "feature string, level string, coefficient double"
+# Every value of a text feature is hashed to one of these levels, which bounds the model.
+_LEVELS = 1 << 14
+_MODEL = "feature string, level int, coefficient double"
 
 
-def _term(feature: str | None, level: str | None) -> Column:
-    """What a coefficient multiplies: 1 for the intercept, a number, or whether a text has a value."""
-    if feature is None:
-        return F.lit(1.0)
-    return (F.col(feature) if level is None else F.col(feature).eqNullSafe(level)).cast("double")
-
-
-def _common_levels(cells: DataFrame, feature: str) -> list[str]:
-    counted = cells.dropna(subset=feature).groupBy(feature).agg(F.sum("weight").alias("weight"))
-    return [row[feature] for row in counted.orderBy(F.desc("weight"), feature).take(_LEVELS_PER_FEATURE)]
+def _level(feature: str) -> Column:
+    return F.pmod(F.hash(feature), _LEVELS)
 
 
 def train(examples: DataFrame, numbers: Sequence[str], texts: Sequence[str], location: str) -> None:
     """Fit the boolean column `label` on never-null numeric features and text features, and store the model."""
     spark = examples.sparkSession
     rounded = [(F.rint(F.col(name) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT).alias(name) for name in numbers]
-    label = F.col("label").cast("double").alias("label")
-    cells = materialize(examples.groupBy(*rounded, *texts, label).agg(F.count("*").alias("weight")))
+    levels, label = [_level(name).alias(name) for name in texts], F.col("label").cast("double").alias("label")
+    cells = materialize(examples.groupBy(*rounded, *levels, label).agg(F.count("*").alias("weight")))
 
-    terms = [(name, None) for name in numbers]
-    terms += [(name, level) for name in texts for level in _common_levels(cells, name)]
-    features = array_to_vector(F.array(*(_term(*term) for term in terms)))
-    estimator = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-5)
-    fitted = estimator.fit(with_prior(cells, labels=(0.0, 1.0)).select(features.alias("features"), "label", "weight"))
+    indexed, encoded = ([f"{name}_{step}" for name in texts] for step in ("indexed", "encoded"))
+    encoders = [
+        StringIndexer(inputCols=list(texts), outputCols=indexed),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+    ]
+    assembler = VectorAssembler(inputCols=[*numbers, *encoded], outputCol="features")
+    estimator = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=30, tol=1e-5)
+    stages = [*(encoders if texts else []), assembler, estimator]
+    *steps, fitted = Pipeline(stages=stages).fit(with_prior(cells, labels=(0.0, 1.0))).stages
 
-    coefficients = zip([(None, None), *terms], [fitted.intercept, *fitted.coefficients.toArray().tolist()])
-    entries = [F.struct(F.lit(feature), F.lit(level), F.lit(value)) for (feature, level), value in coefficients]
-    Generations(spark, location).write(spark.tvf.inline(F.array(*entries).cast(f"array<struct<{_MODEL}>>")))
+    terms = [(None, None), *((name, None) for name in numbers)]
+    terms += [(name, int(level)) for at, name in enumerate(texts) for level in steps[0].labelsArray[at]]
+    coefficients = [fitted.intercept, *fitted.coefficients.toArray()]
+    model = pa.table([*map(list, zip(*terms)), coefficients], ["feature", "level", "coefficient"])
+    Generations(spark, location).write(spark.createDataFrame(model, _MODEL).coalesce(1))
 
 
 def probability(spark: SparkSession, location: str) -> Column:
     """The probability of a true label by the newest stored model, for rows that hold its features."""
-    model = Generations(spark, location, _MODEL).latest().collect()
-    return 1 / (1 + F.exp(-sum(row.coefficient * _term(row.feature, row.level) for row in model)))
+    log_odds, by_level = F.lit(0.0), defaultdict(lambda: [0.0] * _LEVELS)
+    for feature, level, coefficient in Generations(spark, location, _MODEL).latest().collect():
+        if level is None:
+            log_odds += coefficient if feature is None else coefficient * F.col(feature)
+        else:
+            by_level[feature][level] = coefficient
+    for feature, coefficients in by_level.items():
+        log_odds += F.from_json(F.lit(json.dumps(coefficients)), "array<double>")[_level(feature)]
+    return 1 / (1 + F.exp(-log_odds))
