@@ -174,6 +174,7 @@ def identify_languages(pages: DataFrame, model: TextModel, settings: FusionSetti
     Only the model's languages can be found, and a tie goes to the first in the alphabet. A page with null
     markup or no letters has no `text_language` and is judged by the rest. Pages without a host form one
     host of their own. Repeated rows each vote and get the same answer; other columns are ignored.
+    No pages give no rows.
     """
     read, size = materialize(_read_pages(pages, model)), len(model.languages)
     prior, declaration_logs = _crawl_tables(read, model.languages, settings)

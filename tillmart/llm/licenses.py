@@ -191,7 +191,7 @@ def scan_licenses(documents: DataFrame, catalogue: Catalogue = DEFAULT_CATALOGUE
     `license` and `category` are those of the most restrictive one, the last by name among equals, and
     null if there is none. `sentences` is the sequence that was matched, for reviewing what no rule
     claimed. A null or empty text states no licence. Repeated rows and null ids are scanned like any
-    row, and other columns are ignored.
+    row, and other columns are ignored. No rows give no rows.
     """
     # The generator makes each sequence a stored value, which the rules then read without working it out again.
     sequence = F.explode(F.array(sentence_identifiers(F.col("text"), catalogue))).alias("sentences")

@@ -267,6 +267,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, settings: MixSettings = MixSe
     a source like any other. A source without a positive weight or without words gives nothing, and of
     several weights the largest counts. Empty documents are drawn like others and weigh nothing. Rows
     of a source that share an id, or have none, each count and are drawn together. Other columns are ignored.
+    No rows give an empty mix.
     """
     targets = materialize(_targets(sizes, weights, settings))
     ends = _last_blocks(sizes, targets, settings.seed)

@@ -216,7 +216,7 @@ def embedding_groups(embeddings: DataFrame, settings: DescentSettings = DescentS
     Vectors are compared if they have the same length and the same label, not null. One that is null,
     empty or zero, or holds a null or non-finite number, links with nothing. Rows that share an id are
     one vector, the greatest by label and numbers. Rows without an id are one row that links with nothing,
-    has no `component_id` and is kept. Other columns are ignored.
+    has no `component_id` and is kept. Other columns are ignored. No rows give no rows.
     """
     named = embeddings.select(F.col("vec_id").cast("long"), F.struct("label", "embedding").alias("point"))
     vectors = named.groupBy("vec_id").agg(F.max("point").alias("point"))

@@ -152,7 +152,7 @@ def pack_documents(
     """Tokenize and cut each whole `text` as `PieceCutter` does, and `pack` the pieces.
 
     A null or empty text is one piece that holds `end_id`. Every row gives its own pieces, also a
-    repeated one or one without a `doc_id`. Other columns are ignored.
+    repeated one or one without a `doc_id`. Other columns are ignored. No rows give no pieces.
     """
     texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
     cutter = PieceCutter(documents.sparkSession, tokenizer_file, settings.capacity, end_id)

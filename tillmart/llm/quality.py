@@ -135,6 +135,7 @@ def judge_quality(documents: DataFrame, log_ratios: np.ndarray, rules: QualityRu
 
     Texts are measured whole. A null or empty one measures 0 throughout and is not kept. A score equal
     to the threshold passes. Repeated rows and null ids are judged like any row; other columns are ignored.
+    No rows give no rows.
     """
     measured = documents.select("doc_id", _measures(F.col("text"), log_ratios).alias("measures"))
     judged = measured.withColumns(_verdicts(F.col("measures"), rules))

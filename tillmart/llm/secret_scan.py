@@ -164,7 +164,8 @@ class SecretScanner:
     """`votes` is SQL for the share of trees that call features `x` a secret; `threshold` or more makes it one.
 
     Texts are scanned whole. A null or empty one has no secrets and stays as it is. Repeated rows and
-    null ids are treated like any row. `path` names the column with a document's path, if there is one.
+    null ids are treated like any row, and no rows give no rows. `path` names the column with a
+    document's path, if there is one.
     """
 
     votes: str

@@ -156,8 +156,8 @@ def group_fingerprints(rows: DataFrame, settings: SimHashSettings = SimHashSetti
     cells = _bounded_cells(distinct.select("fingerprint"), settings).repartition("cell").sortWithinPartitions("cell")
     links = materialize(cells.mapInArrow(partial(_link_cells, settings=settings), "a long, b long"))
     roots = duplicate_groups(links).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    rooted = materialize(rooted)
+    root = F.coalesce("root", "fingerprint")
+    rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", root))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     return lookup_join(rows, lookup_join(rooted.drop("first"), firsts, "root").drop("root"), "fingerprint")
 
@@ -173,7 +173,7 @@ def simhash_groups(documents: DataFrame, settings: SimHashSettings = SimHashSett
 
     Texts are read whole. One without words, or null, has fingerprint zero and links like any other.
     Repeated rows get the same answer. A row with a null id links too, but never names its group, so
-    `component_id` is null only in a group without ids. Other columns are ignored.
+    `component_id` is null only in a group without ids. Other columns are ignored. No rows give no rows.
     """
     return _grouped(documents, F.col("doc_id"), settings).select(
         F.col("member").alias("doc_id"),

@@ -165,7 +165,8 @@ class ToxicityModel:
 
         A passage is a segment with an `e_value` of at most `significance`; its `start`, from 0, and
         `length` count code points. Only the text is used, and all of it. A null or empty one scores
-        like any other without toxic tokens. Repeated rows and null ids are scored like any row.
+        like any other without toxic tokens. Repeated rows and null ids are scored like any row, and
+        other columns are ignored. No rows give no rows.
         """
         scan = F.col("scan")
         rated = F.transform(scan["segments"], lambda at: at.withField("e_value", F.exp(self.law.log_e_value(scan, at))))

@@ -134,7 +134,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     Aliases come from the markup and from `redirects` (`url`, `target`), and may lead through addresses
     that were never fetched. `alias_of` names the class. A null or malformed url has an empty host and
     path and no aliases, and is allowed. Null markup has no links. Repeated rows and null ids are judged
-    like any row, and other columns are ignored.
+    like any row, and other columns are ignored. No pages give no rows, and no rules allow all pages.
     """
     url, targets = F.col("url"), declared_targets(F.col("url"), F.col("html"))
     scanned = materialize(pages.select("page_id", "url", *_located(url), targets.alias("targets")))
