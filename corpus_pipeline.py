@@ -3,6 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
 the last return documents with the columns they were given. `run` stores each result as Parquet in
 the shared checkpoint folder, so a stage never recomputes an earlier one.
+
+Every stage reads whole texts, turns no rows into no rows, and lets no extra column clash with its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,29 +22,44 @@ from tillmart.storage.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or unlike those labelled good."""
+    """Drop documents that are too short, too repetitive, or unlike those labelled good.
+
+    Null and empty texts are too short. Repeated rows share their verdict, and other nulls do not matter.
+    """
     return keep_good_documents(docs, quality_log_ratios(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Texts without words form one group. Of repeated rows one stays, and a row without an id goes last.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential with a marker, and bring `n_chars` up to date. No document is dropped."""
+    """Replace every credential with a marker, and bring `n_chars` up to date.
+
+    Every row stays, repeated or not, and a null text stays null.
+    """
     redacted = fit_scanner(starter_findings(spark)).redact(docs, path="source")
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as came in, with sources weighing 1, 2, 3, ... A document has a row each time it is drawn."""
+    """Draw as many words as came in, with sources weighing 1, 2, 3, and so on in turn.
+
+    A document has a row each time it is drawn. Null is a source, and a null text has no words.
+    """
     sizes = document_sizes(docs)
     return plan_mix(sizes, cyclic_weights(sizes)).draw(docs).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of up to 1024."""
+    """One row per piece of a document, with its token ids and its place in a sequence of up to 1024.
+
+    A document that was drawn twice is packed twice, and a null text is one end token.
+    """
     return with_checksums(pack_documents(docs))
 
 
