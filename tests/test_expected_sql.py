@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import AS_IF_HUGE, assert_matches_sql, plan_of, session_settings
 from tillmart.adhoc import expected_sql as adhoc_sql
@@ -38,6 +39,7 @@ STATEMENTS = {
     plans.publish_tables: plans_sql.PUBLISHED_COLUMNS,
     plans.order_facts_by_month: plans_sql.ORDER_FACTS,
     adhoc.adhoc_sql_query: adhoc_sql.LARGE_ORDERS,
+    adhoc.assistant_published_marts: adhoc_sql.MARTS_SEEN_AT_EACH_STAGE,
     ingest.ingest_orders_csv: ingest_sql.TYPED_ORDERS,
     ingest.ingest_customers_csv: ingest_sql.TYPED_CUSTOMERS,
     ingest.ingest_products_csv: ingest_sql.TYPED_PRODUCTS,
@@ -76,6 +78,7 @@ STATEMENTS = {
     reports.product_demand_classes: reports_sql.DEMAND_CLASSES,
     reports.product_price_history: reports_sql.PRICE_PERIODS,
     reports.product_sales_gaps: reports_sql.SALES_GAPS,
+    reports.stockout_lost_revenue: reports_sql.STOCKOUTS,
     quality.profile_tables: quality_sql.COLUMN_PROFILES,
     quality.column_value_domains: quality_sql.VALUE_DOMAINS,
     quality.check_order_id_unique: quality_sql.REPEATED_ORDER_IDS,
@@ -97,6 +100,7 @@ STATEMENTS = {
     changes.orders_upsert: changes_sql.MERGED_ORDERS,
     changes.incremental_marts: changes_sql.MARTS_OF_MERGED_ORDERS,
     changes.customer_history: changes_sql.REGION_HISTORY,
+    changes.customer_data_retention: changes_sql.ACCOUNTS_AFTER_ERASURE,
     changes.revenue_by_region_as_of: changes_sql.REVENUE_BY_REGION_AT_ORDER_TIME,
     changes.customer_region_moves: changes_sql.MOVES_BETWEEN_REGIONS,
     changes.order_status_transitions: changes_sql.STATUS_TRANSITIONS,
@@ -124,6 +128,11 @@ PUBLISHERS = {
 }
 
 
+def assert_scales(rows):
+    """The plan of a result, or of a table stored on the way to it, has no cross join and no row-wise Python."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+
+
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def comparisons(request, spark):
     """Start the selected comparisons of one folder side by side; alone, a small job idles most cores."""
@@ -134,9 +143,16 @@ def comparisons(request, spark):
     def compare(job):
         result = job(spark, folder)
         assert_matches_sql(result, STATEMENTS[job], folder)
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        assert_scales(result)
+
+    def checked_writer(writer, rows, start=DataFrameWriter.__init__):
+        assert_scales(rows)
+        start(writer, rows)
 
-    with session_settings(spark, AS_IF_HUGE if request.param == "awkward" else {}):
+    is_huge = request.param == "awkward"
+    with session_settings(spark, AS_IF_HUGE if is_huge else {}), pytest.MonkeyPatch.context() as patch:
+        if is_huge:
+            patch.setattr(DataFrameWriter, "__init__", checked_writer)
         in_turn, side_by_side = ThreadPoolExecutor(1), ThreadPoolExecutor(3)
         yield {job: (in_turn if job in PUBLISHERS else side_by_side).submit(compare, job) for job in jobs}
         for pool in (in_turn, side_by_side):
