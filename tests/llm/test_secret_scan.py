@@ -74,6 +74,12 @@ def test_unseen_findings_are_judged_as_labelled(spark, scanner):
     assert flagged[True] > 0.97 and flagged[False] < 0.03
 
 
+def test_no_key_of_a_known_format_is_lost_to_a_coincidence(spark, scanner):
+    keys = [f"AKIA{made_up(16, 'EGSTKY23', seed)}" for seed in range(1000)]
+    scanned = scanner.scan(documents_of(spark, [f"an {key} of" for key in keys]).coalesce(1))
+    assert rows_of(scanned.select("redacted_text").distinct()) == [(f"an {REDACTED} of",)]
+
+
 def test_redaction_changes_only_the_secrets_and_can_be_repeated(spark, scanner):
     def listing(value):
         return prose(3, 20_000) + "".join(f"\nsecret={value(seed)}" for seed in range(300))

@@ -196,7 +196,7 @@ class SecretScanner:
         return documents.select(F.struct("*").alias("row"), candidates.alias("parts")).withColumn("parts", parts)
 
 
-def fit_scanner(findings: DataFrame, trees: int = 25, depth: int = 8, max_findings: int = 100_000) -> SecretScanner:
+def fit_scanner(findings: DataFrame, trees: int = 25, depth: int = 10, max_findings: int = 100_000) -> SecretScanner:
     """Train on at most `max_findings` reviewed findings: `value`, `before`, `after`, `path` and `is_secret`.
 
     Findings without a label are ignored, and other nulls count as empty. With no labelled finding there
@@ -208,7 +208,7 @@ def fit_scanner(findings: DataFrame, trees: int = 25, depth: int = 8, max_findin
     examples = materialize(picked.select(x.alias("x"), F.col("is_secret").cast("double").alias("label")))
     if examples.isEmpty():
         return SecretScanner("1.0D")
-    trainer = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=0)
+    trainer = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=0)
     forest = trainer.fit(examples.select(array_to_vector(F.col("x")).alias("features"), "label"))
     ballots = [_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees]
     return SecretScanner(f"({' + '.join(ballots)}) / {trees}")

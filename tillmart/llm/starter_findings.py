@@ -71,10 +71,12 @@ def _materials() -> dict[str, Column]:
     digest = F.sha2(F.col("id").cast("string"), 512)
     base64 = F.regexp_replace(F.base64(F.unhex(digest)), r"\s", "")
     letters = F.lower(F.translate(base64, "+/=0123456789", ""))
+    # Now and then a random key spells a word or stutters. Too few would by chance for a forest to learn that.
+    coincidence = _pick([*[""] * 12, "get", "key", "list", "777", "aabb", "theee"], "coincidence")
     return {
         "digest": digest,
         "base64": base64,
-        "mixed": F.translate(base64, "+/=", ""),
+        "mixed": F.overlay(F.translate(base64, "+/=", ""), coincidence, 11),
         "syllables": F.regexp_replace(letters, "(.)(.)", "$1e$2"),
         "number": _between(1, 9999, "number"),
         "words": F.array(*(_pick(DICTIONARY, f"word {place}") for place in range(9))),
