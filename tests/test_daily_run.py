@@ -135,6 +135,18 @@ def test_the_script_replaces_marts_of_any_layout_and_deletes_no_managed_files(sp
     assert managed and files_under(warehouse) == managed
 
 
+def test_the_script_is_not_run_over_a_managed_raw_table_with_partitions(spark, run):
+    catalog.create_namespace(spark, "sales")
+    catalog.unregister(spark, "sales.products")
+    spark.sql("SELECT 'p1' AS product_id, 1999 AS year").write.partitionBy("year").saveAsTable("sales.products")
+    try:
+        with pytest.raises(ValueError, match="left as it is"):
+            refresh_with_script(spark, run.raw_location, run.processed_location)
+        assert spark.table("sales.products").count() == 1
+    finally:
+        spark.sql("DROP TABLE sales.products")
+
+
 def test_the_script_stops_at_its_first_failing_statement(spark, run, tmp_path):
     refresh(spark, run.raw_location, run.processed_location)
     deliver_another_order(run)

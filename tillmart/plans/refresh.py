@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.concurrency import map_concurrently
 from tillmart.plans.marts import MARTS, Mart, build_all
-from tillmart.schemas import RAW_TABLES
+from tillmart.schemas import RAW_NAMESPACE, RAW_TABLES
 from tillmart.sources.delimited import declare_raw_table
-from tillmart.storage.catalog import escape_literal
+from tillmart.storage.catalog import escape_literal, is_partitioned
 from tillmart.storage.files import exists, join_path, qualified
 from tillmart.storage.scratch import discarding_intermediates
 from tillmart.storage.tables import PARQUET
@@ -85,6 +85,10 @@ def refresh(
 def refresh_with_script(spark: SparkSession, raw_location: str, processed_location: str) -> dict[Mart, DataFrame]:
     """Do the same by running `refresh.sql`. The first statement that fails ends the run."""
     _require_raw_folders(spark, raw_location)
+    for name in filter(spark.catalog.tableExists, (f"{RAW_NAMESPACE}.{table}" for table in RAW_TABLES)):
+        # The script keeps a managed table's files by moving its location, which leaves out those of partitions.
+        if spark.catalog.getTable(name).tableType == "MANAGED" and is_partitioned(spark, name):
+            raise ValueError(f"{name} is a managed table with partitions, so it is left as it is")
     script = resources.files(__package__).joinpath("refresh.sql").read_text(encoding="utf-8")
     locations = {"raw_location": raw_location, "processed_location": processed_location}
     parameters = {name: escape_literal(qualified(spark, location)) for name, location in locations.items()}

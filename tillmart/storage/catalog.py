@@ -44,6 +44,11 @@ def set_table_properties(spark: SparkSession, name: str, properties: Mapping[str
     spark.sql(f"ALTER TABLE {_identifier(name)} SET TBLPROPERTIES ({_pairs(properties)})")
 
 
+def is_partitioned(spark: SparkSession, name: str) -> bool:
+    """Whether a table has partition columns."""
+    return any(column.isPartition for column in spark.catalog.listColumns(name))
+
+
 def unregister(spark: SparkSession, name: str) -> None:
     """Drop a name and keep its files. A managed table is refused, as its files would go too."""
     if not spark.catalog.tableExists(name):
