@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmart.functions.dates import month_number
+from tillmart.functions.dates import month_number, utc_day_number
 from tillmart.functions.orders import has_order_id
 from tillmart.operators.skew import lookup_join
 from tillmart.schemas import ORDER_UPDATES, ORDERS
 from tillmart.storage.files import join_path
-from tillmart.storage.generations import Generations
 from tillmart.storage.partitions import PartitionedTable
 from tillmart.storage.scratch import discarding_intermediates, materialize
 
@@ -31,7 +30,8 @@ class OrderStore:
         self.spark = spark
         month = F.zeroifnull(month_number("order_date"))
         self.table = PartitionedTable(spark, location, StructType([*_STATE]).add("sign", "integer"), month)
-        self._set_aside = Generations(spark, join_path(location, "without_order_id"), ORDER_UPDATES)
+        day = utc_day_number("received_at")
+        self._set_aside = PartitionedTable(spark, join_path(location, "without_order_id"), ORDER_UPDATES, day)
 
     def create(self, orders: DataFrame) -> None:
         """Store the starting orders, unless the store already has rows."""
@@ -71,7 +71,7 @@ class OrderStore:
 
     def updates_without_order_id(self) -> DataFrame:
         """The updates that were set aside because they name no order, each once."""
-        return self._set_aside.latest_or_empty()
+        return self._set_aside.read()
 
     def _live(self, months: set[int] | None = None) -> DataFrame:
         return self.table.read(months).where(F.col("sign") >= 0).drop("sign")

@@ -30,6 +30,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date((midnight / MICROS_PER_DAY).cast("int"))
 
 
+def utc_day_number(instant: Column | str) -> Column:
+    """The days from 1970-01-01 to a timestamp's date in UTC."""
+    return F.unix_date(utc_date(instant))
+
+
 def in_period(day: str, first_day: date | None, last_day: date | None) -> Column:
     """Whether a date lies in a period, ends included. An end that is None is open, and a null date is in no period."""
     return F.col(day).between(first_day or F.col(day), last_day or F.col(day))

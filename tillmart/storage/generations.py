@@ -65,11 +65,6 @@ class Generations:
             self.release(self.superseded())
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def add_distinct(self, rows: DataFrame) -> None:
-        """Add those of `rows` that the table lacks. It is written anew, so this suits small side outputs."""
-        if not rows.isEmpty():
-            self.write(self.latest_or_empty().unionByName(rows).distinct())
-
     def superseded(self) -> list[str]:
         """The folders of all but the generations to keep, including those of writes that died."""
         kept = {folder for _, folder in islice(self._newest_first(None), self._keep)}

@@ -36,6 +36,11 @@ class PartitionedTable:
         placed = rows.withColumn("part", self._partition).hint("rebalance", "part")
         self.generations.write(placed, number, partition_by=["part"])
 
+    def add_distinct(self, rows: DataFrame) -> None:
+        """Add those of `rows` that the table lacks."""
+        if partitions := self.partitions_of(rows):
+            self.replace(self.read(partitions).unionByName(rows).distinct())
+
     def superseded(self) -> list[str]:
         """The folders that the table no longer reads: older copies of partitions, and generations left without any."""
         folders, generations = self._folders(), list(self.generations.folders().values())

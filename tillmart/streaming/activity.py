@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.functions.dates import utc_date
+from tillmart.functions.dates import utc_day_number
 from tillmart.functions.orders import completed, order_value
 from tillmart.operators.ranking import top_per_group
 from tillmart.schemas import ORDER_UPDATES
@@ -25,7 +25,7 @@ class HourlyActivity(LiveTable):
     def __init__(self, spark: SparkSession, location: str, late_after: timedelta = timedelta(hours=24)):
         super().__init__(spark, location)
         self._late_after = late_after
-        self._late = Generations(spark, self._folder("late_updates"), ORDER_UPDATES, keep=2)
+        self._late = PartitionedTable(spark, self._folder("late_updates"), ORDER_UPDATES, utc_day_number("received_at"))
         layout = "hour_start timestamp, status string, update_count bigint, units bigint, total_value double"
         self._hours = Generations(spark, self._folder("hours"), layout, keep=2)
 
@@ -34,7 +34,7 @@ class HourlyActivity(LiveTable):
 
     def late_updates(self) -> DataFrame:
         """The updates that came too late to be counted, each once."""
-        return self._late.latest_or_empty()
+        return self._late.read()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return first_sightings(stream)
@@ -69,7 +69,7 @@ class ProductLeaderboard(LiveTable):
         self._places = places
         counts = "period_start timestamp, product_id string, completed_orders bigint"
         leaders = "period_start timestamp, place int, product_id string, completed_orders bigint"
-        day = F.unix_date(utc_date("period_start"))
+        day = utc_day_number("period_start")
         self._counts = PartitionedTable(spark, self._folder("counts"), counts, day)
         self._leaders = PartitionedTable(spark, self._folder("leaders"), leaders, day)
 

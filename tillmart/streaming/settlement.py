@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.functions.dates import seconds_between, utc_date
+from tillmart.functions.dates import seconds_between, utc_day_number
 from tillmart.functions.orders import has_order_id
 from tillmart.schemas import CANCELLED, COMPLETED, PENDING
 from tillmart.storage.generations import Generations
@@ -32,8 +32,7 @@ class SettlementWatch(LiveTable):
         super().__init__(spark, location)
         self._allowed_micros = allowed // timedelta(microseconds=1)
         self._clock = Generations(spark, self._folder("clock"), "latest timestamp", keep=2)
-        day = F.unix_date(utc_date("pending_at"))
-        self._outcomes = PartitionedTable(spark, self._folder("outcomes"), _OUTCOMES, day)
+        self._outcomes = PartitionedTable(spark, self._folder("outcomes"), _OUTCOMES, utc_day_number("pending_at"))
 
     def read(self) -> DataFrame:
         waited = self._clock.latest_or_empty().select(F.unix_micros("latest")).scalar() - F.unix_micros("pending_at")
