@@ -9,8 +9,7 @@ Only built-in functions are used, in one pass without a shuffle. Texts without a
 everything after one search.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import product
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +42,15 @@ class Catalogue(NamedTuple):
     cues: str
 
 
-_GRANT = (
+class _Grant(NamedTuple):
+    """A sentence that grants a licence by its `name`, and the rules that start with it."""
+
+    identifier: str
+    name: str
+    rules: Sequence[Rule]
+
+
+_GRANTING = (
     r"(?:(?<!not )(?<!never )(?<!no longer )(?:licensed|released|distributed|published|available|provided|modify it)"
     r"(?: to you)? under(?: the terms of)?|governed by|subject to the terms of|license(?: identifier)?)(?: the| an?)?"
 )
@@ -109,31 +116,39 @@ _CUES = (
 )
 
 
-def _default_catalogue() -> Catalogue:
-    sentences, rules = dict(_CLAUSES), list(_CLAUSE_RULES)
+def _named_grants() -> Iterator[_Grant]:
+    for identifier, name, category in _NAMED:
+        yield _Grant(identifier, name, [Rule(identifier, identifier, category)])
 
-    def granted(identifier: str, name: str, category: str, suffix: str = "") -> None:
-        sentences[identifier] = f"{_GRANT} {name}"
-        rules.append(Rule(identifier, identifier + suffix, category))
 
-    for named in _NAMED:
-        granted(*named)
+def _gnu_grants() -> Iterator[_Grant]:
+    """Each version of each GNU licence, with or without later ones, and each licence without a known version."""
+    lead = r"(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
     for short, prefix, versions, category in _GNU:
         name = rf"(?:gnu )?(?:{prefix}general public license(?: {short.lower()})?+|{short.lower()})"
-        lead = r"(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
         for version in versions:
-            rules.append(Rule(f"{short}-{version} or-later", f"{short}-{version}-or-later", category))
-            granted(f"{short}-{version}", name + lead + version.removesuffix(".0").replace(".", " "), category, "-only")
-        granted(f"LicenseRef-{short}", rf"{name}(?!{lead}(?:{'|'.join(version[0] for version in versions)}))", category)
+            identifier, number = f"{short}-{version}", version.removesuffix(".0").replace(".", " ")
+            later = Rule(f"{identifier} or-later", f"{identifier}-or-later", category)
+            yield _Grant(identifier, name + lead + number, [later, Rule(identifier, f"{identifier}-only", category)])
+        identifier, known = f"LicenseRef-{short}", "|".join(version[0] for version in versions)
+        yield _Grant(identifier, f"{name}(?!{lead}(?:{known}))", [Rule(identifier, identifier, category)])
+
+
+def _commons_grants() -> Iterator[_Grant]:
+    """Versions 4.0 and 3.0 of each Creative Commons licence, and each without a known version."""
     spelt = {short: f" (?:{short.lower()}|{long})" for short, long in _CONDITIONS.items()}
-    for (conditions, category), version in product(_COMMONS.items(), ["4.0", "3.0", None]):
+    nothing_more = rf"(?!(?:{'|'.join(spelt.values())}|(?: license)? [34] 0)\b)"
+    for conditions, category in _COMMONS.items():
         name = "(?:cc|creative commons)" + "".join(spelt[short] for short in conditions.split("-"))
-        if version:
-            granted(f"CC-{conditions}-{version}", f"{name}(?: license)? {version[0]} 0", category)
-        else:
-            nothing_more = rf"(?!(?:{'|'.join(spelt.values())}|(?: license)? [34] 0)\b)"
-            granted(f"LicenseRef-CC-{conditions}", name + nothing_more, category)
+        endings = {f"CC-{conditions}-{major}.0": f"(?: license)? {major} 0" for major in (4, 3)}
+        for identifier, ending in (endings | {f"LicenseRef-CC-{conditions}": nothing_more}).items():
+            yield _Grant(identifier, name + ending, [Rule(identifier, identifier, category)])
 
+
+def _default_catalogue() -> Catalogue:
+    grants = [*_named_grants(), *_gnu_grants(), *_commons_grants()]
+    sentences = _CLAUSES | {grant.identifier: f"{_GRANTING} {grant.name}" for grant in grants}
+    rules = [*_CLAUSE_RULES, *(rule for grant in grants for rule in grant.rules)]
     # Rights that are reserved just before a grant belong to it; reserved alone, they are the terms.
     with_reservation = [rule._replace(sentences=f"reserved {rule.sentences}") for rule in rules]
     ordered = [rule for pair in zip(with_reservation, rules) for rule in pair]
