@@ -1,11 +1,28 @@
 """Weighted PageRank on the graph that links the members of each group, without listing its links."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.operators.skew import lookup_join
+from tillmart.operators.skew import is_small, lookup_join, shuffle_partitions
 from tillmart.storage.scratch import materialize
 
+_ITERATIONS_PER_JOB = 5
+_ENTRIES_PER_TASK = 50_000
+
+
+@contextmanager
+def _cached_by_group(entries: DataFrame) -> Iterator[DataFrame]:
+    """Spark does not merge cached partitions, so their number follows that of the entries."""
+    tasks = min(shuffle_partitions(entries.sparkSession), 1 + entries.count() // _ENTRIES_PER_TASK)
+    cached = entries.repartition(tasks, "group").sortWithinPartitions("group").persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
 
 def pagerank(groups: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The `score` of each `item` of the sorted arrays `items`. A link weighs as much as the groups its ends share.
@@ -14,6 +31,8 @@ def pagerank(groups: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     thus linear in the groups' entries, where the links would number their square. Equal groups are
     walked once. An item without links passes its score evenly to all items and receives only that even
     share, so its score is one number that follows from the counts.
+
+    If the stored table of items is small enough to broadcast, so are the scores, and no pass moves the entries.
     """
     distinct = groups.groupBy("items").agg(F.count("*").alias("weight"), (F.size("items") - 1).alias("others"))
     numbered = materialize(distinct.withColumn("group", F.monotonically_increasing_id()))
@@ -21,14 +40,17 @@ def pagerank(groups: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     nodes = materialize(entries.groupBy("item").agg(F.sum(F.col("weight") * F.col("others")).alias("strength")))
     size, unlinked = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if(F.col("strength") == 0)).first()
 
-    even_share, links = 1 / size, materialize(entries.where(F.col("others") > 0))
-    scores, sent = nodes.withColumn("score", F.lit(even_share)), F.col("score") / F.col("strength")
-    for _ in range(iterations):
-        even_share = (1 - damping + damping * unlinked * even_share) / size
-        scores = materialize(
-            lookup_join(links, scores, "item")
-            .withColumn("received", F.col("weight") * (F.sum(sent).over(Window.partitionBy("group")) - sent))
-            .groupBy("item", "strength")
-            .agg((even_share + damping * F.sum("received")).alias("score"))
-        )
+    even_share, sent = 1 / size, F.col("score") / F.col("strength")
+    scores, fits = nodes.withColumn("score", F.lit(even_share)), is_small(nodes)
+    with _cached_by_group(entries.where(F.col("others") > 0)) as links:
+        for left in reversed(range(iterations)):
+            even_share = (1 - damping + damping * unlinked * even_share) / size
+            scores = (
+                (links.join(F.broadcast(scores), "item") if fits else lookup_join(links, scores, "item"))
+                .withColumn("received", F.col("weight") * (F.sum(sent).over(Window.partitionBy("group")) - sent))
+                .groupBy("item", "strength")
+                .agg((even_share + damping * F.sum("received")).alias("score"))
+            )
+            if left % _ITERATIONS_PER_JOB == 0:
+                scores = materialize(scores)
     return nodes.select("item").join(scores.drop("strength"), "item", "left").fillna({"score": even_share})
