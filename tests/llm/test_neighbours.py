@@ -8,7 +8,8 @@ import numpy as np
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame_of, rows_of
-from tillmart.llm.neighbours import DescentSettings, embedding_groups
+from tillmart.llm import neighbours
+from tillmart.llm.neighbours import DescentSettings, embedding_groups, find_links
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
@@ -49,6 +50,23 @@ def test_the_audit_shows_a_poor_start_and_the_descent_mends_it(spark, caplog):
     assert rows_of(finished.select("n_links", "component_id").distinct()) == [(59, 0)]
 
 
+def test_large_groups_of_near_copies_are_counted_exactly_without_storing_their_pairs(spark, monkeypatch):
+    def on_circle(angle):
+        return [np.cos(angle), np.sin(angle)]
+
+    def recorded(nodes, settings):
+        graphs.append(find_links(nodes, settings))
+        return graphs[-1]
+
+    # Two tight crowds, of which only the facing ends are near enough to link, and a straggler beside one.
+    angles = [*np.linspace(0, 0.05, 700), *np.linspace(0.25, 0.3, 300), 0.499]
+    rows, graphs = [(number, on_circle(angle), 0) for number, angle in enumerate(angles)], []
+    monkeypatch.setattr(neighbours, "find_links", recorded)
+    found = embedding_groups(frame_of(spark, rows, EMBEDDINGS), DescentSettings(tile_size=200)).collect()
+    assert {row.vec_id: (row.n_links, row.component_id) for row in found} == brute_force.cosine_groups(rows)
+    assert {row.component_id for row in found} == {0} and graphs[0].links.count() <= 64 * len(rows)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     incomparable = [([1.0, 1.0], None), ([1.0, 1.0], None), ([1.0, 1.0], 1), ([1.0, 1.0, 0.0], 0)]

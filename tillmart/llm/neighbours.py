@@ -3,14 +3,15 @@
 1. Equal vectors become one node. Random projections sort the nodes into leaves, whose members are
    compared, and that gives every node a first list of neighbours.
 2. In each pass, every node introduces a sample of its neighbours, and the nodes that sampled it, to
-   each other. A list keeps the best of what it meets, and doubles whenever links fill it, so no
-   link that was found is ever pushed out.
+   each other. A list keeps the best of what it meets, and doubles whenever links fill it.
 3. After each pass, the links of some probe nodes are audited against an exact scan. The search ends
    when it has settled with enough recall. If it settles short of that, new projections are added.
 4. The entries at or above the threshold are the links.
 
-Lists are rows, and a crowd around one node is compared in tiles of bounded size on many tasks. Links
-between different vectors are all stored, so a group of n near copies takes up to n squared rows.
+A large group of near copies would fill lists of any size, and its links would be too many to store.
+So lists stop growing at a limit, and two things make up for that. Every link that is seen goes into
+a spanning forest, from which the groups are read. Nodes whose largest list is full are then compared
+exactly with the other such nodes of their group, in tiles on many tasks, and only counts are kept.
 """
 
 import logging
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.llm.frames import bounded_sample
-from tillmart.llm.grouping import duplicate_groups, group_starts, whole_groups
+from tillmart.llm.grouping import Forest, duplicate_groups, group_starts, whole_groups
 from tillmart.operators.skew import lookup_join, shuffle_partitions
 from tillmart.storage.scratch import materialize
 
@@ -40,18 +41,19 @@ _LEAVES_PER_TASK = 128
 class DescentSettings:
     """Vectors link at a cosine of `threshold` or more.
 
-    The search starts from `projections` orderings cut into leaves of `leaf_size`. A list starts with
-    room for `list_size`, a pass follows `sample_size` of its entries, and a tile compares about
-    `tile_size` vectors with as many. The graph has settled when a pass adds at most `settled_growth`
-    of its links. `probes` nodes are audited for `min_recall`, for at most `max_passes`.
+    The search starts from `projections` orderings cut into leaves of `leaf_size`. A list grows from
+    `list_size` to `max_list_size`, a pass follows `sample_size` of its entries, and a tile compares
+    about `tile_size` vectors with as many. The graph has settled when a pass adds at most
+    `settled_growth` of its links. `probes` nodes are audited for `min_recall`, for at most `max_passes`.
     """
 
     threshold: float = 0.98
     projections: int = 8
     leaf_size: int = 128
     list_size: int = 8
+    max_list_size: int = 64
     sample_size: int = 3
-    tile_size: int = 256
+    tile_size: int = 512
     settled_growth: float = 0.01
     probes: int = 1024
     min_recall: float = 0.99
@@ -60,9 +62,14 @@ class DescentSettings:
 
 @dataclass(frozen=True)
 class LinkGraph:
-    """Both directions of each link (`node`, `neighbour`, `cosine`, the neighbour's `copies`), and their recall."""
+    """What the search found, and the share of the probes' links, up to a full list, that it holds.
+
+    `links` has the list entries that are links: `node`, `neighbour`, `cosine` and the neighbour's `copies`.
+    `roots` has every linked `node` but the smallest of its group, with that one as `root`.
+    """
 
     links: DataFrame
+    roots: DataFrame
     recall: float
 
 
@@ -75,21 +82,35 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _compare(batch: pa.RecordBatch, starts: np.ndarray, settings: DescentSettings) -> Iterator[pa.RecordBatch]:
-    """Within each group of rows, offer every row its links and its best few among the rows of another `side`."""
-    unit, sizes = _unit_rows(batch["vector"]), np.diff(starts, append=len(batch))
-    nodes, copies, sides = (batch[name].to_numpy() for name in ("node", "copies", "side"))
+def _cosines(batch: pa.RecordBatch, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Stacks of equally large groups of rows, with the cosines in each. Rows of one `side` are not compared."""
+    unit, sizes, sides = _unit_rows(batch["vector"]), np.diff(starts, append=len(batch)), batch["side"].to_numpy()
     for size in np.unique(sizes[sizes > 1]).tolist():
         alike, at_once = starts[sizes == size, None] + np.arange(size), max(1, _COSINES_AT_ONCE // size**2)
         for groups in np.split(alike, range(at_once, len(alike), at_once)):
             cosines = unit[groups] @ unit[groups].mT
             cosines[sides[groups][:, :, None] == sides[groups][:, None, :]] = -np.inf
-            worst = -min(settings.sample_size, size)
-            bars = np.clip(np.partition(cosines, worst)[:, :, worst, None], -2, settings.threshold)
-            group, row, column = np.nonzero(cosines >= bars)
-            own, other = groups[group, row], groups[group, column]
-            columns = [nodes[own], nodes[other], cosines[group, row, column], copies[other]]
-            yield pa.record_batch(columns, ["node", "neighbour", "cosine", "copies"])
+            yield groups, cosines
+
+
+def _compare(batch: pa.RecordBatch, starts: np.ndarray, settings: DescentSettings) -> Iterator[pa.RecordBatch]:
+    """Offer every row the best few of its group, and as many of its links there as a list can hold.
+
+    The spanning forest of all links follows, as entries without a cosine.
+    """
+    nodes, copies, forest = batch["node"].to_numpy(), batch["copies"].to_numpy(), Forest()
+    names = ["node", "neighbour", "cosine", "copies"]
+    for groups, cosines in _cosines(batch, starts):
+        group, row, column = np.nonzero(np.triu(cosines >= settings.threshold))
+        forest.add(nodes[groups[group, row]], nodes[groups[group, column]])
+        best = np.sort(cosines)[:, :, -settings.max_list_size :]
+        last_of_few = best[:, :, -settings.sample_size :][:, :, :1]
+        bars = np.maximum(np.clip(last_of_few, -2, settings.threshold), best[:, :, :1])
+        group, row, column = np.nonzero(cosines >= bars)
+        own, other = groups[group, row], groups[group, column]
+        yield pa.record_batch([nodes[own], nodes[other], cosines[group, row, column], copies[other]], names)
+    ends = forest.to_batch()
+    yield pa.record_batch([*ends.columns, pa.nulls(len(ends), pa.float64()), pa.nulls(len(ends), pa.int64())], names)
 
 
 def _compare_leaves(batches: Iterator[pa.RecordBatch], settings: DescentSettings) -> Iterator[pa.RecordBatch]:
@@ -104,6 +125,14 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], settings: DescentSettings)
         yield from _compare(batch, group_starts(batch, ["host", "tile"]), settings)
 
 
+def _count_in_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, ["host", "tile"]):
+        copies, linked = batch["copies"].to_numpy(), np.zeros(len(batch), np.int64)
+        for groups, cosines in _cosines(batch, group_starts(batch, ["host", "tile"])):
+            linked[groups] = np.vecdot(cosines >= threshold, copies[groups][:, None, :])
+        yield pa.record_batch({"node": batch["node"], "copies": linked})
+
+
 def _projected_offers(nodes: DataFrame, seed: int, settings: DescentSettings) -> DataFrame:
     """Compare nodes that lie close together when sorted by their sides of random hyperplanes."""
 
@@ -122,16 +151,11 @@ def _projected_offers(nodes: DataFrame, seed: int, settings: DescentSettings) ->
     return ordered.mapInArrow(partial(_compare_leaves, settings=settings), _ENTRIES)
 
 
-def _introduced_offers(nodes: DataFrame, lists: DataFrame, turn: int, settings: DescentSettings) -> DataFrame:
-    """The neighbours-of-neighbours join: compare the nodes that have a neighbour, their `host`, in common.
+def _in_tiles(guests: DataFrame, nodes: DataFrame, settings: DescentSettings) -> DataFrame:
+    """The vectors of stored `guests` (`host`, `node`), sorted into tiles in which a host's guests meet once each.
 
-    All nodes sample by the same random order, so those with similar lists meet at the same hosts.
+    The guests of a crowded host are dealt into bands, and each pair of bands is a tile.
     """
-    drawn = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("neighbour", F.lit(turn))))
-    sample = lists.select("node", "neighbour", drawn.alias("drawn")).where(F.col("drawn") <= settings.sample_size)
-    both_ways = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("host", "node")
-    guests = materialize(sample.select(both_ways).distinct())
-
     bands = F.ceil(F.count("*") / settings.tile_size).alias("bands")
     crowds = materialize(guests.groupBy("host").agg(bands).where(F.col("bands") > 1))
     band, other = F.pmod(F.xxhash64("node"), F.col("bands")), F.col("other")
@@ -143,18 +167,30 @@ def _introduced_offers(nodes: DataFrame, lists: DataFrame, turn: int, settings:
         .withColumn("side", F.when(band == other, F.col("node")).otherwise(band))
         .drop("bands", "other")
     )
-    gathered = tiles.repartition("host", "tile").sortWithinPartitions("host", "tile", "node")
-    return gathered.mapInArrow(partial(_compare_tiles, settings=settings), _ENTRIES)
+    return tiles.repartition("host", "tile").sortWithinPartitions("host", "tile", "node")
+
+
+def _introduced_offers(nodes: DataFrame, lists: DataFrame, turn: int, settings: DescentSettings) -> DataFrame:
+    """The neighbours-of-neighbours join: compare the nodes that have a neighbour, their `host`, in common.
+
+    All nodes sample by the same random order, so those with similar lists meet at the same hosts.
+    """
+    drawn = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("neighbour", F.lit(turn))))
+    sample = lists.dropna(subset="cosine").withColumn("drawn", drawn).where(F.col("drawn") <= settings.sample_size)
+    both_ways = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("host", "node")
+    guests = materialize(sample.select(both_ways).distinct())
+    return _in_tiles(guests, nodes, settings).mapInArrow(partial(_compare_tiles, settings=settings), _ENTRIES)
 
 
 def _best_lists(offers: DataFrame, settings: DescentSettings) -> DataFrame:
-    """Each node's best entries. The room of a list doubles until its links no longer fill it."""
+    """Each node's best entries, and those of the forest. The room of a list doubles while its links fill it."""
     best_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour")
     whole_list = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     links = F.count_if(F.col("cosine") >= settings.threshold).over(whole_list)
     room = settings.list_size * F.pow(2, F.greatest(F.ceil(F.log2((links + 1) / settings.list_size)), F.lit(0)))
+    stays = (F.row_number().over(best_first) <= F.least(room, F.lit(settings.max_list_size))) | F.col("cosine").isNull()
     entries = offers.repartition("node").groupBy("node", "neighbour", "copies").agg(F.max("cosine").alias("cosine"))
-    return materialize(entries.withColumn("fits", F.row_number().over(best_first) <= room).where("fits").drop("fits"))
+    return materialize(entries.withColumn("stays", stays).where("stays").drop("stays"))
 
 
 def _true_degrees(nodes: DataFrame, settings: DescentSettings) -> dict[int, int]:
@@ -179,32 +215,52 @@ def _true_degrees(nodes: DataFrame, settings: DescentSettings) -> dict[int, int]
     return dict(nodes.mapInArrow(count_links, "node long, degree long").groupBy("node").sum("degree").collect())
 
 
-def _audit(links: DataFrame, true_degrees: dict[int, int]) -> tuple[int, float]:
-    """The number of links, and the mean share of its true links that a probe has; 1 if no probe should have any."""
-    probe = F.when(F.col("node").isin(list(true_degrees)), F.col("node"))
+def _audit(links: DataFrame, due: dict[int, int]) -> tuple[int, float]:
+    """The number of links, and the mean share of its due links that a probe has; 1 if none are due."""
+    probe = F.when(F.col("node").isin(list(due)), F.col("node"))
     found = dict(links.groupBy(probe).count().collect())
-    shares = [min(found.get(node, 0) / degree, 1.0) for node, degree in true_degrees.items()]
+    shares = [min(found.get(node, 0) / degree, 1.0) for node, degree in due.items()]
     return sum(found.values()), float(np.mean(shares or [1.0]))
 
 
 def find_links(nodes: DataFrame, settings: DescentSettings = DescentSettings()) -> LinkGraph:
     """Link stored `nodes` (`node`, `space`, `vector`, `copies`) of one space whose vectors are near each other."""
-    is_link, true_degrees = F.col("cosine") >= settings.threshold, _true_degrees(nodes, settings)
+    is_link = F.col("cosine") >= settings.threshold
+    due = {node: min(degree, settings.max_list_size) for node, degree in _true_degrees(nodes, settings).items()}
     lists = _best_lists(_projected_offers(nodes, 0, settings), settings)
-    (total, recall), settled = _audit(lists.where(is_link), true_degrees), False
+    (total, recall), settled = _audit(lists.where(is_link), due), False
     for turn in range(1, settings.max_passes + 1):
         offers = lists.unionByName(_introduced_offers(nodes, lists, turn, settings))
         if settled:
             offers = offers.unionByName(_projected_offers(nodes, turn, settings))
         lists, earlier = _best_lists(offers, settings), total
-        total, recall = _audit(lists.where(is_link), true_degrees)
+        total, recall = _audit(lists.where(is_link), due)
         settled = total - earlier <= settings.settled_growth * total
-        _log.info("pass %d: %d links, audited recall %.4f", turn, total // 2, recall)
+        _log.info("pass %d: %d links in lists, audited recall %.4f", turn, total, recall)
         if settled and recall >= settings.min_recall:
             break
     else:
         _log.warning("stopped after %d passes with an audited recall of %.4f", settings.max_passes, recall)
-    return LinkGraph(lists.where(is_link), recall)
+    forest = lists.where(F.col("cosine").isNull()).select(F.col("node").alias("a"), F.col("neighbour").alias("b"))
+    return LinkGraph(lists.where(is_link), duplicate_groups(forest), recall)
+
+
+def _linked_copies(nodes: DataFrame, graph: LinkGraph, settings: DescentSettings) -> DataFrame:
+    """Rows of `node` and `copies` that add up to the number of vectors at each node's neighbours.
+
+    A full list may lack links. Those to other full lists' nodes are counted in tiles, and the rest
+    stand in the lists of their other ends.
+    """
+    lengths = graph.links.groupBy("node").count()
+    full = materialize(lengths.where(F.col("count") >= settings.max_list_size).select("node"))
+    if full.isEmpty():
+        return graph.links.select("node", "copies")
+    guests = full.join(graph.roots, "node", "left").select(F.coalesce("root", "node").alias("host"), "node")
+    count = partial(_count_in_tiles, threshold=settings.threshold)
+    among_full = _in_tiles(materialize(guests), nodes, settings).mapInArrow(count, "node long, copies long")
+    complete = graph.links.join(full, "node", "left_anti")
+    to_full = lookup_join(complete.select("node", "neighbour"), full.toDF("neighbour"), "neighbour").join(nodes, "node")
+    return among_full.union(complete.select("node", "copies")).union(to_full.select("neighbour", "copies"))
 
 
 def embedding_groups(embeddings: DataFrame, settings: DescentSettings = DescentSettings()) -> DataFrame:
@@ -234,9 +290,8 @@ def embedding_groups(embeddings: DataFrame, settings: DescentSettings = DescentS
     )
 
     graph = find_links(nodes.drop("digest"), settings)
-    degrees = graph.links.groupBy("node").agg(F.sum("copies").alias("linked"))
-    pairs = graph.links.select(F.col("node").alias("a"), F.col("neighbour").alias("b")).where(F.col("a") < F.col("b"))
-    outcomes = nodes.join(degrees, "node", "left").join(duplicate_groups(pairs), "node", "left")
+    degrees = _linked_copies(nodes.drop("digest"), graph, settings).groupBy("node").agg(F.sum("copies").alias("linked"))
+    outcomes = nodes.join(degrees, "node", "left").join(graph.roots, "node", "left")
     component = F.coalesce("root", "node", "vec_id")
     return lookup_join(vectors.select("vec_id", "digest"), outcomes, "digest", "left").select(
         "vec_id",
