@@ -52,10 +52,26 @@ def test_the_drawn_documents_are_whole_and_shuffled_within_shards(spark):
         assert positions and positions == sorted(positions)
 
 
-@pytest.mark.parametrize("shards", [1, 300])
-def test_the_tree_gives_every_block_to_one_of_equally_long_shards(spark, shards):
+def test_thousands_of_sources_meet_their_targets(spark):
+    rows = [(number, f"site {number % 3000}", 1 + (number % 3000) ** 2 % 211) for number in range(9000)]
+    sizes = frame_of(spark, rows, SIZES)
+    plan = plan_mix(sizes, cyclic_weights(sizes), MixSettings(share=2.5, min_shards=5, band_sources=100))
+    totals, taken = Counter(), Counter()
+    usage = plan.usage(sizes).collect()
+    for row in usage:
+        totals[row.source] += row.size
+        taken[row.source] += row.taken
+
+    weights = {source: place % 3 + 1 for place, source in enumerate(sorted(totals))}
+    targets = brute_force.mix_targets(totals, weights, share=2.5)
+    assert len(usage) == len(rows) and {row.source: row.target for row in usage} == pytest.approx(targets)
+    assert all(abs(taken[row.source] - row.target) <= row.size / 2 for row in usage)
+
+
+@pytest.mark.parametrize(("shards", "band_sources"), [(1, 1024), (300, 1024), (300, 1)])
+def test_the_tree_gives_every_block_to_one_of_equally_long_shards(spark, shards, band_sources):
     quotas = {"a": 9000, "b": 5990, "c": 17, "d": 0}
-    settings = MixSettings(min_shards=shards, shard_blocks=20_000)
+    settings = MixSettings(min_shards=shards, shard_blocks=20_000, band_sources=band_sources)
     draws = rows_of(split_quotas(frame_of(spark, quotas.items(), "origin string, quota long"), settings))
     assert [row[:2] for row in draws] == [(origin, draw) for origin, quota in quotas.items() for draw in range(quota)]
     lengths = Counter(shard for _, _, shard in draws)

@@ -9,13 +9,14 @@
 4. Each shard takes its own range of every source's blocks, and shuffles their documents locally.
 
 Only built-in functions are used, and all chance comes from hashes, so reruns and retried tasks
-agree. The work on a source is spread over its blocks, however large it is. The list of sources is
-a recipe, of up to some ten thousand entries: it passes through one task and is the tree's root.
+agree. The work on a source is spread over its blocks, however large it is. No task holds the list
+of sources either: they are dealt into bands, and a node draws first among the bands, then within each.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.llm.frames import let
@@ -32,7 +33,7 @@ class MixSettings:
     """The mix is `share` times as large as its input, and passes over no source more than `max_epochs` times.
 
     A block has about `block_documents`. There are `min_shards` shards, or as many more as keep each
-    within `shard_blocks`.
+    within `shard_blocks`. A band has at most about `band_sources`.
     """
 
     share: float = 1.0
@@ -40,6 +41,7 @@ class MixSettings:
     block_documents: int = 64
     shard_blocks: int = 512
     min_shards: int = 256
+    band_sources: int = 1024
     seed: int = 0
 
 
@@ -55,8 +57,9 @@ def document_sizes(documents: DataFrame) -> DataFrame:
 
 def cyclic_weights(rows: DataFrame, period: int = 3) -> DataFrame:
     """The `weight` 1, 2, ... `period`, repeating, for each `source` in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-    return rows.select("source").distinct().withColumn("weight", (place - 1) % period + 1)
+    sources = rows.select("source").distinct().withColumn("unnamed", F.isnull("source"))
+    placed = OrderedScan([], ["unnamed", "source"], position="place").over_large_groups(sources)
+    return placed.select("source", ((F.col("place") - 1) % period + 1).alias("weight"))
 
 
 def _origin() -> Column:
@@ -68,24 +71,32 @@ def _block(epoch: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), epoch, "key"), F.col("blocks"))
 
 
-def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
-    """Share the total by weight, and reshare what exceeds a source's ceiling until nothing does.
+def _size_per_weight(sources: DataFrame, share: float) -> float:
+    """What a unit of `weight` gets once everything above a source's `ceiling` has gone to the others.
 
-    Sources reach their ceilings in the order of ceiling over weight. Supposing that the first few
-    do gives a size per unit of weight for the others, and the largest of these is the true one.
+    Each pass is a step of Newton's method, so a few are enough for any number of sources. Weights are
+    added as decimals, which gives the same sum in any order.
     """
+    level = 0.0
+    while True:
+        is_full = F.col("ceiling") <= level * F.col("weight")
+        size_left = F.sum("source_size") * share - F.sum(F.when(is_full, F.col("ceiling")).otherwise(0))
+        weight_left = F.sum(F.when(~is_full, F.col("weight").cast("decimal(38,20)"))).cast("double")
+        raised = sources.agg(F.try_divide(size_left, weight_left)).first()[0]
+        if raised is None or raised <= level:
+            return level
+        level = raised
+
+
+def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
+    """Each source's `target`, as its number of `whole_epochs` and the size of the `rest`."""
     totals = sizes.groupBy(_origin()).agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     given = weights.groupBy(_origin()).agg(F.max("weight").alias("weight"))
-    sources = totals.join(given, "origin", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
-
+    weighed = totals.join(given, "origin", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
     ceiling = F.when(F.col("weight") > 0, F.col("source_size") * settings.max_epochs).otherwise(0)
-    in_order = Window.orderBy(F.try_divide(ceiling, "weight"), "origin")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size_left = F.sum("source_size").over(everyone) * settings.share - F.zeroifnull(F.sum(ceiling).over(earlier))
-    weight_left = F.sum("weight").over(everyone) - F.zeroifnull(F.sum("weight").over(earlier))
-    levels = sources.withColumn("level", F.try_divide(size_left, weight_left))
-    targets = levels.withColumn("target", F.least(F.max("level").over(everyone) * F.col("weight"), ceiling))
+    sources = materialize(weighed.withColumn("ceiling", ceiling))
+    level = _size_per_weight(sources, settings.share)
+    targets = sources.withColumn("target", F.least(level * F.col("weight"), "ceiling"))
 
     whole_epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     return targets.select(
@@ -175,17 +186,12 @@ def _left_counts(ranges: Column, population: Column, draws: Column, seed: Column
     return F.aggregate(ranges, state(population, draws, F.array().cast("array<long>")), draw)["counts"]
 
 
-def _children(total: int, shards: int, seed: int) -> Column:
-    """The halves of a node that holds `ranges` of each source's blocks for the shards from `low` to before `high`."""
-    low, high, ranges = F.col("low"), F.col("high"), F.col("ranges")
-    middle = F.shiftright(low + high, 1)
-
-    def blocks_before(shard: Column) -> Column:
-        return shard * (total // shards) + F.least(shard, F.lit(total % shards))
+def _children(seed: int) -> Column:
+    """The halves of a `node` that hands `draws` of its `ranges` of blocks to the left. Node n has 2n and 2n + 1."""
+    node, ranges = F.col("node"), F.col("ranges")
 
-    def node(low: Column, high: Column, ranges: Column) -> Column:
-        filled = F.filter(ranges, lambda source: source["count"] > 0)
-        return F.struct(low.alias("low"), high.alias("high"), filled.alias("ranges"))
+    def child(number: Column, ranges: Column) -> Column:
+        return F.struct(number.alias("node"), F.filter(ranges, lambda source: source["count"] > 0).alias("ranges"))
 
     def head(source: Column, count: Column) -> Column:
         return source.withField("count", count)
@@ -195,27 +201,65 @@ def _children(total: int, shards: int, seed: int) -> Column:
 
     def halves(counts: Column) -> Column:
         left, right = F.zip_with(ranges, counts, head), F.zip_with(ranges, counts, tail)
-        return F.array(node(low, middle, left), node(middle, high, right))
+        return F.array(child(2 * node, left), child(2 * node + 1, right))
 
-    population, draws = (blocks_before(end) - blocks_before(low) for end in (high, middle))
-    return let(_left_counts(ranges, population, draws, F.xxhash64(F.lit(seed), low, high)), halves)
+    population = F.aggregate(ranges, F.lit(0).cast("long"), lambda total, source: total + source["count"])
+    return let(_left_counts(ranges, population, F.col("draws"), F.xxhash64(F.lit(seed), "tree", node)), halves)
+
+
+def _descend(quotas: DataFrame, depth: int, with_draws: Callable[[DataFrame, int], DataFrame], seed: int) -> DataFrame:
+    """Split each `origin`'s `quota` down its `tree`, into the `first` block and the `count` at each leaf `node`.
+
+    `with_draws` adds to the nodes at a height above the leaves how many blocks each hands to the left.
+    """
+    zero, children = F.lit(0).cast("long"), _children(seed)
+    whole_range = F.struct("origin", zero.alias("first"), F.col("quota").alias("count"))
+    roots = quotas.groupBy("tree").agg(F.sort_array(F.collect_list(whole_range)).alias("ranges"))
+    nodes = roots.withColumn("node", zero + 1)
+    for level in range(depth):
+        if level and level % _TREE_LEVELS_PER_JOB == 0:
+            nodes = materialize(nodes).repartition(1 << _TREE_LEVELS_PER_JOB, "tree", "node")
+        nodes = with_draws(nodes, depth - level).select("tree", F.inline(children)).where(F.size("ranges") > 0)
+    return nodes.select("tree", "node", F.inline("ranges"))
+
+
+def _split_bands(banded: DataFrame, total: int, shards: int, seed: int) -> DataFrame:
+    """The `draws` at each `node` of each band's `tree`, from one tree that deals all bands into equal shards."""
+    depth = (shards - 1).bit_length()
+
+    def blocks_before(leaf: Column) -> Column:
+        shard = F.least(leaf - (1 << depth), F.lit(shards))
+        return shard * (total // shards) + F.least(shard, F.lit(total % shards))
+
+    def with_even_draws(nodes: DataFrame, height: int) -> DataFrame:
+        first_leaf = F.shiftleft("node", height)
+        return nodes.withColumn("draws", blocks_before(first_leaf + (1 << height) // 2) - blocks_before(first_leaf))
+
+    bands = banded.groupBy(F.col("tree").alias("origin")).agg(F.sum("quota").alias("quota"))
+    leaves = _descend(bands.withColumn("tree", F.lit(-1)), depth, with_even_draws, seed)
+    way_up = F.array(*(F.shiftright("node", height) for height in range(depth + 1)))
+    return (
+        leaves.select("origin", "count", F.explode(way_up).alias("child"))
+        .where(F.col("child") % 2 == 0)
+        .groupBy(F.col("origin").alias("tree"), F.shiftright("child", 1).alias("node"))
+        .agg(F.sum("count").alias("draws"))
+    )
 
 
 def split_quotas(quotas: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """For each `origin` with a `quota` of blocks, the `shard` of each `draw` from 0 to before the quota."""
-    total = quotas.agg(F.sum("quota")).first()[0] or 0
+    wanted = quotas.where(F.col("quota") > 0)
+    total, sources = wanted.agg(F.zeroifnull(F.sum("quota")), F.count("*")).first()
     shards = max(settings.min_shards, -(-total // settings.shard_blocks))
-    zero = F.lit(0).cast("long")
-    whole_range = F.struct("origin", zero.alias("first"), F.col("quota").alias("count"))
-    root = quotas.where(F.col("quota") > 0).agg(F.sort_array(F.collect_list(whole_range)).alias("ranges"))
-    nodes, children = root.withColumns({"low": zero, "high": zero + shards}), _children(total, shards, settings.seed)
-    for level in range((shards - 1).bit_length()):
-        if level and level % _TREE_LEVELS_PER_JOB == 0:
-            nodes = materialize(nodes).repartition(1 << _TREE_LEVELS_PER_JOB, "low")
-        nodes = nodes.select(F.inline(children)).where(F.size("ranges") > 0)
-    leaves = nodes.select(F.col("low").alias("shard"), F.inline("ranges"))
+    banded = wanted.withColumn("tree", F.pmod(F.xxhash64("origin"), sources // settings.band_sources + 1))
+    splits, depth = materialize(_split_bands(banded, total, shards, settings.seed)), (shards - 1).bit_length()
+
+    def with_band_draws(nodes: DataFrame, _height: int) -> DataFrame:
+        return nodes.join(splits, ["tree", "node"], "left").fillna({"draws": 0})
+
+    leaves = _descend(banded, depth, with_band_draws, settings.seed)
     draws = F.sequence("first", F.col("first") + F.col("count") - 1)
-    return leaves.select("origin", F.explode(draws).alias("draw"), "shard")
+    return leaves.select("origin", F.explode(draws).alias("draw"), (F.col("node") - (1 << depth)).alias("shard"))
 
 
 @dataclass(frozen=True)
@@ -269,7 +313,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, settings: MixSettings = MixSe
     of a source that share an id, or have none, each count and are drawn together. Other columns are ignored.
     No rows give an empty mix.
     """
-    targets = materialize(_targets(sizes, weights, settings))
+    targets = _targets(sizes, weights, settings)
     ends = _last_blocks(sizes, targets, settings.seed)
     quota = F.col("whole_epochs") * F.col("blocks") + F.zeroifnull(F.col("last_block") + 1)
     quotas = materialize(targets.join(ends, "origin", "left").withColumn("quota", quota))
