@@ -67,6 +67,29 @@ def test_large_groups_of_near_copies_are_counted_exactly_without_storing_their_p
     assert {row.component_id for row in found} == {0} and graphs[0].links.count() <= 64 * len(rows)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def recorded(guests, nodes, settings):
+        tiles = in_tiles(guests, nodes, settings)
+        seats.append(tiles.count())
+        return tiles
+
+    # A hub that is in every list, a crowd close around it, exact copies, and a rim that links to part of the crowd.
+    chance = np.random.default_rng(2)
+    crowd, rim = (1 + spread * chance.standard_normal((size, 48)) for size, spread in [(3000, 0.03), (20, 0.19)])
+    vectors = np.vstack([np.ones(48), crowd, crowd[:5], 1e150 * crowd[5:10], rim])
+    rows = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)]
+    in_tiles, seats = neighbours._in_tiles, []
+    monkeypatch.setattr(neighbours, "_in_tiles", recorded)
+    found = embedding_groups(frame_of(spark, rows, EMBEDDINGS), DescentSettings(tile_size=50)).collect()
+
+    expected = brute_force.cosine_groups(rows)
+    assert all(0 <= expected[row.vec_id][0] - row.n_links <= 1 for row in found if row.vec_id <= len(crowd))
+    partly_linked = [row for row in found if 64 <= expected[row.vec_id][0] < len(crowd)]
+    assert partly_linked and all((row.n_links, row.component_id) == expected[row.vec_id] for row in partly_linked)
+    # Comparing all pairs would seat every vector in 60 tiles.
+    assert max(seats) < 10 * len(rows)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     incomparable = [([1.0, 1.0], None), ([1.0, 1.0], None), ([1.0, 1.0], 1), ([1.0, 1.0, 0.0], 0)]

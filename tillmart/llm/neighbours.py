@@ -10,8 +10,9 @@
 
 A large group of near copies would fill lists of any size, and its links would be too many to store.
 So lists stop growing at a limit, and two things make up for that. Every link that is seen goes into
-a spanning forest, from which the groups are read. Nodes whose largest list is full are then compared
-exactly with the other such nodes of their group, in tiles on many tasks, and only counts are kept.
+a spanning forest, from which the groups are read. The links among a group's nodes with a full list are
+then counted exactly. Those within half the linking angle of the group's centre all link to each other,
+which takes no comparison. The rest are compared in tiles on many tasks, and only counts are kept.
 """
 
 import logging
@@ -21,10 +22,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.llm.frames import bounded_sample
+from tillmart.llm.frames import bounded_sample, let
 from tillmart.llm.grouping import Forest, duplicate_groups, group_starts, whole_groups
 from tillmart.operators.skew import lookup_join, shuffle_partitions
 from tillmart.storage.scratch import materialize
@@ -35,6 +36,8 @@ _ENTRIES = "node long, neighbour long, cosine double, copies long"
 _COSINES_AT_ONCE = 1 << 18
 _HYPERPLANES = 48
 _LEAVES_PER_TASK = 128
+# More than rounding can add to a cosine.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -152,20 +155,26 @@ def _projected_offers(nodes: DataFrame, seed: int, settings: DescentSettings) ->
 
 
 def _in_tiles(guests: DataFrame, nodes: DataFrame, settings: DescentSettings) -> DataFrame:
-    """The vectors of stored `guests` (`host`, `node`), sorted into tiles in which a host's guests meet once each.
+    """The vectors of stored `guests` (`host`, `node`, `core`), in tiles where a host's guests meet once each.
 
-    The guests of a crowded host are dealt into bands, and each pair of bands is a tile.
+    Guests of the core need not meet each other, only those of the rim. Rim and core are dealt into
+    bands, and each pair of bands with at least one from the rim is a tile.
     """
-    bands = F.ceil(F.count("*") / settings.tile_size).alias("bands")
-    crowds = materialize(guests.groupBy("host").agg(bands).where(F.col("bands") > 1))
-    band, other = F.pmod(F.xxhash64("node"), F.col("bands")), F.col("other")
-    seated = lookup_join(guests, crowds, "host", "left").fillna({"bands": 1})
+    core, rim_bands, core_bands, other = map(F.col, ["core", "rim_bands", "core_bands", "other"])
+    hosts = guests.groupBy("host").agg(
+        F.ceil(F.count_if(~core) / settings.tile_size).alias("rim_bands"),
+        F.ceil(F.count_if(core) / settings.tile_size).alias("core_bands"),
+    )
+    crowds = materialize(hosts.where((rim_bands > 1) | (core_bands > 0)))
+    seated = lookup_join(guests, crowds, "host", "left").fillna({"rim_bands": 1, "core_bands": 0}).where(rim_bands > 0)
+    seat, bands = F.xxhash64("node"), rim_bands + core_bands
+    band = F.when(core, rim_bands + F.pmod(seat, core_bands)).otherwise(F.pmod(seat, rim_bands))
     tiles = (
         lookup_join(seated, nodes.drop("space"), "node", skewed_like=guests)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
-        .withColumn("tile", F.least(band, other) * F.col("bands") + F.greatest(band, other))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(core, rim_bands).otherwise(bands) - 1)))
+        .withColumn("tile", F.least(band, other) * bands + F.greatest(band, other))
         .withColumn("side", F.when(band == other, F.col("node")).otherwise(band))
-        .drop("bands", "other")
+        .drop("core", "rim_bands", "core_bands", "other")
     )
     return tiles.repartition("host", "tile").sortWithinPartitions("host", "tile", "node")
 
@@ -173,12 +182,19 @@ def _in_tiles(guests: DataFrame, nodes: DataFrame, settings: DescentSettings) ->
 def _introduced_offers(nodes: DataFrame, lists: DataFrame, turn: int, settings: DescentSettings) -> DataFrame:
     """The neighbours-of-neighbours join: compare the nodes that have a neighbour, their `host`, in common.
 
-    All nodes sample by the same random order, so those with similar lists meet at the same hosts.
+    All nodes sample by the same random order, so those with similar lists meet at the same hosts. Nodes
+    with a full list that link to the host are its core: they share a group, where their links are counted.
     """
-    drawn = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("neighbour", F.lit(turn))))
-    sample = lists.dropna(subset="cosine").withColumn("drawn", drawn).where(F.col("drawn") <= settings.sample_size)
-    both_ways = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("host", "node")
-    guests = materialize(sample.select(both_ways).distinct())
+    is_link, in_turn = F.col("cosine") >= settings.threshold, F.xxhash64("neighbour", F.lit(turn))
+    own_list = Window.partitionBy("node")
+    ranks = {
+        "drawn": F.row_number().over(own_list.orderBy(in_turn)),
+        "core": is_link & (F.count_if(is_link).over(own_list) >= settings.max_list_size),
+    }
+    sample = lists.dropna(subset="cosine").withColumns(ranks).where(F.col("drawn") <= settings.sample_size)
+    both_ways = F.stack(F.lit(2), "node", "neighbour", F.lit(False), "neighbour", "node", "core")
+    visits = sample.select(both_ways.alias("host", "node", "core"))
+    guests = materialize(visits.groupBy("host", "node").agg(F.bool_or("core").alias("core")))
     return _in_tiles(guests, nodes, settings).mapInArrow(partial(_compare_tiles, settings=settings), _ENTRIES)
 
 
@@ -245,19 +261,58 @@ def find_links(nodes: DataFrame, settings: DescentSettings = DescentSettings())
     return LinkGraph(lists.where(is_link), duplicate_groups(forest), recall)
 
 
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+
+
+def _direction(vector: Column) -> Column:
+    """A vector scaled to length 1 in double precision, without overflow. That of zeros holds nulls."""
+
+    def divided(numbers: Column, divisor: Column) -> Column:
+        return let(divisor, lambda by: F.transform(numbers, lambda x: F.try_divide(x.cast("double"), by)))
+
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return let(divided(vector, largest), lambda scaled: divided(scaled, F.sqrt(_dot(scaled, scaled))))
+
+
+def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
+    """Mark as `core` the stored `members` within half the linking angle of the centre of their `host`'s members.
+
+    By the triangle inequality, any two of a core are linked.
+    """
+    numbers = members.select("host", F.posexplode("direction").alias("axis", "x"))
+    sums = numbers.groupBy("host", "axis").agg(F.sum("x").alias("x"))
+    totals = sums.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("axis", "x")))["x"].alias("total"))
+    centres = materialize(totals.select("host", _direction(F.col("total")).alias("centre")))
+    is_near = _dot(F.col("direction"), F.col("centre")) >= ((1 + threshold) / 2) ** 0.5 + _ROUNDING
+    core = is_near.eqNullSafe(True).alias("core")
+    return materialize(lookup_join(members, centres, "host").select("host", "node", "copies", core))
+
+
+def _copies_within_groups(members: DataFrame, nodes: DataFrame, settings: DescentSettings) -> DataFrame:
+    """Rows of `node` and `copies` that count every link among the `members` (`host`, `node`) of one host."""
+    direction = _direction(F.col("vector")).alias("direction")
+    directions = materialize(members.join(nodes, "node").select("host", "node", "copies", direction))
+    guests = _with_cores(directions, settings.threshold)
+    cores = guests.where("core")
+    totals = cores.groupBy("host").agg(F.sum("copies").alias("total"))
+    in_cores = lookup_join(cores, totals, "host").select("node", (F.col("total") - F.col("copies")).alias("copies"))
+    count = partial(_count_in_tiles, threshold=settings.threshold)
+    return in_cores.union(_in_tiles(guests.drop("copies"), nodes, settings).mapInArrow(count, "node long, copies long"))
+
+
 def _linked_copies(nodes: DataFrame, graph: LinkGraph, settings: DescentSettings) -> DataFrame:
     """Rows of `node` and `copies` that add up to the number of vectors at each node's neighbours.
 
-    A full list may lack links. Those to other full lists' nodes are counted in tiles, and the rest
-    stand in the lists of their other ends.
+    A full list may lack links. Those to other full lists' nodes are counted group by group, and the
+    rest stand in the lists of their other ends.
     """
     lengths = graph.links.groupBy("node").count()
     full = materialize(lengths.where(F.col("count") >= settings.max_list_size).select("node"))
     if full.isEmpty():
         return graph.links.select("node", "copies")
-    guests = full.join(graph.roots, "node", "left").select(F.coalesce("root", "node").alias("host"), "node")
-    count = partial(_count_in_tiles, threshold=settings.threshold)
-    among_full = _in_tiles(materialize(guests), nodes, settings).mapInArrow(count, "node long, copies long")
+    members = full.join(graph.roots, "node", "left").select(F.coalesce("root", "node").alias("host"), "node")
+    among_full = _copies_within_groups(members, nodes, settings)
     complete = graph.links.join(full, "node", "left_anti")
     to_full = lookup_join(complete.select("node", "neighbour"), full.toDF("neighbour"), "neighbour").join(nodes, "node")
     return among_full.union(complete.select("node", "copies")).union(to_full.select("neighbour", "copies"))
