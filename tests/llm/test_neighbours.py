@@ -90,6 +90,20 @@ def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch
     assert max(seats) < 10 * len(rows)
 
 
+def test_large_groups_joined_by_a_single_pair_are_one_component(spark):
+    # Each label has two crowds just under the linking angle apart, so only members with the same offset link.
+    chance, vectors = np.random.default_rng(3), []
+    for label in range(4):
+        offsets = 0.011 * chance.standard_normal((2, 500, 62))
+        offsets[1, 0] = offsets[0, 0]
+        for angle, crowd in zip([0, 0.199], offsets):
+            vectors += [(np.append([np.cos(angle), np.sin(angle)], offset).tolist(), label) for offset in crowd]
+    rows = [(number, *vector) for number, vector in enumerate(vectors)]
+    found = embedding_groups(frame_of(spark, rows, EMBEDDINGS), DescentSettings(leaf_size=32, tile_size=200)).collect()
+    assert {row.component_id for row in found} == {0, 1000, 2000, 3000}
+    assert {row.vec_id: (row.n_links, row.component_id) for row in found} == brute_force.cosine_groups(rows)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     incomparable = [([1.0, 1.0], None), ([1.0, 1.0], None), ([1.0, 1.0], 1), ([1.0, 1.0, 0.0], 0)]

@@ -9,10 +9,11 @@
 4. The entries at or above the threshold are the links.
 
 A large group of near copies would fill lists of any size, and its links would be too many to store.
-So lists stop growing at a limit, and two things make up for that. Every link that is seen goes into
-a spanning forest, from which the groups are read. The links among a group's nodes with a full list are
-then counted exactly. Those within half the linking angle of the group's centre all link to each other,
-which takes no comparison. The rest are compared in tiles on many tasks, and only counts are kept.
+So lists stop growing at a limit, and an exact step makes up for that. Every link that is seen goes into
+a spanning forest. The nodes of one tree that have a full list are a crowd, and its other nodes are that
+crowd's fringe. Members within half the linking angle of a crowd's centre all link to each other, which
+takes no comparison. The rest are compared in tiles on many tasks, and only counts are kept. Each crowd
+is also compared with every other crowd and every fringe in reach, and links found there join their trees.
 """
 
 import logging
@@ -68,11 +69,11 @@ class LinkGraph:
     """What the search found, and the share of the probes' links, up to a full list, that it holds.
 
     `links` has the list entries that are links: `node`, `neighbour`, `cosine` and the neighbour's `copies`.
-    `roots` has every linked `node` but the smallest of its group, with that one as `root`.
+    `outcomes` has every `node`, the smallest of its group as `component`, and the copies `linked` to it.
     """
 
     links: DataFrame
-    roots: DataFrame
+    outcomes: DataFrame
     recall: float
 
 
@@ -136,6 +137,32 @@ def _count_in_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iter
         yield pa.record_batch({"node": batch["node"], "copies": linked})
 
 
+def _link_in_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """The `copies` that each `node` links to on the other side, then the roots that those links join."""
+    forest, names = Forest(), ["node", "neighbour", "copies"]
+    for batch in whole_groups(batches, ["host", "tile"]):
+        roots, copies, linked = batch["root"].to_numpy(), batch["copies"].to_numpy(), np.zeros(len(batch), np.int64)
+        for groups, cosines in _cosines(batch, group_starts(batch, ["host", "tile"])):
+            is_link, trees = cosines >= threshold, roots[groups]
+            linked[groups] = np.vecdot(is_link, copies[groups][:, None, :])
+            group, row, column = np.nonzero(is_link & (trees[:, :, None] < trees[:, None, :]))
+            forest.add(trees[group, row], trees[group, column])
+        yield pa.record_batch([batch["node"], pa.nulls(len(batch), pa.int64()), linked], names).filter(linked > 0)
+    ends = forest.to_batch()
+    yield pa.record_batch([*ends.columns, pa.nulls(len(ends), pa.int64())], names)
+
+
+def _pairs_in_reach(batches: Iterator[pa.RecordBatch], angle: float) -> Iterator[pa.RecordBatch]:
+    """Both ways round, the balls whose centres lie within their two radii plus `angle`."""
+    for batch in whole_groups(batches, ["host", "tile"]):
+        balls, radii = batch["node"].to_numpy(), batch["radius"].to_numpy()
+        for groups, cosines in _cosines(batch, group_starts(batch, ["host", "tile"])):
+            reach = np.minimum(radii[groups][:, :, None] + radii[groups][:, None, :] + angle, np.pi)
+            group, row, column = np.nonzero(np.triu(cosines + _ROUNDING >= np.cos(reach)))
+            a, b = balls[groups[group, row]], balls[groups[group, column]]
+            yield pa.record_batch({"host": np.append(a, b), "other": np.append(b, a)})
+
+
 def _projected_offers(nodes: DataFrame, seed: int, settings: DescentSettings) -> DataFrame:
     """Compare nodes that lie close together when sorted by their sides of random hyperplanes."""
 
@@ -257,8 +284,7 @@ def find_links(nodes: DataFrame, settings: DescentSettings = DescentSettings())
             break
     else:
         _log.warning("stopped after %d passes with an audited recall of %.4f", settings.max_passes, recall)
-    forest = lists.where(F.col("cosine").isNull()).select(F.col("node").alias("a"), F.col("neighbour").alias("b"))
-    return LinkGraph(lists.where(is_link), duplicate_groups(forest), recall)
+    return LinkGraph(lists.where(is_link), _outcomes(nodes, lists, settings), recall)
 
 
 def _dot(left: Column, right: Column) -> Column:
@@ -275,47 +301,116 @@ def _direction(vector: Column) -> Column:
     return let(divided(vector, largest), lambda scaled: divided(scaled, F.sqrt(_dot(scaled, scaled))))
 
 
-def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
-    """Mark as `core` the stored `members` within half the linking angle of the centre of their `host`'s members.
+def _crowds_and_fringes(nodes: DataFrame, full: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes of each tree that holds a `full` list, with their `direction` and their crowd or fringe as `host`."""
+    root = F.coalesce("root", "node")
+    crowded = materialize(full.join(roots, "node", "left").select(root.alias("root")).distinct())
+    rooted = nodes.join(roots, "node", "left").withColumn("root", root)
+    members = lookup_join(rooted, crowded, "root", skewed_like=roots)
+    marked = members.join(full.withColumn("full", F.lit(True)), "node", "left").fillna({"full": False})
+    placed = {"host": F.xxhash64("root", "full"), "direction": _direction(F.col("vector"))}
+    return materialize(marked.withColumns(placed).drop("vector"))
 
-    By the triangle inequality, any two of a core are linked.
-    """
+
+def _centres(members: DataFrame) -> DataFrame:
+    """Each `host`'s `centre`: the mean direction of its members, or the first axis if they cancel out."""
     numbers = members.select("host", F.posexplode("direction").alias("axis", "x"))
     sums = numbers.groupBy("host", "axis").agg(F.sum("x").alias("x"))
     totals = sums.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("axis", "x")))["x"].alias("total"))
-    centres = materialize(totals.select("host", _direction(F.col("total")).alias("centre")))
-    is_near = _dot(F.col("direction"), F.col("centre")) >= ((1 + threshold) / 2) ** 0.5 + _ROUNDING
-    core = is_near.eqNullSafe(True).alias("core")
-    return materialize(lookup_join(members, centres, "host").select("host", "node", "copies", core))
+    centre = F.transform(_direction(F.col("total")), lambda x, axis: F.coalesce(x, (axis == 0).cast("double")))
+    return materialize(totals.select("host", centre.alias("centre")))
+
 
+def _copies_within_crowds(members: DataFrame, nodes: DataFrame, settings: DescentSettings) -> DataFrame:
+    """Rows of `node` and `copies` that count every link among the stored `members` of one `host`.
 
-def _copies_within_groups(members: DataFrame, nodes: DataFrame, settings: DescentSettings) -> DataFrame:
-    """Rows of `node` and `copies` that count every link among the `members` (`host`, `node`) of one host."""
-    direction = _direction(F.col("vector")).alias("direction")
-    directions = materialize(members.join(nodes, "node").select("host", "node", "copies", direction))
-    guests = _with_cores(directions, settings.threshold)
+    Those whose `closeness` to the centre is within half the linking angle are its core. By the triangle
+    inequality, any two of a core are linked.
+    """
+    guests = members.withColumn("core", F.col("closeness") >= ((1 + settings.threshold) / 2) ** 0.5 + _ROUNDING)
     cores = guests.where("core")
     totals = cores.groupBy("host").agg(F.sum("copies").alias("total"))
     in_cores = lookup_join(cores, totals, "host").select("node", (F.col("total") - F.col("copies")).alias("copies"))
+    tiles = _in_tiles(guests.select("host", "node", "core"), nodes, settings)
     count = partial(_count_in_tiles, threshold=settings.threshold)
-    return in_cores.union(_in_tiles(guests.drop("copies"), nodes, settings).mapInArrow(count, "node long, copies long"))
+    return in_cores.union(tiles.mapInArrow(count, "node long, copies long"))
 
 
-def _linked_copies(nodes: DataFrame, graph: LinkGraph, settings: DescentSettings) -> DataFrame:
-    """Rows of `node` and `copies` that add up to the number of vectors at each node's neighbours.
+def _facing_members(members: DataFrame, balls: DataFrame, settings: DescentSettings) -> DataFrame:
+    """For each crowd and each other ball in its reach, as one `host`, the members of either `side` that may link.
 
-    A full list may lack links. Those to other full lists' nodes are counted group by group, and the
-    rest stand in the lists of their other ends.
+    `balls` has the `centre` and `radius` of every crowd and fringe. By the triangle inequality, a node
+    links to no member of a ball unless it lies within the radius plus the linking angle of its centre.
     """
-    lengths = graph.links.groupBy("node").count()
-    full = materialize(lengths.where(F.col("count") >= settings.max_list_size).select("node"))
-    if full.isEmpty():
-        return graph.links.select("node", "copies")
-    members = full.join(graph.roots, "node", "left").select(F.coalesce("root", "node").alias("host"), "node")
-    among_full = _copies_within_groups(members, nodes, settings)
-    complete = graph.links.join(full, "node", "left_anti")
-    to_full = lookup_join(complete.select("node", "neighbour"), full.toDF("neighbour"), "neighbour").join(nodes, "node")
-    return among_full.union(complete.select("node", "copies")).union(to_full.select("neighbour", "copies"))
+    angle = float(np.arccos(np.clip(settings.threshold - _ROUNDING, -1, 1)))
+    host, other = F.col("host"), F.col("other")
+    guests = balls.select(F.col("space").alias("host"), host.alias("node"), (~F.col("full")).alias("core"))
+    tiles = _in_tiles(guests, balls.select(host.alias("node"), F.col("centre").alias("vector"), "radius"), settings)
+    pairs = materialize(tiles.mapInArrow(partial(_pairs_in_reach, angle=angle), "host long, other long"))
+    targets = materialize(lookup_join(pairs, balls.select(host.alias("other"), "centre", "radius"), "other"))
+    reach = F.least(F.col("radius") + angle, F.pi())
+    faces = _dot(F.col("direction"), F.col("centre")) + _ROUNDING >= F.cos(reach)
+    pair, side = F.xxhash64(F.least(host, other), F.greatest(host, other)), (host > other).cast("int")
+    facing = lookup_join(members, targets, "host").where(faces)
+    return materialize(facing.select(pair.alias("host"), side.alias("side"), "node", "root"))
+
+
+def _in_facing_tiles(guests: DataFrame, nodes: DataFrame, settings: DescentSettings) -> DataFrame:
+    """The vectors of stored `guests`, in tiles where each of a `host`'s `side` 0 meets each of its side 1 once."""
+    first, rows, columns, other = F.col("side") == 0, F.col("rows"), F.col("columns"), F.col("other")
+    hosts = guests.groupBy("host").agg(
+        F.ceil(F.count_if(first) / settings.tile_size).alias("rows"),
+        F.ceil(F.count_if(~first) / settings.tile_size).alias("columns"),
+    )
+    seated = lookup_join(guests, materialize(hosts.where((rows > 0) & (columns > 0))), "host")
+    band = F.pmod(F.xxhash64("node"), F.when(first, rows).otherwise(columns))
+    tiles = (
+        lookup_join(seated, nodes.drop("space"), "node", skewed_like=guests)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(first, columns).otherwise(rows) - 1)))
+        .withColumn("tile", F.when(first, band * columns + other).otherwise(other * columns + band))
+        .drop("rows", "columns", "other")
+    )
+    return tiles.repartition("host", "tile").sortWithinPartitions("host", "tile", "node")
+
+
+def _beyond_full_lists(
+    nodes: DataFrame, full: DataFrame, roots: DataFrame, settings: DescentSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Rows of `node` and `copies` that count every link from a crowd to a crowd or fringe, and the roots with those."""
+    members = _crowds_and_fringes(nodes, full, roots)
+    centres, closeness = _centres(members), _dot(F.col("direction"), F.col("centre"))
+    centred = lookup_join(members, centres, "host").withColumn("closeness", closeness)
+    placed = materialize(centred.drop("direction", "centre"))
+    radius = F.acos(F.greatest(F.min("closeness") - _ROUNDING, F.lit(-1.0))).alias("radius")
+    balls = materialize(placed.groupBy("host", "space", "full").agg(radius).join(centres, "host"))
+
+    tiles = _in_facing_tiles(_facing_members(members, balls, settings), nodes, settings)
+    link = partial(_link_in_tiles, threshold=settings.threshold)
+    across = materialize(tiles.mapInArrow(link, "node long, neighbour long, copies long"))
+    bridges = across.dropna(subset="neighbour").select("node", "neighbour")
+    if not bridges.isEmpty():
+        roots = duplicate_groups(roots.select("node", "root").union(bridges).toDF("a", "b"))
+    within = _copies_within_crowds(placed.where("full"), nodes, settings)
+    return within.union(across.dropna(subset="copies").select("node", "copies")), roots
+
+
+def _outcomes(nodes: DataFrame, lists: DataFrame, settings: DescentSettings) -> DataFrame:
+    """Every `node` with its `component` and the number of vectors `linked` to it at other nodes.
+
+    A full list may lack links, so the lists count only those between two nodes that both have room.
+    """
+    forest = lists.where(F.col("cosine").isNull()).select(F.col("node").alias("a"), F.col("neighbour").alias("b"))
+    links, roots = lists.where(F.col("cosine") >= settings.threshold), duplicate_groups(forest)
+    full = materialize(links.groupBy("node").count().where(F.col("count") >= settings.max_list_size).select("node"))
+    counted = links.select("node", "copies")
+    if not full.isEmpty():
+        with_room = lookup_join(links.join(full, "node", "left_anti"), full.toDF("neighbour"), "neighbour", "left_anti")
+        exact, roots = _beyond_full_lists(nodes, full, roots, settings)
+        counted = exact.union(with_room.select("node", "copies"))
+    degrees = counted.groupBy("node").agg(F.sum("copies").alias("linked"))
+    joined = nodes.select("node").join(degrees, "node", "left").join(roots, "node", "left")
+    component = F.coalesce("root", "node").alias("component")
+    return materialize(joined.select("node", component, F.zeroifnull("linked").alias("linked")))
 
 
 def embedding_groups(embeddings: DataFrame, settings: DescentSettings = DescentSettings()) -> DataFrame:
@@ -345,9 +440,8 @@ def embedding_groups(embeddings: DataFrame, settings: DescentSettings = DescentS
     )
 
     graph = find_links(nodes.drop("digest"), settings)
-    degrees = _linked_copies(nodes.drop("digest"), graph, settings).groupBy("node").agg(F.sum("copies").alias("linked"))
-    outcomes = nodes.join(degrees, "node", "left").join(graph.roots, "node", "left")
-    component = F.coalesce("root", "node", "vec_id")
+    outcomes = nodes.select("digest", "node", "copies").join(graph.outcomes, "node")
+    component = F.coalesce("component", "vec_id")
     return lookup_join(vectors.select("vec_id", "digest"), outcomes, "digest", "left").select(
         "vec_id",
         (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("linked")).alias("n_links"),
