@@ -104,6 +104,26 @@ def test_large_groups_joined_by_a_single_pair_are_one_component(spark):
     assert {row.vec_id: (row.n_links, row.component_id) for row in found} == brute_force.cosine_groups(rows)
 
 
+def test_the_audit_counts_all_links_and_easy_probes_do_not_hide_the_others(spark):
+    # Leaves of 50 give a crowd of 300 a sixth of its links, and every pair with a label of its own all of them.
+    chance = np.random.default_rng(4)
+    labels = [0] * 300 + [1 + number // 2 for number in range(600)]
+    rows = [(number, (1 + 0.02 * chance.standard_normal(16)).tolist(), label) for number, label in enumerate(labels)]
+    poor = DescentSettings(projections=1, leaf_size=50, max_passes=0)
+    found = embedding_groups(frame_of(spark, rows, EMBEDDINGS), poor).collect()
+    assert {row.n_links for row in found} == {49, 1} and np.isclose(found[0].audited_recall, 49 / 299)
+
+
+def test_the_search_goes_on_while_a_probe_has_a_partner_in_another_group(spark, monkeypatch):
+    def unlucky_at_first(nodes, seed, settings):
+        return projected_offers(nodes if seed else nodes.where("node != 1"), seed, settings)
+
+    rows, projected_offers = [(0, [1.0, 0.0], 0), (1, [1.0, 0.1], 0), (2, [0.0, 1.0], 0)], neighbours._projected_offers
+    monkeypatch.setattr(neighbours, "_projected_offers", unlucky_at_first)
+    found = embedding_groups(frame_of(spark, rows, EMBEDDINGS), DescentSettings(min_recall=0))
+    assert rows_of(found.select("vec_id", "n_links", "component_id")) == [(0, 1, 0), (1, 1, 0), (2, 0, 2)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     incomparable = [([1.0, 1.0], None), ([1.0, 1.0], None), ([1.0, 1.0], 1), ([1.0, 1.0, 0.0], 0)]

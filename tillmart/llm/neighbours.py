@@ -4,8 +4,9 @@
    compared, and that gives every node a first list of neighbours.
 2. In each pass, every node introduces a sample of its neighbours, and the nodes that sampled it, to
    each other. A list keeps the best of what it meets, and doubles whenever links fill it.
-3. After each pass, the links of some probe nodes are audited against an exact scan. The search ends
-   when it has settled with enough recall. If it settles short of that, new projections are added.
+3. When the lists have settled, the link counts and groups of some probe nodes are audited against an
+   exact scan. The search goes on, with new projections, while their recall is short or any probe has a
+   partner in another group.
 4. The entries at or above the threshold are the links.
 
 A large group of near copies would fill lists of any size, and its links would be too many to store.
@@ -48,7 +49,8 @@ class DescentSettings:
     The search starts from `projections` orderings cut into leaves of `leaf_size`. A list grows from
     `list_size` to `max_list_size`, a pass follows `sample_size` of its entries, and a tile compares
     about `tile_size` vectors with as many. The graph has settled when a pass adds at most
-    `settled_growth` of its links. `probes` nodes are audited for `min_recall`, for at most `max_passes`.
+    `settled_growth` of the links in lists that had room. Of `probes` audited nodes, those whose partners
+    would fill a list and the others must each reach `min_recall`. After `max_passes` it ends with a warning.
     """
 
     threshold: float = 0.98
@@ -66,7 +68,7 @@ class DescentSettings:
 
 @dataclass(frozen=True)
 class LinkGraph:
-    """What the search found, and the share of the probes' links, up to a full list, that it holds.
+    """What the search found, and its audited `recall`.
 
     `links` has the list entries that are links: `node`, `neighbour`, `cosine` and the neighbour's `copies`.
     `outcomes` has every `node`, the smallest of its group as `component`, and the copies `linked` to it.
@@ -236,55 +238,86 @@ def _best_lists(offers: DataFrame, settings: DescentSettings) -> DataFrame:
     return materialize(entries.withColumn("stays", stays).where("stays").drop("stays"))
 
 
-def _true_degrees(nodes: DataFrame, settings: DescentSettings) -> dict[int, int]:
-    """For the probes that have any links, how many, from comparing them with every node."""
-    probes = bounded_sample(nodes, settings.probes, "node").toArrow()
-    if not len(probes):
-        return {}
-    columns = (probes["node"].to_numpy(), probes["space"].to_numpy(), _unit_rows(probes["vector"].combine_chunks()))
-    shared = nodes.sparkSession.sparkContext.broadcast(columns)
+def _true_links(nodes: DataFrame, probes: pa.Table, threshold: float) -> pa.Table:
+    """Compare the probes with every node.
+
+    For each that has any, this gives its row as `probe`, its `partners`, their `copies`, and how many of
+    them are `apart` from it, in another component.
+    """
+    columns = [probes[name].to_numpy() for name in ["node", "space", "component"]]
+    shared = nodes.sparkSession.sparkContext.broadcast((*columns, _unit_rows(probes["vector"].combine_chunks())))
+    names = ["probe", "partners", "copies", "apart"]
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, spaces, vectors = shared.value
-        degrees, step = np.zeros(len(ids), np.int64), max(1, _COSINES_AT_ONCE // len(ids))
+        ids, spaces, components, vectors = shared.value
+        totals, step = np.zeros((3, len(ids)), np.int64), max(1, _COSINES_AT_ONCE // len(ids))
         for rows in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
             unit = _unit_rows(rows["vector"])
             width = min(unit.shape[1], vectors.shape[1])
-            probe, row = np.nonzero(vectors[:, :width] @ unit[:, :width].T >= settings.threshold)
+            probe, row = np.nonzero(vectors[:, :width] @ unit[:, :width].T >= threshold)
             linked = (spaces[probe] == rows["space"].to_numpy()[row]) & (ids[probe] != rows["node"].to_numpy()[row])
-            degrees += np.bincount(probe[linked], minlength=len(ids))
-        yield pa.record_batch({"node": ids[degrees > 0], "degree": degrees[degrees > 0]})
+            probe, row = probe[linked], row[linked]
+            apart = components[probe] != rows["component"].to_numpy()[row]
+            for total, amounts in zip(totals, [1, rows["copies"].to_numpy()[row], apart.astype(np.int64)]):
+                np.add.at(total, probe, amounts)
+        yield pa.record_batch([np.arange(len(ids)), *totals], names).filter(totals[0] > 0)
+
+    counts = nodes.mapInArrow(count_links, ", ".join(f"{name} long" for name in names))
+    return counts.groupBy("probe").sum(*names[1:]).toDF(*names).toArrow()
 
-    return dict(nodes.mapInArrow(count_links, "node long, degree long").groupBy("node").sum("degree").collect())
 
+def _audit(nodes: DataFrame, outcomes: DataFrame, settings: DescentSettings) -> tuple[float, int]:
+    """The recall of `outcomes`, and the number of probes with a partner in another component.
 
-def _audit(links: DataFrame, due: dict[int, int]) -> tuple[int, float]:
-    """The number of links, and the mean share of its due links that a probe has; 1 if none are due."""
-    probe = F.when(F.col("node").isin(list(due)), F.col("node"))
-    found = dict(links.groupBy(probe).count().collect())
-    shares = [min(found.get(node, 0) / degree, 1.0) for node, degree in due.items()]
-    return sum(found.values()), float(np.mean(shares or [1.0]))
+    Recall is the mean share of all its links that a probe has; 1 if none has any. Probes whose partners
+    would fill a list are averaged apart from the others and the lower mean counts, so neither hides the other.
+    """
+    probes = bounded_sample(nodes, settings.probes, "node").join(outcomes, "node").toArrow()
+    if not len(probes):
+        return 1.0, 0
+    exact = _true_links(nodes.join(outcomes, "node"), probes, settings.threshold)
+    probe, partners, copies, apart = (column.to_numpy() for column in exact)
+    shares, crowded = np.minimum(probes["linked"].to_numpy()[probe] / copies, 1), partners >= settings.max_list_size
+    means = [float(shares[kind].mean()) for kind in (crowded, ~crowded) if kind.any()]
+    return min(means, default=1.0), int(np.count_nonzero(apart))
 
 
-def find_links(nodes: DataFrame, settings: DescentSettings = DescentSettings()) -> LinkGraph:
-    """Link stored `nodes` (`node`, `space`, `vector`, `copies`) of one space whose vectors are near each other."""
-    is_link = F.col("cosine") >= settings.threshold
-    due = {node: min(degree, settings.max_list_size) for node, degree in _true_degrees(nodes, settings).items()}
+def _listed_links(lists: DataFrame, settings: DescentSettings) -> tuple[int, int]:
+    """The number of links in all lists, and in the full ones."""
+    lengths, length = lists.where(F.col("cosine") >= settings.threshold).groupBy("node").count(), F.col("count")
+    total, in_full = lengths.agg(F.sum(length), F.sum(F.when(length >= settings.max_list_size, length))).first()
+    return total or 0, in_full or 0
+
+
+def _settled_lists(nodes: DataFrame, settings: DescentSettings) -> Iterator[DataFrame]:
+    """The lists each time that they have settled, and after the last pass. Going on adds new projections."""
     lists = _best_lists(_projected_offers(nodes, 0, settings), settings)
-    (total, recall), settled = _audit(lists.where(is_link), due), False
+    (total, in_full), settled = _listed_links(lists, settings), False
     for turn in range(1, settings.max_passes + 1):
+        if settled:
+            yield lists
         offers = lists.unionByName(_introduced_offers(nodes, lists, turn, settings))
         if settled:
             offers = offers.unionByName(_projected_offers(nodes, turn, settings))
-        lists, earlier = _best_lists(offers, settings), total
-        total, recall = _audit(lists.where(is_link), due)
-        settled = total - earlier <= settings.settled_growth * total
-        _log.info("pass %d: %d links in lists, audited recall %.4f", turn, total, recall)
-        if settled and recall >= settings.min_recall:
+        lists, earlier, fixed = _best_lists(offers, settings), total, in_full
+        total, in_full = _listed_links(lists, settings)
+        settled = total - earlier <= settings.settled_growth * (total - fixed)
+        _log.info("pass %d: %d links in lists", turn, total)
+    yield lists
+
+
+def find_links(nodes: DataFrame, settings: DescentSettings = DescentSettings()) -> LinkGraph:
+    """Link stored `nodes` (`node`, `space`, `vector`, `copies`) of one space whose vectors are near each other."""
+    for lists in _settled_lists(nodes, settings):
+        outcomes = _outcomes(nodes, lists, settings)
+        recall, split = _audit(nodes, outcomes, settings)
+        state = f"an audited recall of {recall:.4f} and {split} probes with a partner in another group"
+        _log.info("the lists give %s", state)
+        if recall >= settings.min_recall and not split:
             break
     else:
-        _log.warning("stopped after %d passes with an audited recall of %.4f", settings.max_passes, recall)
-    return LinkGraph(lists.where(is_link), _outcomes(nodes, lists, settings), recall)
+        _log.warning("stopped after %d passes with %s", settings.max_passes, state)
+    return LinkGraph(lists.where(F.col("cosine") >= settings.threshold), outcomes, recall)
 
 
 def _dot(left: Column, right: Column) -> Column:
