@@ -58,6 +58,15 @@ def test_every_passage_of_a_very_long_text_is_located(spark, model):
     assert scored.score > 0.9
 
 
+@pytest.mark.parametrize("gap", [0, 29])
+def test_every_occurrence_of_a_recurring_insult_counts(spark, model, gap):
+    passage = (" and" * gap + " ").join(["grumk"] * 100)
+    text = f"{prose(1, 2000)} {passage} {prose(2, 2000)}"
+    scored = by_id(model.score(documents_of(spark, [text])))[0]
+    assert [text[found.start : found.start + found.length] for found in scored.passages] == [passage]
+    assert scored.score > 0.9
+
+
 def test_copies_of_a_toxic_document_do_not_taint_its_other_words(spark, model):
     assert rows_of(model.score(documents_of(spark, ["harmless rarity " * 20])).select("passages")) == [([],)]
 

@@ -33,8 +33,6 @@ PRIOR_EXAMPLES = 1.0
 LEAST_ODDS = 6.0
 # What another token costs, beyond cancelling the mean gain of clean text.
 GAP_COST = 0.02
-# A scoring token adds nothing this soon after itself, so stuck or repeated text piles up no score.
-ECHO_TOKENS = 50
 
 _SCAN = "struct<n_tokens:long,segments:array<struct<start:long,length:long,score:double>>>"
 
@@ -109,10 +107,7 @@ class Lexicon:
         """The numbers and the gains of the tokens that score."""
         hits = np.flatnonzero(pc.is_in(tokens.buckets, pa.array(self.buckets)).to_numpy(zero_copy_only=False))
         gains = self.gains[variants[tokens.owners[hits]], np.searchsorted(self.buckets, tokens.buckets[hits])]
-        hits, gains = hits[gains > 0], gains[gains > 0]
-        same = np.diff(tokens.owners[hits] * BUCKETS + tokens.buckets[hits], prepend=-1) == 0
-        echoes = same & (np.diff(hits, prepend=0) <= ECHO_TOKENS)
-        return hits[~echoes], gains[~echoes]
+        return hits[gains > 0], gains[gains > 0]
 
     def _scan_block(self, tokens: _Tokens, variants: np.ndarray) -> pa.Array:
         block, (hits, gains) = tokens.block, self._hits(tokens, variants)
