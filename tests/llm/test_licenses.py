@@ -33,6 +33,7 @@ NOTICES = {
     "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 License.": ["CC-BY-NC-SA-3.0"],
     "Text is available under CC BY-SA.": ["LicenseRef-CC-BY-SA"],
     "This work is dedicated to the public domain.": ["LicenseRef-Public-Domain"],
+    "This code is in the public domain.": ["LicenseRef-Public-Domain"],
     "Tous droits réservés.": ["LicenseRef-All-Rights-Reserved"],
     "Copyright 2020 Some Holder. All rights reserved. Licensed under the MIT license.": ["MIT"],
     GRANT + SOURCE + BINARY + AS_IS: ["BSD-2-Clause"],

@@ -89,7 +89,10 @@ _COMMONS = {
 _CLAUSES = {
     "copyright": r"copyright(?: c)? \d{4}",
     "reserved": r"all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados",
-    "dedication": r"(?<!not )(?:released into|dedicated to|placed in(?:to)?|(?:work|file) is in) the public domain",
+    "dedication": (
+        r"(?<!not )(?:released into|dedicated to|placed in(?:to)?|(?:work|file|code) is in)"
+        r" the public domain"
+    ),
     "or-later": r"any later version|or later",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"the above copyright notice and this permission notice .{0,40}shall be included",
