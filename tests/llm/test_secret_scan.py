@@ -67,6 +67,17 @@ def test_secrets_are_located_and_look_alikes_left_alone(spark, scanner):
     assert "Exchange" not in plan_of(result) and "Python" not in plan_of(result)
 
 
+def test_aligned_settings_are_redacted_however_many_blanks_they_hold(spark, scanner):
+    # The password and the settings are made up for the test.
+    value, runs = "Tr0ub4dor&3x", [" " * 5, "\t" * 6, " " * 60, " " * 50_000]
+    forms = ["password{0}= {1}", "password:{0}{1}", '"password"{0}=>{0}"{1}"', "defaultServiceAccountPassword={0}{1}"]
+    texts = [amid_prose(form.format(blanks, value)) for form in forms for blanks in runs]
+    scanned = by_id(scanner.scan(documents_of(spark, texts).coalesce(1)))
+    for number, text in enumerate(texts):
+        assert [(found.start, found.length) for found in scanned[number].secrets] == [(text.index(value), len(value))]
+        assert scanned[number].redacted_text == text.replace(value, REDACTED)
+
+
 def test_unseen_findings_are_judged_as_labelled(spark, scanner):
     held_out = starter_findings(spark, count=1500, first=1_000_000)
     documents = held_out.selectExpr("is_secret AS doc_id", "before || value || after AS text", "path")

@@ -45,15 +45,26 @@ DICTIONARY = """
 _SECRET_WORD = r"pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth|bearer"
 _NAMING_WORD = r"sha-?\d*|md5|hash|checksum|digest|commit|revision|integrity|etag|u?u?id|base64|fingerprint|public"
 _SAMPLE_WORD = r"example|sample|dummy|fake|placeholder|your|changeme|xxxx"
-_ASSIGNMENT = r"""["']?[ \t]{0,4}(?::=|=>|[:=])[ \t]{0,4}["']?"""
+_SIGN = r"(?::=|=>|[:=])"
+_ASSIGNMENT = rf"""["']?[ \t]*+{_SIGN}[ \t]*+["']?"""
+# The blanks that align the value which follows a text.
+_ALIGNMENT = rf"""(?<![ \t])[ \t]{{2,}}+(?=(?:{_SIGN}[ \t]*+)?["']?\z)"""
 _TOKEN = r"[\w+/-]"
 
-_CANDIDATE = (
-    rf"(?<![A-Za-z0-9])(?=[!-~]{{6}})(?:"
+# What leads from a key word to its value. The candidate before it may have taken the word, and the sign too.
+_LEAD = (
+    rf"""(?:(?<=[A-Za-z])(?=["']?[ \t]*+[:=])(?<=(?i:{_SECRET_WORD})){_ASSIGNMENT}"""
+    rf"""|(?<=[:=>])(?<=(?i:{_SECRET_WORD}){_SIGN})[ \t]*+["']?)"""
+)
+_KNOWN = (
     rf"{FORMATS['private_key']}[A-Z ]{{0,8}}-----"
     rf"(?:[\w+/=\s:,\\-]{{0,16384}}?-----END [A-Z ]{{1,40}}-----|[\w+/=\r\n]*+)"
     rf"|(?={'|'.join(FORMATS.values())})[\w-]++(?:\.[\w-]{{8,}}+){{0,2}}"
-    rf"""|(?<=[:=>][ \t]{{0,4}}["']?)(?<=(?i:{_SECRET_WORD}){_ASSIGNMENT})(?![=>])[!-~&&[^"'`,;]]{{6,}}(?<![.)])"""
+)
+# A match is a candidate, after the lead in group 1 if it is assigned to a key word.
+_CANDIDATE = (
+    rf"""({_LEAD})(?:{_KNOWN}|(?![=>])[!-~&&[^"'`,;]]{{6,}}(?<![.)]))"""
+    rf"|(?<![A-Za-z0-9])(?=[!-~]{{6}})(?:{_KNOWN}"
     rf"|(?<=:)(?=[^\s/@:]{{3,128}}@\w)(?<=://[\w.%-]{{1,64}}:)[^@]+"
     rf"|(?<!{_TOKEN})(?={_TOKEN}{{20}})(?={_TOKEN}*?(?:[A-Za-z]\d|\d[A-Za-z]|[a-z][A-Z])){_TOKEN}++(?:==?(?![\w\"']))?"
     r")"
@@ -101,6 +112,7 @@ def _feature_array(value: Column, before: Column, after: Column, path: Column) -
     def measured(given: Column) -> Column:
         return F.array(*(feature.cast("double") for feature in features(*(given[at] for at in range(4))).values()))
 
+    before = F.regexp_replace(before, _ALIGNMENT, " ")
     nearby = (value, F.right(before, F.lit(CONTEXT_CHARACTERS)), F.left(after, F.lit(CONTEXT_CHARACTERS)), path)
     return let(F.array(*(F.coalesce(text, F.lit("")) for text in nearby)), measured)
 
@@ -127,15 +139,25 @@ def _candidates(text: Column, path: Column) -> Column:
     """
 
     def described(part: Column) -> Column:
-        x = F.when(part["value"].isNotNull(), _feature_array(part["value"], part["gap"], part["next"], path))
+        # A long name is a candidate itself, and still the context of the value assigned to it.
+        before = F.concat_ws("", F.when(part["adjoins"], part["previous"]), part["gap"])
+        x = F.when(part["value"].isNotNull(), _feature_array(part["value"], before, part["next"], path))
         return F.struct(part["gap"].alias("gap"), part["value"].alias("value"), x.alias("x"))
 
-    def parts(gaps: Column) -> Column:
-        values = F.regexp_extract_all(F.when(F.size(gaps) > 1, text).otherwise(""), F.lit(_CANDIDATE), 0)
-        zipped = F.arrays_zip(gaps, values, F.slice(gaps, 2, F.size(gaps)))
-        return F.transform(zipped.cast("array<struct<gap:string,value:string,next:string>>"), described)
+    def parts(pieces: Column) -> Column:
+        unmatched, matches, leads = (pieces[at] for at in range(3))
+        gaps = F.zip_with(unmatched, leads, lambda gap, lead: F.concat_ws("", gap, lead))
+        values = F.zip_with(matches, leads, lambda match, lead: F.substr(match, F.length(lead) + 1))
+        adjoins = F.transform(unmatched, lambda gap: gap == "")
+        zipped = F.arrays_zip(gaps, values, F.slice(gaps, 2, F.size(unmatched)), F.array_prepend(matches, ""), adjoins)
+        fields = "struct<gap:string,value:string,next:string,previous:string,adjoins:boolean>"
+        return F.transform(zipped.cast(f"array<{fields}>"), described)
+
+    def with_matches(unmatched: Column) -> Column:
+        searched = F.when(F.size(unmatched) > 1, text).otherwise("")
+        return F.array(unmatched, *(F.regexp_extract_all(searched, F.lit(_CANDIDATE), group) for group in (0, 1)))
 
-    return let(F.split(text, _CANDIDATE), parts)
+    return let(let(F.split(text, _CANDIDATE), with_matches), parts)
 
 
 def _findings(parts: Column, threshold: float) -> Column:
