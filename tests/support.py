@@ -1,6 +1,7 @@
 """Building small shops, and comparing Spark results with DuckDB's."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from itertools import count
@@ -149,6 +150,33 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def stages_of(spark, action):
+    """Run `action`, and give what Spark recorded about each stage that it ran."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+
+
+def most_tasks(spark, action):
+    """The tasks of the widest stage of `action`, in a session that lists files as Spark does by default."""
+    listing = "spark.sql.sources.parallelPartitionDiscovery"
+    spark.conf.unset(f"{listing}.parallelism")
+    with session_settings(spark, {f"{listing}.threshold": "32", "spark.sql.files.minPartitionNum": "2"}):
+        return max(stage.numTasks() for stage in stages_of(spark, action))
+
+
+def many_files(spark):
+    """More files than Spark lists without a job, and more than it has cores."""
+    return 33 + spark.sparkContext.defaultParallelism
+
+
 def files_under(folder):
     """The content of every file under a folder, to show that a job left them alone."""
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

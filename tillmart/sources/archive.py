@@ -1,5 +1,6 @@
 """Delivered CSV files, archived as a table with one row per line."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,10 +12,12 @@ from tillmart.operators.skew import shuffle_partitions, with_known_size
 from tillmart.schemas import FILE_LINES, RAW_TABLES
 from tillmart.sources.delimited import header_line, is_blank, parse_lines
 from tillmart.sources.tables import ShopTables
-from tillmart.storage.files import join_path, qualified
+from tillmart.storage.files import hadoop_path, join_path, qualified
 from tillmart.storage.scratch import materialize
 
 LINES_PER_PIECE = 500_000
+# File systems allow 255 bytes in a name, so a longer one than this leaves no room for a suffix.
+_LONGEST_NAME = 225
 
 
 def landed_before(moment: datetime) -> Column:
@@ -69,11 +72,12 @@ def read_archive(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def restore_files(lines: DataFrame, folder: str, schema: StructType, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Add the archived files to `folder`, each in a subfolder `delivery=<piece>-<file name>`.
+    """Add the archived files to `folder`, each as `delivery=<piece>-<file name>.<random>.txt`.
 
     One task writes one file, so a very long file is cut into pieces. Readers skip the first line of
     every file, so a header is put before each later piece.
     """
+    staging = join_path(folder, f"_restoring-{uuid.uuid4().hex}")
     pieces = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
     added_headers = (
         pieces.groupBy("file_name", "piece")
@@ -88,10 +92,31 @@ def restore_files(lines: DataFrame, folder: str, schema: StructType, lines_per_p
         .repartition(shuffle_partitions(lines.sparkSession), "delivery")
         .sortWithinPartitions("delivery", "line_no")
         .drop("line_no")
-        .write.mode("append")
-        .partitionBy("delivery")
-        .text(folder)
+        .write.partitionBy("delivery")
+        .text(staging)
     )
+    _deliver(lines.sparkSession, staging)
+
+
+def _deliver(spark: SparkSession, staging: str) -> None:
+    """Move the files just written from their partition folders to the folder above `staging`, and remove it.
+
+    With a subfolder for each file, every later listing would run a task per file and collect its answer.
+    """
+    file_system, path = hadoop_path(spark, staging)
+    folder, child = path.getParent(), getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    for partition in (status.getPath() for status in file_system.listStatus(path)):
+        name = partition.getName()
+        if not name.startswith("delivery="):
+            continue
+        fits = len(name.encode()) <= _LONGEST_NAME
+        if not fits:
+            file_system.mkdirs(child(folder, name))
+        for file in file_system.listStatus(partition):
+            target = child(folder, f"{name}{'.' if fits else '/'}{uuid.uuid4().hex[:12]}.txt")
+            if not file_system.rename(file.getPath(), target):
+                raise OSError(f"could not put {target} in place")
+    file_system.delete(path, True)
 
 
 def restore_folders(tables: ShopTables, raw_location: str, only: Column | None = None) -> None:
@@ -113,6 +138,6 @@ def delivered_name() -> Column:
     """The `file_name` under which the file at a row's `file_path` was delivered, whether it was restored or not."""
     path = F.col("file_path")
     # A restored name is escaped twice, as a partition value and as part of a URL.
-    restored = _unescaped(F.regexp_extract(path, r"/delivery=-?\d+-([^/]*)/[^/]+$", 1))
+    restored = _unescaped(F.regexp_extract(path, r"/delivery=-?\d+-([^/]*)(/[^/]+|\.\w{12}\.txt)$", 1))
     name = F.when(path.contains("/delivery="), restored).otherwise(F.substring_index(path, "/", -1))
     return _unescaped(name).alias("file_name")
