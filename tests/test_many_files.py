@@ -1,6 +1,7 @@
 """Folders of many files do not cost a task, and its report to the Spark driver, for each file."""
 
-from tests.support import file_lines, frame_of, many_files, most_tasks, rows_of
+from tests.support import file_lines, frame_of, many_files, most_tasks, rows_of, write_shop
+from tillmart.adhoc.jobs import assistant_published_marts
 from tillmart.schemas import FILE_LINES, ORDERS
 from tillmart.sources.archive import delivered_name, restore_files
 from tillmart.sources.delimited import header_line, read_files
@@ -25,3 +26,10 @@ def test_a_file_restored_twice_is_there_twice_whatever_its_name(spark, tmp_path)
     for _ in range(2):
         restore_files(frame_of(spark, archived(names), FILE_LINES), str(tmp_path), ORDERS)
     assert rows_of(read_files(spark, [str(tmp_path)], ORDERS).select(delivered_name())) == sorted(zip(names * 2))
+
+
+def test_no_run_before_the_assistant_connects_takes_a_task_per_file(spark, tmp_path):
+    files, seen = many_files(spark), []
+    shop = write_shop(tmp_path, order_file_lines=archived(f"{number}.csv" for number in range(files)))
+    assert most_tasks(spark, lambda: seen.append(assistant_published_marts(spark, shop))) < files
+    assert rows_of(seen[0].select("stage", "group_key", "total_orders")) == [("retried", "2024-01", files)]
