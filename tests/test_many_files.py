@@ -1,10 +1,10 @@
 """Folders of many files do not cost a task, and its report to the Spark driver, for each file."""
 
-from tests.support import file_lines, frame_of, many_files, most_tasks, rows_of, write_shop
+from tests.support import file_lines, frame_of, many_files, most_tasks, rows_of, write_csv, write_shop
 from tillmart.adhoc.jobs import assistant_published_marts
 from tillmart.schemas import FILE_LINES, ORDERS
 from tillmart.sources.archive import delivered_name, restore_files
-from tillmart.sources.delimited import header_line, read_files
+from tillmart.sources.delimited import header_line, read_files, read_landed
 
 SALE = "o1,c1,p1,2,5.0,2024-01-05,completed"
 
@@ -33,3 +33,11 @@ def test_no_run_before_the_assistant_connects_takes_a_task_per_file(spark, tmp_p
     shop = write_shop(tmp_path, order_file_lines=archived(f"{number}.csv" for number in range(files)))
     assert most_tasks(spark, lambda: seen.append(assistant_published_marts(spark, shop))) < files
     assert rows_of(seen[0].select("stage", "group_key", "total_orders")) == [("retried", "2024-01", files)]
+
+
+def test_a_batch_of_landed_files_is_listed_in_few_tasks(spark, tmp_path):
+    names, found = [f"{number}.csv" for number in range(many_files(spark))], []
+    paths = [f"{write_csv(tmp_path, 'orders', name, SALE)}/{name}" for name in names]
+    batch = frame_of(spark, zip(paths), "path string")
+    assert most_tasks(spark, lambda: found.append(read_landed(batch, ORDERS).count())) < len(names)
+    assert found == [len(names)]

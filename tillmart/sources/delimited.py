@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tillmart.schemas import RAW_NAMESPACE, RAW_TABLES
 from tillmart.storage import catalog
-from tillmart.storage.files import join_path
+from tillmart.storage.files import join_path, share_listing_tasks
 
 NULL_MARKER = "\\N"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -87,6 +87,7 @@ def parse_lines(lines: DataFrame, schema: StructType, quoted: bool = False) -> D
 
 def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType, quoted: bool = False) -> DataFrame:
     """The rows of the given files, or of all files under the given folders, each after its `file_path`."""
+    share_listing_tasks(spark)
     sources = {
         source: spark.read.load(list(paths), source, _LINE, **options).select("line", "_metadata")
         for source, options in (("csv", _CSV_OPTIONS), ("text", _TEXT_OPTIONS))
@@ -101,6 +102,7 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType, quoted: bo
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """A stream of the files under `folder`, each once, however old it is when it lands. See `read_landed`."""
+    share_listing_tasks(spark)
     reader = spark.readStream.format("binaryFile").options(**_TEXT_OPTIONS, maxFileAge="36500d")
     layout = "path string, modificationTime timestamp, length long, content binary"
     return reader.option("maxFilesPerTrigger", files_per_batch).schema(layout).load(folder).select("path")

@@ -3,6 +3,10 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A cluster that is still starting reports few cores.
+_FEWEST_LISTING_TASKS = 16
+
 
 def join_path(location: str, *names: str) -> str:
     """Append names to a local path or URL."""
@@ -31,3 +35,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly under a folder, and none if it does not exist."""
     file_system, path = hadoop_path(spark, folder)
     return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
+def share_listing_tasks(spark: SparkSession) -> None:
+    """Have the session list many paths in one task per core, unless it was given a number of its own.
+
+    Spark's default is a task per path, whose report to the driver is several times the size of the
+    file's entry. The setting stays, because streams and catalog tables list their files later.
+    """
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(LISTING_TASKS_SETTING, max(_FEWEST_LISTING_TASKS, spark.sparkContext.defaultParallelism))
