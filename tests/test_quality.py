@@ -3,8 +3,9 @@
 All misspelt ids and values are made up for the tests.
 """
 
-from tests.support import customer, frame_of, order, product, rows_of, write_shop
+from tests.support import customer, frame_of, order, product, rows_of, stages_of, write_shop
 from tillmart.quality.jobs import value_repair_candidates
+from tillmart.quality.profile import profile_columns
 from tillmart.quality.repairs import id_repairs, value_repairs
 from tillmart.quality.validation import validate
 from tillmart.quality.values import malformed_months
@@ -58,3 +59,13 @@ def test_every_coded_column_is_repaired_from_its_own_list(spark, tmp_path):
         ("raw_products", "category", "Storage", 1, None),
         ("raw_products", "product_name", "usb hub", 1, "USB Hub"),
     ]
+
+
+def test_a_profile_takes_as_many_tasks_as_its_values_need_and_stays_exact(spark, as_if_huge):
+    skewed = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 3 = 1 THEN STRING(id) END AS skewed"
+    tables = {"numbers": spark.range(0, 3000, 1, 2).selectExpr("id", "id % 5 AS few", skewed)}
+    profile = profile_columns(tables, values_per_task=100)
+    assert max(stage.numTasks() for stage in stages_of(spark, profile.collect)) > 30
+    counts = rows_of(profile.select("column_name", "row_count", "null_count", "distinct_count"))
+    assert counts == [("few", 3000, 0, 5), ("id", 3000, 0, 3000), ("skewed", 3000, 1000, 1001)]
+    assert rows_of(profile) == rows_of(profile_columns(tables))

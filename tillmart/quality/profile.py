@@ -9,6 +9,10 @@ from pyspark.sql.types import DateType, NumericType, StructField
 
 from tillmart.concurrency import map_concurrently
 from tillmart.operators.columns import count_values
+from tillmart.operators.skew import hot_key_filter
+
+VALUES_PER_TASK = 1_000_000
+_CELL = ("position", "text", "number")
 
 
 def _cell(position: int, field: StructField) -> Column:
@@ -23,12 +27,35 @@ def _cell(position: int, field: StructField) -> Column:
     return F.struct(F.lit(position).alias("position"), *(value.alias(slot) for slot, value in slots.items()))
 
 
-def _profile(name: str, table: DataFrame) -> DataFrame:
+def _cell_counts(table: DataFrame, values_per_task: int) -> DataFrame:
+    """The exact `count` of each value of each column. A sketch only decides which way a column goes.
+
+    Counting before the shuffle makes a task hold every value that it reads, and saves little where
+    few repeat. Columns with more than `values_per_task` are therefore first dealt over as many tasks
+    as their values need, apart from hot values, which are still counted where they are read.
+    """
+
+    def cells(positions: list[int]) -> DataFrame:
+        return table.select(F.inline(F.array(*(_cell(position, table.schema[position]) for position in positions))))
+
+    estimates = table.agg(*map(F.approx_count_distinct, table.columns)).first()
+    few = [position for position, estimate in enumerate(estimates) if estimate <= values_per_task]
+    many = [position for position, estimate in enumerate(estimates) if estimate > values_per_task]
+    parts = [cells(few)] if few else []
+    if many:
+        spread = cells(many)
+        if (is_hot := hot_key_filter(spread, _CELL)) is not None:
+            parts.append(spread.where(is_hot))
+            spread = spread.where(~is_hot)
+        tasks = 1 + sum(estimates[position] for position in many) // values_per_task
+        parts.append(spread.repartition(max(tasks, table.sparkSession.sparkContext.defaultParallelism), *_CELL))
+    return reduce(DataFrame.union, (part.groupBy(*_CELL).count() for part in parts))
+
+
+def _profile(name: str, table: DataFrame, values_per_task: int) -> DataFrame:
     is_value = F.col("text").isNotNull() | F.col("number").isNotNull()
     measured = (
-        table.select(F.inline(F.array(*(_cell(*column) for column in enumerate(table.schema)))))
-        .groupBy("position", "text", "number")
-        .count()
+        _cell_counts(table, values_per_task)
         .groupBy("position")
         .agg(
             F.sum("count").alias("row_count"),
@@ -57,9 +84,14 @@ def _profile(name: str, table: DataFrame) -> DataFrame:
     )
 
 
-def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Type, nulls, exact distinct values and range of every column, from one scan of each table."""
-    return reduce(DataFrame.unionByName, (_profile(name, table) for name, table in tables.items()))
+def profile_columns(tables: Mapping[str, DataFrame], values_per_task: int = VALUES_PER_TASK) -> DataFrame:
+    """Type, nulls, exact distinct values and range of every column.
+
+    A task holds up to about `values_per_task` values of a column; that changes no result.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    profiles = map_concurrently(spark, lambda name: _profile(name, tables[name], values_per_task), tables)
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def value_domains(tables: Mapping[str, DataFrame], most_values: int = 25) -> DataFrame:
