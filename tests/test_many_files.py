@@ -1,7 +1,10 @@
 """Folders of many files do not cost a task, and its report to the Spark driver, for each file."""
 
+from datetime import date
+
 from tests.support import file_lines, frame_of, many_files, most_tasks, rows_of, write_csv, write_shop
 from tillmart.adhoc.jobs import assistant_published_marts
+from tillmart.plans.daily import DailyRun
 from tillmart.schemas import FILE_LINES, ORDERS
 from tillmart.sources.archive import delivered_name, restore_files
 from tillmart.sources.delimited import header_line, read_files, read_landed
@@ -41,3 +44,15 @@ def test_a_batch_of_landed_files_is_listed_in_few_tasks(spark, tmp_path):
     batch = frame_of(spark, zip(paths), "path string")
     assert most_tasks(spark, lambda: found.append(read_landed(batch, ORDERS).count())) < len(names)
     assert found == [len(names)]
+
+
+def test_a_daily_run_lists_many_subfolders_in_few_tasks(spark, tmp_path):
+    raw, folders = tmp_path / "raw", many_files(spark)
+    for table in ("orders", "customers", "products"):
+        write_csv(raw, table, "none.csv")
+    for number in range(folders):
+        (raw / "orders" / f"till {number}").mkdir()
+        write_csv(raw, "orders", f"till {number}/sales.csv", SALE)
+    run = DailyRun(date(2024, 1, 6), str(raw), str(tmp_path / "processed"), retries=0)
+    assert most_tasks(spark, lambda: run.execute(spark)) < folders
+    assert rows_of(spark.table("sales_processed.monthly_trend")) == [("2024-01", folders, 10.0 * folders)]

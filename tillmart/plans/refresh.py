@@ -12,7 +12,7 @@ from tillmart.plans.marts import MARTS, Mart, build_all
 from tillmart.schemas import RAW_NAMESPACE, RAW_TABLES
 from tillmart.sources.delimited import declare_raw_table
 from tillmart.storage.catalog import escape_literal, is_partitioned
-from tillmart.storage.files import exists, join_path, qualified
+from tillmart.storage.files import exists, join_path, qualified, share_listing_tasks
 from tillmart.storage.scratch import discarding_intermediates
 from tillmart.storage.tables import PARQUET
 
@@ -92,5 +92,6 @@ def refresh_with_script(spark: SparkSession, raw_location: str, processed_locati
     script = resources.files(__package__).joinpath("refresh.sql").read_text(encoding="utf-8")
     locations = {"raw_location": raw_location, "processed_location": processed_location}
     parameters = {name: escape_literal(qualified(spark, location)) for name, location in locations.items()}
+    share_listing_tasks(spark)
     spark.sql(Template(script).substitute(parameters))
     return {mart: spark.table(mart.table) for mart in MARTS}
