@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.orders import completed
 from tillmart.models.evaluation import compare
+from tillmart.models.factorisation import factorise
 from tillmart.operators import kernels
 from tillmart.operators.dimensions import known_ids
 from tillmart.operators.ordered import OrderedScan
@@ -79,15 +80,15 @@ class Recommender:
         if not buyers:
             return self._buyers.selectExpr("customer_id", "0 AS place", "'' AS product_id", "0D AS score")
         tasks = 4 + purchases // _PURCHASES_PER_TASK
-        owned = self._buyers.select("user", F.explode("items").alias("item"), F.lit(1.0).alias("rating"))
-        model = ALS(**_FACTORISATION, numUserBlocks=tasks, numItemBlocks=tasks).fit(owned)
+        als, products = ALS(**_FACTORISATION, numUserBlocks=tasks, numItemBlocks=tasks), self._catalogue.count()
+        user_vectors, item_vectors = factorise(self._buyers.drop("new_items"), products, als)
 
-        rows, columns = (-(-size // tile_size) for size in (buyers, self._catalogue.count()))
-        learned = F.coalesce("learned", F.array_repeat(F.lit(0.0), model.rank))
-        users = self._buyers.join(model.userFactors.toDF("user", "learned"), "user").select(
+        rows, columns = (-(-size // tile_size) for size in (buyers, products))
+        learned = F.coalesce("learned", F.array_repeat(F.lit(0.0), als.getRank()))
+        users = user_vectors.select(
             "user", "customer_id", "items", F.array_append(learned, 2 / (1 + F.size("items"))).alias("factors")
         )
-        items = self._catalogue.join(model.itemFactors.toDF("item", "learned"), "item", "left").select(
+        items = self._catalogue.join(item_vectors, "item", "left").select(
             "item", F.array_append(learned, F.col("buyers") / buyers).alias("factors")
         )
         by_tile = (
