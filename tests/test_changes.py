@@ -4,11 +4,12 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import FEED_START, customer, fail_once_after, frame_of, order, product, rows_of, update
+from tests.support import FEED_START, customer, fail_once_after, frame_of, order, product, rows_of, stages_of, update
 from tillmart.changes.customers import RegionHistory
 from tillmart.changes.marts import IncrementalMarts, RunningTotals
 from tillmart.changes.orders import OrderStore
 from tillmart.changes.retention import AccountTables
+from tillmart.operators.sieve import KeySieve
 from tillmart.plans.marts import build_all, stacked
 from tillmart.schemas import CUSTOMER_UPDATES, CUSTOMERS, ORDER_UPDATES, ORDERS, PRODUCTS
 from tillmart.storage.generations import Generations
@@ -79,6 +80,23 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(spark, tmp_path):
     assert {day.month for (day,) in rows_of(store.read().select("order_date"))} == {1, 4}
 
 
+def test_a_merge_shuffles_few_of_the_orders_that_it_leaves_alone(spark, tmp_path, as_if_huge):
+    store = OrderStore(spark, str(tmp_path))
+    store.create(frame_of(spark, [order(f"o{n}", day=date(2024, 1 + n % 3, 1)) for n in range(6000)], ORDERS))
+    feed = frame_of(spark, [update(n, 0, order(f"o{3 * n}", quantity=2, day=MARCH)) for n in range(50)], ORDER_UPDATES)
+    assert sum(stage.shuffleWriteRecords() for stage in stages_of(spark, lambda: store.merge(feed))) < 2000
+    assert rows_of(store.read().groupBy("quantity").count()) == [(1, 5950), (2, 50)]
+
+
+@pytest.mark.parametrize("most_words", [1, 1000])
+def test_a_sieve_rules_out_none_of_its_keys_however_full_it_is(spark, most_words):
+    rows = spark.range(2000).selectExpr("STRING(NULLIF(id, 7)) AS key")
+    keys = rows.where("key LIKE '%0'")
+    sieve = KeySieve(keys, "key", most_words)
+    assert set(rows_of(keys)) <= set(rows_of(sieve.candidates(rows)))
+    assert rows_of(sieve.candidates(rows).union(sieve.ruled_out(rows))) == rows_of(rows)
+
+
 def test_only_inactive_accounts_are_erased_and_no_file_keeps_their_data(spark, tmp_path, monkeypatch):
     def account(customer_id, signup=date(2020, 1, 1)):
         """A person who is made up for the test."""

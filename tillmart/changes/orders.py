@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillmart.functions.dates import month_number, utc_day_number
 from tillmart.functions.orders import has_order_id
+from tillmart.operators.sieve import KeySieve
 from tillmart.operators.skew import lookup_join
 from tillmart.schemas import ORDER_UPDATES, ORDERS
 from tillmart.storage.files import join_path
@@ -28,8 +29,8 @@ class OrderStore:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        month = F.zeroifnull(month_number("order_date"))
-        self.table = PartitionedTable(spark, location, StructType([*_STATE]).add("sign", "integer"), month)
+        self._month = F.zeroifnull(month_number("order_date"))
+        self.table = PartitionedTable(spark, location, StructType([*_STATE]).add("sign", "integer"), self._month)
         day = utc_day_number("received_at")
         self._set_aside = PartitionedTable(spark, join_path(location, "without_order_id"), ORDER_UPDATES, day)
 
@@ -40,22 +41,28 @@ class OrderStore:
             self.table.replace(orders.withColumns(unchanged | {"sign": F.lit(1)}))
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply a batch of updates. A winning update replaces all rows with its order id by one, or is inserted."""
+        """Apply a batch of updates. A winning update replaces all rows with its order id by one, or is inserted.
+
+        Only the stored rows that an update may name are shuffled. The others are copied by the task that reads them.
+        """
         self._set_aside.add_distinct(updates.where(~has_order_id()))
         with discarding_intermediates(self.spark):
             newest = F.max(F.struct(*_STATE.names)).alias("offer")
             offers = materialize(updates.where(has_order_id()).groupBy("order_id").agg(newest).select("offer.*"))
             offered = offers.select("order_id", F.struct(*_VERSION).alias("offered"))
             holds = (F.struct(*_VERSION) >= F.col("offered")).alias("holds")
-            compared = lookup_join(self._live(), offered, "order_id")
+            sieve = KeySieve(offers, "order_id")
+            candidates = materialize(sieve.candidates(self._live()))
+            compared = lookup_join(candidates, offered, "order_id")
             matched = materialize(compared.select("order_id", "order_date", holds))
 
             winners = materialize(offers.join(matched.where("holds"), "order_id", "left_anti"))
             losers = matched.where(~F.col("holds"))
             months = self.table.partitions_of(winners.select("order_date").union(losers.select("order_date")))
             removed = winners.select("order_id", F.lit(-1).alias("sign"))
-            stored = lookup_join(self._live(months), removed, "order_id", "left").fillna({"sign": 0})
-            self.table.replace(stored.unionByName(winners.withColumn("sign", F.lit(1))))
+            stored = lookup_join(candidates.where(self._month.isin(months)), removed, "order_id", "left")
+            merged = stored.fillna({"sign": 0}).unionByName(winners.withColumn("sign", F.lit(1)))
+            self.table.replace(merged, kept=sieve.ruled_out(self._live(months)).withColumn("sign", F.lit(0)))
 
     def last_write(self) -> int | None:
         """The number of the last finished merge, or of the starting orders; None for a new location."""
