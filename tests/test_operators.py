@@ -1,10 +1,12 @@
 """The skew-safe operators give the results of their plain versions, without gathering a hot group."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from tests.support import AS_IF_HUGE, frame_of, plan_of, rows_of, session_settin
 from tillmart.operators.components import connected_components
 from tillmart.operators.cooccurrence import frequent_sets, narrow_to, pair_weights, partner_counts, tiles
 from tillmart.operators.duplicates import row_versions
+from tillmart.operators.kernels import gram_matrix
 from tillmart.operators.ordered import OrderedScan
 from tillmart.operators.pagerank import pagerank
 from tillmart.operators.ranking import exact_percentiles, top_per_group
@@ -154,3 +157,18 @@ def test_wide_baskets_that_share_their_ids_are_paired_on_several_tasks(spark, as
     assert max(size for size, _ in cut) == 12 and len({task for _, task in cut}) == 3
     expected = [(item, len(set().union(*(group for group in groups if item in group))) - 1) for item in range(50)]
     assert rows_of(partner_counts(baskets, block=6)) == expected
+
+
+def test_the_memory_for_pairs_follows_the_chunk_and_not_a_batch_of_wide_baskets():
+    def peak_bytes(baskets):
+        batch = pa.record_batch({"context": [""], "items": [list(range(40))], "weight": [1.0]}).take([0] * baskets)
+        tracemalloc.start()
+        try:
+            pairs = sum(sums["weight"].to_numpy().sum() for sums in gram_matrix(iter([batch]), 20_000))
+            assert pairs == baskets * 40 * 39 / 2
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak_bytes(1)
+    assert peak_bytes(10_000) < 2 * peak_bytes(1000)

@@ -5,6 +5,7 @@ The module is sent to executors by value, so they need NumPy and Arrow but not t
 
 import sys
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,17 @@ CUSTOMERS_PER_BLOCK = 128
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], entries_per_chunk: int) -> Iterator[pa.RecordBatch]:
+    """Runs of whole baskets that end with the one that reaches `entries_per_chunk`, also inside a batch."""
     held, entries = [], 0
     for batch in batches:
-        held.append(batch)
-        entries += len(batch["items"].flatten())
-        if entries >= entries_per_chunk:
-            yield pa.concat_batches(held)
-            held, entries = [], 0
+        while len(batch):
+            filled = entries + np.cumsum(batch["items"].value_lengths().to_numpy())
+            taken = min(len(batch), np.searchsorted(filled, entries_per_chunk) + 1)
+            held.append(batch.slice(0, taken))
+            batch, entries = batch.slice(taken), filled[taken - 1]
+            if entries >= entries_per_chunk:
+                yield pa.concat_batches(held)
+                held, entries = [], 0
     if entries:
         yield pa.concat_batches(held)
 
@@ -46,27 +51,32 @@ def gram_matrix(batches: Iterator[pa.RecordBatch], entries_per_chunk: int) -> It
     the tails of the baskets that hold it. Memory stays proportional to the chunk.
     """
     for chunk in _chunks(batches, entries_per_chunk):
-        items, contexts = chunk["items"].flatten().dictionary_encode(), chunk["context"].dictionary_encode()
-        codes, width = items.indices.to_numpy(), len(items.dictionary)
-        sizes = chunk["items"].value_lengths().to_numpy()
-        basket = np.repeat(np.arange(len(sizes)), sizes)
-        tails = np.cumsum(sizes)[basket] - np.arange(len(codes)) - 1
-        weights = chunk["weight"].to_numpy()[basket]
-
-        row = contexts.indices.to_numpy().astype(np.int64)[basket] * width + codes
-        by_row = np.argsort(row, kind="stable")
-        rows = np.split(by_row, np.flatnonzero(np.diff(row[by_row])) + 1)
-        for start in range(0, len(rows), ROWS_PER_OUTPUT):
-            cells = []
-            for entries in rows[start : start + ROWS_PER_OUTPUT]:
-                lengths = tails[entries]
-                ends = np.cumsum(lengths)
-                positions = np.repeat(entries + 1 + lengths - ends, lengths) + np.arange(ends[-1])
-                partners, sums = _accumulate(codes[positions], np.repeat(weights[entries], lengths), width)
-                cells.append((np.full(len(partners), entries[0]), partners, sums))
-            owners, partners, sums = map(np.concatenate, zip(*cells))
-            columns = [items.dictionary.take(codes[owners]), items.dictionary.take(partners), sums.astype(float)]
-            yield pa.record_batch([chunk["context"].take(basket[owners]), *columns], ["context", "a", "b", "weight"])
+        yield from _gram_rows(chunk)
+
+
+def _gram_rows(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    items, contexts = chunk["items"].flatten().dictionary_encode(), chunk["context"].dictionary_encode()
+    codes, width = items.indices.to_numpy(), len(items.dictionary)
+    sizes, weights = chunk["items"].value_lengths().to_numpy(), chunk["weight"].to_numpy()
+    basket, basket_ends = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), np.cumsum(sizes)
+
+    row = contexts.indices.to_numpy().astype(np.int64)[basket] * width + codes
+    by_row = np.argsort(row, kind="stable")
+    row.sort()
+    bounds = np.r_[0, np.flatnonzero(row[1:] != row[:-1]) + 1, len(row)]
+    for start in range(0, len(bounds) - 1, ROWS_PER_OUTPUT):
+        cells = []
+        for low, high in pairwise(bounds[start : start + ROWS_PER_OUTPUT + 1]):
+            entries = by_row[low:high]
+            holders = basket[entries]
+            lengths = basket_ends[holders] - entries - 1
+            ends = np.cumsum(lengths)
+            positions = np.repeat(entries + 1 + lengths - ends, lengths) + np.arange(ends[-1])
+            partners, sums = _accumulate(codes[positions], np.repeat(weights[holders], lengths), width)
+            cells.append((np.full(len(partners), entries[0]), partners, sums))
+        owners, partners, sums = map(np.concatenate, zip(*cells))
+        columns = [items.dictionary.take(codes[owners]), items.dictionary.take(partners), sums.astype(float)]
+        yield pa.record_batch([chunk["context"].take(basket[owners]), *columns], ["context", "a", "b", "weight"])
 
 
 def _factors(rows: pa.Table) -> np.ndarray:
