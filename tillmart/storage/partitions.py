@@ -1,7 +1,6 @@
 """Replacing some partitions of a Parquet table, as a dynamic partition overwrite does, but into new folders."""
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,22 +8,6 @@ from pyspark.sql.types import StructType
 from tillmart.storage.files import join_path, names_in
 from tillmart.storage.generations import Generations
 
-_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-_OPEN_FILES = 16
-
-
-@contextmanager
-def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
-    """Let a task keep a file open for each of its few partitions, so that it need not sort, and spill, its rows."""
-    is_unset = spark.conf.get(_OPEN_FILES_SETTING, None) is None
-    if is_unset:
-        spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(_OPEN_FILES_SETTING)
-
 
 class PartitionedTable:
     """A table split by the never-null integer `partition` of each row.
@@ -54,12 +37,9 @@ class PartitionedTable:
         """
         self.generations.release(self.superseded())
         placed = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        if kept is None:
-            self.generations.write(placed, number, partition_by=["part"])
-            return
-        with _writing_unsorted(rows.sparkSession):
-            together = placed.unionByName(kept.withColumn("part", self._partition))
-            self.generations.write(together, number, partition_by=["part"])
+        if kept is not None:
+            placed = placed.unionByName(kept.withColumn("part", self._partition))
+        self.generations.write(placed, number, partition_by=["part"])
 
     def add_distinct(self, rows: DataFrame) -> None:
         """Add those of `rows` that the table lacks."""
