@@ -74,7 +74,10 @@ class Mart:
         if self.dimension is None:
             return per_grain.select(*self.keys, *apart, *_COUNTS, "cents")
         attributes = [key for key in self.keys if key != self.grain]
-        joined = listings(dimensions[self.dimension], self.grain, *attributes).join(per_grain, self.grain)
+        listed = listings(dimensions[self.dimension], self.grain, *attributes)
+        # Both sides have a row per id. Judged by their compressed files they can pass for small, and
+        # a broadcast would then unpack them on the Spark driver to many times that size.
+        joined = listed.join(per_grain.hint("merge"), self.grain)
         repeated = {name: F.col(name) * F.col("listings") for name in (*_COUNTS, "cents")}
         return add_up(joined.withColumns(repeated), *self.keys, *apart)
 

@@ -85,11 +85,13 @@ BEGIN
     EXECUTE IMMEDIATE 'CREATE OR REPLACE TEMPORARY VIEW sales_subtotals USING parquet OPTIONS (path ?)'
         USING '${processed_location}/subtotals' || generation;
 
+    -- The subtotals have a row per id and are far larger than their files, so they are never broadcast.
     CREATE OR REPLACE TEMPORARY VIEW new_revenue_by_region AS
     SELECT region, total_orders, ROUND(cents) / 100 AS total_revenue,
            ROUND(TRY_DIVIDE(cents, valued)) / 100 AS avg_order_value
     FROM (
-        SELECT region, SUM(orders * listings) AS total_orders, SUM(valued * listings) AS valued,
+        SELECT /*+ MERGE(sales_subtotals) */
+               region, SUM(orders * listings) AS total_orders, SUM(valued * listings) AS valued,
                SUM(whole_cents * listings) + SUM(millionths * listings) / 1e6 AS cents
         FROM sales_subtotals
         JOIN (SELECT customer_id, region, COUNT(*) AS listings FROM sales.customers GROUP BY ALL) USING (customer_id)
@@ -97,7 +99,8 @@ BEGIN
     );
 
     CREATE OR REPLACE TEMPORARY VIEW new_revenue_by_product AS
-    SELECT product_id, product_name, category, SUM(units * listings) AS units_sold,
+    SELECT /*+ MERGE(sales_subtotals) */
+           product_id, product_name, category, SUM(units * listings) AS units_sold,
            ROUND(SUM(whole_cents * listings) + SUM(millionths * listings) / 1e6) / 100 AS total_revenue
     FROM sales_subtotals
     JOIN (SELECT product_id, product_name, category, COUNT(*) AS listings FROM sales.products GROUP BY ALL)
